@@ -1,0 +1,81 @@
+"""Report payloads that arrive as legacy binary spreadsheets.
+
+Spark has no reader for that format, so the cells are read inside tasks by pandas, which needs the
+optional xlrd package on the executors. A workbook that cannot be read, for that or any other reason, is
+quarantined with the reader's message. The rest is typed and written like a CSV payload.
+"""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dockledger.ingest.conversion import OUTCOME_COLUMNS, write_reports
+from dockledger.ingest.responses import LOADED, SPREADSHEET, is_loaded, unwrap_responses
+from dockledger.session import run_together
+from dockledger.sources.catalog import SourceTables
+from dockledger.sources.files import write_parquet
+from dockledger.sources.schemas import RESPONSES
+from dockledger.sources.workspace import materialize, output_folder
+
+UNREADABLE = "bad_spreadsheet"
+
+# Takes a workbook's bytes and gives the rows of its first sheet as text, header first.
+SheetReader = Callable[[bytes], list[list[str]]]
+
+
+def decode_spreadsheets(responses: DataFrame, read_sheet: SheetReader | None = None) -> DataFrame:
+    """The spreadsheet responses, with the columns of `decode_responses` and a `problem` if unreadable."""
+
+    # Nested, so that they are sent to executors by value and need no installed package there.
+    def read_with_pandas(workbook: bytes) -> list[list[str]]:
+        import io
+
+        import pandas
+
+        return pandas.read_excel(io.BytesIO(workbook), header=None, dtype=str, na_filter=False).values.tolist()
+
+    def read(workbook: bytes) -> dict:
+        try:
+            cells = (read_sheet or read_with_pandas)(workbook)
+            return {"cells": cells or None, "problem": None if cells else "the first sheet is empty"}
+        except Exception as error:
+            return {"cells": None, "problem": f"{type(error).__name__}: {error}"}
+
+    read_column = F.udf(read, "cells array<array<string>>, problem string", useArrow=True)
+    cells = F.col("sheet.cells")
+    return (
+        unwrap_responses(responses)
+        .where(F.col("outcome") == SPREADSHEET)
+        .withColumn("sheet", read_column("payload"))
+        .select(
+            "response_id",
+            "report_path",
+            F.when(cells.isNull(), UNREADABLE).otherwise(LOADED).alias("outcome"),
+            F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+            F.array_size(F.get(cells, 0)).alias("column_count"),
+            (F.array_size(cells) - 1).cast("bigint").alias("record_count"),
+            F.get(cells, 0).alias("header"),
+            F.slice(cells, 2, F.array_size(cells)).alias("records"),
+            "sheet.problem",
+            F.when(cells.isNull(), F.col("payload")).alias("payload"),
+        )
+    )
+
+
+def convert_spreadsheets(responses: DataFrame, folder: str, read_sheet: SheetReader | None = None) -> DataFrame:
+    """Write each report's spreadsheet records and quarantine the rest; return every workbook's outcome."""
+    decoded = materialize(decode_spreadsheets(responses, read_sheet))
+    unreadable = decoded.where(~is_loaded()).select("response_id", "report_path", "problem", "payload")
+    run_together(
+        responses.sparkSession,
+        partial(write_reports, decoded, f"{folder}/spreadsheet_reports"),
+        partial(write_parquet, unreadable, f"{folder}/quarantine/spreadsheets"),
+    )
+    return decoded.select(*OUTCOME_COLUMNS, "problem")
+
+
+def spreadsheet_payloads_to_parquet(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Convert payloads that arrive as binary spreadsheets to Parquet, setting unreadable ones aside."""
+    return convert_spreadsheets(SourceTables(spark, data_dir)[RESPONSES], output_folder(spark, output))

@@ -1,0 +1,43 @@
+"""Choosing how to partition by the size of a frame's input files. No data is read to decide."""
+
+from pyspark.sql import DataFrame
+
+# Inputs up to this size are light enough for a single task, whatever their keys.
+SMALL_INPUT_SETTING = "spark.dockledger.smallInputBytes"
+SMALL_INPUT_BYTES = 32 * 1024 * 1024
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """Total size of what `rows` is computed from. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+    return input_bytes(rows) <= limit
+
+
+def spread(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal a small input, which Spark would read in one task, out to several.
+
+    A large input already has many splits and is not shuffled.
+    """
+    if not has_small_input(rows):
+        return rows
+    return rows.repartition(partitions or _few_tasks(rows))
+
+
+def cluster_for_write(rows: DataFrame, partition: str) -> DataFrame:
+    """Bring each output partition's rows together, so that it gets few and well-sized files.
+
+    Rebalancing splits a partition that is too large for one task. It would also merge a small load
+    into one task that opens every file in turn, so small loads are hashed over several instead.
+    """
+    if has_small_input(rows):
+        return rows.repartition(_few_tasks(rows), partition)
+    return rows.hint("rebalance", partition)
+
+
+def _few_tasks(rows: DataFrame) -> int:
+    return min(rows.sparkSession.sparkContext.defaultParallelism, 32)
