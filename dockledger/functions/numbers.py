@@ -57,14 +57,21 @@ def plain_number(text: ColumnOrName) -> Column:
 
 
 def _written_out(number: Column) -> Column:
-    """Move the point by the exponent within zero-padded digits, then drop the needless zeros."""
-    whole = F.regexp_extract(number, r"(\d*)\.", 1)
-    fraction = F.regexp_extract(number, r"\.(\d*)", 1)
-    exponent = F.regexp_extract(F.concat(number, F.lit("e0")), r"[eE]([+-]?\d+)", 1).try_cast("int")
-    zeros = F.abs(exponent) + 1
-    padding = F.repeat(F.lit("0"), zeros)
-    point = zeros + F.length(whole) + exponent + 1
-    digits = F.overlay(F.concat(padding, whole, fraction, padding), F.lit("."), point, 0)
+    """Move the point by the exponent within zero-padded digits, then drop the needless zeros.
+
+    The lambda splits the number only once, and keeps this rare case out of the generated code, which for
+    a table with ten id columns would grow too large for the JVM to compile.
+    """
+
+    def shifted(parts: Column) -> Column:
+        whole, fraction, exponent = parts[0], parts[1], parts[2].cast("int")
+        zeros = F.abs(exponent) + 1
+        padding = F.repeat(F.lit("0"), zeros)
+        point = zeros + F.length(whole) + exponent + 1
+        return F.overlay(F.concat(padding, whole, fraction, padding), F.lit("."), point, 0)
+
+    unsigned = F.concat(F.ltrim(number, F.lit("+-")), F.lit("e0"))
+    digits = F.transform(F.array(F.split(unsigned, "[.eE]")), shifted)[0]
     sign = F.regexp_extract(number, r"\A(-)[0.]*[1-9]", 1)
     return F.concat(sign, without_fraction_zeros(F.regexp_replace(digits, r"\A0+(?=\d)", "")))
 

@@ -5,7 +5,7 @@ fall in a daylight-saving gap. These functions work through casts instead, so th
 depend on the session.
 """
 
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -18,6 +18,7 @@ _DAY = rf"{_YEAR}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+_EPOCH = date(1970, 1, 1)
 _MICROSECONDS_PER_HOUR = 3.6e9
 
 
@@ -44,11 +45,17 @@ def time_literal(moment: date) -> Column:
 
 def instant_as_utc(instant: ColumnOrName) -> Column:
     """The UTC wall-clock time of a zoned timestamp."""
-    return time_literal(date(1970, 1, 1)) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return time_literal(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
 
 
-def to_local(utc: ColumnOrName, zone: str) -> Column:
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+def local_time(utc: ColumnOrName, zone: str) -> Column:
+    """The wall-clock time in `zone`, to the second.
+
+    from_utc_timestamp looks the zone up once per task, where convert_timezone does so for every row.
+    """
+    since_year_one = (as_column(utc) - time_literal(date.min)).cast("bigint")
+    instant = F.timestamp_seconds(since_year_one - (_EPOCH - date.min) // timedelta(seconds=1))
+    return instant_as_utc(F.from_utc_timestamp(instant, zone))
 
 
 def day_of(moment: ColumnOrName) -> Column:
@@ -95,16 +102,15 @@ def exact_text(moment: ColumnOrName) -> Column:
 
 def local_minute_text(utc: ColumnOrName, zone: str) -> Column:
     """A UTC time as yy/MM/dd HH:mm in `zone`, with the seconds cut off."""
-    to_the_minute = F.substring_index(to_local(utc, zone).cast("string"), ":", 2)
-    width = len("yy/MM/dd HH:mm")
-    return F.replace(F.substring(to_the_minute, -width, width), F.lit("-"), F.lit("/"))
+    text = local_time(utc, zone).cast("string")
+    to_the_minute = F.substring(text, -len("yy-MM-dd HH:mm:ss"), len("yy-MM-dd HH:mm"))
+    return F.replace(to_the_minute, F.lit("-"), F.lit("/"))
 
 
-def _parse(text: ColumnOrName, form: str, kind: str, as_iso: str | None = None) -> Column:
-    """Cast text that has exactly `form`; null for any other text and for impossible dates."""
-    text, whole = as_column(text), rf"\A{form}\z"
-    iso = F.regexp_replace(text, whole, as_iso) if as_iso else text
-    return F.when(text.rlike(whole), iso.try_cast(kind))
+def _parse(text: ColumnOrName, form: str, kind: str, as_iso: Column | None = None) -> Column:
+    """Cast text that has exactly `form`, or its rewriting `as_iso`. Impossible dates give null too."""
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A{form}\z"), (text if as_iso is None else as_iso).try_cast(kind))
 
 
 def parse_day(text: ColumnOrName) -> Column:
@@ -114,12 +120,15 @@ def parse_day(text: ColumnOrName) -> Column:
 
 def parse_short_time(text: ColumnOrName) -> Column:
     """Exactly yy/MM/dd HH:mm, in the years 2000 to 2099, else null."""
-    return _parse(text, r"(\d\d)/(\d\d)/(\d\d \d\d:\d\d)", "timestamp_ntz", "20$1-$2-$3")
+    as_iso = F.concat(F.lit("20"), F.replace(text, F.lit("/"), F.lit("-")))
+    return _parse(text, r"\d\d/\d\d/\d\d \d\d:\d\d", "timestamp_ntz", as_iso)
 
 
 def parse_day_first_time(text: ColumnOrName) -> Column:
     """Exactly dd/MM/yyyy HH:mm, else null."""
-    return _parse(text, rf"(\d\d)/(\d\d)/({_YEAR}) (\d\d:\d\d)", "timestamp_ntz", "$3-$2-$1 $4")
+    day, month, year, clock = (F.substring(text, *span) for span in ((1, 2), (4, 2), (7, 4), (11, 6)))
+    as_iso = F.concat(F.concat_ws("-", year, month, day), clock)
+    return _parse(text, rf"\d\d/\d\d/{_YEAR} \d\d:\d\d", "timestamp_ntz", as_iso)
 
 
 def _iso_as_written(text: ColumnOrName) -> Column:
@@ -134,4 +143,4 @@ def parse_iso_day(text: ColumnOrName) -> Column:
 def parse_iso_time(text: ColumnOrName, zone: str) -> Column:
     """An ISO 8601 day or time as wall-clock time in `zone`, else null. Without an offset it stands."""
     instant = _parse(text, f"{_DAY}{_CLOCK}{_OFFSET}", "timestamp_ltz")
-    return F.coalesce(to_local(instant_as_utc(instant), zone), _iso_as_written(text))
+    return F.coalesce(instant_as_utc(F.from_utc_timestamp(instant, zone)), _iso_as_written(text))

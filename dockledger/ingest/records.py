@@ -33,32 +33,30 @@ def named_records(decoded: DataFrame, fields: Mapping[str, HeaderField]) -> Data
 
     Positions are looked up once per payload. A field that is absent or empty is null.
     """
-    wanted = F.lit([f"{occurrence}:{name}" for name, occurrence in fields.values()]).cast("array<string>")
-    positions = F.transform(wanted, lambda tag: F.array_position("_tags", tag).cast("int") - 1)
-    tagged = decoded.withColumn("_tags", _occurrence_tags(F.col("header")))
-    return numbered_records(tagged, positions.alias("_positions")).select(
+    positions = F.array(*(_position(F.col("header"), *field) for field in fields.values())).cast("array<int>")
+    return numbered_records(decoded, positions.alias("_positions")).select(
         "response_id",
         "record_no",
-        *(empty_to_null(F.get("fields", F.get("_positions", n))).alias(name) for n, name in enumerate(fields)),
+        *(empty_to_null(F.get("fields", F.get("_positions", n) - 1)).alias(name) for n, name in enumerate(fields)),
     )
 
 
-def _occurrence_tags(header: Column) -> Column:
-    """The header a, b, a as 1:a, 1:b, 2:a."""
-    return F.transform(header, lambda name, at: F.concat_ws(":", _occurrence(header, name, at), name))
-
-
-def _occurrence(header: Column, name: Column, at: Column) -> Column:
-    return at + 1 - F.size(F.array_remove(F.slice(header, 1, at), name))
+def _position(header: Column, name: str, occurrence: int) -> Column:
+    """Where the header has this occurrence of the name, from 1; 0 or null if it has not."""
+    if occurrence == 1:
+        return F.array_position(header, name)
+    places = F.transform(header, lambda field, at: F.when(field == name, at + 1))
+    return F.get(F.array_compact(places), occurrence - 1)
 
 
 def header_fields(decoded: DataFrame) -> DataFrame:
     """Each distinct name and occurrence in a report's headers, with its earliest position."""
     name, at = F.col("column_name"), F.col("position")
+    occurrence = at + 1 - F.size(F.array_remove(F.slice("header", 1, at), name))
     return (
         decoded.where(is_loaded())
         .select("report_path", "header", F.posexplode("header").alias("position", "column_name"))
-        .groupBy("report_path", name, _occurrence(F.col("header"), name, at).alias("occurrence"))
+        .groupBy("report_path", name, occurrence.alias("occurrence"))
         .agg(F.min(at).alias("position"))
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockledger import defaults
 from dockledger.functions.numbers import total
-from dockledger.functions.times import day_of, to_local
+from dockledger.functions.times import day_of, local_time
 from dockledger.sources.catalog import SourceTables
 from dockledger.streaming.job import BATCH_ID, StreamJob
 
@@ -41,7 +41,7 @@ class DailyMovementTotals(StreamJob):
     def transform(self, landed: DataFrame) -> DataFrame:
         return (
             landed.dropna(subset="transaction_date")
-            .withColumn("local_day", day_of(to_local("transaction_date", self.zone)))
+            .withColumn("local_day", day_of(local_time("transaction_date", self.zone)))
             .select("transaction_id", "transaction_quantity", *self.keys)
             .dropDuplicates(["transaction_id"])
             .groupBy(*self.keys)

@@ -11,9 +11,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from dockledger.operators.sizing import SMALL_INPUT_SETTING
 from dockledger.sources import schemas
+from dockledger.sources.targets import local_rows
+from dockledger.sources.workspace import materialize
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -25,6 +28,8 @@ _ARROW_TYPES = {
 
 DATASETS = [*schemas.PLAIN_TABLES, *schemas.BUNDLES, schemas.EXTRACTS, schemas.RESPONSES]
 
+LARGE_TABLE_SETTINGS = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 at = datetime.fromisoformat
 
 
@@ -32,6 +37,16 @@ def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def table(columns: str, *rows: tuple, **common) -> list[dict]:
+    """Rows with the space-separated `columns`, and the `common` values in each."""
+    return [{**common, **dict(zip(columns.split(), row, strict=True))} for row in rows]
+
+
+def movements(columns: str, *rows: tuple, **common) -> list[dict]:
+    """Like `table`, with a transaction id of its own in each row."""
+    return [{"transaction_id": number, **row} for number, row in enumerate(table(columns, *rows, **common), 1)]
+
+
 def arrow_table(columns: schemas.Columns, rows: Iterable[Mapping]) -> pa.Table:
     """Rows given as partial dicts. Times may be written as text and quantities as any number."""
 
@@ -64,8 +79,8 @@ def write_tables(folder: Path, **tables: list[Mapping]) -> str:
 @cache
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in DATASETS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    for file in Path(folder).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return connection
 
 
@@ -84,6 +99,16 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
 
 
+def evaluate(spark: SparkSession, expression: Column, kind: str, inputs: Iterable) -> list:
+    """The expression for each input as column `x`. The inputs are stored, so generated code does the work."""
+    rows = materialize(local_rows(spark, enumerate(inputs), f"n int, x {kind}").coalesce(1))
+    return [value for _, value in sorted(tuples(rows.select("n", expression)), key=lambda row: row[0])]
+
+
+def assert_maps(spark: SparkSession, expression: Column, kind: str, cases: Mapping) -> None:
+    assert dict(zip(cases, evaluate(spark, expression, kind, cases))) == cases
+
+
 def assert_same_rows(actual: Iterable[tuple] | DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows as often, in any order."""
     actual = sorted(tuples(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
@@ -97,7 +122,7 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> int:
     """The same names, types and rows as DuckDB gives. Returns the number of rows."""
     actual, expected = rows.toArrow(), database(folder).sql(sql).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
+    assert_same_rows(*([tuple(row.values()) for row in side.to_pylist()] for side in (actual, expected)))
     return len(actual)
 
 
