@@ -2,6 +2,7 @@
 
 from dockledger.functions.duckdb_sql import (
     MOVEMENTS_ONCE,
+    age_band,
     each,
     exact_sum,
     hours,
@@ -68,6 +69,25 @@ FROM standing JOIN wie_work_orders_b USING (work_order_id)
 GROUP BY ALL
 """
 
+OPEN_WORK_ORDER_AGING = unbundled(f"""
+WITH orders AS (
+    SELECT *,
+        status: (
+            SELECT min(upper(trim(wo_status_name, ' '))) FROM wie_wo_statuses_tl
+            WHERE wo_status_id = work_order_status_id AND language = 'US'
+                AND upper(trim(wo_status_name, ' ')) IN ('RELEASED', 'COMPLETED')),
+        since: coalesce(
+            (SELECT max(status_change_date) FROM wie_wo_status_history WHERE work_order_id = o.work_order_id),
+            creation_date)
+    FROM wie_work_orders_b o
+)
+SELECT organization_id, status, age_band: {age_band(hours("since", "TIMESTAMP '2025-08-01 05:00:00'"))},
+    order_count: count(*), planned_quantity: {exact_sum("planned_start_quantity")}, oldest_since: min(since)
+FROM orders
+WHERE status IS NOT NULL
+GROUP BY ALL
+""")
+
 COMPONENT_WHERE_USED = unbundled(f"""
 WITH RECURSIVE links AS (
     SELECT DISTINCT part: m.inventory_item_id, whole: o.inventory_item_id

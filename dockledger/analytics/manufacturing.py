@@ -1,18 +1,25 @@
 """Work order status over time, and what goes into what."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockledger import defaults
-from dockledger.functions.times import hours_between, month_start, months_since, time_literal
+from dockledger.functions.numbers import total
+from dockledger.functions.rules import age_band
+from dockledger.functions.text import upper_trim
+from dockledger.functions.times import hours_between, local_to_utc, month_start, months_since, time_literal
 from dockledger.operators.columns import pick
 from dockledger.operators.graphs import shortest_paths
 from dockledger.operators.ordering import with_neighbours
 from dockledger.sources import events
 from dockledger.sources.catalog import SourceTables, Tables
 
+# Statuses in which an order still collects costs.
+OPEN_STATUSES = ("RELEASED", events.COMPLETED)
+
 
 def status_periods(history: DataFrame) -> DataFrame:
     """One period per distinct dated event, lasting until the order's next event.
@@ -21,7 +28,8 @@ def status_periods(history: DataFrame) -> DataFrame:
     """
     breaks = F.isnotnull("previous") & ~F.col("old_status_id").eqNullSafe(F.col("previous.new_status_id"))
     return (
-        events.distinct_status_events(history)
+        events.dated_status_events(history)
+        .distinct()
         .withColumn("event", F.struct("status_change_date", "new_status_id"))
         .transform(with_neighbours, ["work_order_id"], events.EVENT_ORDER, "event")
         .select(
@@ -67,6 +75,33 @@ def month_end_statuses(tables: Tables, first_month: date, months: int) -> DataFr
     )
 
 
+def open_orders_by_age(tables: Tables, statuses: Sequence[str], as_of: datetime) -> DataFrame:
+    """Orders now in one of `statuses`, by the time since their last status change, or else their creation."""
+    open_statuses = (
+        events.status_names(tables)
+        .select(F.col("wo_status_id").alias("work_order_status_id"), upper_trim("wo_status_name").alias("status"))
+        .where(F.col("status").isin([status.upper() for status in statuses]))
+        .groupBy("work_order_status_id")
+        .agg(F.min("status").alias("status"))
+    )
+    last_changes = (
+        tables["wie_wo_status_history"].groupBy("work_order_id").agg(F.max("status_change_date").alias("last_change"))
+    )
+    return (
+        tables["wie_work_orders_b"]
+        .join(open_statuses, "work_order_status_id")
+        .join(last_changes, "work_order_id", "left")
+        .withColumn("since", F.coalesce("last_change", "creation_date"))
+        .withColumn("hours", hours_between("since", time_literal(as_of)))
+        .groupBy("organization_id", "status", age_band("hours").alias("age_band"))
+        .agg(
+            F.count("*").alias("order_count"),
+            total("planned_start_quantity").alias("planned_quantity"),
+            F.min("since").alias("oldest_since"),
+        )
+    )
+
+
 def component_paths(tables: Tables) -> DataFrame:
     """Each component with every product that it ends up in, by what was actually issued to orders."""
     issue_types = events.movement_kinds(tables).where("is_issue")
@@ -93,6 +128,18 @@ def work_orders_at_month_end(
     return month_end_statuses(SourceTables(spark, data_dir), month_start(today, -months), months)
 
 
+def open_work_order_aging(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    statuses: Sequence[str] = OPEN_STATUSES,
+    as_of: datetime = defaults.AS_OF,
+    zone: str = defaults.ZONE,
+) -> DataFrame:
+    """Show per organisation how long released and completed work orders have been left open."""
+    return open_orders_by_age(SourceTables(spark, data_dir), statuses, local_to_utc(as_of, zone))
+
+
 def component_where_used(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every component through the work orders that consumed it to all products it ends up in."""
     return component_paths(SourceTables(spark, data_dir))

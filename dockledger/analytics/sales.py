@@ -1,7 +1,6 @@
 """How well sales orders are being served."""
 
 from datetime import date, datetime
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from dockledger import defaults
 from dockledger.functions.filters import TimeWindow
 from dockledger.functions.rules import AGE_BANDS, age_band
-from dockledger.functions.times import day_of, days_between, hours_between, time_literal
+from dockledger.functions.times import day_of, days_between, hours_between, local_to_utc, time_literal
 from dockledger.reports.sales import open_sales_rows
 from dockledger.sources.catalog import SourceTables
 
@@ -66,7 +65,7 @@ def sales_backlog_aging(
 ) -> DataFrame:
     """Spread the unshipped lines of the open sales report over age bands, by customer and warehouse."""
     lines = open_sales_rows(SourceTables(spark, data_dir), TimeWindow.whole_days(first_day, last_day))
-    return backlog_by_age(lines, as_of.replace(tzinfo=as_of.tzinfo or ZoneInfo(zone)))
+    return backlog_by_age(lines, local_to_utc(as_of, zone))
 
 
 def on_time_shipping(spark: SparkSession, data_dir: str) -> DataFrame:

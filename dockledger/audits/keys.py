@@ -4,10 +4,12 @@ Each audit stacks the key columns of all its tables and aggregates them together
 shuffle without a join, and a key that owns much of a table is counted where it is read.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import starmap
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.operators.groups import with_every_label
@@ -38,7 +40,7 @@ Link = tuple[DataFrame, DataFrame]
 def required_links(tables: Tables) -> dict[str, Link]:
     """The links that reports follow with an inner join."""
 
-    def side(table: str, *columns: str, where=None) -> DataFrame:
+    def side(table: str, *columns: str, where: Column | None = None) -> DataFrame:
         rows = tables[table]
         return (rows if where is None else rows.where(where)).select(*columns)
 
@@ -71,25 +73,30 @@ def required_links(tables: Tables) -> dict[str, Link]:
     }
 
 
-def _stack_keys(keys: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """All frames as one, with their label and their columns as `key`, which is null if any part is."""
+def _stack_keys(keys: Iterable[tuple[str, bool, DataFrame]]) -> DataFrame:
+    """Count the rows under each key of several frames of key columns, given as (label, counted, frame).
 
-    def labelled(name: str, columns: DataFrame) -> DataFrame:
-        parts = F.array(*(F.col(column).cast("string") for column in columns.columns))
-        complete = reduce(lambda a, b: a & b, map(F.isnotnull, columns.columns))
-        return columns.select(F.lit(name).alias(label), F.when(complete, parts).alias("key"))
+    Gives label, `keyed` (no part is null), the `rows` of counted frames, and `found` if another frame of
+    that label has the key. Parts of the same position and type share a column, so ids stay numbers.
+    """
 
-    return reduce(DataFrame.unionByName, (labelled(name, columns) for name, columns in keys.items()))
+    def labelled(label: str, counted: bool, key: DataFrame) -> DataFrame:
+        parts = [f"{kind}_{position}" for position, (_, kind) in enumerate(key.dtypes)]
+        keyed = reduce(and_, map(F.isnotnull, parts))
+        return key.toDF(*parts).withColumns({"label": F.lit(label), "keyed": keyed, "counted": F.lit(counted)})
+
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), starmap(labelled, keys))
+    return stacked.groupBy(stacked.drop("counted").columns).agg(
+        F.count_if("counted").alias("rows"), F.bool_or(~F.col("counted")).alias("found")
+    )
 
 
 def key_statistics(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per table: its rows, those with a null in the key, and how often the other keys repeat."""
-    rows, keyed = F.col("count"), F.isnotnull("key")
+    rows, keyed = F.col("rows"), F.col("keyed")
     return (
-        _stack_keys({table: tables[table].select(*key) for table, key in keys.items()}, "source_name")
-        .groupBy("source_name", "key")
-        .count()
-        .groupBy("source_name")
+        _stack_keys((table, True, tables[table].select(*key)) for table, key in keys.items())
+        .groupBy(F.col("label").alias("source_name"))
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(~keyed, rows)).alias("null_key_rows"),
@@ -97,28 +104,24 @@ def key_statistics(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFra
             F.count_if(keyed & (rows > 1)).alias("repeated_keys"),
             F.max(F.when(keyed, rows)).alias("max_rows_per_key"),
         )
-        .transform(with_every_label, "source_name", keys)
+        .transform(with_every_label, "source_name", list(keys))
     )
 
 
 def link_statistics(links: Mapping[str, Link]) -> DataFrame:
     """Per link: its referring rows, split into those with a null, without a match and with one."""
-    referring = _stack_keys({name: link[0] for name, link in links.items()}, "link_name")
-    referred = _stack_keys({name: link[1] for name, link in links.items()}, "link_name")
-    rows, keyed, found = F.col("rows"), F.isnotnull("key"), F.col("found")
+    sides = ((name, refers, side) for name, link in links.items() for refers, side in zip((True, False), link))
+    rows, keyed, found = F.col("rows"), F.col("keyed"), F.col("found")
     return (
-        referring.withColumn("refers", F.lit(True))
-        .unionByName(referred.withColumn("refers", F.lit(False)))
-        .groupBy("link_name", "key")
-        .agg(F.count_if("refers").alias("rows"), F.bool_or(~F.col("refers")).alias("found"))
-        .groupBy("link_name")
+        _stack_keys(sides)
+        .groupBy(F.col("label").alias("link_name"))
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(~keyed, rows)).alias("null_rows"),
             F.sum(F.when(keyed & ~found, rows)).alias("orphan_rows"),
             F.sum(F.when(keyed & found, rows)).alias("matched_rows"),
         )
-        .transform(with_every_label, "link_name", links)
+        .transform(with_every_label, "link_name", list(links))
     )
 
 

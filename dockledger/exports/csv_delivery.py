@@ -80,7 +80,10 @@ def adhoc_sql_csv_export(
     skip: str = "x' OR '1'='1",
     output: str | None = None,
 ) -> DataFrame:
-    """Export the reasons given for status changes, except `skip`, through a saved SQL statement."""
+    """Export the reasons given for status changes, except `skip`, through a saved SQL statement.
+
+    The default `skip` would break a statement that spliced it in. Bound as a value, it skips nothing.
+    """
     parameters = {"start": start, "end": end, "skip": skip}
     return export_query(spark, data_dir, statement=STATUS_REASONS_STATEMENT, parameters=parameters, output=output)
 

@@ -42,6 +42,11 @@ def hours(earlier: str, later: str) -> str:
     return f"((epoch_us({later}) - epoch_us({earlier})) / 3.6e9)"
 
 
+def age_band(age: str) -> str:
+    limits_reached = " + ".join(f"({age} >= {limit})::INTEGER" for limit in (24, 48, 72, 120, 720))
+    return f"['0 Day', '1 Day', '2 Day', '3-5 Days', '5-30 Days', 'more than 30 Days'][1 + {limits_reached}]"
+
+
 def local_minute(moment: str) -> str:
     return f"strftime({moment} + INTERVAL 7 HOUR, '%y/%m/%d %H:%M')"
 

@@ -29,6 +29,11 @@ def as_datetime(moment: date) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def local_to_utc(moment: datetime, zone: str) -> datetime:
+    """A wall-clock time in `zone` as zone-less UTC. A time with a zone of its own keeps that."""
+    return as_datetime(moment.replace(tzinfo=moment.tzinfo or ZoneInfo(zone)))
+
+
 def local_now(zone: str) -> datetime:
     return datetime.now(ZoneInfo(zone)).replace(tzinfo=None)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dockledger.functions import csv_text
 from dockledger.functions.text import json_object
+from dockledger.operators.columns import evaluated_once
 from dockledger.operators.sizing import spread
 from dockledger.session import run_together
 from dockledger.sources.catalog import SourceTables
@@ -69,7 +70,7 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
     return (
         responses.withColumn("_encoded", F.when(is_answered(), element_text))
         .withColumn("_payload", F.when(well_formed, F.unbase64(encoded)))
-        .select(*responses.columns, _evaluated_once(outcome=outcome, payload=payload))
+        .select(*responses.columns, evaluated_once(outcome=outcome, payload=payload))
     )
 
 
@@ -90,7 +91,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         .withColumn("_table", F.when(is_sound, table))
         .select(
             *(name for name in responses.columns if name != "body"),
-            _evaluated_once(
+            evaluated_once(
                 outcome=F.coalesce("outcome", F.when(table.isNull(), "bad_csv"), F.lit(LOADED)),
                 payload_bytes=F.octet_length("payload").cast("bigint"),
                 column_count=F.array_size(header),
@@ -103,17 +104,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _evaluated_once(**columns: Column) -> Column:
-    """Emit columns through a one-row generator.
-
-    Spark pushes a filter on a computed column below the projection by repeating the computation. It
-    cannot push one below a generator, so filtering on the outcome never decodes a payload twice.
-    """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
-
-
 def stage_responses(responses: DataFrame) -> DataFrame:
-    """Decode once into a scratch table from which each report reads only its own part."""
+    """Decode once into a scratch table, sorted so that reading one report skips most of the others."""
     return materialize(decode_responses(spread(responses)).sortWithinPartitions("report_path"))
 
 

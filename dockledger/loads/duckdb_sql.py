@@ -54,7 +54,8 @@ _TRANSFER_TEXTS = """receipt_source_code to_status to_source_org to_destination_
     to_interface_status to_fulfillment_status shipment_number rcv_input_by reserve_status to_lines item_number
     item_desc lot_number uom_code status interface_status_lookup"""
 _TRANSFER_TIMES = "order_date to_rq_dlv_date gl_date expected_receipt_date act_shipped_date"
-_TRANSFER_QUANTITIES = "requested_amount shipped_qty received_qty intransit_exp_qty itol_rq_qty delivered_qty itol_rcv_qty"
+_TRANSFER_QUANTITIES = """requested_amount shipped_qty received_qty intransit_exp_qty itol_rq_qty delivered_qty
+    itol_rcv_qty"""
 
 REPORT_LOAD_CLEANSED = f"""
 SELECT * REPLACE (

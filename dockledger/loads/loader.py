@@ -5,7 +5,7 @@ repaired by the next one, and all that a loader knows is in its folder.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from dockledger.functions.filters import TimeWindow
 from dockledger.loads.slices import LoadSource
 from dockledger.operators.cleansing import cleanse
+from dockledger.operators.groups import first_per_group
 from dockledger.plans.registry import ControlTable
 from dockledger.plans.windows import CATCH_UP, INVALID, STANDARD_POLICY, LoadPolicy, plan_windows
 from dockledger.session import run_isolated
-from dockledger.sources.files import folder_name, write_parquet
-from dockledger.sources.targets import LOAD_DAY, read_stored, replace_days
+from dockledger.sources.files import folder_name
+from dockledger.sources.targets import LOAD_DAY, read_snapshot, read_stored, replace_days, replace_snapshot
 
 LOADED = "loaded"
 EMPTY = "empty"
@@ -64,14 +65,6 @@ class LoadResult:
         return self.load.cursor_date if self.error else self.load.next_cursor
 
 
-def replace_snapshot(cleansed: DataFrame, path: str) -> bool:
-    """Replace a snapshot, unless the new one is empty."""
-    if cleansed.isEmpty():
-        return False
-    write_parquet(cleansed, path)
-    return True
-
-
 class Loader:
     """Loads into `<folder>/tables`, following the registry saved in `<folder>/registry`."""
 
@@ -125,9 +118,23 @@ class Loader:
                 )
         return loads
 
+    def cleansed(self, load: PlannedLoad) -> DataFrame:
+        """The source's rows for a load, as they are stored."""
+        if load.mode == INVALID:
+            raise ValueError("cursor_date is no yyyy-MM-dd day, or lookback_days no whole number")
+        if load.target_path is None:
+            raise ValueError("target_table is missing")
+        if load.source_name not in self.sources:
+            raise ValueError(f"unknown source {load.source_name!r}")
+        rows = self.sources[load.source_name](load.date_column, load.window)
+        if load.window is None:
+            return cleanse(rows)
+        stamped = rows.withColumn(WINDOW_START, F.lit(load.window.start.date()))
+        return cleanse(stamped, keep=(LOAD_DAY, WINDOW_START))
+
     def write(self, load: PlannedLoad) -> bool:
         """Store one load's rows; False if there are none. Repeating it changes nothing."""
-        rows = self._cleansed(load)
+        rows = self.cleansed(load)
         if load.window is None:
             return replace_snapshot(rows, load.target_path)
         return replace_days(rows, load.target_path, load.window.days())
@@ -143,7 +150,15 @@ class Loader:
 
     def stored(self, load: PlannedLoad) -> DataFrame:
         """Everything that the entry's target holds."""
-        return read_stored(self.spark, load.target_path, self._cleansed(load).schema)
+        read = read_stored if load.window else read_snapshot
+        return read(self.spark, load.target_path, self.cleansed(load).schema)
+
+    def latest(self, load: PlannedLoad, keys: Sequence[str]) -> DataFrame:
+        """The newest stored row of each key, for a table loaded by its last update time.
+
+        When such a row is updated it is loaded under a new day, and its old version stays under the old.
+        """
+        return first_per_group(self.stored(load), keys, [F.desc(LOAD_DAY)])
 
     def _execute(self, loads: list[PlannedLoad]) -> list[LoadResult]:
         written = run_isolated(self.spark, {load: partial(self.write, load) for load in loads})
@@ -155,16 +170,3 @@ class Loader:
         ]
         self.save_cursors(result.load for result in results if not result.error)
         return results
-
-    def _cleansed(self, load: PlannedLoad) -> DataFrame:
-        if load.mode == INVALID:
-            raise ValueError("cursor_date is no yyyy-MM-dd day, or lookback_days no whole number")
-        if load.target_path is None:
-            raise ValueError("target_table is missing")
-        if load.source_name not in self.sources:
-            raise ValueError(f"unknown source {load.source_name!r}")
-        rows = self.sources[load.source_name](load.date_column, load.window)
-        if load.window is None:
-            return cleanse(rows)
-        stamped = rows.withColumn(WINDOW_START, F.lit(load.window.start.date()))
-        return cleanse(stamped, keep=(LOAD_DAY, WINDOW_START))

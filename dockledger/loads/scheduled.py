@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from dockledger import defaults
 from dockledger.loads.loader import Loader, LoadResult
-from dockledger.loads.slices import report_sources, table_sources
-from dockledger.plans.registry import read_registry_file
+from dockledger.loads.slices import REPORT_DATE, REPORTS, UNDATED_REPORTS, report_sources, table_sources
+from dockledger.plans.registry import read_registry_file, registry_of
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.targets import local_rows
 from dockledger.sources.workspace import output_folder
@@ -57,3 +57,32 @@ def registry_load_all(
     elif not loader.control.exists():
         loader.control.save(tables["etl_registry"])
     return run_summary(loader, loader.run_until_current(today) if until_current else loader.run(today))
+
+
+def reports_load_all(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = defaults.TODAY,
+    lookback_days: int = 30,
+    output: str | None = None,
+) -> DataFrame:
+    """Keep a cleansed copy of every report current, without a registry of your own.
+
+    The first run reaches back `lookback_days`. Later runs go on from the cursors saved in `output`.
+    """
+    sources = report_sources(SourceTables(spark, data_dir))
+    loader = Loader(spark, f"{output_folder(spark, output)}/loaded_reports", sources)
+    if not loader.control.exists():
+        entries = [
+            {
+                "target_table": report,
+                "source": report,
+                "is_active": True,
+                "date_column": None if report in UNDATED_REPORTS else REPORT_DATE,
+                "lookback_days": lookback_days,
+            }
+            for report in REPORTS
+        ]
+        loader.control.save(registry_of(spark, entries))
+    return run_summary(loader, loader.run_until_current(today))

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from dockledger import defaults
 from dockledger.functions.numbers import QUANTITY, total
 from dockledger.functions.times import day_of
-from dockledger.loads.loader import WINDOW_START, Loader, LoadResult, PlannedLoad, replace_snapshot
-from dockledger.loads.slices import LoadSource, report_sources, table_sources
+from dockledger.loads.loader import WINDOW_START, Loader, LoadResult, PlannedLoad
+from dockledger.loads.slices import REPORT_DATE, LoadSource, report_sources, table_sources
 from dockledger.operators.cleansing import cleanse
 from dockledger.plans.registry import registry_of
 from dockledger.plans.windows import STANDARD_POLICY
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.files import folder_name
-from dockledger.sources.targets import LOAD_DAY, read_stored
+from dockledger.sources.targets import LOAD_DAY, read_snapshot, replace_snapshot
 from dockledger.sources.workspace import output_folder
 
 FORTNIGHTLY_RUN_DAYS = (date(2025, 6, 20), date(2025, 7, 4), date(2025, 7, 18), date(2025, 8, 1))
@@ -62,7 +62,7 @@ def report_load_cleansed(
 ) -> DataFrame:
     """Run a report for its due window and store it as cleansed text. Repeated runs add no rows."""
     sources = report_sources(SourceTables(spark, data_dir))
-    loader = loader_for(spark, output_folder(spark, output), sources, report, "report date", cursor)
+    loader = loader_for(spark, output_folder(spark, output), sources, report, REPORT_DATE, cursor)
     loads = [_completed(loader.run(today)) for _ in range(runs)]
     return loader.stored(loads[-1]).drop(LOAD_DAY, WINDOW_START)
 
@@ -75,7 +75,7 @@ def snapshot_load_cleansed(
     cleansed = cleanse(SourceTables(spark, data_dir)[source])
     for extract in (cleansed, cleansed, cleansed.where(F.lit(False))):
         replace_snapshot(extract, path)
-    return read_stored(spark, path, cleansed.schema)
+    return read_snapshot(spark, path, cleansed.schema)
 
 
 def catch_up_load(

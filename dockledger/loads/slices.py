@@ -21,7 +21,6 @@ from dockledger.sources.targets import LOAD_DAY
 LoadSource = Callable[[str | None, TimeWindow | None], DataFrame]
 ReportRows = Callable[[Tables, TimeWindow], DataFrame]
 
-# completion_before_issue has no day per row, so it loads only as a snapshot.
 REPORTS: dict[str, ReportRows] = {
     "item_master": items.item_rows,
     "inbound_transfer_orders": transfers.inbound_transfer_rows,
@@ -34,6 +33,12 @@ REPORTS: dict[str, ReportRows] = {
     "vendor_returns": returns.vendor_return_rows,
 }
 
+# This report judges a whole window at once, so its rows have no day and it loads only as a snapshot.
+UNDATED_REPORTS = ("completion_before_issue",)
+
+# What an entry names as its date column to load a report by window.
+REPORT_DATE = "report_date"
+
 
 def table_sources(tables: Tables) -> dict[str, LoadSource]:
     """The plain source tables, each sliced by the time column that its entry names."""

@@ -1,6 +1,7 @@
 """What each mart holds, in DuckDB SQL, for the tests."""
 
 from dockledger.functions.duckdb_sql import (
+    age_band,
     day,
     day_first_time,
     each,
@@ -95,8 +96,7 @@ _APPROVALS = _typed(
 
 MART_APPROVAL_AGING = f"""
 SELECT *, duration_hours: {hours("assigned_date", "coalesce(action_date, TIMESTAMP '2025-08-01 12:00:00')")},
-    duration_days: ['0 Day', '1 Day', '2 Day', '3-5 Days', '5-30 Days', 'more than 30 Days'][
-        1 + {" + ".join(f"(duration_hours >= {limit})::INTEGER" for limit in (24, 48, 72, 120, 720))}]
+    duration_days: {age_band("duration_hours")}
 FROM ({_APPROVALS})
 """
 

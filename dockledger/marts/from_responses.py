@@ -1,6 +1,6 @@
 """Refreshing marts straight from the report server's landed answers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger import defaults
+from dockledger.functions.text import decode_codes, flag_label
 from dockledger.ingest.records import named_records
 from dockledger.ingest.responses import is_loaded, quarantine_responses, stage_responses
 from dockledger.marts.definitions import APPROVALS, MARTS
 from dockledger.marts.mart import Mart, MartSettings
+from dockledger.operators.groups import with_every_label
 from dockledger.session import run_isolated, run_together
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.files import write_parquet
@@ -20,6 +22,9 @@ from dockledger.sources.workspace import output_folder
 
 REPORT_PATH = "Custom/Supply/{}.xdo"
 
+_RESPONSE_COUNTS = ("loaded_responses", "bad_responses")
+_ROW_COUNTS = ("mart_rows", "rejected_rows")
+
 
 def publish_from_responses(
     mart: Mart, decoded: DataFrame, folder: str, settings: MartSettings
@@ -47,37 +52,23 @@ def refresh_marts(
     results, _ = run_together(
         spark, partial(run_isolated, spark, refreshes), partial(quarantine_responses, decoded, folder)
     )
+    return _account(decoded, results)
 
-    def tally(rows: DataFrame, path, counted) -> DataFrame:
-        return rows.select(F.lit(path).alias("report_path"), F.lit(counted).alias("counted"))
-
-    tallies = [tally(decoded, F.col("report_path"), F.when(is_loaded(), "loaded").otherwise("bad"))]
-    roster = []
-    for report, result in results.items():
-        path, refreshed = REPORT_PATH.format(report), not isinstance(result, Exception)
-        roster.append(F.struct(F.lit(report), F.lit(path), F.lit(refreshed)))
-        if refreshed:
-            tallies += [tally(result[0], path, "typed"), tally(result[1], path, "rejected")]
-
-    kinds = ("loaded", "bad", "typed", "rejected")
-    counts = (
-        reduce(DataFrame.unionByName, tallies)
-        .groupBy("report_path")
-        .agg(*(F.count_if(F.col("counted") == kind).alias(kind) for kind in kinds))
-    )
+
+def _account(decoded: DataFrame, results: Mapping[str, tuple[DataFrame, DataFrame] | Exception]) -> DataFrame:
+    """Count each report's responses, and the rows found in its stored mart and quarantine."""
+    refreshed = {report: result for report, result in results.items() if not isinstance(result, Exception)}
+    report_of_path = decode_codes("report_path", {REPORT_PATH.format(report): report for report in results})
+    tallies = [decoded.select(report_of_path, flag_label(is_loaded(), *_RESPONSE_COUNTS))]
+    for report, stored in refreshed.items():
+        tallies += [rows.select(F.lit(report), F.lit(count)) for count, rows in zip(_ROW_COUNTS, stored)]
     return (
-        spark.range(1)
-        .select(F.inline(F.array(*roster)))
-        .toDF("report", "report_path", "refreshed")
-        .join(counts, "report_path", "left")
-        .fillna(0, subset=kinds)
-        .select(
-            "report",
-            F.col("loaded").alias("loaded_responses"),
-            F.col("bad").alias("bad_responses"),
-            F.when(F.col("refreshed"), F.col("typed")).alias("mart_rows"),
-            F.when(F.col("refreshed"), F.col("rejected")).alias("rejected_rows"),
-        )
+        reduce(DataFrame.union, tallies)
+        .toDF("report", "counts_as")
+        .groupBy("report")
+        .agg(*(F.count_if(F.col("counts_as") == count).alias(count) for count in _RESPONSE_COUNTS + _ROW_COUNTS))
+        .transform(with_every_label, "report", list(results))
+        .withColumns({count: F.when(F.col("report").isin(list(refreshed)), F.col(count)) for count in _ROW_COUNTS})
     )
 
 
@@ -93,6 +84,7 @@ def refresh_all_marts(
     reports: Sequence[str] = tuple(MARTS),
     as_of: datetime | None = defaults.AS_OF,
     zone: str = defaults.ZONE,
+    all_or_nothing: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Refresh the marts in one run from the landed answers, accounting for every response and record."""
@@ -100,7 +92,8 @@ def refresh_all_marts(
         raise ValueError(f"reports must be some of {', '.join(MARTS)}; got {list(reports)}")
     responses = SourceTables(spark, data_dir)[RESPONSES]
     marts = [MARTS[report] for report in reports]
-    return refresh_marts(responses, marts, output_folder(spark, output), MartSettings(as_of, zone))
+    settings = MartSettings(as_of, zone, all_or_nothing=all_or_nothing)
+    return refresh_marts(responses, marts, output_folder(spark, output), settings)
 
 
 def approval_mart_from_responses(

@@ -21,11 +21,16 @@ from dockledger.sources.schemas import EXTRACT_COLUMNS
 
 @dataclass(frozen=True)
 class MartSettings:
-    """What a refresh depends on besides its extract. `as_of` is local time, by default now."""
+    """What a refresh depends on besides its extract.
+
+    `as_of` is local time, by default now. With `all_or_nothing`, a single rejected row raises an error
+    and leaves the last mart in place.
+    """
 
     as_of: datetime | None = None
     zone: str = defaults.ZONE
     exempt_order_type: str = EXPORT_ORDER_TYPE
+    all_or_nothing: bool = False
 
     def __post_init__(self):
         if self.as_of is None:
@@ -78,21 +83,28 @@ class Mart:
         """The typed rows under their labels, and the rejected rows as they came, with failing_column."""
         text = self._checked_text(extract)
         parsed = {name: kind.read(F.col(name), settings.zone) for name, kind in self.types.items()}
+        strict = F.struct(*(parsed[name].alias(name) for name in self.strict_columns))
+        parsed.update({name: F.col("_strict")[name] for name in self.strict_columns})
         failures = (F.when(is_filled(name) & parsed[name].isNull(), name) for name in self.strict_columns)
         failing_column = F.coalesce(*failures, F.lit(None).cast("string"))
 
+        judged = text.select("*", columns.evaluated_once(_strict=strict)) if self.strict_columns else text
         typed = (
-            text.where(failing_column.isNull())
+            judged.where(failing_column.isNull())
             .withColumns(parsed)
+            .drop("_strict")
             .transform(columns.drop_columns, self.dropped)
             .transform(self.derive, settings)
             .transform(columns.rename_columns, self.labels)
         )
-        return typed, text.withColumn("failing_column", failing_column).dropna(subset="failing_column")
+        rejected = judged.where(failing_column.isNotNull()).withColumn("failing_column", failing_column)
+        return typed, rejected.drop("_strict")
 
     def publish(self, extract: DataFrame, folder: str, settings: MartSettings) -> tuple[DataFrame, DataFrame]:
         """Replace `<folder>/marts/<report>` and its quarantine; return the stored and the rejected rows."""
         typed, rejected = self.split(extract, settings)
+        if settings.all_or_nothing and (bad := rejected.first()):
+            raise ValueError(f"extract {self.report}: {bad.failing_column} is no time: {bad[bad.failing_column]!r}")
         write_mart = partial(write_parquet, typed, f"{folder}/marts/{self.report}")
         if self.strict_columns:
             write_rejected = partial(write_parquet, rejected, f"{folder}/quarantine/{self.report}")

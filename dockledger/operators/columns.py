@@ -58,3 +58,12 @@ def transform_columns(rows: DataFrame, changes: Mapping[str, Callable[[Column],
     """Rewrite the named columns in place, in one projection."""
     require_columns(rows, changes)
     return rows.withColumns({name: change(named(name)) for name, change in changes.items()})
+
+
+def evaluated_once(**costly: Column) -> Column:
+    """Columns for a select that stay computed once, even if they are filtered on afterwards.
+
+    Spark pushes a filter below a projection by repeating the computation in it. It cannot push one below
+    a generator, so these columns are emitted by a generator of one row.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in costly.items()))))

@@ -1,7 +1,8 @@
 """Reducing groups of rows. Each task reduces its own rows first, so a hot group never meets whole."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,16 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def drop_adjacent_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch, without a shuffle. For streams, which have no partial distinct."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def subtotals(rows: DataFrame, levels: Mapping[str, Sequence[str]], *measures: Column) -> DataFrame:
     """Aggregate at several levels in one pass. `levels` names each set of keys, finest first.
 

@@ -13,22 +13,28 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockledger.functions import ColumnOrName
+from dockledger.sources.targets import local_rows
 from dockledger.sources.workspace import materialize
 
+TIE_BREAKER = "_tie_breaker"
+
 _SLICE = "_slice"
 _PLACE = "_place"
 
 
-def tie_breaker(rows: DataFrame) -> Column:
-    """A last sort key that lets a range partitioner cut through a long run of equal keys."""
-    return F.xxhash64(*rows.columns)
+def with_tie_breaker(rows: DataFrame) -> DataFrame:
+    """Add TIE_BREAKER: a last sort key that lets a range partitioner cut through a run of equal keys.
+
+    It is a column rather than a sort expression, which would be computed anew in every comparison.
+    """
+    return rows.withColumn(TIE_BREAKER, F.xxhash64("*"))
 
 
 def number_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], name: str, slices: int | None = None
 ) -> DataFrame:
     """Number all rows from 1 in `order`, without gap or repeat."""
-    sliced = _sort_into_slices(rows, [*order, tie_breaker(rows)], slices)
+    sliced = _sort_into_slices(with_tie_breaker(rows), [*order, TIE_BREAKER], slices)
     numbered = sliced.join(_slice_offsets(sliced), _SLICE)
     return numbered.select(*rows.columns, (F.col(_PLACE) + F.col("_shift")).alias(name))
 
@@ -36,7 +42,7 @@ def number_rows(
 def accumulate(
     rows: DataFrame, order: Sequence[ColumnOrName], value: str, slices: int | None = None
 ) -> DataFrame:
-    """Add each row's position in `order`, and the running_total and grand_total of a non-null value."""
+    """Add each row's position in `order`, and the running_total and grand_total of a whole number."""
     sliced = _sort_into_slices(rows, order, slices)
     so_far = Window.partitionBy(_SLICE).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
     return sliced.join(_slice_offsets(sliced, value), _SLICE).select(
@@ -81,19 +87,14 @@ def _sort_into_slices(rows: DataFrame, order: Sequence[ColumnOrName], slices: in
 
 
 def _slice_offsets(sliced: DataFrame, value: str | None = None) -> DataFrame:
-    """One row per slice, with what turns its places into positions and the totals before it."""
-    sizes = sliced.groupBy(_SLICE).agg(
-        F.count("*").alias("rows"), F.min(_PLACE).alias("first"), F.sum(value or F.lit(0)).alias("total")
-    )
-    so_far = Window.orderBy(_SLICE)
-    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = sizes.select(
-        _SLICE,
-        (F.sum("rows").over(so_far) - F.col("rows") - F.col("first") + 1).alias("_shift"),
-        (F.sum("total").over(so_far) - F.col("total")).alias("_total_before"),
-        F.sum("total").over(everything).alias("grand_total"),
-    )
-    return F.broadcast(offsets)
+    """One row per slice, with what turns its places into positions and the total before it."""
+    sizes = sliced.groupBy(_SLICE).agg(F.min(_PLACE), F.count("*"), F.sum(value or F.lit(0))).collect()
+    offsets, rows_before, total_before = [], 0, 0
+    for number, first_place, rows, total in sorted(sizes):
+        offsets.append((number, rows_before + 1 - first_place, total_before))
+        rows_before, total_before = rows_before + rows, total_before + total
+    frame = local_rows(sliced.sparkSession, offsets, f"{_SLICE} int, _shift bigint, _total_before bigint")
+    return F.broadcast(frame.withColumn("grand_total", F.lit(total_before).cast("bigint")))
 
 
 def _across_cuts(sliced: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

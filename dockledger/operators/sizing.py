@@ -18,14 +18,14 @@ def has_small_input(rows: DataFrame) -> bool:
     return input_bytes(rows) <= limit
 
 
-def spread(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input, which Spark would read in one task, out to several.
 
     A large input already has many splits and is not shuffled.
     """
     if not has_small_input(rows):
         return rows
-    return rows.repartition(partitions or _few_tasks(rows))
+    return rows.repartition(_few_tasks(rows))
 
 
 def cluster_for_write(rows: DataFrame, partition: str) -> DataFrame:

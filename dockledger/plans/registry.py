@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.text import json_object
-from dockledger.sources.files import folder_entries, write_parquet
+from dockledger.sources.files import folder_entries
 
 REGISTRY_SCHEMA = "record_id bigint, entry_json string"
 
@@ -69,7 +69,8 @@ class ControlTable:
         return self.spark.read.schema(REGISTRY_SCHEMA).parquet(current)
 
     def save(self, registry: DataFrame) -> None:
-        write_parquet(registry, self._folder(max(self._versions(), default=0) + 1))
+        marking_success = registry.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marking_success.parquet(self._folder(max(self._versions(), default=0) + 1))
 
     def update(self, entries: Mapping[int, str]) -> None:
         """Save the registry with these entries' JSON replaced and all others as they are."""

@@ -9,16 +9,16 @@ from dockledger import defaults
 from dockledger.functions.filters import TimeWindow
 from dockledger.functions.rules import print_label
 from dockledger.functions.text import sorted_list_text
-from dockledger.functions.times import day_of, local_minute_text
+from dockledger.functions.times import day_of
 from dockledger.operators.columns import pick
 from dockledger.operators.joins import splittable
-from dockledger.reports.publish import WINDOW_DAY, publish
+from dockledger.reports.publish import WINDOW_DAY, local_time_column, publish
 from dockledger.sources.catalog import SourceTables, Tables
 
 _LISTS = ("to_order_numbers", "so_order_numbers")
 
 
-def pick_slip_rows(tables: Tables, window: TimeWindow, zone: str = defaults.ZONE) -> DataFrame:
+def pick_slip_rows(tables: Tables, window: TimeWindow) -> DataFrame:
     """Slips updated in the window, once per organisation that delivers in their batch.
 
     The slips of a batch share its orders, so the lists are built once per batch and then attached.
@@ -40,7 +40,7 @@ def pick_slip_rows(tables: Tables, window: TimeWindow, zone: str = defaults.ZONE
         .select(
             "pick_slip_number",
             print_label("status").alias("is_printed"),
-            local_minute_text("last_update_date", zone).alias("last_update_date"),
+            local_time_column("last_update_date", "last_update_date"),
             F.col("organization_name").alias("inventory_organization_name"),
             F.col("organization_code").alias("inventory_organization_code"),
             *_LISTS,
@@ -81,5 +81,5 @@ def pick_slip_orders(
     output: str | None = None,
 ) -> DataFrame:
     """Report each pick slip's print state with the transfer and sales order numbers on it."""
-    rows = pick_slip_rows(SourceTables(spark, data_dir), TimeWindow.closed(first_day, last_day), zone)
-    return publish(rows, output, "pick_slip_orders", ["pick_slip_number"])
+    rows = pick_slip_rows(SourceTables(spark, data_dir), TimeWindow.closed(first_day, last_day))
+    return publish(rows, output, "pick_slip_orders", ["pick_slip_number"], zone)

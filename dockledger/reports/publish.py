@@ -5,8 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockledger import defaults
+from dockledger.functions.times import local_minute_text
 from dockledger.operators.columns import rename_columns
-from dockledger.operators.ordering import tie_breaker
+from dockledger.operators.ordering import TIE_BREAKER, with_tie_breaker
 from dockledger.sources.files import write_parquet
 from dockledger.sources.workspace import output_folder
 
@@ -14,9 +16,19 @@ from dockledger.sources.workspace import output_folder
 # This one holds the UTC day by which a row falls into the report's window.
 WINDOW_DAY = "_window_day"
 
+_SHOWN_IN_LOCAL_TIME = "shown_in_local_time"
 
-def shown(rows: DataFrame) -> DataFrame:
-    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+
+def local_time_column(utc: str, name: str) -> Column:
+    """A UTC time that stays a timestamp in the report's rows and is shown as local yy/MM/dd HH:mm."""
+    return F.col(utc).alias(name, metadata={_SHOWN_IN_LOCAL_TIME: True})
+
+
+def shown(rows: DataFrame, zone: str = defaults.ZONE) -> DataFrame:
+    """A report's rows as its readers see them."""
+    local_times = [field.name for field in rows.schema if field.metadata.get(_SHOWN_IN_LOCAL_TIME)]
+    helpers = [name for name in rows.columns if name.startswith("_")]
+    return rows.withColumns({name: local_minute_text(name, zone) for name in local_times}).drop(*helpers)
 
 
 def sort_keys(order: Sequence[str]) -> list[Column]:
@@ -24,8 +36,9 @@ def sort_keys(order: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in order]
 
 
-def in_display_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return shown(rows.orderBy(*sort_keys(order), tie_breaker(rows)))
+def in_display_order(rows: DataFrame, order: Sequence[str], zone: str = defaults.ZONE) -> DataFrame:
+    """Sort, then format: a sort computes its input twice, and leaves evenly sized tasks for the rest."""
+    return shown(with_tie_breaker(rows).orderBy(*sort_keys(order), TIE_BREAKER), zone)
 
 
 def publish(
@@ -33,6 +46,7 @@ def publish(
     output: str | None,
     name: str,
     order: Sequence[str],
+    zone: str = defaults.ZONE,
     labels: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace `<output>/<name>` with the sorted report and return the stored rows.
@@ -40,6 +54,6 @@ def publish(
     Read in name order, the files give the sort order. They carry the display `labels`, if any; the
     returned frame keeps the plain names.
     """
-    report = in_display_order(rows, order)
+    report = in_display_order(rows, order, zone)
     path = f"{output_folder(rows.sparkSession, output)}/{name}"
     return write_parquet(rename_columns(report, labels or {}), path).toDF(*report.columns)

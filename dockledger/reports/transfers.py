@@ -12,11 +12,11 @@ from dockledger.functions.rules import fulfillment_status, interface_label, rele
 from dockledger.functions.times import day_of, local_minute_text
 from dockledger.operators.columns import pick
 from dockledger.operators.joins import left_join_many
-from dockledger.reports.publish import WINDOW_DAY, publish
+from dockledger.reports.publish import WINDOW_DAY, local_time_column, publish
 from dockledger.sources.catalog import SourceTables, Tables
 
 
-def inbound_transfer_rows(tables: Tables, window: TimeWindow, zone: str = defaults.ZONE) -> DataFrame:
+def inbound_transfer_rows(tables: Tables, window: TimeWindow) -> DataFrame:
     """Transfer lines created in the window, with their shipments and deliveries.
 
     Shipments and deliveries are matched by order and item, not by line, so m shipments and n deliveries
@@ -57,8 +57,8 @@ def inbound_transfer_rows(tables: Tables, window: TimeWindow, zone: str = defaul
             interface_label("interface_status_lookup").alias("to_interface_status"),
             fulfillment_status().alias("to_fulfillment_status"),
             F.col("need_by_date").alias("to_rq_dlv_date"),
-            local_minute_text("header_created", zone).alias("to_sch_ship_date"),
-            local_minute_text("last_update_date", zone).alias("to_last_update"),
+            local_time_column("header_created", "to_sch_ship_date"),
+            local_time_column("last_update_date", "to_last_update"),
             "shipment_header_id",
             F.col("shipment_num").alias("shipment_number"),
             "gl_date",
@@ -83,7 +83,7 @@ def inbound_transfer_rows(tables: Tables, window: TimeWindow, zone: str = defaul
             "interface_status_lookup",
             "delivered_qty",
             F.col("received_qty").alias("itol_rcv_qty"),
-            local_minute_text("creation_date", zone).alias("to_creation_date"),
+            local_time_column("creation_date", "to_creation_date"),
             F.col("source_line_id").alias("_delivery_line"),
             day_of("creation_date").alias(WINDOW_DAY),
         )
@@ -101,8 +101,8 @@ def inbound_transfer_orders(
 ) -> DataFrame:
     """Report transfer lines with shipments, deliveries, fulfilment state and quantity in transit."""
     window = TimeWindow.through_next_midnight(first_day, last_day)
-    rows = inbound_transfer_rows(SourceTables(spark, data_dir), window, zone)
-    return publish(rows, output, "inbound_transfer_orders", ["_delivery_line", "to_source_org"])
+    rows = inbound_transfer_rows(SourceTables(spark, data_dir), window)
+    return publish(rows, output, "inbound_transfer_orders", ["_delivery_line", "to_source_org"], zone)
 
 
 def transfer_fulfillment_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from dockledger import defaults
 from dockledger.functions.filters import TimeWindow, different_month
 from dockledger.functions.text import upper_trim
-from dockledger.functions.times import day_of, local_minute_text
+from dockledger.functions.times import day_of
 from dockledger.operators.columns import pick
 from dockledger.operators.joins import left_join_many, splittable
-from dockledger.reports.publish import WINDOW_DAY, publish
+from dockledger.reports.publish import WINDOW_DAY, local_time_column, publish
 from dockledger.sources.catalog import SourceTables, Tables
 from dockledger.sources.events import CLOSED, COMPLETED, close_times, status_names
 
@@ -49,18 +49,18 @@ _ORDER_AND_CLOSE_TIMES = {
 }
 
 
-def transition_rows(tables: Tables, window: TimeWindow, zone: str = defaults.ZONE) -> DataFrame:
+def transition_rows(tables: Tables, window: TimeWindow) -> DataFrame:
     """Status changes in the window whose old, new and current status all have a name."""
-    return _layout(_changes(tables, window, _orders_in_named_status(tables)), _ORDER_TIMES, zone)
+    return _layout(_changes(tables, window, _orders_in_named_status(tables)), _ORDER_TIMES)
 
 
-def close_history_rows(tables: Tables, window: TimeWindow, zone: str = defaults.ZONE) -> DataFrame:
+def close_history_rows(tables: Tables, window: TimeWindow) -> DataFrame:
     """The same changes, with the order's first and last close. Those ignore the window."""
     orders = _orders_in_named_status(tables).join(close_times(tables), "work_order_id", "left")
-    return _layout(_changes(tables, window, orders), _ORDER_AND_CLOSE_TIMES, zone)
+    return _layout(_changes(tables, window, orders), _ORDER_AND_CLOSE_TIMES)
 
 
-def reopening_rows(tables: Tables, window: TimeWindow, zone: str = defaults.ZONE) -> DataFrame:
+def reopening_rows(tables: Tables, window: TimeWindow) -> DataFrame:
     """Changes from closed back to completed, of orders last closed outside their planned month.
 
     Months are compared in UTC, so two times can differ in month and still show the same one locally.
@@ -71,7 +71,7 @@ def reopening_rows(tables: Tables, window: TimeWindow, zone: str = defaults.ZONE
         .where(different_month("planned_start_date", "last_close"))
     )
     reopens = (upper_trim("from_status") == CLOSED) & (upper_trim("to_status") == COMPLETED)
-    return _layout(_changes(tables, window, orders).where(reopens), _ORDER_AND_CLOSE_TIMES, zone)
+    return _layout(_changes(tables, window, orders).where(reopens), _ORDER_AND_CLOSE_TIMES)
 
 
 def _orders_in_named_status(tables: Tables) -> DataFrame:
@@ -98,7 +98,7 @@ def _changes(tables: Tables, window: TimeWindow, orders: DataFrame) -> DataFrame
     )
 
 
-def _layout(changes: DataFrame, order_times: dict[str, str], zone: str) -> DataFrame:
+def _layout(changes: DataFrame, order_times: dict[str, str]) -> DataFrame:
     return changes.select(
         F.col("organization_name").alias("inventory_organization_name"),
         F.col("work_order_number").alias("work_order_name"),
@@ -107,8 +107,8 @@ def _layout(changes: DataFrame, order_times: dict[str, str], zone: str) -> DataF
         F.col("planned_start_quantity").alias("planned_quantity"),
         F.col("completed_quantity").alias("actual_output_quantity"),
         F.col("uom_code").alias("uom"),
-        *(local_minute_text(source, zone).alias(name) for name, source in order_times.items()),
-        local_minute_text("status_change_date", zone).alias("status_change_date"),
+        *(local_time_column(source, name) for name, source in order_times.items()),
+        local_time_column("status_change_date", "status_change_date"),
         "from_status",
         "to_status",
         "reason",
@@ -127,8 +127,8 @@ def work_order_transitions(
     output: str | None = None,
 ) -> DataFrame:
     """Report work order status changes with the old and new status, in local time."""
-    rows = transition_rows(SourceTables(spark, data_dir), TimeWindow.closed(first_day, last_day), zone)
-    return publish(rows, output, "work_order_transitions", ["work_order_name"])
+    rows = transition_rows(SourceTables(spark, data_dir), TimeWindow.closed(first_day, last_day))
+    return publish(rows, output, "work_order_transitions", ["work_order_name"], zone)
 
 
 def work_order_close_history(
@@ -141,8 +141,8 @@ def work_order_close_history(
     output: str | None = None,
 ) -> DataFrame:
     """Report work order status changes together with each order's first and last close time."""
-    rows = close_history_rows(SourceTables(spark, data_dir), TimeWindow.closed(first_day, last_day), zone)
-    return publish(rows, output, "work_order_close_history", ["work_order_name"])
+    rows = close_history_rows(SourceTables(spark, data_dir), TimeWindow.closed(first_day, last_day))
+    return publish(rows, output, "work_order_close_history", ["work_order_name"], zone)
 
 
 def reopened_cross_month(
@@ -159,7 +159,7 @@ def reopened_cross_month(
 
     `where` is an optional further condition on the report's columns.
     """
-    rows = reopening_rows(SourceTables(spark, data_dir), TimeWindow.closed(first_day, last_day), zone)
+    rows = reopening_rows(SourceTables(spark, data_dir), TimeWindow.closed(first_day, last_day))
     if isinstance(where, Column) or where:
         rows = rows.where(where)
-    return publish(rows, output, "reopened_cross_month", ["work_order_name"], REOPENING_LABELS)
+    return publish(rows, output, "reopened_cross_month", ["work_order_name"], zone, REOPENING_LABELS)

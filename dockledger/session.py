@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loads and streams run the same few hundred pieces of generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operator costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -59,6 +61,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     Every action runs to its end; the first error is raised afterwards.
     """
+    if len(actions) <= 1:
+        return [action() for action in actions]
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(in_callers_job_group(action)) for action in actions]

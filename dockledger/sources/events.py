@@ -77,9 +77,9 @@ def status_names(tables: Tables) -> DataFrame:
     return tables["wie_wo_statuses_tl"].where(F.col("language") == STATUS_LANGUAGE)
 
 
-def distinct_status_events(history: DataFrame) -> DataFrame:
-    """The dated status events, each once."""
-    return history.dropna(subset="status_change_date").select("work_order_id", *EVENT_ORDER).distinct()
+def dated_status_events(history: DataFrame) -> DataFrame:
+    """The dated status events, with only the columns that tell one event from another."""
+    return history.dropna(subset="status_change_date").select("work_order_id", *EVENT_ORDER)
 
 
 def flag_status_events(history: DataFrame, tables: Tables) -> DataFrame:

@@ -5,6 +5,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockledger.functions.times import instant_as_utc
+from dockledger.operators.columns import transform_columns
+
 # Quotes are doubled, never backslash-escaped, and no space is trimmed.
 _CSV_DIALECT = {
     "header": True,
@@ -39,17 +42,17 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV with a header, as text or with types inferred from every record.
 
-    Quoted fields may hold line breaks, and an empty field is null. Without `line_end` the record
-    separator is detected in each file.
+    Quoted fields may hold line breaks, an empty field is null, and inferred times are zone-less UTC.
+    Without `line_end` the record separator is detected in each file.
     """
-    return spark.read.options(**_CSV_DIALECT).csv(
-        path, multiLine=True, inferSchema=infer_types, lineSep=line_end
-    )
+    reader = spark.read.options(**_CSV_DIALECT, timeZone="UTC")
+    rows = reader.csv(path, multiLine=True, inferSchema=infer_types, lineSep=line_end)
+    return transform_columns(rows, {name: instant_as_utc for name, kind in rows.dtypes if kind == "timestamp"})
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -21,6 +21,9 @@ from dockledger.sources.files import folder_entries, write_parquet
 
 LOAD_DAY = "load_day"
 
+# A snapshot is stored as this one partition, which gives it the same safe swap as a day.
+_SNAPSHOT_PARTITION = "load_mode=snapshot"
+
 
 def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few control rows as a frame of known size. Going through Arrow starts no Python worker."""
@@ -37,10 +40,23 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def _overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
-    writer = cluster_for_write(rows, partition).write.option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=partition, compression="snappy")
 
 
+def replace_snapshot(rows: DataFrame, path: str) -> bool:
+    """Make `rows` the whole snapshot. If there are none, nothing changes and the result is False."""
+    files = partial(folder_entries, rows.sparkSession, f"{path}/{_SNAPSHOT_PARTITION}")
+    column, value = _SNAPSHOT_PARTITION.split("=")
+    files_before = files()
+    _overwrite_partitions(rows.withColumn(column, F.lit(value)), path, column)
+    return files() != files_before
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return read_stored(spark, f"{path}/{_SNAPSHOT_PARTITION}", schema)
+
+
 def replace_days(rows: DataFrame, path: str, days: Iterable[date], *, skip_if_empty: bool = True) -> bool:
     """Make `rows`, which carry a load_day among `days`, the whole content of those days.
 
@@ -54,13 +70,13 @@ def replace_days(rows: DataFrame, path: str, days: Iterable[date], *, skip_if_em
         return window.intersection(folder_entries(spark, path))
 
     files_before = {day: folder_entries(spark, f"{path}/{day}") for day in stored_days()}
-    _overwrite_partitions(rows, path, LOAD_DAY)
+    _overwrite_partitions(cluster_for_write(rows, LOAD_DAY), path, LOAD_DAY)
 
     # File names are unique to a write, so they show which days it reached without a second scan.
     stale = {day for day, files in files_before.items() if folder_entries(spark, f"{path}/{day}") == files}
     if skip_if_empty and stored_days() == stale:
         return False
-    nothing = local_rows(spark, [], rows.drop(LOAD_DAY).schema)
+    nothing = rows.drop(LOAD_DAY).where(F.lit(False))
     run_together(spark, *(partial(write_parquet, nothing, f"{path}/{day}") for day in stale))
     return True
 
@@ -90,7 +106,7 @@ class KeyedTable:
             stored = read().where(F.col(self.BUCKET).isin(touched)).drop(self.BUCKET)
             candidates = stored.unionByName(updates)
         merged = resolve(candidates).withColumn(self.BUCKET, self._bucket())
-        _overwrite_partitions(merged, self.path, self.BUCKET)
+        _overwrite_partitions(cluster_for_write(merged, self.BUCKET), self.path, self.BUCKET)
         return read().drop(self.BUCKET)
 
     def _bucket(self) -> Column:

@@ -42,12 +42,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table.
 
     This cuts the lineage and gives later joins the table's true size.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -43,7 +43,8 @@ STREAM_COMPLETION_BEFORE_ISSUE = unbundled(f"""
 SELECT *, days_early: (first_issue::DATE - first_completion::DATE)::INTEGER
 FROM (
     SELECT work_order_id: transaction_source_id,
-        first_completion: min(transaction_date) FILTER (transaction_type_id IN {types_containing("Product Completion")}),
+        first_completion: min(transaction_date)
+            FILTER (transaction_type_id IN {types_containing("Product Completion")}),
         first_issue: min(transaction_date) FILTER (transaction_type_id IN {types_containing("Material Issue")})
     FROM inv_material_txns WHERE transaction_source_type_id = 5 AND transaction_source_id IS NOT NULL GROUP BY 1
 )

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from dockledger import defaults
 from dockledger.functions.times import time_literal
-from dockledger.operators.groups import first_per_group
-from dockledger.operators.sizing import has_small_input, spread
+from dockledger.operators.groups import drop_adjacent_copies, first_per_group
+from dockledger.operators.sizing import has_small_input, input_bytes
 from dockledger.session import session_settings
 from dockledger.sources.workspace import output_folder, scratch_folder
 
@@ -23,10 +23,12 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys in the state costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Files per delivery, and state partitions, when a small table is replayed.
-SMALL_REPLAY_PARTS = 4
+# Opening a state store has a fixed cost, so replaying a small table takes one partition per megabyte.
+BYTES_PER_SMALL_PARTITION = 1024 * 1024
 
 
 class BatchTable:
@@ -40,9 +42,9 @@ class BatchTable:
         self.spark = spark
         self.path = path
 
-    def write(self, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
+    def write(self, rows: DataFrame, batch_id: int) -> None:
         path = f"{self.path}/{BATCH_ID}={batch_id}"
-        rows.write.parquet(path, mode="overwrite", partitionBy=partition_by, compression="snappy")
+        rows.write.parquet(path, mode="overwrite", compression="snappy")
 
     def read(self) -> DataFrame:
         """All stored rows, each with its batch_id."""
@@ -66,6 +68,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
         self.folder = f"{output_folder(spark, output)}/{self.name}"
+        # Set for a light stream, to run it in this few partitions. Only a stream's first start counts.
+        self.few_partitions: int | None = None
 
     @abstractmethod
     def transform(self, landed: DataFrame) -> DataFrame:
@@ -82,14 +86,19 @@ class StreamJob(ABC):
     def table(self, name: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}")
 
-    def start(
-        self, landing: str, schema: StructType, every: str | None = None, state_partitions: int | None = None
-    ) -> StreamingQuery:
-        """Start from the saved progress. The number of state partitions is fixed by the first start."""
+    def once(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each key's first row, of rows that are copies whenever their keys are equal.
+
+        A stream sends all copies of a key to one task uncombined, so most are dropped beforehand.
+        """
+        return (rows if self.few_partitions else drop_adjacent_copies(rows)).dropDuplicates(list(keys))
+
+    def start(self, landing: str, schema: StructType, every: str | None = None) -> StreamingQuery:
+        """Start from the saved progress."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         settings = dict(STATE_SETTINGS)
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        if self.few_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.few_partitions)
         writer = (
             self.transform(self.spark.readStream.schema(schema).parquet(landing))
             .writeStream.outputMode(self.output_mode)
@@ -103,11 +112,13 @@ class StreamJob(ABC):
     def replay(self, history: DataFrame, restart_at: date = defaults.REPLAY_RESTART) -> None:
         """Land a stored table in two deliveries of several files, restarting the stream between them."""
         landing = scratch_folder(self.spark)
-        state_partitions = SMALL_REPLAY_PARTS if has_small_input(history) else None
+        if has_small_input(history):
+            self.few_partitions = 2 + input_bytes(history) // BYTES_PER_SMALL_PARTITION
+            history = history.repartition(self.few_partitions)
         early = (F.col(self.arrival_column) < time_literal(restart_at)).eqNullSafe(True)
         for delivery in (history.where(early), history.where(~early)):
-            spread(delivery, SMALL_REPLAY_PARTS).write.parquet(landing, mode="append")
-            self.start(landing, history.schema, state_partitions=state_partitions).awaitTermination()
+            delivery.write.parquet(landing, mode="append")
+            self.start(landing, history.schema).awaitTermination()
 
     def run(self, history: DataFrame, landing: str | None = None, every: str | None = None) -> DataFrame:
         """Follow `landing`, whose files have the columns of `history`, or else replay `history`."""

@@ -17,7 +17,7 @@ class MovementLog(StreamJob):
     arrival_column = "creation_date"
 
     def transform(self, landed: DataFrame) -> DataFrame:
-        return landed.dropDuplicates(["transaction_id"])
+        return self.once(landed, ["transaction_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table("movements").write(batch, batch_id)
@@ -39,11 +39,13 @@ class DailyMovementTotals(StreamJob):
         self.zone = zone
 
     def transform(self, landed: DataFrame) -> DataFrame:
-        return (
+        dated = (
             landed.dropna(subset="transaction_date")
             .withColumn("local_day", day_of(local_time("transaction_date", self.zone)))
             .select("transaction_id", "transaction_quantity", *self.keys)
-            .dropDuplicates(["transaction_id"])
+        )
+        return (
+            self.once(dated, ["transaction_id"])
             .groupBy(*self.keys)
             .agg(F.count("*").alias("movement_count"), total("transaction_quantity").alias("net_quantity"))
         )

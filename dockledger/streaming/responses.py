@@ -29,9 +29,10 @@ class ResponseIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        records = numbered_records(batch, "report_path", "requested_at", "header")
         outputs = {
             "responses": batch.where(is_loaded()).drop("records", "body"),
-            "records": numbered_records(batch, "report_path", "requested_at", "header").sortWithinPartitions("report_path"),
+            "records": records.sortWithinPartitions("report_path"),
             "quarantine": bad_responses(batch),
         }
         try:

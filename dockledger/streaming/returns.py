@@ -37,14 +37,21 @@ class ReceiptReturnMatch(StreamJob):
         receipts = (
             dated.where(F.col("transaction_type") == RECEIPT)
             .withColumns({"period": period, "salt": F.pmod(F.hash("record_id"), self.salts)})
-            .transform(pick, *key, receipt_record_id="record_id", received_at="transaction_date", received_qty="quantity")
+            .transform(
+                pick, *key, receipt_record_id="record_id", received_at="transaction_date", received_qty="quantity"
+            )
         )
         returns = (
             dated.where(F.col("transaction_type") == RETURN)
             .withColumn("period", F.explode(F.array(period - 1, period)))
             .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
             .transform(
-                pick, *key, "vendor_id", return_record_id="record_id", returned_at="transaction_date", returned_qty="quantity"
+                pick,
+                *key,
+                "vendor_id",
+                return_record_id="record_id",
+                returned_at="transaction_date",
+                returned_qty="quantity",
             )
         )
         hours = hours_between("received_at", "returned_at")

@@ -31,9 +31,10 @@ class WorkOrderState(_WorkOrderStream):
     name = "work_order_state"
 
     def transform(self, landed: DataFrame) -> DataFrame:
+        dated = events.dated_status_events(landed)
         latest = F.max(F.struct(*events.EVENT_ORDER))
         return (
-            events.flag_status_events(events.distinct_status_events(landed), self.tables)
+            events.flag_status_events(self.once(dated, dated.columns), self.tables)
             .groupBy("work_order_id")
             .agg(
                 latest["new_status_id"].alias("status_id"),

@@ -17,7 +17,11 @@ from tests.support import assert_same_rows, data_folder, database, movements, ta
 def test_a_balance_turns_negative_once_until_it_recovers(spark, make_data):
     quantities = ["-0.0000000001", -1, "1.0000000001", -1]
     rows = [(f"2025-01-0{day}", quantity) for day, quantity in enumerate(quantities, 1)]
-    data = make_data(inv_material_txns=movements("transaction_date transaction_quantity", *rows, inventory_item_id=1, organization_id=1))
+    data = make_data(
+        inv_material_txns=movements(
+            "transaction_date transaction_quantity", *rows, inventory_item_id=1, organization_id=1
+        )
+    )
     balances = stock_daily_balance(spark, data).orderBy("movement_day")
     assert tuples(balances, "balance", "turned_negative") == [
         (Decimal("-0.0000000001"), True),
@@ -63,7 +67,9 @@ def test_a_status_is_carried_until_the_month_of_the_next_event(spark, tied_histo
 
 
 def test_batches_chain_orders_into_clusters(spark, make_data):
-    deliveries = table("source_header_id batch_id", (3, 1), (2, 1), (2, 2), (1, 2), (1, 2), (3, 9), (4, 3), (5, None), (None, 3))
+    deliveries = table(
+        "source_header_id batch_id", (3, 1), (2, 1), (2, 2), (1, 2), (1, 2), (3, 9), (4, 3), (5, None), (None, 3)
+    )
     assert_same_rows(
         pick_wave_clusters(spark, make_data(wsh_delivery_details=deliveries)),
         [(1, 1, 3, 3), (2, 1, 3, 3), (3, 1, 3, 3), (4, 4, 1, 1)],
@@ -111,7 +117,8 @@ def test_distinct_estimates_are_within_five_percent(spark):
     folder = data_folder("sf0.1")
     exact = database(folder).sql("""
         SELECT organization_id, month_start: date_trunc('month', transaction_date)::DATE, count(*),
-            count(DISTINCT inventory_item_id), count(DISTINCT transaction_source_id) FILTER (transaction_source_type_id = 5)
+            count(DISTINCT inventory_item_id),
+            count(DISTINCT transaction_source_id) FILTER (transaction_source_type_id = 5)
         FROM inv_material_txns WHERE organization_id IS NOT NULL AND transaction_date IS NOT NULL
         GROUP BY ROLLUP (organization_id, month_start)""")
     estimates = {row[1:3]: row[3:] for row in tuples(approx_active_items(spark, folder))}

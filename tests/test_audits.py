@@ -1,15 +1,21 @@
 from datetime import date
 from decimal import Decimal
+from hashlib import sha256
 
 from dockledger.audits.keys import orphan_reference_audit, source_key_audit
 from dockledger.audits.master_data import transfer_fan_out_audit
+from dockledger.audits.payloads import payload_repeat_audit, report_layout_drift
 from dockledger.audits.timing import date_window_reconciliation, late_posting_profile
 from dockledger.audits.work_orders import movements_while_closed, work_order_output_reconciliation
+from dockledger.sources.schemas import EXTRACT_COLUMNS
+from tests.payloads import envelope, responses
 from tests.support import assert_same_rows, at, movements, table, tuples
 
 
 def test_audits_list_empty_tables_too(spark, make_data):
-    data = make_data(wie_wo_status_history=table("work_order_id", (1,), (1,), (2,)), wie_work_orders_b=[{"work_order_id": 1}])
+    data = make_data(
+        wie_wo_status_history=table("work_order_id", (1,), (1,), (2,)), wie_work_orders_b=[{"work_order_id": 1}]
+    )
     assert [row[1:] for row in tuples(source_key_audit(spark, data))] == [(0, 0, 0, 0, 0)] * 12
     links = {row[0]: row[1:] for row in tuples(orphan_reference_audit(spark, data))}
     assert (links.pop("event_order"), links.pop("order_item")) == ((3, 0, 1, 2), (1, 1, 0, 0))
@@ -28,16 +34,25 @@ def test_a_repeated_header_does_not_count_a_delivery_twice(spark, make_data):
 def test_the_next_midnight_counts_only_for_months_that_have_rows(spark, make_data):
     times = ["2025-01-01", "2025-01-31", "2025-01-31 12:00", "2025-02-01", "2025-02-01 00:00:00.000001", None]
     data = make_data(inv_material_txns=movements("transaction_date", *((time,) for time in times)) * 2)
-    assert_same_rows(date_window_reconciliation(spark, data), [(date(2025, 1, 1), 1, 2, 3, 4), (date(2025, 2, 1), 2, 2, 2, 2)])
+    assert_same_rows(
+        date_window_reconciliation(spark, data), [(date(2025, 1, 1), 1, 2, 3, 4), (date(2025, 2, 1), 2, 2, 2, 2)]
+    )
 
 
 def test_the_delay_percentile_is_exact_at_its_edge(spark, make_data):
     def organization(number: int, prompt: int) -> list[tuple]:
         return [(number, "2025-01-01")] * prompt + [(number, "2025-02-02")]
 
-    rows = movements("organization_id creation_date", *organization(1, 19), *organization(2, 18), transaction_date="2025-01-02")
+    rows = movements(
+        "organization_id creation_date", *organization(1, 19), *organization(2, 18), transaction_date="2025-01-02"
+    )
     assert_same_rows(
-        tuples(late_posting_profile(spark, make_data(inv_material_txns=rows)), "organization_id", "beyond_refresh_count", "p95_delay_days"),
+        tuples(
+            late_posting_profile(spark, make_data(inv_material_txns=rows)),
+            "organization_id",
+            "beyond_refresh_count",
+            "p95_delay_days",
+        ),
         [(1, 1, -1), (2, 1, 31)],
     )
 
@@ -46,7 +61,9 @@ def test_a_tie_with_any_other_event_clears_a_close(spark, make_data):
     closed = 3
     times = ["2025-01-09", "2025-01-10", "2025-01-19", "2025-01-20", "2025-01-21", "2025-02-01"]
     data = make_data(
-        wie_wo_statuses_tl=table("wo_status_id language wo_status_name", (closed, "US", "Closed"), (closed, "US", " CLOSED")),
+        wie_wo_statuses_tl=table(
+            "wo_status_id language wo_status_name", (closed, "US", "Closed"), (closed, "US", " CLOSED")
+        ),
         wie_wo_status_history=table(
             "status_change_date new_status_id",
             ("2025-01-10", closed),
@@ -74,7 +91,9 @@ def test_a_tie_with_any_other_event_clears_a_close(spark, make_data):
 
 def test_reconciliation_sees_the_tenth_decimal(spark, make_data):
     data = make_data(
-        inv_transaction_types_vl=table("transaction_type_id transaction_type_name", (1, "Product Completion"), (1, "Product Return")),
+        inv_transaction_types_vl=table(
+            "transaction_type_id transaction_type_name", (1, "Product Completion"), (1, "Product Return")
+        ),
         wie_work_orders_b=table("work_order_id completed_quantity", (1, 5), (2, 5), (3, 5), (4, None)),
         inv_material_txns=movements(
             "transaction_source_id transaction_quantity",
@@ -91,3 +110,23 @@ def test_reconciliation_sees_the_tenth_decimal(spark, make_data):
         tuples(work_order_output_reconciliation(spark, data), "work_order_id", "difference", "finding"),
         [(1, Decimal("1E-10"), "over_booked"), (3, -5, "no_movements"), (9, -1, "no_order")],
     )
+
+
+def test_a_payload_repeats_whatever_its_wrapping_but_only_within_a_report(spark, make_data):
+    payload = b"A\n1"
+    answers = responses(envelope(payload), envelope("A\n2"), None, None, envelope(payload, tag="reportBytes"))
+    answers += responses(envelope(payload), (500, envelope(payload)), report="approvals", first_id=6)
+    assert tuples(payload_repeat_audit(spark, make_data(report_responses=answers))) == [
+        ("Custom/Supply/adhoc.xdo", sha256(payload).hexdigest(), 3, 2, 1, 5)
+    ]
+
+
+def test_layouts_drift_by_their_columns_not_their_order(spark, make_data):
+    names = [name.upper() for name in EXTRACT_COLUMNS["approvals"]]
+    headers = [names, names[::-1], names[:-2], names[-3::-1], [*names[1:], "document_type"]]
+    answers = responses(*(envelope(",".join(header) + "\nx\ny") for header in headers), None, report="approvals")
+    drift = report_layout_drift(spark, make_data(report_responses=answers + responses(envelope("FREE"), first_id=9)))
+    assert_same_rows(
+        tuples(drift, "missing_columns", "extra_columns", "response_count", "record_count"),
+        [("ACTION_DATE, ASSIGNED_DATE", None, 2, 4), ("DOCUMENT_TYPE", "document_type", 1, 2)],
+    )

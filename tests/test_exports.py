@@ -90,7 +90,9 @@ def test_a_split_read_loses_and_doubles_nothing(spark, connection, split_by):
 
 def test_a_database_error_keeps_the_last_snapshot(spark, connection, out):
     def extract(query: str):
-        return extract_from_database(spark, query=query, split_by="id", name="orders", connection=connection, output=str(out))
+        return extract_from_database(
+            spark, query=query, split_by="id", name="orders", connection=connection, output=str(out)
+        )
 
     assert extract("SELECT id FROM orders WHERE id = 1000").isEmpty()
     assert tuples(extract("SELECT id FROM orders WHERE id = 1")) == [(1,)]

@@ -67,7 +67,9 @@ def test_outcomes(spark, make_data):
 def test_random_documents_read_as_the_brute_force_reader_does(spark, make_data):
     chance = random.Random(8)
     parts = ["a", "é", " ", ",", ",", '"', '""', '"x,\n"', "\n", "\r\n", "\r", "\\", "\x00", "\u2028", "😀"]
-    texts = [chance.choice(["", "A,B,C\n"]) + "".join(chance.choices(parts, k=chance.randint(1, 9))) for _ in range(3000)]
+    texts = [
+        chance.choice(["", "A,B,C\n"]) + "".join(chance.choices(parts, k=chance.randint(1, 9))) for _ in range(3000)
+    ]
     texts += ['A\n"' + 'x""\n' * 100_000 + '"', "A,B\n" + '1,"2"\n' * 50_000]
     bodies = list(map(envelope, texts))
     for row, body in zip(decoded(spark, make_data(report_responses=responses(*bodies))), bodies, strict=True):
@@ -132,7 +134,13 @@ def test_inferred_types(spark, rough_data, loaded):
         return "double" if filled and all(re.fullmatch(numeric, cell) for cell in filled) else "string"
 
     expected = [
-        (*key, inferred(list(filter(None, values))), len(seen_in[key]), len(values) - values.count(""), values.count(""))
+        (
+            *key,
+            inferred(list(filter(None, values))),
+            len(seen_in[key]),
+            len(values) - values.count(""),
+            values.count(""),
+        )
         for key, values in cells.items()
     ]
     assert_same_rows(report_schema_inference(spark, rough_data), expected)
@@ -148,7 +156,15 @@ def test_normalized_headers(spark, rough_data, loaded):
 
 
 def test_failures_carry_the_servers_message(spark, make_data, out):
-    unknown = [None, "<html/>", '{"Detail": "x"}', '{"detail": null}', '[{"detail": "x"}]', '{"detail": "x"} y', "{'detail': 1}"]
+    unknown = [
+        None,
+        "<html/>",
+        '{"Detail": "x"}',
+        '{"detail": null}',
+        '[{"detail": "x"}]',
+        '{"detail": "x"} y',
+        "{'detail': 1}",
+    ]
     cases = {
         '{"detail": " a \\"b\\" \\u00e4"}': ' a "b" ä',
         '{"detail": [{"z": 1, "a": null}]}': '[{"z":1,"a":null}]',

@@ -4,12 +4,14 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from dockledger.loads.drift import repair_drifted_days
+from dockledger.loads.duckdb_sql import REPORT_LOAD_CLEANSED
 from dockledger.loads.extract_changes import sales_extract_changes
 from dockledger.loads.extract_runs import rolling_refresh_changed_rows
 from dockledger.loads.purchase_lines import purchase_order_upsert
-from dockledger.loads.scheduled import registry_load_all
+from dockledger.loads.scheduled import registry_load_all, reports_load_all
 from dockledger.loads.single_table import loader_for
-from dockledger.loads.slices import table_sources
+from dockledger.loads.slices import REPORTS, table_sources
 from dockledger.plans.registry import REGISTRY_SCHEMA, ControlTable, registry_of
 from dockledger.plans.windows import LoadPolicy, plan_windows
 from dockledger.reports.duckdb_sql import VENDOR_RETURNS
@@ -23,7 +25,13 @@ INVALID = ("invalid", None, None)
 
 
 def entry(target: str | None = "orders", **fields) -> dict:
-    return {"target_table": target, "source": "wie_work_orders_b", "is_active": True, "date_column": "creation_date", **fields}
+    return {
+        "target_table": target,
+        "source": "wie_work_orders_b",
+        "is_active": True,
+        "date_column": "creation_date",
+        **fields,
+    }
 
 
 def test_window_plan(spark):
@@ -43,7 +51,9 @@ def test_window_plan(spark):
 
 def test_only_a_json_object_with_boolean_true_is_active(spark):
     texts = ['{"is_active": true}', '{"is_active": "true"}', '{"is_active": 1}', "{}", '[{"is_active": true}]']
-    registry = local_rows(spark, enumerate([*texts, '{"is_active": true', '{"is_active": true, "x": }', "", None]), REGISTRY_SCHEMA)
+    registry = local_rows(
+        spark, enumerate([*texts, '{"is_active": true', '{"is_active": true, "x": }', "", None]), REGISTRY_SCHEMA
+    )
     assert tuples(plan_windows(registry, TODAY).where("is_active"), "record_id") == [(0,)]
 
 
@@ -89,9 +99,13 @@ def test_scheduled_runs_go_on_from_the_saved_registry(spark, daily_orders, tmp_p
 
 def test_catching_up_then_rolling_equals_one_whole_load(spark, daily_orders, out):
     registry = registry_of(spark, [entry(lookback_days=60)])
-    summary = registry_load_all(spark, daily_orders, registry=registry, today=TODAY, until_current=True, output=str(out))
+    summary = registry_load_all(
+        spark, daily_orders, registry=registry, today=TODAY, until_current=True, output=str(out)
+    )
     assert tuples(summary, "load_mode", "cursor_date") == [("rolling", "2024-03-13")]
-    assert_same_rows(tuples(spark.read.parquet(f"{out}/tables/orders"), "work_order_id"), [(str(n),) for n in range(61)])
+    assert_same_rows(
+        tuples(spark.read.parquet(f"{out}/tables/orders"), "work_order_id"), [(str(n),) for n in range(61)]
+    )
 
 
 def test_a_failed_write_does_not_move_the_cursor(spark, daily_orders, out):
@@ -117,12 +131,52 @@ def test_reports_can_be_registered_as_sources(spark, sample_data):
         entry("early", source="completion_before_issue", date_column=None),
         entry("early_by_day", source="completion_before_issue"),
     ]
-    summary = sorted(registry_load_all(spark, sample_data, registry=registry_of(spark, entries), with_reports=True).collect())
+    summary = sorted(
+        registry_load_all(spark, sample_data, registry=registry_of(spark, entries), with_reports=True).collect()
+    )
     in_window = f"FROM ({VENDOR_RETURNS}) WHERE transaction_date BETWEEN '2025-03-01' AND '2025-03-15'"
     assert [row.outcome for row in summary] == ["loaded", "loaded", "failed"]
     assert summary[0].row_count == len(database(sample_data).sql(in_window))
 
 
+def test_every_report_loads(spark, sample_data, out):
+    summary = {row.target_table: row for row in reports_load_all(spark, sample_data, output=str(out)).collect()}
+    assert {name: row.outcome for name, row in summary.items()} == dict.fromkeys(REPORTS, "loaded")
+    assert summary["inbound_transfer_orders"].row_count == len(database(sample_data).sql(REPORT_LOAD_CLEANSED))
+    returns = spark.read.parquet(f"{out}/loaded_reports/tables/vendor_returns").collect()
+    assert all("2025-07-02" <= str(row.load_day) == row.transaction_date[:10] for row in returns)
+
+
+def test_drifted_days_are_found_and_reloaded(spark, make_data, out):
+    def orders(*rows: tuple) -> str:
+        dated = [(f"2024-03-{day}", *values) for day, *values in rows]
+        return make_data(wie_work_orders_b=table("creation_date work_order_number uom_code", *dated))
+
+    def drift(data: str, **options) -> list[tuple]:
+        days = repair_drifted_days(spark, data, loaded=str(out), **options)
+        return tuples(days.select(F.day("load_day"), "stored_rows", "source_rows", "repaired"))
+
+    same = (10, "same", None)
+    loaded = orders(same, (11, "deleted", None), (13, "moves to the next column", None))
+    registry_load_all(spark, loaded, registry=registry_of(spark, [entry()]), today=TODAY, output=str(out))
+    assert drift(orders()) == [(10, 1, 0, False), (11, 1, 0, False), (13, 1, 0, False)]
+
+    changed = orders(same, (12, "entered late", None), (13, None, "moves to the next column"), (14, "not due", None))
+    assert drift(changed, repair=False) == [(11, 1, 0, False), (12, 0, 1, False), (13, 1, 1, False)]
+    assert drift(changed) == [(11, 1, 0, True), (12, 0, 1, True), (13, 1, 1, True)]
+    assert drift(changed) == []
+
+
+def test_a_row_updated_after_its_day_was_frozen_reads_as_its_latest_version(spark, make_data, out):
+    for today in (date(2024, 1, 1), TODAY):
+        data = make_data(egp_system_items=table("inventory_item_id last_update_date", (1, str(today))))
+        sources = table_sources(SourceTables(spark, data))
+        loader = loader_for(spark, str(out), sources, "egp_system_items", "last_update_date")
+        (result,) = loader.run(today)
+    assert loader.stored(result.load).count() == 2
+    assert tuples(loader.latest(result.load, ["inventory_item_id"]), "load_day") == [(TODAY,)]
+
+
 def test_a_later_run_replaces_changed_lines_and_removes_deleted_ones(spark, make_data):
     extracts = table(
         "extracted_at order_date to_number",
@@ -156,7 +210,11 @@ def test_upsert_keeps_the_newest_version_whatever_is_replayed(spark, make_data,
     merged = purchase_order_upsert(spark, make_data(report_extracts=extracts), output=str(out))
     assert_same_rows(
         tuples(merged, "po_line_id", "first_extracted_at", "line_status"),
-        [("12", at("2025-01-01"), None), ("13", at("2025-01-01"), "only in the first run"), ("007", at("2025-02-01"), "code")],
+        [
+            ("12", at("2025-01-01"), None),
+            ("13", at("2025-01-01"), "only in the first run"),
+            ("007", at("2025-02-01"), "code"),
+        ],
     )
     assert tuples(spark.read.parquet(f"{out}/quarantine/purchase_order_lines"), "line_status") == [("no id",)] * 2
 

@@ -52,6 +52,17 @@ def test_a_bad_strict_time_quarantines_its_row(spark, make_data, out):
     )
 
 
+def test_all_or_nothing_raises_and_keeps_the_last_mart(spark, make_data, out):
+    def refresh(return_date: str):
+        data = make_data(report_extracts=[{"report": "vendor_returns", "return_date": return_date}])
+        refresh_mart(spark, data, VENDOR_RETURNS, str(out), all_or_nothing=True)
+
+    refresh("25/01/02 03:04")
+    with pytest.raises(ValueError, match="return_date is no time: 'TBD'"):
+        refresh("TBD")
+    assert len(pq.read_table(out / "marts/vendor_returns")) == 1
+
+
 def test_extracts_may_be_upper_case_reordered_typed_or_wider(spark, make_data):
     extract = SourceTables(spark, make_data(report_extracts=[{"report": "approvals"}])).extract("approvals")
     others = [name.upper() for name in reversed(extract.columns[2:]) if name != "document_number_id"]

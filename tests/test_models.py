@@ -41,7 +41,9 @@ def test_what_happens_after_the_cutoff_never_reaches_the_model(spark, tmp_path,
 def test_a_history_without_late_lines_can_be_learnt(spark, make_data):
     data = make_data(
         doo_headers_all=table("header_id creation_date", (1, "2025-01-01"), (2, "2025-06-01")),
-        doo_fulfill_lines_all=table("header_id actual_ship_date", (1, "2025-01-02"), (2, None), request_ship_date="2025-06-05"),
+        doo_fulfill_lines_all=table(
+            "header_id actual_ship_date", (1, "2025-01-02"), (2, None), request_ship_date="2025-06-05"
+        ),
     )
     assert late_shipment_model(spark, data).first().late_probability < 0.5
 
@@ -59,7 +61,9 @@ def test_lead_times_beat_the_median(spark, rough_data):
 def test_lead_times_are_finite_for_odd_orders_and_a_single_example(spark, make_data):
     newer = [(n, "2025-06-01", "2025-05-01", quantity) for n, quantity in enumerate([None, 0, -5, "1E17"])]
     orders = table(
-        "work_order_id released_date actual_completion_date planned_start_quantity", (9, "2025-01-01", "2025-01-03", 1), *newer
+        "work_order_id released_date actual_completion_date planned_start_quantity",
+        (9, "2025-01-01", "2025-01-03", 1),
+        *newer,
     )
     scored = work_order_lead_time_model(spark, make_data(wie_work_orders_b=orders))
     assert_same_rows(scored, [(n, None, 48.0) for n in range(4)])
@@ -87,7 +91,9 @@ def test_planted_anomalies_rank_first_and_are_explained(spark, make_data):
     data = make_data(
         wie_work_orders_b=table("work_order_id", *zip(orders), planned_start_quantity=10, completed_quantity=10)
         + [{"work_order_id": 100}],
-        wie_wo_status_history=table("work_order_id", *zip(orders), new_status_id=closed, status_change_date="2025-01-04") * 2,
+        wie_wo_status_history=table(
+            "work_order_id", *zip(orders), new_status_id=closed, status_change_date="2025-01-04"
+        ) * 2,
         wie_wo_statuses_tl=table("wo_status_id language wo_status_name", (closed, "US", "Closed")),
         inv_transaction_types_vl=table(
             "transaction_type_id transaction_type_name", (issue, "Material Issue"), (completion, "Product Completion")

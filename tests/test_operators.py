@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from dockledger.operators import columns
 from dockledger.operators.cleansing import clean_header, clean_name, cleanse, unique_names
 from dockledger.operators.graphs import connected_components, shortest_paths
-from dockledger.operators.groups import subtotals, top_per_group
+from dockledger.operators.groups import drop_adjacent_copies, subtotals, top_per_group
 from dockledger.operators.joins import left_join_many
 from dockledger.operators.ordering import accumulate, number_rows, with_neighbours
 from dockledger.session import session_settings
 from dockledger.sources.targets import local_rows
+from dockledger.sources.workspace import materialize
 from tests.support import assert_same_rows, at, evaluate, physical_plan, tuples
 
 
@@ -98,6 +99,13 @@ def test_top_per_group_limits_before_the_shuffle(spark):
     assert_same_rows(top, [(89, True, 1), (88, True, 2), (99, False, 1), (98, False, 2)])
 
 
+def test_copies_are_dropped_before_any_shuffle(spark):
+    kinds = [(1, Decimal("0.0000000001"), at("2025-03-09 02:30")), (1, None, None), (None, None, None)]
+    rows = materialize(local_rows(spark, kinds * 50, "n int, q decimal(28,10), t timestamp_ntz").coalesce(1))
+    assert "Exchange" not in physical_plan(drop_adjacent_copies(rows))
+    assert_same_rows(drop_adjacent_copies(rows), kinds)
+
+
 def test_subtotals_tell_real_nulls_from_rolled_up_ones(spark):
     rows = local_rows(spark, [(1, None), (1, 2), (None, 2)], "a int, b int")
     totals = subtotals(rows, {"both": ["a", "b"], "a": ["a"], "all": []}, F.count("*").alias("n"))

@@ -28,7 +28,9 @@ SKEW_AT_TEST_SIZE = {
 
 
 def full_plan(spark, rows) -> str:
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "500"}):
+    with session_settings(
+        spark, {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "500"}
+    ):
         return physical_plan(rows)
 
 
@@ -58,7 +60,8 @@ def test_a_hot_work_order_is_split_across_tasks(spark, sample_data, as_if_large)
     tables = dict(SourceTables(spark, sample_data))
     history = tables["wie_wo_status_history"]
     hot = F.when(F.hash("status_change_date") % 3 == 0, history.first().work_order_id)
-    tables["wie_wo_status_history"] = history.withColumn("work_order_id", F.coalesce(hot, "work_order_id")).repartition(8)
+    skewed = history.withColumn("work_order_id", F.coalesce(hot, "work_order_id"))
+    tables["wie_wo_status_history"] = skewed.repartition(8)
     with session_settings(spark, SKEW_AT_TEST_SIZE):
         report = close_history_rows(tables, YEAR)
         report.collect()

@@ -66,7 +66,9 @@ def test_completion_before_issue(spark, make_data, out):
     )
     completion_before_issue(spark, data, **JANUARY, output=str(out))
     written = rows_in_file_order(out / "completion_before_issue")
-    assert [(row["work_order_name"], row["start_date"]) for row in written] == [("WO1", "2025-01-01"), ("WO4", "2025-01-01")]
+    assert [
+        (row["work_order_name"], row["start_date"]) for row in written
+    ] == [("WO1", "2025-01-01"), ("WO4", "2025-01-01")]
     assert written[0]["transaction_history"].split(";") == [
         "2025-01-02 23:00:00|Product Completion",
         "2025-01-03 01:00:00|Material Issue",
@@ -123,10 +125,17 @@ def test_reopenings_compare_months_in_utc_and_are_written_with_labels(spark, sta
 def test_shipments_and_deliveries_multiply_a_transfer_line(spark, make_data, out):
     lane = {"source_organization_id": 1, "destination_organization_id": 2, "inventory_item_id": 7}
     data = make_data(
-        inv_transfer_order_lines=table("header_id creation_date", (1, "2025-02-01"), (1, "2025-02-01 00:00:01"), **lane),
+        inv_transfer_order_lines=table(
+            "header_id creation_date", (1, "2025-02-01"), (1, "2025-02-01 00:00:01"), **lane
+        ),
         inv_transfer_order_headers=table("header_id header_number", (1, "T1")),
         rcv_shipment_lines=table(
-            "quantity_shipped quantity_received", (10, 4), (10, None), transfer_order_header_id=1, item_id=7, shipment_header_id=99
+            "quantity_shipped quantity_received",
+            (10, 4),
+            (10, None),
+            transfer_order_header_id=1,
+            item_id=7,
+            shipment_header_id=99,
         ),
         wsh_delivery_details=table(
             "source_line_id lot_number", (None, "a"), (9, "b"), (2, "c"), sales_order_number="T1", inventory_item_id=7
@@ -146,7 +155,12 @@ def test_sales_lines_need_a_clerk_row_and_an_unfinished_status_name(spark, make_
     names = ["Open", "Closed", "CLOSED", None]
     data = make_data(
         doo_headers_all=table(
-            "header_id status_code", (1, "DOO_REFERENCE"), (2, "doo_reference"), (3, None), (4, "0"), creation_date=IN_JANUARY
+            "header_id status_code",
+            (1, "DOO_REFERENCE"),
+            (2, "doo_reference"),
+            (3, None),
+            (4, "0"),
+            creation_date=IN_JANUARY,
         ),
         doo_headers_eff_b=table("header_id context_code", (1, "Global"), (2, "Global"), (3, "Global"), (4, "global")),
         doo_lines_all=[{"line_id": n, "header_id": n, "line_number": n} for n in range(1, 5)],
@@ -157,14 +171,21 @@ def test_sales_lines_need_a_clerk_row_and_an_unfinished_status_name(spark, make_
             *table("status_id display_name", (1, "Geschlossen"), language="D"),
         ],
     )
-    assert_same_rows(tuples(open_sales_order_lines(spark, data), "line_number", "line_status"), [(1, "Open"), (1, "CLOSED")])
+    assert_same_rows(
+        tuples(open_sales_order_lines(spark, data), "line_number", "line_status"), [(1, "Open"), (1, "CLOSED")]
+    )
     assert tuples(open_sales_order_lines(spark, data, language="D"), "line_status") == [("Geschlossen",)]
 
 
 def test_pick_slips_list_each_order_once(spark, make_data):
     data = make_data(
         inv_pick_slip_numbers=table(
-            "pick_slip_number pick_slip_batch_id", ("S1", 1), ("S1", 2), ("S2", 2), ("S3", 3), last_update_date=IN_JANUARY
+            "pick_slip_number pick_slip_batch_id",
+            ("S1", 1),
+            ("S1", 2),
+            ("S2", 2),
+            ("S3", 3),
+            last_update_date=IN_JANUARY,
         ),
         wsh_delivery_details=table(
             "batch_id source_shipment_id source_header_id",
@@ -188,7 +209,9 @@ def test_pick_slips_list_each_order_once(spark, make_data):
 
 def test_dictionary_filters_can_be_switched_off(spark, make_data, out):
     data = make_data(
-        fnd_tables=table("table_id table_name application_short_name", (1, "B", "INV"), (2, "A", "INV"), (3, "C", "GL")),
+        fnd_tables=table(
+            "table_id table_name application_short_name", (1, "B", "INV"), (2, "A", "INV"), (3, "C", "GL")
+        ),
         fnd_columns=table("table_id column_name column_sequence", (1, "X", 10), (1, "Y", 9)),
     )
     off = {"table_like": "", "tablespace": None, "column_description_like": None}

@@ -10,7 +10,7 @@ from dockledger.operators.columns import SchemaMismatch
 from dockledger.session import run_isolated, session_settings
 from dockledger.sources.catalog import SourceTables, conform
 from dockledger.sources.files import folder_name, read_csv, write_csv
-from dockledger.sources.targets import KeyedTable, local_rows, replace_days
+from dockledger.sources.targets import KeyedTable, local_rows, read_snapshot, replace_days, replace_snapshot
 from dockledger.sources.workspace import materialize, shared_folder
 from tests.support import assert_same_rows, at, tuples
 
@@ -88,11 +88,22 @@ def test_a_failed_write_leaves_the_stored_days(spark, out):
     assert tuples(spark.read.parquet(str(out))) == [("old", DAYS[0])]
 
 
+def test_a_snapshot_survives_an_empty_and_a_failed_load(spark, out):
+    old, new = (materialize(dated(spark, (value, None))) for value in ("old", "new"))
+    assert replace_snapshot(old, str(out)) and replace_snapshot(new, str(out))
+    assert not replace_snapshot(dated(spark), str(out))
+    with pytest.raises(Exception, match="lost"):
+        replace_snapshot(old.withColumn("v", F.raise_error("lost").cast("string")), str(out))
+    assert tuples(read_snapshot(spark, str(out), new.schema)) == [("new", None)]
+
+
 def test_a_merge_rewrites_only_the_buckets_it_touches(spark, out):
     table = KeyedTable(str(out), "k", ids_per_stretch=100)
 
     def merge(*rows):
-        return table.merge(local_rows(spark, rows, "k string, v int"), lambda r: r.groupBy("k").agg(F.max("v").alias("v")))
+        return table.merge(
+            local_rows(spark, rows, "k string, v int"), lambda r: r.groupBy("k").agg(F.max("v").alias("v"))
+        )
 
     merge(("1", 1), ("150", 1), ("151", 1), ("n/a", 1))
     old_bucket_files = list((out / "key_bucket=0").iterdir())

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from dockledger.session import session_settings
 from dockledger.sources import schemas
 from dockledger.sources.catalog import SourceTables
 from dockledger.streaming.extracts import SalesExtractRefresh
@@ -28,6 +29,12 @@ def spark_schema(columns: schemas.Columns) -> StructType:
     return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
+@pytest.fixture(autouse=True)
+def two_state_partitions(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def landing(tmp_path):
     (tmp_path / "landing").mkdir()
@@ -46,7 +53,7 @@ def deliver(landing, monkeypatch):
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="before the commit"):
             patch.setattr(job, "write_batch", store_then_die)
-            job.start(str(landing), spark_schema(columns), state_partitions=2).awaitTermination()
+            job.start(str(landing), spark_schema(columns)).awaitTermination()
         job.start(str(landing), spark_schema(columns)).awaitTermination()
         return job.result()
 
@@ -57,7 +64,9 @@ def test_a_repeat_is_dropped_however_late_it_comes(spark, deliver, out):
     job = MovementLog(spark, str(out))
     old, new = table("transaction_id transaction_date", (1, "2020-01-01"), (2, "2025-01-01"))
     deliver(job, MOVEMENTS, [old, old, new])
-    assert_same_rows(tuples(deliver(job, MOVEMENTS, [old, {"transaction_id": 3}]), "transaction_id"), [(1,), (2,), (3,)])
+    assert_same_rows(
+        tuples(deliver(job, MOVEMENTS, [old, {"transaction_id": 3}]), "transaction_id"), [(1,), (2,), (3,)]
+    )
 
 
 def test_a_back_dated_movement_corrects_its_local_day(spark, deliver, out):
@@ -77,7 +86,9 @@ def test_a_back_dated_movement_corrects_its_local_day(spark, deliver, out):
 
 def test_a_late_event_counts_but_does_not_replace_the_status(spark, deliver, make_data, out):
     completed, closed = 2, 3
-    names = table("wo_status_id wo_status_name", (completed, "Completed"), (closed, "Closed"), (closed, "closed "), language="US")
+    names = table(
+        "wo_status_id wo_status_name", (completed, "Completed"), (closed, "Closed"), (closed, "closed "), language="US"
+    )
     job = WorkOrderState(spark, SourceTables(spark, make_data(wie_wo_statuses_tl=names)), str(out))
     close, reopen, close_again = table(
         "status_change_date old_status_id new_status_id",
@@ -95,11 +106,15 @@ def test_a_late_event_counts_but_does_not_replace_the_status(spark, deliver, mak
 
 def test_an_alert_is_raised_changed_and_withdrawn(spark, deliver, make_data, out):
     issue, completion = 1, 2
-    types = table("transaction_type_id transaction_type_name", (issue, "Material Issue"), (completion, "Product Completion"))
+    types = table(
+        "transaction_type_id transaction_type_name", (issue, "Material Issue"), (completion, "Product Completion")
+    )
     job = EarlyCompletionAlerts(spark, SourceTables(spark, make_data(inv_transaction_types_vl=types)), str(out))
 
     def standing(*rows: tuple) -> list[tuple]:
-        landed = table("transaction_source_id transaction_type_id transaction_date", *rows, transaction_source_type_id=5)
+        landed = table(
+            "transaction_source_id transaction_type_id transaction_date", *rows, transaction_source_type_id=5
+        )
         return sorted(tuples(deliver(job, MOVEMENTS, landed), "work_order_id", "days_early"))
 
     both = [row for n in (1, 2) for row in ((n, completion, "2025-01-01"), (n, issue, "2025-01-09"))]
@@ -114,7 +129,9 @@ def test_an_alert_is_raised_changed_and_withdrawn(spark, deliver, make_data, out
 
 def test_a_return_may_arrive_before_its_receipts(spark, deliver, out):
     job, columns = ReceiptReturnMatch(spark, str(out)), schemas.TABLES["rcv_transactions"]
-    returned = table("record_id transaction_date", (1, "2025-01-31 12:00"), transaction_type="RETURN TO VENDOR", shipment_line_id=5)
+    returned = table(
+        "record_id transaction_date", (1, "2025-01-31 12:00"), transaction_type="RETURN TO VENDOR", shipment_line_id=5
+    )
     received = table(
         "record_id transaction_date",
         (2, "2025-01-01 11:59:59.999999"),
@@ -126,18 +143,24 @@ def test_a_return_may_arrive_before_its_receipts(spark, deliver, out):
         shipment_line_id=5,
     )
     assert deliver(job, columns, returned).isEmpty()
-    assert_same_rows(tuples(deliver(job, columns, received), "receipt_record_id", "hours_to_return"), [(3, 720.0), (4, 0.0)])
+    assert_same_rows(
+        tuples(deliver(job, columns, received), "receipt_record_id", "hours_to_return"), [(3, 720.0), (4, 0.0)]
+    )
 
 
 def test_runs_may_span_batches_and_land_out_of_order(spark, deliver, out):
     job = SalesExtractRefresh(spark, str(out))
 
     def stored(*rows: tuple) -> set[str]:
-        result = deliver(job, SALES_EXTRACT, table("extracted_at creation_date2 order_number", *rows, customer_name="nan"))
+        result = deliver(
+            job, SALES_EXTRACT, table("extracted_at creation_date2 order_number", *rows, customer_name="nan")
+        )
         return {row.order_number for row in result.collect() if row.customer_name is None}
 
     oldest, middle, newest = "2025-01-20", "2025-02-03", "2025-02-17"
-    first = [(oldest, "2025-01-02", "a"), (oldest, "2025-01-10", "b"), (newest, "2025-02-01", "c"), (newest, "TBD", "x")]
+    first = [
+        (oldest, "2025-01-02", "a"), (oldest, "2025-01-10", "b"), (newest, "2025-02-01", "c"), (newest, "TBD", "x")
+    ]
     assert stored(*first) == {"a", "b", "c"}
     # The middle run's only row is already superseded, but the run still empties the day of b.
     assert stored((middle, "2025-02-02", "d")) == {"a", "c"}
@@ -169,7 +192,7 @@ def test_a_run_without_new_files_changes_nothing(spark, sample_data, landing, ou
 
 def test_a_recurring_stream_picks_up_files_as_they_land(spark, landing, out):
     job = MovementLog(spark, str(out))
-    query = job.start(str(landing), spark_schema(MOVEMENTS), every="1 second", state_partitions=1)
+    query = job.start(str(landing), spark_schema(MOVEMENTS), every="1 second")
     try:
         for number in (1, 2):
             pq.write_table(arrow_table(MOVEMENTS, [{"transaction_id": number}]), landing / "_arriving")
