@@ -69,7 +69,7 @@ def active_item_estimates(movements: DataFrame) -> DataFrame:
     return subtotals(
         monthly,
         {"month": ["organization_id", "month_start"], "organization": ["organization_id"], "total": []},
-        F.sum("rows").alias("row_count"),
+        F.zeroifnull(F.sum("rows")).alias("row_count"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
     )
 

@@ -71,8 +71,8 @@ def spend_totals(extract: DataFrame) -> DataFrame:
     return subtotals(
         lines.withColumn("amount", parse_number("total_line_amount", TOTAL)),
         {"supplier": keys, "bu": keys[:2], "currency": keys[:1]},
-        F.count("*").alias("line_count"),
-        F.count_if(F.isnull("amount")).alias("unpriced_lines"),
+        F.count(LINE_ID).alias("line_count"),
+        (F.count(LINE_ID) - F.count("amount")).alias("unpriced_lines"),
         F.count_distinct("po_number").alias("order_count"),
         total("amount").alias("spend"),
     )

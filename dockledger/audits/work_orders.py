@@ -125,6 +125,6 @@ def work_order_audit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return subtotals(
         orders.withColumn("month_start", month_of("planned_start_date")),
         {"month": ["organization_id", "month_start"], "organization": ["organization_id"], "total": []},
-        F.count("*").alias("order_count"),
+        F.count("work_order_id").alias("order_count"),
         *(F.count_if(flag).alias(f"{flag}_count") for flag in ("reopened", "cross_month", "early")),
     )

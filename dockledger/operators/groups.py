@@ -37,7 +37,8 @@ def drop_adjacent_copies(rows: DataFrame) -> DataFrame:
 def subtotals(rows: DataFrame, levels: Mapping[str, Sequence[str]], *measures: Column) -> DataFrame:
     """Aggregate at several levels in one pass. `levels` names each set of keys, finest first.
 
-    A level column tells a rolled-up key from one that really is null.
+    A level column tells a rolled-up key from one that really is null. A level without keys has its row
+    even for no input; a row of nulls is added to that end, so the measures must ignore nulls.
     """
     keys = list(next(iter(levels.values())))
 
@@ -45,10 +46,15 @@ def subtotals(rows: DataFrame, levels: Mapping[str, Sequence[str]], *measures: C
         return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in kept)
 
     level = F.coalesce(*(F.when(F.grouping_id() == rolled_up_bits(k), name) for name, k in levels.items()))
-    totals = rows.groupingSets([list(kept) for kept in levels.values()], *keys).agg(
-        *measures, level.alias("level")
+    is_wanted = F.bool_or("_is_input") | (F.grouping_id() == rolled_up_bits([]))
+    padding = rows.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("_is_input"))
+    totals = (
+        rows.withColumn("_is_input", F.lit(True))
+        .unionByName(padding, allowMissingColumns=True)
+        .groupingSets([list(kept) for kept in levels.values()], *keys)
+        .agg(*measures, level.alias("level"), is_wanted.alias("_is_wanted"))
     )
-    return totals.select("level", *totals.columns[:-1])
+    return totals.where("_is_wanted").select("level", *totals.drop("level", "_is_wanted").columns)
 
 
 def with_every_label(counts: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:

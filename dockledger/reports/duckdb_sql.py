@@ -83,7 +83,7 @@ LEFT JOIN ({DELIVERY_RELEASE_STATUS}) USING (delivery_detail_id)
 INBOUND_TRANSFER_ORDERS = inbound_transfers("creation_date BETWEEN '2024-09-01' AND '2025-08-01'")
 
 OPEN_SALES_ORDER_LINES = unbundled("""
-WITH status_names AS (FROM doo_statuses_b JOIN doo_statuses_tl USING (status_id) WHERE language = 'US'),
+WITH status_names AS (FROM doo_statuses_b LEFT JOIN (FROM doo_statuses_tl WHERE language = 'US') USING (status_id)),
 items AS (
     SELECT inventory_item_id, inventory_organization_id: organization_id, item_number, us.description
     FROM egp_system_items

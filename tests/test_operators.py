@@ -106,11 +106,13 @@ def test_copies_are_dropped_before_any_shuffle(spark):
     assert_same_rows(drop_adjacent_copies(rows), kinds)
 
 
-def test_subtotals_tell_real_nulls_from_rolled_up_ones(spark):
-    rows = local_rows(spark, [(1, None), (1, 2), (None, 2)], "a int, b int")
-    totals = subtotals(rows, {"both": ["a", "b"], "a": ["a"], "all": []}, F.count("*").alias("n"))
-    expected = [("both", 1, None, 1), ("both", 1, 2, 1), ("both", None, 2, 1)]
-    assert_same_rows(totals, [*expected, ("a", 1, None, 2), ("a", None, None, 1), ("all", None, None, 3)])
+def test_subtotals_tell_real_nulls_from_rolled_up_ones_and_always_have_a_total(spark):
+    rows = local_rows(spark, [(1, None, 0), (1, 2, 0), (None, 2, 0)], "a int, b int, v int")
+    levels, count = {"both": ["a", "b"], "a": ["a"], "all": []}, F.count("v").alias("n")
+    finest = [("both", 1, None, 1), ("both", 1, 2, 1), ("both", None, 2, 1)]
+    rolled_up = [("a", 1, None, 2), ("a", None, None, 1), ("all", None, None, 3)]
+    assert_same_rows(subtotals(rows, levels, count), finest + rolled_up)
+    assert tuples(subtotals(rows.where("v > 0"), levels, count)) == [("all", None, None, 0)]
 
 
 def test_number_rows_across_slices(spark):
