@@ -46,8 +46,8 @@ def run_sql(
 ) -> DataFrame:
     """Run one query over the source tables, with its :named parameters bound as values.
 
-    The tables that it mentions become temporary views. It runs as a subquery, so a statement that would
-    change anything fails to parse.
+    The tables that it mentions become temporary views. It runs as a subquery, so statements such as INSERT
+    or DROP fail to parse. That guards against mistakes; it is no sandbox for untrusted SQL.
     """
     for name in set(re.findall(r"\w+", statement.lower())).intersection(tables):
         tables[name].createOrReplaceTempView(name)

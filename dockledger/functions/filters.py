@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dockledger.functions import ColumnOrName, as_column
-from dockledger.functions.times import as_datetime, month_of, time_literal
+from dockledger.functions.times import as_datetime, day_of, month_of, time_literal
 
 ONE_DAY = timedelta(days=1)
 
@@ -53,12 +53,18 @@ class TimeWindow:
         moment, end = as_column(moment), time_literal(self.end)
         return (moment >= time_literal(self.start)) & (moment <= end if self.includes_end else moment < end)
 
+    def touches(self, day: ColumnOrName) -> Column:
+        """Whether any part of a day lies in the window."""
+        return as_column(day).between(*(day_of(time_literal(edge)) for edge in self._edge_days()))
+
     def days(self) -> list[date]:
         """The days that the window touches."""
-        first = self.start.date()
-        last = (self.end if self.includes_end else self.end - timedelta.resolution).date()
+        first, last = self._edge_days()
         return [first + n * ONE_DAY for n in range((last - first).days + 1)]
 
+    def _edge_days(self) -> tuple[date, date]:
+        return self.start.date(), (self.end if self.includes_end else self.end - timedelta.resolution).date()
+
 
 ALL_TIME = TimeWindow.closed(datetime.min, datetime.max)
 

@@ -55,7 +55,7 @@ def typed_records(decoded: DataFrame, layout: list[TypedField]) -> DataFrame:
 
 
 def write_reports(decoded: DataFrame, folder: str) -> None:
-    """Replace `<folder>/<report>` for every report that has a loaded response."""
+    """Replace `<folder>/<report>` for every report with a loaded response. Any other keeps its last table."""
 
     def write_report(report_path: str, layout: list[TypedField]) -> None:
         own = decoded.where(F.col("report_path") == report_path)

@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger import defaults
 from dockledger.functions.filters import TimeWindow
 from dockledger.loads.loader import WINDOW_START, Loader, PlannedLoad
 from dockledger.loads.slices import report_sources, table_sources
@@ -71,8 +70,9 @@ def repair_drifted_days(spark: SparkSession, data_dir: str, *, loaded: str, repa
     tables = SourceTables(spark, data_dir)
     loader = Loader(spark, loaded, {**table_sources(tables), **report_sources(tables)})
     days = []
-    for load in loader.plan(defaults.TODAY):
-        if load.window and load.target_path and folder_entries(spark, load.target_path):
+    # Only the entries and their targets are needed, and those are the same for any day.
+    for load in loader.plan(date.today()):
+        if load.window and load.target_path and any(folder_entries(spark, load.target_path)):
             days += reconcile(loader, load, repair)
     schema = "target_table string, load_day date, stored_rows bigint, source_rows bigint, repaired boolean"
     return local_rows(spark, days, schema)

@@ -5,6 +5,7 @@ repaired by the next one, and all that a loader knows is in its folder.
 """
 
 import json
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -23,6 +24,8 @@ from dockledger.session import run_isolated
 from dockledger.sources.files import folder_name
 from dockledger.sources.targets import LOAD_DAY, read_snapshot, read_stored, replace_days, replace_snapshot
 
+log = logging.getLogger(__name__)
+
 LOADED = "loaded"
 EMPTY = "empty"
 FAILED = "failed"
@@ -169,4 +172,6 @@ class Loader:
             for load, result in written.items()
         ]
         self.save_cursors(result.load for result in results if not result.error)
+        for result in results:
+            log.info("%s: %s, cursor %s", result.load, result.outcome, result.saved_cursor)
         return results

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from dockledger.functions.filters import ALL_TIME, TimeWindow
 from dockledger.functions.times import day_of
-from dockledger.operators.columns import SchemaMismatch, named, rename_columns
+from dockledger.operators.columns import SchemaMismatch, rename_columns
 from dockledger.reports import early_completions, items, picking, returns, sales, transfers, work_orders
 from dockledger.reports.publish import WINDOW_DAY, shown
-from dockledger.sources.catalog import Tables
+from dockledger.sources.catalog import Tables, rows_within
 from dockledger.sources.schemas import PLAIN_TABLES
 from dockledger.sources.targets import LOAD_DAY
 
@@ -56,8 +56,7 @@ def _slice_table(tables: Tables, name: str, date_column: str | None, window: Tim
         return rows
     if dict(rows.dtypes).get(date_column) != "timestamp_ntz":
         raise SchemaMismatch(f"{name} has no time column {date_column!r}")
-    moment = named(date_column)
-    return rows.where(window.covers(moment)).withColumn(LOAD_DAY, day_of(moment))
+    return rows_within(tables, name, date_column, window).withColumn(LOAD_DAY, day_of(date_column))
 
 
 def _slice_report(

@@ -24,7 +24,7 @@ USUAL_LEAD_DAYS = 5
 
 def line_examples(tables: Tables) -> DataFrame:
     """Fulfilment lines that have a requested day and an order time, with is_late and their features."""
-    header = F.struct("creation_date", "order_type_code", "sold_to_party_id", "org_id")
+    header = F.struct("creation_date", "order_type_code", "sold_to_party_id")
     orders = (
         tables["doo_headers_all"]
         .dropna(subset="creation_date")

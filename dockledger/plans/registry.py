@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.text import json_object
-from dockledger.sources.files import folder_entries
+from dockledger.sources.files import MARK_SUCCESS, is_complete, partition_numbers
 
 REGISTRY_SCHEMA = "record_id bigint, entry_json string"
 
@@ -69,8 +69,7 @@ class ControlTable:
         return self.spark.read.schema(REGISTRY_SCHEMA).parquet(current)
 
     def save(self, registry: DataFrame) -> None:
-        marking_success = registry.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marking_success.parquet(self._folder(max(self._versions(), default=0) + 1))
+        registry.write.options(**MARK_SUCCESS).parquet(self._folder(max(self._versions(), default=0) + 1))
 
     def update(self, entries: Mapping[int, str]) -> None:
         """Save the registry with these entries' JSON replaced and all others as they are."""
@@ -79,12 +78,11 @@ class ControlTable:
         self.save(self.read().withColumn("entry_json", F.coalesce(changed, "entry_json")))
 
     def _versions(self) -> list[int]:
-        entries = folder_entries(self.spark, self.path)
-        return [int(name.removeprefix("version=")) for name in entries if name.startswith("version=")]
+        return partition_numbers(self.spark, self.path, "version")
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
     def _current(self) -> str | None:
-        newest_first = map(self._folder, sorted(self._versions(), reverse=True))
-        return next((path for path in newest_first if "_SUCCESS" in folder_entries(self.spark, path)), None)
+        newest_first = map(self._folder, reversed(self._versions()))
+        return next((path for path in newest_first if is_complete(self.spark, path)), None)

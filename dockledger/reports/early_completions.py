@@ -12,7 +12,7 @@ from dockledger.functions.times import day_text, second_text
 from dockledger.operators.columns import pick, transform_columns
 from dockledger.reports.publish import publish
 from dockledger.sources import events
-from dockledger.sources.catalog import SourceTables, Tables
+from dockledger.sources.catalog import SourceTables, Tables, rows_within
 
 _DATE_COLUMNS = ("creation_date", "start_date", "release_date", "actual_completion_date", "closed_date")
 
@@ -66,8 +66,7 @@ def _flagged_orders(tables: Tables, window: TimeWindow) -> DataFrame:
     types = tables["inv_transaction_types_vl"].where(kinds["is_issue"] | kinds["is_completion"])
     entry = F.concat_ws("|", second_text("transaction_date"), name)
     return (
-        events.work_order_movements(tables["inv_material_txns"])
-        .where(window.covers("transaction_date"))
+        events.work_order_movements(rows_within(tables, "inv_material_txns", "transaction_date", window))
         .join(types, "transaction_type_id")
         .groupBy("work_order_id", name)
         .agg(F.min("transaction_date").alias("transaction_date"))

@@ -12,7 +12,7 @@ from dockledger.functions.times import as_datetime, day_of
 from dockledger.operators.columns import pick
 from dockledger.operators.joins import left_join_many
 from dockledger.reports.publish import WINDOW_DAY, publish
-from dockledger.sources.catalog import SourceTables, Tables
+from dockledger.sources.catalog import SourceTables, Tables, rows_within
 
 UPDATED_FROM = as_datetime(defaults.FIRST_DAY)
 UPDATED_BEFORE = as_datetime(defaults.TODAY)
@@ -35,8 +35,7 @@ def item_rows(tables: Tables, window: TimeWindow) -> DataFrame:
     )
     not_maintained = F.lit(None).cast("string")
     return (
-        tables["egp_system_items"]
-        .where(window.covers("last_update_date"))
+        rows_within(tables, "egp_system_items", "last_update_date", window)
         .join(classes, "item_catalog_group_id")
         .join(units, "primary_uom_code")
         .join(tables["inv_organization_definitions_v"], "organization_id")

@@ -13,7 +13,7 @@ from dockledger.functions.times import day_of
 from dockledger.operators.columns import pick
 from dockledger.operators.joins import splittable
 from dockledger.reports.publish import WINDOW_DAY, local_time_column, publish
-from dockledger.sources.catalog import SourceTables, Tables
+from dockledger.sources.catalog import SourceTables, Tables, rows_within
 
 _LISTS = ("to_order_numbers", "so_order_numbers")
 
@@ -24,11 +24,8 @@ def pick_slip_rows(tables: Tables, window: TimeWindow) -> DataFrame:
     The slips of a batch share its orders, so the lists are built once per batch and then attached.
     Slips are never paired with single deliveries.
     """
-    slips = (
-        tables["inv_pick_slip_numbers"]
-        .where(window.covers("last_update_date"))
-        .withColumnRenamed("pick_slip_batch_id", "batch_id")
-    )
+    updated = rows_within(tables, "inv_pick_slip_numbers", "last_update_date", window)
+    slips = updated.withColumnRenamed("pick_slip_batch_id", "batch_id")
     merged_lists = (
         sorted_list_text(F.array_distinct(F.flatten(F.collect_set(name))), ", ").alias(name) for name in _LISTS
     )

@@ -10,7 +10,7 @@ from dockledger.functions.filters import TimeWindow
 from dockledger.functions.times import day_of, second_text
 from dockledger.operators.columns import pick
 from dockledger.reports.publish import WINDOW_DAY, publish
-from dockledger.sources.catalog import SourceTables, Tables
+from dockledger.sources.catalog import SourceTables, Tables, rows_within
 
 # Types of receiving transactions.
 RECEIPT = "RECEIVE"
@@ -26,8 +26,8 @@ def vendor_return_rows(tables: Tables, window: TimeWindow) -> DataFrame:
     items = pick(tables["egp_system_items"], "organization_id", "item_number", item_id="inventory_item_id")
     business_units = pick(tables["fun_all_business_units_v"], "bu_name", business_unit_id="bu_id")
     return (
-        tables["rcv_transactions"]
-        .where((F.col("transaction_type") == RETURN) & window.covers("transaction_date"))
+        rows_within(tables, "rcv_transactions", "transaction_date", window)
+        .where(F.col("transaction_type") == RETURN)
         .join(tables["rcv_shipment_headers"].select("shipment_header_id", "receipt_num"), "shipment_header_id")
         .join(tables["po_headers_all"], "po_header_id")
         .join(tables["poz_suppliers"], "vendor_id")

@@ -11,7 +11,7 @@ from dockledger.functions.times import day_of
 from dockledger.operators.columns import pick
 from dockledger.operators.joins import splittable
 from dockledger.reports.publish import WINDOW_DAY, publish
-from dockledger.sources.catalog import SourceTables, Tables
+from dockledger.sources.catalog import SourceTables, Tables, rows_within
 
 # Line status names that end a line, and the header status code of superseded order versions.
 FINISHED_LINE_STATUSES = ("CANCELED", "Canceled", "Closed")
@@ -42,8 +42,8 @@ def open_sales_rows(
         tables["inv_organization_definitions_v"], fulfill_org_id="organization_id", io_name="organization_name"
     )
     orders = (
-        tables["doo_headers_all"]
-        .where(window.covers("creation_date") & (F.col("status_code") != superseded_status))
+        rows_within(tables, "doo_headers_all", "creation_date", window)
+        .where(F.col("status_code") != superseded_status)
         .join(tables["hz_parties"].withColumnRenamed("party_id", "sold_to_party_id"), "sold_to_party_id", "left")
         .join(tables["doo_headers_eff_b"].where(F.col("context_code") == CLERK_CONTEXT), "header_id")
     )

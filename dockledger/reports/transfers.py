@@ -13,7 +13,7 @@ from dockledger.functions.times import day_of, local_minute_text
 from dockledger.operators.columns import pick
 from dockledger.operators.joins import left_join_many
 from dockledger.reports.publish import WINDOW_DAY, local_time_column, publish
-from dockledger.sources.catalog import SourceTables, Tables
+from dockledger.sources.catalog import SourceTables, Tables, rows_within
 
 
 def inbound_transfer_rows(tables: Tables, window: TimeWindow) -> DataFrame:
@@ -37,8 +37,7 @@ def inbound_transfer_rows(tables: Tables, window: TimeWindow) -> DataFrame:
     shipments = tables["rcv_shipment_headers"].withColumn("shipment", F.col("shipment_header_id"))
     deliveries = tables["wsh_delivery_details"].withColumnRenamed("sales_order_number", "header_number")
     return (
-        tables["inv_transfer_order_lines"]
-        .where(window.covers("creation_date"))
+        rows_within(tables, "inv_transfer_order_lines", "creation_date", window)
         .join(senders, "source_organization_id")
         .join(receivers, "destination_organization_id")
         .join(headers, "header_id")

@@ -12,7 +12,7 @@ from dockledger.functions.times import day_of
 from dockledger.operators.columns import pick
 from dockledger.operators.joins import left_join_many, splittable
 from dockledger.reports.publish import WINDOW_DAY, local_time_column, publish
-from dockledger.sources.catalog import SourceTables, Tables
+from dockledger.sources.catalog import SourceTables, Tables, rows_within
 from dockledger.sources.events import CLOSED, COMPLETED, close_times, status_names
 
 # Column headings of the written reopening report.
@@ -89,8 +89,7 @@ def _changes(tables: Tables, window: TimeWindow, orders: DataFrame) -> DataFrame
         .drop("organization_id", "creation_date")
     )
     return (
-        tables["wie_wo_status_history"]
-        .where(window.covers("status_change_date"))
+        rows_within(tables, "wie_wo_status_history", "status_change_date", window)
         .join(pick(names, old_status_id="wo_status_id", from_status="wo_status_name"), "old_status_id")
         .join(pick(names, new_status_id="wo_status_id", to_status="wo_status_name"), "new_status_id")
         .join(splittable(described_orders), "work_order_id")

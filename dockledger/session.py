@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Formatting and writing wide rows is costly enough to be worth spreading even for small results.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Loads and streams run the same few hundred pieces of generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operator costs milliseconds each.

@@ -2,9 +2,10 @@
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockledger.functions.filters import TimeWindow
 from dockledger.functions.times import instant_as_utc
 from dockledger.operators.columns import SchemaMismatch, lowercase_names, require_columns
 from dockledger.sources import schemas
@@ -13,7 +14,7 @@ from dockledger.sources.files import folder_entries
 Tables = Mapping[str, DataFrame]
 
 
-def conform(rows: DataFrame, declared: schemas.Columns, name: str) -> DataFrame:
+def conform(rows: DataFrame, declared: schemas.Columns, name: str, where: Column | None = None) -> DataFrame:
     """Select the declared columns, failing before any data is read if one is missing or mistyped.
 
     Two lossless variations are accepted: 32-bit ids, and times stored as instants.
@@ -30,7 +31,8 @@ def conform(rows: DataFrame, declared: schemas.Columns, name: str) -> DataFrame:
             wrong.append(f"{column} is {found[column]}, not {kind}")
     if wrong:
         raise SchemaMismatch(f"{name}: {'; '.join(wrong)}")
-    return rows.select(*(converted[c].alias(c) if c in converted else c for c in declared))
+    wanted = rows if where is None else rows.where(where)
+    return wanted.select(*(converted[c].alias(c) if c in converted else c for c in declared))
 
 
 class SourceTables(Mapping[str, DataFrame]):
@@ -54,27 +56,55 @@ class SourceTables(Mapping[str, DataFrame]):
         return len(schemas.TABLES) + len(schemas.SYNONYMS)
 
     def __contains__(self, name: object) -> bool:
-        return isinstance(name, str) and name.lower() in set(self)
+        return isinstance(name, str) and _table_named(name) in schemas.TABLES
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = schemas.SYNONYMS.get(name.lower(), name.lower())
+        table = _table_named(name)
         if table not in self._tables:
-            declared = schemas.TABLES[table]
-            if table in schemas.BUNDLE_OF and f"{table}.parquet" not in self._entries:
-                rows = self._dataset(schemas.BUNDLE_OF[table]).where(F.col("source_table") == table)
-            else:
-                rows = self._dataset(table)
-            self._tables[table] = conform(rows, declared, table)
+            dataset = self._dataset_of(table)
+            where = None if dataset == table else F.col("source_table") == table
+            self._tables[table] = conform(self._dataset(dataset), schemas.TABLES[table], table, where)
         return self._tables[table]
 
+    def stored(self, name: str) -> DataFrame:
+        """The dataset that holds a table, with its undeclared columns."""
+        return self._dataset(self._dataset_of(_table_named(name)))
+
     def extract(self, report: str) -> DataFrame:
         """All runs of one stored report: record_id, extracted_at and the report's text columns."""
         declared = {**schemas.EXTRACT_RUN_COLUMNS, **schemas.EXTRACT_COLUMNS[report]}
-        rows = self._dataset(schemas.EXTRACTS).where(F.col("report") == report)
-        return conform(rows, declared, f"extract {report}")
+        return conform(self._dataset(schemas.EXTRACTS), declared, f"extract {report}", F.col("report") == report)
+
+    def bundle(self, dataset: str, declared: schemas.Columns) -> DataFrame:
+        """Some columns of every row of a dataset, whichever table or report a row belongs to."""
+        return conform(self._dataset(dataset), declared, dataset)
+
+    def _dataset_of(self, table: str) -> str:
+        return table if f"{table}.parquet" in self._entries else schemas.BUNDLE_OF.get(table, table)
 
     def _dataset(self, name: str) -> DataFrame:
         if name not in self._datasets:
             stored = self._spark.read.parquet(f"{self._folder}/{name}.parquet")
             self._datasets[name] = lowercase_names(stored)
         return self._datasets[name]
+
+
+def _table_named(name: str) -> str:
+    return schemas.SYNONYMS.get(name.lower(), name.lower())
+
+
+def day_partition(time_column: str) -> str:
+    """The name of the optional partition column that holds a time column's UTC day."""
+    return f"{time_column}_day"
+
+
+def rows_within(tables: Tables, name: str, time_column: str, window: TimeWindow) -> DataFrame:
+    """A table's rows in a window, reading only the window's days if the table is partitioned by them.
+
+    Spark skips no Parquet row groups for a filter on a zone-less time, so only partitions spare the scan.
+    """
+    rows, day = tables[name], day_partition(time_column)
+    stored = tables.stored(name) if isinstance(tables, SourceTables) else rows
+    if (day, "date") in stored.dtypes:
+        rows = rows.where(window.touches(day))
+    return rows.where(window.covers(time_column))

@@ -9,6 +9,10 @@ def _columns(declaration: str) -> Columns:
     return {name: kind[0] if kind else "string" for name, *kind in fields}
 
 
+def as_ddl(columns: Columns) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
 # Tables that are stored as a Parquet dataset of their own.
 PLAIN_TABLES = {
     "inv_material_txns": _columns(

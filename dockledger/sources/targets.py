@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from dockledger.operators.columns import reorder_columns
 from dockledger.operators.sizing import cluster_for_write
 from dockledger.session import run_together
-from dockledger.sources.files import folder_entries, write_parquet
+from dockledger.sources.files import folder_entries, last_write, write_parquet
 
 LOAD_DAY = "load_day"
 
@@ -34,7 +34,7 @@ def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows stored at `path`; none if nothing has been written there yet."""
-    if not folder_entries(spark, path):
+    if not any(folder_entries(spark, path)):
         return local_rows(spark, [], schema)
     return reorder_columns(spark.read.schema(schema).parquet(path), schema.names)
 
@@ -46,11 +46,11 @@ def _overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
 
 def replace_snapshot(rows: DataFrame, path: str) -> bool:
     """Make `rows` the whole snapshot. If there are none, nothing changes and the result is False."""
-    files = partial(folder_entries, rows.sparkSession, f"{path}/{_SNAPSHOT_PARTITION}")
+    written_by = partial(last_write, rows.sparkSession, f"{path}/{_SNAPSHOT_PARTITION}")
     column, value = _SNAPSHOT_PARTITION.split("=")
-    files_before = files()
+    before = written_by()
     _overwrite_partitions(rows.withColumn(column, F.lit(value)), path, column)
-    return files() != files_before
+    return written_by() != before
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -65,16 +65,12 @@ def replace_days(rows: DataFrame, path: str, days: Iterable[date], *, skip_if_em
     """
     spark = rows.sparkSession
     window = {f"{LOAD_DAY}={day.isoformat()}" for day in days}
-
-    def stored_days() -> set[str]:
-        return window.intersection(folder_entries(spark, path))
-
-    files_before = {day: folder_entries(spark, f"{path}/{day}") for day in stored_days()}
+    before = {day: last_write(spark, f"{path}/{day}") for day in window.intersection(folder_entries(spark, path))}
     _overwrite_partitions(cluster_for_write(rows, LOAD_DAY), path, LOAD_DAY)
 
-    # File names are unique to a write, so they show which days it reached without a second scan.
-    stale = {day for day, files in files_before.items() if folder_entries(spark, f"{path}/{day}") == files}
-    if skip_if_empty and stored_days() == stale:
+    # The file names show which days the write reached, without a second scan of the rows.
+    stale = {day for day, write in before.items() if last_write(spark, f"{path}/{day}") == write}
+    if skip_if_empty and (window - stale).isdisjoint(folder_entries(spark, path)):
         return False
     nothing = rows.drop(LOAD_DAY).where(F.lit(False))
     run_together(spark, *(partial(write_parquet, nothing, f"{path}/{day}") for day in stale))
@@ -101,7 +97,7 @@ class KeyedTable:
         bucketed = updates.withColumn(self.BUCKET, self._bucket())
         read = partial(read_stored, updates.sparkSession, self.path, bucketed.schema)
         candidates = updates
-        if folder_entries(updates.sparkSession, self.path):
+        if any(folder_entries(updates.sparkSession, self.path)):
             touched = [bucket for (bucket,) in bucketed.select(self.BUCKET).distinct().collect()]
             stored = read().where(F.col(self.BUCKET).isin(touched)).drop(self.BUCKET)
             candidates = stored.unionByName(updates)

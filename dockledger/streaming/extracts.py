@@ -10,8 +10,15 @@ from dockledger.loads.extract_runs import day_owners, last_run_of_each_day, refr
 from dockledger.operators.cleansing import cleanse
 from dockledger.session import run_together
 from dockledger.sources.catalog import SourceTables
+from dockledger.sources.schemas import EXTRACT_COLUMNS, EXTRACT_RUN_COLUMNS, EXTRACTS
 from dockledger.sources.targets import LOAD_DAY, read_stored
-from dockledger.streaming.job import BATCH_ID, StreamJob
+from dockledger.streaming.job import StreamJob
+from dockledger.streaming.tables import BATCH_ID
+
+REPORT = "sales_orders"
+
+# Landed files may hold other reports and their columns too.
+LANDED_COLUMNS = {"report": "string", **EXTRACT_RUN_COLUMNS, **EXTRACT_COLUMNS[REPORT]}
 
 _SHOWN = (
     "order_number",
@@ -37,10 +44,11 @@ class SalesExtractRefresh(StreamJob):
 
     @property
     def target(self) -> str:
-        return f"{self.folder}/sales_orders"
+        return f"{self.folder}/{REPORT}"
 
     def transform(self, landed: DataFrame) -> DataFrame:
-        return with_load_day(landed, parse_day(F.substring("creation_date2", 1, len("yyyy-MM-dd"))))
+        sales = landed.where(F.col("report") == REPORT).drop("report")
+        return with_load_day(sales, parse_day(F.substring("creation_date2", 1, len("yyyy-MM-dd"))))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         loadable = batch.dropna(subset=LOAD_DAY)
@@ -84,6 +92,6 @@ def stream_extract_refresh(
     output: str | None = None,
 ) -> DataFrame:
     """Cleanse sales order extracts as they land and keep a table current by rolling 30-day refresh."""
-    extract = SourceTables(spark, data_dir).extract("sales_orders")
-    stored = SalesExtractRefresh(spark, output).run(extract, landing, every)
+    extracts = SourceTables(spark, data_dir).bundle(EXTRACTS, LANDED_COLUMNS)
+    stored = SalesExtractRefresh(spark, output).run(extracts, landing, every)
     return stored.select("record_id", LOAD_DAY, "extracted_at", *_SHOWN)

@@ -1,4 +1,4 @@
-"""What all stream jobs share: starting, replaying history, and storing each batch exactly once."""
+"""What all stream jobs share: starting from saved progress, and replaying stored history."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 
 from dockledger import defaults
 from dockledger.functions.times import time_literal
-from dockledger.operators.groups import drop_adjacent_copies, first_per_group
+from dockledger.operators.groups import drop_adjacent_copies
 from dockledger.operators.sizing import has_small_input, input_bytes
 from dockledger.session import session_settings
-from dockledger.sources.workspace import output_folder, scratch_folder
-
-BATCH_ID = "batch_id"
+from dockledger.sources.files import folder_entries
+from dockledger.sources.workspace import output_folder
+from dockledger.streaming.tables import BatchTable, UpdatedTable
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,35 +25,21 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the keys in the state costs a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+LANDING_OPTIONS = {
+    # A backlog is worked off in batches of this size, so that a stop costs one of them at most.
+    "maxBytesPerTrigger": 256 * 1024**3,
+    # By default Spark skips a file dated a week before the newest, which a late copy can well be.
+    "maxFileAge": "36500d",
 }
 
 # Opening a state store has a fixed cost, so replaying a small table takes one partition per megabyte.
 BYTES_PER_SMALL_PARTITION = 1024 * 1024
 
-
-class BatchTable:
-    """A Parquet table with one partition per micro-batch.
-
-    A batch that is run again after a stop replaces its own partition, so nothing is doubled. A batch
-    costs only its own rows: to update a key it stores a new version, and `current` reads the newest.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        path = f"{self.path}/{BATCH_ID}={batch_id}"
-        rows.write.parquet(path, mode="overwrite", compression="snappy")
-
-    def read(self) -> DataFrame:
-        """All stored rows, each with its batch_id."""
-        return self.spark.read.parquet(self.path)
-
-    def current(self, keys: Sequence[str], before_batch: int | None = None) -> DataFrame:
-        """Each key's newest version, now or as it stood before a batch."""
-        versions = self.read() if before_batch is None else self.read().where(F.col(BATCH_ID) < before_batch)
-        return first_per_group(versions, keys, [F.desc(BATCH_ID)]).drop(BATCH_ID)
+_CHECKPOINT = "checkpoint"
 
 
 class StreamJob(ABC):
@@ -86,6 +72,9 @@ class StreamJob(ABC):
     def table(self, name: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}")
 
+    def updated_table(self, name: str, keys: Sequence[str]) -> UpdatedTable:
+        return UpdatedTable(self.spark, f"{self.folder}/{name}", keys)
+
     def once(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each key's first row, of rows that are copies whenever their keys are equal.
 
@@ -99,19 +88,25 @@ class StreamJob(ABC):
         settings = dict(STATE_SETTINGS)
         if self.few_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.few_partitions)
+        landed = self.spark.readStream.schema(schema).options(**LANDING_OPTIONS).parquet(landing)
         writer = (
-            self.transform(self.spark.readStream.schema(schema).parquet(landing))
+            self.transform(landed)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", f"{self.folder}/{_CHECKPOINT}")
         )
         with session_settings(self.spark, settings):
             return writer.start()
 
     def replay(self, history: DataFrame, restart_at: date = defaults.REPLAY_RESTART) -> None:
-        """Land a stored table in two deliveries of several files, restarting the stream between them."""
-        landing = scratch_folder(self.spark)
+        """Land a stored table in two deliveries of several files, restarting the stream between them.
+
+        A checkpoint is tied to its landing folder, so to go on live, follow `<output>/<name>/landing`.
+        """
+        if self._has_run():
+            raise FileExistsError(f"{self.folder} already holds a stream, whose rows a replay would deliver again")
+        landing = f"{self.folder}/landing"
         if has_small_input(history):
             self.few_partitions = 2 + input_bytes(history) // BYTES_PER_SMALL_PARTITION
             history = history.repartition(self.few_partitions)
@@ -124,8 +119,13 @@ class StreamJob(ABC):
         """Follow `landing`, whose files have the columns of `history`, or else replay `history`."""
         if landing:
             self.start(landing, history.schema, every).awaitTermination()
+            if not self._has_run():
+                raise FileNotFoundError(f"nothing has landed in {landing} yet")
         elif every:
             raise ValueError("a recurring stream needs a landing folder to follow")
         else:
             self.replay(history)
         return self.result()
+
+    def _has_run(self) -> bool:
+        return any(entry != _CHECKPOINT for entry in folder_entries(self.spark, self.folder))

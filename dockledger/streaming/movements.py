@@ -7,7 +7,8 @@ from dockledger import defaults
 from dockledger.functions.numbers import total
 from dockledger.functions.times import day_of, local_time
 from dockledger.sources.catalog import SourceTables
-from dockledger.streaming.job import BATCH_ID, StreamJob
+from dockledger.streaming.job import StreamJob
+from dockledger.streaming.tables import BATCH_ID
 
 
 class MovementLog(StreamJob):
@@ -51,10 +52,10 @@ class DailyMovementTotals(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table("totals").write(batch, batch_id)
+        self.updated_table("totals", self.keys).update(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("totals").current(self.keys)
+        return self.updated_table("totals", self.keys).current()
 
 
 def stream_movement_dedup(

@@ -10,10 +10,17 @@ from dockledger.ingest.records import numbered_records
 from dockledger.ingest.responses import LOADED, bad_responses, decode_responses, is_loaded
 from dockledger.session import run_together
 from dockledger.sources.catalog import SourceTables
-from dockledger.sources.schemas import RESPONSES
+from dockledger.sources.schemas import RESPONSE_COLUMNS, RESPONSES, as_ddl
+from dockledger.sources.targets import local_rows
 from dockledger.streaming.job import StreamJob
 
 
+def _text_records(decoded: DataFrame) -> DataFrame:
+    """Records as text, with their report's file name as `report` to partition them by."""
+    report = F.regexp_extract("report_path", r"(\w+)(?:\.\w+)?\z", 1)
+    return numbered_records(decoded, "report_path", report.alias("report"), "requested_at", "header")
+
+
 class ResponseIngest(StreamJob):
     """Stores every answer once: in `responses`, with its text in `records`, or else in `quarantine`.
 
@@ -29,15 +36,13 @@ class ResponseIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        records = numbered_records(batch, "report_path", "requested_at", "header")
-        outputs = {
-            "responses": batch.where(is_loaded()).drop("records", "body"),
-            "records": records.sortWithinPartitions("report_path"),
-            "quarantine": bad_responses(batch),
-        }
         try:
-            writes = (partial(self.table(name).write, rows, batch_id) for name, rows in outputs.items())
-            run_together(batch.sparkSession, *writes)
+            run_together(
+                batch.sparkSession,
+                partial(self.table("responses").write, batch.where(is_loaded()).drop("records", "body"), batch_id),
+                partial(self.table("records").write, _text_records(batch), batch_id, partition_by="report"),
+                partial(self.table("quarantine").write, bad_responses(batch), batch_id),
+            )
         finally:
             batch.unpersist()
 
@@ -45,7 +50,8 @@ class ResponseIngest(StreamJob):
         """Responses, bytes and stored records per report, request day and outcome."""
         facts = ["report_path", "requested_at", "outcome", "payload_bytes"]
         responses = self.table("responses").read().select(facts).union(self.table("quarantine").read().select(facts))
-        records = self.table("records").read().select(*facts[:2], "record_no", F.lit(LOADED).alias("outcome"))
+        layout = _text_records(decode_responses(local_rows(self.spark, [], as_ddl(RESPONSE_COLUMNS)))).schema
+        records = self.table("records").read(layout).select(*facts[:2], "record_no", F.lit(LOADED).alias("outcome"))
         return (
             responses.unionByName(records, allowMissingColumns=True)
             .groupBy("report_path", day_of("requested_at").alias("request_day"), "outcome")

@@ -7,7 +7,8 @@ from dockledger.functions.times import day_of, hours_between
 from dockledger.operators.columns import pick
 from dockledger.reports.returns import RECEIPT, RETURN
 from dockledger.sources.catalog import SourceTables
-from dockledger.streaming.job import BATCH_ID, StreamJob
+from dockledger.streaming.job import StreamJob
+from dockledger.streaming.tables import BATCH_ID
 
 RETURN_WITHIN_DAYS = 30
 

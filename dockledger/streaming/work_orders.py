@@ -19,6 +19,7 @@ WITHDRAWN = "withdrawn"
 class _WorkOrderStream(StreamJob):
     output_mode = "update"
     arrival_column = "creation_date"
+    keys = ("work_order_id",)
 
     def __init__(self, spark: SparkSession, tables: Tables, output: str | None = None):
         super().__init__(spark, output)
@@ -46,10 +47,10 @@ class WorkOrderState(_WorkOrderStream):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table("orders").write(batch, batch_id)
+        self.updated_table("orders", self.keys).update(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("orders").current(["work_order_id"])
+        return self.updated_table("orders", self.keys).current()
 
 
 class EarlyCompletionAlerts(_WorkOrderStream):
@@ -61,7 +62,8 @@ class EarlyCompletionAlerts(_WorkOrderStream):
         return events.first_movements(landed, self.tables).withColumn("days_early", events.days_early())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        times, before, is_early = F.struct("first_completion", "first_issue"), F.col("before"), F.col("days_early") > 0
+        times, before = F.struct("first_completion", "first_issue"), F.col("before")
+        is_early = F.col("days_early") > 0
         if batch_id == 0:
             compared = batch.withColumn("before", F.when(F.lit(False), times))
         else:
@@ -72,15 +74,15 @@ class EarlyCompletionAlerts(_WorkOrderStream):
             .when(is_early & (before != times), CHANGED)
             .when(~is_early & before.isNotNull(), WITHDRAWN)
         )
-        changes = compared.select(*batch.columns, change.alias("change")).dropna(subset="change")
-        self.table("alerts").write(changes, batch_id)
+        changes = compared.select(*batch.columns, change.alias("change"), F.lit(batch_id).alias("changed_in_batch"))
+        self.updated_table("alerts", self.keys).update(changes.dropna(subset="change"), batch_id)
 
     def result(self) -> DataFrame:
         return self._standing()
 
     def _standing(self, before_batch: int | None = None) -> DataFrame:
-        alerts = self.table("alerts").current(["work_order_id"], before_batch)
-        return alerts.where(F.col("change") != WITHDRAWN).drop("change")
+        alerts = self.updated_table("alerts", self.keys).current(before_batch)
+        return alerts.where(F.col("change") != WITHDRAWN).drop("change", "changed_in_batch")
 
 
 def stream_work_order_state(

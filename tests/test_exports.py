@@ -32,7 +32,16 @@ def test_parameters_are_bound_as_values(spark, make_data, out):
     result = export_query(spark, data, statement=statement, parameters=parameters, output=str(out))
     assert tuples(result) == [("1", "1", "2025-03-09 02:30:00", None)]
     (file,) = (out / "query_result").glob("*.csv")
-    assert next(csv.reader(file.open())) == ["work_order_id", "work_order_id_1", "status_change_date", "nothing"]
+    assert next(csv.reader(file.read_text().splitlines())) == [
+        "work_order_id", "work_order_id_1", "status_change_date", "nothing"
+    ]
+
+
+def test_a_statements_order_reaches_the_files(spark, sample_data, out):
+    export_query(spark, sample_data, statement="SELECT party_id FROM hz_parties ORDER BY 1 DESC", output=str(out))
+    files = sorted((out / "query_result").glob("*.csv"))
+    written = [int(row["party_id"]) for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert len(written) > 1 and written == sorted(written, reverse=True)
 
 
 @pytest.mark.parametrize(

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.filters import TimeWindow
 from dockledger.ingest.records import report_payload_cells, report_schema_inference
-from dockledger.loads.slices import REPORTS
+from dockledger.loads.layout import partition_source_by_day
+from dockledger.loads.slices import REPORTS, table_sources
 from dockledger.operators.joins import splittable
 from dockledger.reports.publish import in_display_order
 from dockledger.reports.work_orders import close_history_rows
 from dockledger.session import session_settings
 from dockledger.sources.catalog import SourceTables
-from tests.support import physical_plan, tuples
+from tests.support import assert_same_rows, movements, physical_plan, tuples
 
 YEAR = TimeWindow.closed(date(2024, 8, 1), date(2025, 8, 1))
 
@@ -43,6 +44,21 @@ def test_reports_push_their_window_down_and_force_no_broadcast_of_a_table(spark,
     assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject")
 
 
+def test_a_slice_of_a_partitioned_source_scans_no_other_day(spark, make_data, out):
+    times = ["2025-01-01 23:59", "2025-01-02", "2025-01-03 23:59", "2025-01-04", None]
+    data = make_data(inv_material_txns=movements("transaction_date", *zip(times)))
+    assert partition_source_by_day(spark, data, output=str(out)).count() == len(times)
+    source = table_sources(SourceTables(spark, str(out)))["inv_material_txns"]
+    rows = source("transaction_date", TimeWindow.half_open(date(2025, 1, 2), date(2025, 1, 4)))
+
+    # With the schema checked, the neighbouring days are corrupted on purpose, so that scanning one would fail.
+    neighbours = list(out.glob("inv_material_txns.parquet/*=2025-01-0[14]/part-*"))
+    for file in neighbours:
+        file.write_text("no Parquet")
+    assert len(neighbours) == 2 and "transaction_date_day" not in rows.columns
+    assert_same_rows(tuples(rows, "transaction_id"), [(2,), (3,)])
+
+
 def test_the_early_completion_report_scans_four_movement_columns_once(spark, sample_data):
     plan = full_plan(spark, REPORTS["completion_before_issue"](SourceTables(spark, sample_data), YEAR))
     (columns,) = re.findall(r"inv_material_txns\.parquet.*ReadSchema: struct<(.*)>", plan)

@@ -1,5 +1,6 @@
 """Streams fed one delivery at a time. Every batch is stored, interrupted before its commit, and run again."""
 
+import os
 import uuid
 from collections import defaultdict
 from datetime import date
@@ -12,21 +13,22 @@ from pyspark.sql.types import StructType
 from dockledger.session import session_settings
 from dockledger.sources import schemas
 from dockledger.sources.catalog import SourceTables
-from dockledger.streaming.extracts import SalesExtractRefresh
+from dockledger.sources.targets import local_rows
+from dockledger.streaming.extracts import LANDED_COLUMNS, SalesExtractRefresh
 from dockledger.streaming.job import StreamJob
 from dockledger.streaming.movements import DailyMovementTotals, MovementLog, stream_movement_dedup
 from dockledger.streaming.responses import ResponseIngest, stream_response_ingest
 from dockledger.streaming.returns import ReceiptReturnMatch
+from dockledger.streaming.tables import UpdatedTable
 from dockledger.streaming.work_orders import EarlyCompletionAlerts, WorkOrderState
 from tests.payloads import envelope, read_answer, responses
 from tests.support import arrow_table, assert_same_rows, at, table, tuples
 
 MOVEMENTS = schemas.TABLES["inv_material_txns"]
-SALES_EXTRACT = {**schemas.EXTRACT_RUN_COLUMNS, **schemas.EXTRACT_COLUMNS["sales_orders"]}
 
 
 def spark_schema(columns: schemas.Columns) -> StructType:
-    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    return StructType.fromDDL(schemas.as_ddl(columns))
 
 
 @pytest.fixture(autouse=True)
@@ -122,7 +124,7 @@ def test_an_alert_is_raised_changed_and_withdrawn(spark, deliver, make_data, out
     assert standing((1, issue, "2025-01-02"), (2, issue, "2025-01-20")) == [(1, 1), (2, 8)]
     assert standing((1, issue, "2025-01-01 23:00")) == [(2, 8)]
     assert_same_rows(
-        tuples(job.table("alerts").read(), "work_order_id", "batch_id", "change"),
+        tuples(job.table("alerts").read(), "work_order_id", "changed_in_batch", "change"),
         [(1, 0, "raised"), (2, 0, "raised"), (1, 1, "changed"), (1, 2, "withdrawn")],
     )
 
@@ -152,9 +154,8 @@ def test_runs_may_span_batches_and_land_out_of_order(spark, deliver, out):
     job = SalesExtractRefresh(spark, str(out))
 
     def stored(*rows: tuple) -> set[str]:
-        result = deliver(
-            job, SALES_EXTRACT, table("extracted_at creation_date2 order_number", *rows, customer_name="nan")
-        )
+        sales = table("extracted_at creation_date2 order_number", *rows, report="sales_orders", customer_name="nan")
+        result = deliver(job, LANDED_COLUMNS, [*sales, {**sales[0], "report": "approvals", "order_number": "other"}])
         return {row.order_number for row in result.collect() if row.customer_name is None}
 
     oldest, middle, newest = "2025-01-20", "2025-02-03", "2025-02-17"
@@ -170,8 +171,8 @@ def test_runs_may_span_batches_and_land_out_of_order(spark, deliver, out):
 
 def test_each_response_and_record_is_stored_once(spark, deliver, out):
     job = ResponseIngest(spark, str(out))
-    deliver(job, schemas.RESPONSE_COLUMNS, responses(envelope("A\n1\n2")))
-    result = deliver(job, schemas.RESPONSE_COLUMNS, responses(envelope("A\n1\n2"), (500, None), first_id=2))
+    assert deliver(job, schemas.RESPONSE_COLUMNS, responses((500, None))).count() == 1
+    result = deliver(job, schemas.RESPONSE_COLUMNS, responses(*[envelope("A\n1\n2")] * 2, first_id=2))
     assert_same_rows(tuples(result, *result.columns[2:]), [("loaded", 2, 10, 4), ("failed", 1, 0, 0)])
 
 
@@ -190,6 +191,23 @@ def test_a_run_without_new_files_changes_nothing(spark, sample_data, landing, ou
     assert sorted(first.inputFiles()) == sorted(second.inputFiles()) and second.count() == 1
 
 
+def test_a_first_run_without_files_says_so(spark, sample_data, landing):
+    with pytest.raises(FileNotFoundError, match="nothing has landed"):
+        stream_movement_dedup(spark, sample_data, landing=str(landing))
+
+
+def test_a_live_stream_goes_on_from_a_replay_even_with_an_old_file(spark, make_data, out):
+    data, landing = make_data(inv_material_txns=table("transaction_id", (1,), (2,))), out / "movement_log/landing"
+    stream_movement_dedup(spark, data, output=str(out))
+    with pytest.raises(FileExistsError):
+        stream_movement_dedup(spark, data, output=str(out))
+
+    pq.write_table(arrow_table(MOVEMENTS, table("transaction_id", (2,), (3,))), landing / "old.parquet")
+    os.utime(landing / "old.parquet", (0, at("2020-01-01").timestamp()))
+    log = stream_movement_dedup(spark, data, landing=str(landing), output=str(out))
+    assert_same_rows(tuples(log, "transaction_id"), [(1,), (2,), (3,)])
+
+
 def test_a_recurring_stream_picks_up_files_as_they_land(spark, landing, out):
     job = MovementLog(spark, str(out))
     query = job.start(str(landing), spark_schema(MOVEMENTS), every="1 second")
@@ -201,3 +219,14 @@ def test_a_recurring_stream_picks_up_files_as_they_land(spark, landing, out):
     finally:
         query.stop()
     assert_same_rows(tuples(job.result(), "transaction_id"), [(1,), (2,)])
+
+
+def test_an_updated_table_is_read_from_its_last_complete_snapshot(spark, out):
+    totals = UpdatedTable(spark, str(out), ["k"], batches_per_snapshot=2)
+    for batch_id, keys in enumerate(["ab", "b", "c", "c"]):
+        totals.update(local_rows(spark, [(key, batch_id) for key in keys], "k string, v int"), batch_id)
+    (out / "batch_id=4" / "_temporary").mkdir(parents=True)
+
+    assert_same_rows(tuples(totals.read().where("batch_id = 2"), "k", "v"), [("a", 0), ("b", 1), ("c", 2)])
+    assert_same_rows(totals.current(), [("a", 0), ("b", 1), ("c", 3)])
+    assert_same_rows(totals.current(before_batch=2), [("a", 0), ("b", 1)])
