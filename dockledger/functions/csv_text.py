@@ -9,25 +9,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_BARE = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
-_FIELD = rf"(?>{_QUOTED}|{_BARE})"
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _LINE_END = r"\r?\n"
 
+# A quote is ordinary text unless it starts a field.
+_ORDINARY_QUOTE = r'(?<=[^,\n])"'
+
+_SOUND_DOCUMENT = rf'\A(?:[^"]++|{_ORDINARY_QUOTE}|{_QUOTED}(?=,|{_LINE_END}|\z))*+\z'
+_NEXT_RECORD = rf'\G(?:{_LINE_END})*+((?:[^"\r\n]++|{_ORDINARY_QUOTE}|{_QUOTED}|\r(?!\n))++)'
+_NEXT_FIELD = rf"\G({_QUOTED}|[^,]*+),"
+
 
 def has_sound_quotes(document: Column) -> Column:
     """False if a quoted field is never closed or has text after its closing quote."""
-    return ~document.contains('"') | document.rlike(rf"\A{_RECORD}(?:{_LINE_END}{_RECORD})*+\z")
+    return ~document.contains('"') | document.rlike(_SOUND_DOCUMENT)
 
 
 def split_document(document: Column) -> Column:
     """A sound document as an array of records, each an array of fields. Empty lines are skipped."""
-    records = F.regexp_extract_all(document, F.lit(rf"\G(?:{_LINE_END})*+(?!\z)({_RECORD})"), 1)
-    return F.transform(records, _split_record)
+    return F.transform(F.regexp_extract_all(document, F.lit(_NEXT_RECORD), 1), _split_record)
 
 
 def _split_record(record: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
     return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 
 

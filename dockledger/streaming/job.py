@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,9 @@ BYTES_PER_SMALL_PARTITION = 1024 * 1024
 
 _CHECKPOINT = "checkpoint"
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A stream from a landing folder into tables in `<output>/<name>`, next to its checkpoint."""
@@ -96,7 +100,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .option("checkpointLocation", f"{self.folder}/{_CHECKPOINT}")
         )
-        with session_settings(self.spark, settings):
+        with _STARTING, session_settings(self.spark, settings):
             return writer.start()
 
     def replay(self, history: DataFrame, restart_at: date = defaults.REPLAY_RESTART) -> None:
