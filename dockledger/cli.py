@@ -25,7 +25,15 @@ from dockledger.sources.files import write_parquet
 
 Job = Callable[..., DataFrame]
 
-_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Mapping: json.loads}
+# How an option's text is read, by the type of its argument. Other arguments keep their defaults.
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Mapping: json.loads,
+}
 
 
 def find_jobs() -> dict[str, Job]:
@@ -53,23 +61,27 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         if "data_dir" in parameters:
             command.add_argument("data_dir", help="the folder to read")
         for parameter in parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY and parameter.name != "output":
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+            if parameter.kind is parameter.KEYWORD_ONLY and parameter.name != "output" and (
+                option := _option(parameter)
+            ):
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
         command.add_argument("--output", help="the folder to write into")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
     return parser
 
 
-def _option(parameter: inspect.Parameter) -> dict:
+def _option(parameter: inspect.Parameter) -> dict | None:
     kind = parameter.annotation
     kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
     if kind is bool:
         option = {"action": argparse.BooleanOptionalAction}
     elif get_origin(kind) is Sequence:
         (element,) = get_args(kind)
-        option = {"nargs": "*", "type": _READERS.get(element, element)}
+        option = {"nargs": "*", "type": _READERS[element]}
+    elif reader := _READERS.get(get_origin(kind) or kind):
+        option = {"type": reader}
     else:
-        option = {"type": _READERS.get(get_origin(kind) or kind, kind)}
+        return None
 
     if parameter.default is parameter.empty:
         return {**option, "required": True}

@@ -33,7 +33,8 @@ def left_join_many(
     """Left join to a table that may hold a great many rows under one key.
 
     Adaptive execution never splits the optional side of an outer join. So the matches of a heavy key
-    are salted into parts, and only the rows with that key are repeated, once for each part.
+    are salted into parts, and only the rows with that key are repeated, once for each part. The
+    salt is the input split, which is the same on a retry and separates even identical rows.
     """
     keys = list(keys)
     if has_small_input(matches):
@@ -50,7 +51,7 @@ def left_join_many(
     parts = F.coalesce("_parts", F.lit(1))
     salted = (
         matches.join(heavy, keys, "left")
-        .withColumns({"_part": F.pmod(F.xxhash64(*matches.columns), parts), "_matched": F.lit(True)})
+        .withColumns({"_part": F.pmod(F.spark_partition_id(), parts), "_matched": F.lit(True)})
         .drop("_parts")
     )
     repeated = rows.join(heavy, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))

@@ -25,9 +25,10 @@ _PLACE = "_place"
 def with_tie_breaker(rows: DataFrame) -> DataFrame:
     """Add TIE_BREAKER: a last sort key that lets a range partitioner cut through a run of equal keys.
 
-    It is a column rather than a sort expression, which would be computed anew in every comparison.
+    It takes in the row's input split, so that even identical rows can be parted. It is a column rather than a
+    sort expression, which would be computed anew in every comparison.
     """
-    return rows.withColumn(TIE_BREAKER, F.xxhash64("*"))
+    return rows.withColumn(TIE_BREAKER, F.xxhash64("*", F.spark_partition_id()))
 
 
 def number_rows(

@@ -3,6 +3,7 @@
 Both go to storage that every executor shares, so losing an executor loses nothing.
 """
 
+import logging
 import tempfile
 import uuid
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.sources.files import hadoop_path
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may leave it unset."""
@@ -30,7 +33,9 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     """
     if output:
         return str(output).rstrip("/")
-    return f"{shared_folder(spark)}/dockledger-output-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/dockledger-output-{uuid.uuid4().hex}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:

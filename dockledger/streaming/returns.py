@@ -33,7 +33,7 @@ class ReceiptReturnMatch(StreamJob):
 
     def transform(self, landed: DataFrame) -> DataFrame:
         key = ["shipment_line_id", "period", "salt"]
-        period = F.floor(F.unix_date(day_of("transaction_date")) / self.within_days)
+        period = F.floor(F.unix_date(day_of("transaction_date")) / max(self.within_days, 1))
         dated = landed.dropna(subset=["shipment_line_id", "transaction_date"])
         receipts = (
             dated.where(F.col("transaction_type") == RECEIPT)

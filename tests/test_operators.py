@@ -84,7 +84,7 @@ def test_column_operators(spark):
 
 
 def test_salted_left_join_equals_a_plain_one(spark, as_if_large):
-    # Key 1 is heavy, key 2 is heavy with identical rows that all fall into one part, key 4 has no match.
+    # Key 1 is heavy, key 2 is heavy with identical rows and leaves some parts empty, key 4 has no match.
     left = [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e"), (None, "f")]
     right = [(1, n) for n in range(50)] + [(2, 7)] * 20 + [(3, None), (None, 9)]
     joined = left_join_many(

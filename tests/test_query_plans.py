@@ -10,7 +10,7 @@ from dockledger.functions.filters import TimeWindow
 from dockledger.ingest.records import report_payload_cells, report_schema_inference
 from dockledger.loads.layout import partition_source_by_day
 from dockledger.loads.slices import REPORTS, table_sources
-from dockledger.operators.joins import splittable
+from dockledger.operators.joins import left_join_many, splittable
 from dockledger.reports.publish import in_display_order
 from dockledger.reports.work_orders import close_history_rows
 from dockledger.session import session_settings
@@ -93,8 +93,20 @@ def test_a_join_to_an_aggregate_is_split_only_when_made_splittable(spark, as_if_
     assert ["skew=true" in physical_plan(join) for join in joins] == [False, True]
 
 
-def test_a_sort_cuts_through_equal_keys(spark):
-    rows = spark.range(8_000).withColumn("name", (F.col("id") < 7_000).cast("string"))
+@pytest.mark.parametrize("columns", [["name", "id"], ["name"]])
+def test_a_sort_cuts_through_equal_keys_and_identical_rows(spark, columns):
+    rows = spark.range(8_000, numPartitions=32).withColumn("name", F.col("id") < 7_000).select(columns)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = [task for (task,) in tuples(in_display_order(rows, ["name"]).select(F.spark_partition_id()))]
     assert max(map(tasks.count, set(tasks))) < 2_000
+
+
+def test_identical_matches_of_a_heavy_key_are_spread_and_unused_columns_are_not_read(spark, as_if_large, out):
+    spark.range(8_000, numPartitions=8).selectExpr("0L AS k", "'same' AS v", "id AS unused").write.parquet(str(out))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.minPartitionNum": "8"}
+    with session_settings(spark, settings):
+        joined = left_join_many(spark.range(2).toDF("k"), spark.read.parquet(str(out)), ["k"], matches_per_task=1_000)
+        placed = joined.select("v", F.spark_partition_id())
+        tasks = [task for _, task in placed.collect()]
+    assert len(tasks) == 8_001 and max(map(tasks.count, set(tasks))) <= 4_001
+    assert "unused" not in physical_plan(placed)
