@@ -1,6 +1,5 @@
 """Searches and ad hoc SQL, delivered as CSV."""
 
-import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
@@ -9,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger import defaults
 from dockledger.functions.filters import TimeWindow, equals, like, not_like, one_of, optional_filters
-from dockledger.functions.times import as_datetime, second_text, time_literal
+from dockledger.functions.times import as_datetime, second_text
 from dockledger.operators.cleansing import stringify, unique_names
 from dockledger.reports import items
 from dockledger.reports.publish import in_display_order
-from dockledger.sources.catalog import SourceTables, Tables
+from dockledger.sources.catalog import SourceTables
 from dockledger.sources.files import write_csv
+from dockledger.sources.statements import run_sql
 from dockledger.sources.workspace import output_folder
 
 # The planners' saved search.
@@ -41,23 +41,6 @@ def deliver_csv(rows: DataFrame, path: str) -> DataFrame:
     return write_csv(stringify(rows.toDF(*names), second_text), path)
 
 
-def run_sql(
-    spark: SparkSession, tables: Tables, statement: str, parameters: Mapping[str, Any] | None = None
-) -> DataFrame:
-    """Run one query over the source tables, with its :named parameters bound as values.
-
-    The tables that it mentions become temporary views. It runs as a subquery, so statements such as INSERT
-    or DROP fail to parse. That guards against mistakes; it is no sandbox for untrusted SQL.
-    """
-    for name in set(re.findall(r"\w+", statement.lower())).intersection(tables):
-        tables[name].createOrReplaceTempView(name)
-    values = {
-        name: time_literal(value) if isinstance(value, datetime) else value
-        for name, value in (parameters or {}).items()
-    }
-    return spark.sql(f"SELECT * FROM (\n{statement.strip().removesuffix(';')}\n)", args=values)
-
-
 def export_query(
     spark: SparkSession,
     data_dir: str,

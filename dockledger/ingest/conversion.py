@@ -13,7 +13,8 @@ from dockledger.operators.cleansing import clean_name, unique_names
 from dockledger.operators.columns import named
 from dockledger.session import run_together
 from dockledger.sources.catalog import SourceTables
-from dockledger.sources.files import folder_name, read_csv, write_parquet
+from dockledger.sources.files import read_csv, write_parquet
+from dockledger.sources.folders import folder_name
 from dockledger.sources.schemas import RESPONSES
 from dockledger.sources.workspace import output_folder
 

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.filters import TimeWindow
-from dockledger.loads.loader import WINDOW_START, Loader, PlannedLoad
-from dockledger.loads.slices import report_sources, table_sources
+from dockledger.loads.loader import Loader, PlannedLoad
+from dockledger.loads.slices import registry_sources
 from dockledger.operators.columns import named
+from dockledger.session import local_rows
 from dockledger.sources.catalog import SourceTables
-from dockledger.sources.files import folder_entries
-from dockledger.sources.targets import LOAD_DAY, local_rows, replace_days
+from dockledger.sources.folders import folder_entries
+from dockledger.sources.targets import LOAD_DAY, WINDOW_START, replace_days
 
 
 class Fingerprint(NamedTuple):
@@ -65,10 +66,12 @@ def reconcile(loader: Loader, load: PlannedLoad, repair: bool) -> list[DriftedDa
     ]
 
 
-def repair_drifted_days(spark: SparkSession, data_dir: str, *, loaded: str, repair: bool = True) -> DataFrame:
+def repair_drifted_days(
+    spark: SparkSession, data_dir: str, *, loaded: str, statements: str | None = None, repair: bool = True
+) -> DataFrame:
     """List the days on which the tables loaded into `loaded` differ from their sources, and reload them."""
-    tables = SourceTables(spark, data_dir)
-    loader = Loader(spark, loaded, {**table_sources(tables), **report_sources(tables)})
+    sources = registry_sources(spark, SourceTables(spark, data_dir), with_reports=True, statements_folder=statements)
+    loader = Loader(spark, loaded, sources)
     days = []
     # Only the entries and their targets are needed, and those are the same for any day.
     for load in loader.plan(date.today()):

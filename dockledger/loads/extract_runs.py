@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.times import day_of, parse_day, time_literal
 from dockledger.plans.windows import STANDARD_POLICY
+from dockledger.session import local_rows
 from dockledger.sources.catalog import SourceTables
-from dockledger.sources.targets import LOAD_DAY, local_rows, read_stored, replace_days
+from dockledger.sources.targets import LOAD_DAY, read_stored, replace_days
 from dockledger.sources.workspace import output_folder
 
 

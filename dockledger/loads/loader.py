@@ -21,8 +21,15 @@ from dockledger.operators.groups import first_per_group
 from dockledger.plans.registry import ControlTable
 from dockledger.plans.windows import CATCH_UP, INVALID, STANDARD_POLICY, LoadPolicy, plan_windows
 from dockledger.session import run_isolated
-from dockledger.sources.files import folder_name
-from dockledger.sources.targets import LOAD_DAY, read_snapshot, read_stored, replace_days, replace_snapshot
+from dockledger.sources.folders import folder_name
+from dockledger.sources.targets import (
+    LOAD_DAY,
+    WINDOW_START,
+    read_snapshot,
+    read_stored,
+    replace_days,
+    replace_snapshot,
+)
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +37,6 @@ LOADED = "loaded"
 EMPTY = "empty"
 FAILED = "failed"
 
-# Stored with each row of a windowed load: the first day of the run that wrote it.
-WINDOW_START = "window_start"
-
 
 @dataclass(frozen=True)
 class PlannedLoad:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger import defaults
-from dockledger.loads.loader import Loader, LoadResult
-from dockledger.loads.slices import REPORT_DATE, REPORTS, UNDATED_REPORTS, report_sources, table_sources
+from dockledger.loads.loader import LoadResult, Loader
+from dockledger.loads.slices import REPORTS, REPORT_DATE, UNDATED_REPORTS, registry_sources, report_sources
 from dockledger.plans.registry import read_registry_file, registry_of
+from dockledger.session import local_rows
 from dockledger.sources.catalog import SourceTables
-from dockledger.sources.targets import local_rows
 from dockledger.sources.workspace import output_folder
 
 
@@ -40,17 +40,19 @@ def registry_load_all(
     registry: str | DataFrame | None = None,
     today: date = defaults.TODAY,
     with_reports: bool = False,
+    statements: str | None = None,
     until_current: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Slice, cleanse and store every active table of the registry, and move its cursor.
 
     `registry`, a JSON file or a frame, replaces the one saved in `output`. Without it the run goes on
-    from the saved one, and the first run starts from the etl_registry table. `with_reports` lets entries
-    name reports as sources, and `until_current` repeats the run until no table is behind.
+    from the saved one, and the first run starts from the etl_registry table. Besides the plain tables, entries
+    may name the reports if `with_reports`, and the .sql files in the folder `statements`. `until_current`
+    repeats the run until no table is behind.
     """
     tables = SourceTables(spark, data_dir)
-    sources = {**table_sources(tables), **(report_sources(tables) if with_reports else {})}
+    sources = registry_sources(spark, tables, with_reports, statements)
     loader = Loader(spark, output_folder(spark, output), sources)
     if registry is not None:
         loader.control.save(read_registry_file(spark, registry) if isinstance(registry, str) else registry)

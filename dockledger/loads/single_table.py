@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from dockledger import defaults
 from dockledger.functions.numbers import QUANTITY, total
 from dockledger.functions.times import day_of
-from dockledger.loads.loader import WINDOW_START, Loader, LoadResult, PlannedLoad
+from dockledger.loads.loader import LoadResult, Loader, PlannedLoad
 from dockledger.loads.slices import REPORT_DATE, LoadSource, report_sources, table_sources
 from dockledger.operators.cleansing import cleanse
 from dockledger.plans.registry import registry_of
 from dockledger.plans.windows import STANDARD_POLICY
 from dockledger.sources.catalog import SourceTables
-from dockledger.sources.files import folder_name
-from dockledger.sources.targets import LOAD_DAY, read_snapshot, replace_snapshot
+from dockledger.sources.folders import folder_name
+from dockledger.sources.targets import LOAD_DAY, WINDOW_START, read_snapshot, replace_snapshot
 from dockledger.sources.workspace import output_folder
 
 FORTNIGHTLY_RUN_DAYS = (date(2025, 6, 20), date(2025, 7, 4), date(2025, 7, 18), date(2025, 8, 1))

@@ -3,19 +3,21 @@
 Without a window it gives all its rows, for a snapshot.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.functions.filters import ALL_TIME, TimeWindow
 from dockledger.functions.times import day_of
-from dockledger.operators.columns import SchemaMismatch, rename_columns
+from dockledger.operators.cleansing import clean_name, unique_names
+from dockledger.operators.columns import SchemaMismatch, named, rename_columns
 from dockledger.reports import early_completions, items, picking, returns, sales, transfers, work_orders
 from dockledger.reports.publish import WINDOW_DAY, shown
 from dockledger.sources.catalog import Tables, rows_within
 from dockledger.sources.schemas import PLAIN_TABLES
-from dockledger.sources.targets import LOAD_DAY
+from dockledger.sources.statements import read_statements, run_sql
+from dockledger.sources.targets import BOOKKEEPING_COLUMNS, LOAD_DAY
 
 # Takes a registry entry's date column and the window that is due.
 LoadSource = Callable[[str | None, TimeWindow | None], DataFrame]
@@ -50,12 +52,35 @@ def report_sources(tables: Tables) -> dict[str, LoadSource]:
     return {name: partial(_slice_report, tables, rows) for name, rows in REPORTS.items()}
 
 
+def statement_sources(spark: SparkSession, tables: Tables, statements: Mapping[str, str]) -> dict[str, LoadSource]:
+    """Named SQL queries, each sliced by the result column that its entry names.
+
+    A query may also use the window itself, from :start up to but excluding :end.
+    """
+    return {name: partial(_slice_statement, spark, tables, text) for name, text in statements.items()}
+
+
+def registry_sources(
+    spark: SparkSession, tables: Tables, with_reports: bool, statements_folder: str | None
+) -> dict[str, LoadSource]:
+    """All that a registry may name: the plain tables and, on request, reports and SQL files."""
+    sources = table_sources(tables)
+    if with_reports:
+        sources |= report_sources(tables)
+    if statements_folder:
+        sources |= statement_sources(spark, tables, read_statements(spark, statements_folder))
+    return sources
+
+
+def _require_time_column(rows: DataFrame, column: str, source: str) -> None:
+    if dict(rows.dtypes).get(column) not in ("timestamp_ntz", "date"):
+        raise SchemaMismatch(f"{source} has no time column {column!r}")
+
+
 def _slice_table(tables: Tables, name: str, date_column: str | None, window: TimeWindow | None) -> DataFrame:
-    rows = tables[name]
     if window is None:
-        return rows
-    if dict(rows.dtypes).get(date_column) != "timestamp_ntz":
-        raise SchemaMismatch(f"{name} has no time column {date_column!r}")
+        return tables[name]
+    _require_time_column(tables[name], date_column, name)
     return rows_within(tables, name, date_column, window).withColumn(LOAD_DAY, day_of(date_column))
 
 
@@ -65,3 +90,16 @@ def _slice_report(
     if window is None:
         return shown(report(tables, ALL_TIME))
     return shown(rename_columns(report(tables, window), {WINDOW_DAY: LOAD_DAY}))
+
+
+def _slice_statement(
+    spark: SparkSession, tables: Tables, statement: str, date_column: str | None, window: TimeWindow | None
+) -> DataFrame:
+    bounds = window or ALL_TIME
+    result = run_sql(spark, tables, statement, {"start": bounds.start, "end": bounds.end})
+    rows = result.toDF(*unique_names(map(clean_name, result.columns), taken=BOOKKEEPING_COLUMNS))
+    if window is None:
+        return rows
+    _require_time_column(rows, clean_name(date_column), "the statement")
+    moment = named(clean_name(date_column))
+    return rows.where(window.covers(moment)).withColumn(LOAD_DAY, day_of(moment))

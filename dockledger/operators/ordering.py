@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockledger.functions import ColumnOrName
-from dockledger.sources.targets import local_rows
+from dockledger.session import local_rows
 from dockledger.sources.workspace import materialize
 
 TIE_BREAKER = "_tie_breaker"

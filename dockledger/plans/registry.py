@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.text import json_object
-from dockledger.sources.files import MARK_SUCCESS, is_complete, partition_numbers
+from dockledger.sources.folders import MARK_SUCCESS, is_complete, partition_numbers
 
 REGISTRY_SCHEMA = "record_id bigint, entry_json string"
 

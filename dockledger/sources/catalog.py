@@ -9,7 +9,7 @@ from dockledger.functions.filters import TimeWindow
 from dockledger.functions.times import instant_as_utc
 from dockledger.operators.columns import SchemaMismatch, lowercase_names, require_columns
 from dockledger.sources import schemas
-from dockledger.sources.files import folder_entries
+from dockledger.sources.folders import folder_entries
 
 Tables = Mapping[str, DataFrame]
 

@@ -1,9 +1,5 @@
 """Parquet and CSV files on any file system that Spark can reach."""
 
-import hashlib
-import re
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.functions.times import instant_as_utc
@@ -21,12 +17,6 @@ _CSV_DIALECT = {
 # A CSV file with quoted line breaks can only be read by one task, so files are kept moderate.
 CSV_RECORDS_PER_FILE = 1_000_000
 
-# Writer options that leave the marker for `is_complete`, even on a cluster that has turned it off.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-_UUID = r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
-_LONGEST_FOLDER_NAME = 100
-
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Store a Snappy snapshot in place of the last one and return the stored rows."""
@@ -53,41 +43,3 @@ def read_csv(
     reader = spark.read.options(**_CSV_DIALECT, timeZone="UTC")
     rows = reader.csv(path, multiLine=True, inferSchema=infer_types, lineSep=line_end)
     return transform_columns(rows, {name: instant_as_utc for name, kind in rows.dtypes if kind == "timestamp"})
-
-
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system that holds `path`, and the path as that file system takes it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def folder_entries(spark: SparkSession, path: str) -> Iterator[str]:
-    """Names of the files and folders directly in `path`; none if there is no such folder."""
-    system, location = hadoop_path(spark, path)
-    statuses = system.listStatus(location) if system.exists(location) else []
-    return (statuses[n].getPath().getName() for n in range(len(statuses)))
-
-
-def last_write(spark: SparkSession, path: str) -> str | None:
-    """What identifies the write that made a folder's data files: Spark puts its id in their names."""
-    file = next((name for name in folder_entries(spark, path) if name[0] not in "._"), None)
-    write_id = re.search(_UUID, file or "")
-    return write_id[0] if write_id else file
-
-
-def partition_numbers(spark: SparkSession, path: str, column: str) -> list[int]:
-    """The values, ascending, of the whole-number partition column of a stored table."""
-    partitions = (name.partition("=") for name in folder_entries(spark, path))
-    return sorted(int(value) for name, _, value in partitions if name == column)
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the write of this folder ran to its end."""
-    system, marker = hadoop_path(spark, f"{path}/_SUCCESS")
-    return system.exists(marker)
-
-
-def folder_name(name: str) -> str:
-    """A single safe path segment for a name found in data. Different names give different segments."""
-    safe = re.sub(r"[^a-z0-9]+", "_", name.lower())[:_LONGEST_FOLDER_NAME].strip("_") or "unnamed"
-    return safe if safe == name else f"{safe}-{hashlib.sha256(name.encode()).hexdigest()[:12]}"

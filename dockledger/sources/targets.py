@@ -8,28 +8,24 @@ from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dockledger.operators.columns import reorder_columns
 from dockledger.operators.sizing import cluster_for_write
-from dockledger.session import run_together
-from dockledger.sources.files import folder_entries, last_write, write_parquet
+from dockledger.session import local_rows, run_together
+from dockledger.sources.files import write_parquet
+from dockledger.sources.folders import folder_entries, last_write
 
+# Columns that a load adds: the row's day, and the first day of the run that wrote it. A snapshot is
+# instead stored as a single partition, which gives it the same safe swap as a day.
 LOAD_DAY = "load_day"
+WINDOW_START = "window_start"
+LOAD_MODE = "load_mode"
+BOOKKEEPING_COLUMNS = (LOAD_DAY, WINDOW_START, LOAD_MODE)
 
-# A snapshot is stored as this one partition, which gives it the same safe swap as a day.
-_SNAPSHOT_PARTITION = "load_mode=snapshot"
-
-
-def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
-    """A few control rows as a frame of known size. Going through Arrow starts no Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+_SNAPSHOT_PARTITION = f"{LOAD_MODE}=snapshot"
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -47,9 +43,8 @@ def _overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
 def replace_snapshot(rows: DataFrame, path: str) -> bool:
     """Make `rows` the whole snapshot. If there are none, nothing changes and the result is False."""
     written_by = partial(last_write, rows.sparkSession, f"{path}/{_SNAPSHOT_PARTITION}")
-    column, value = _SNAPSHOT_PARTITION.split("=")
     before = written_by()
-    _overwrite_partitions(rows.withColumn(column, F.lit(value)), path, column)
+    _overwrite_partitions(rows.withColumn(LOAD_MODE, F.lit("snapshot")), path, LOAD_MODE)
     return written_by() != before
 
 

@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger.sources.files import hadoop_path
+from dockledger.sources.folders import hadoop_path
 
 log = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from dockledger.loads.extract_runs import day_owners, last_run_of_each_day, refr
 from dockledger.operators.cleansing import cleanse
 from dockledger.session import run_together
 from dockledger.sources.catalog import SourceTables
-from dockledger.sources.schemas import EXTRACT_COLUMNS, EXTRACT_RUN_COLUMNS, EXTRACTS
+from dockledger.sources.schemas import EXTRACTS, EXTRACT_COLUMNS, EXTRACT_RUN_COLUMNS
 from dockledger.sources.targets import LOAD_DAY, read_stored
 from dockledger.streaming.job import StreamJob
 from dockledger.streaming.tables import BATCH_ID

@@ -15,7 +15,7 @@ from dockledger.functions.times import time_literal
 from dockledger.operators.groups import drop_adjacent_copies
 from dockledger.operators.sizing import has_small_input, input_bytes
 from dockledger.session import session_settings
-from dockledger.sources.files import folder_entries
+from dockledger.sources.folders import folder_entries
 from dockledger.sources.workspace import output_folder
 from dockledger.streaming.tables import BatchTable, UpdatedTable
 

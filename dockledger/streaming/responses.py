@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from dockledger.functions.times import day_of
 from dockledger.ingest.records import numbered_records
 from dockledger.ingest.responses import LOADED, bad_responses, decode_responses, is_loaded
-from dockledger.session import run_together
+from dockledger.session import local_rows, run_together
 from dockledger.sources.catalog import SourceTables
-from dockledger.sources.schemas import RESPONSE_COLUMNS, RESPONSES, as_ddl
-from dockledger.sources.targets import local_rows
+from dockledger.sources.schemas import RESPONSES, RESPONSE_COLUMNS, as_ddl
 from dockledger.streaming.job import StreamJob
 
 

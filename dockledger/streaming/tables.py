@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockledger.operators.groups import first_per_group
-from dockledger.sources.files import MARK_SUCCESS, is_complete, partition_numbers
+from dockledger.sources.folders import MARK_SUCCESS, is_complete, partition_numbers
 
 BATCH_ID = "batch_id"
 

@@ -14,8 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from dockledger.operators.sizing import SMALL_INPUT_SETTING
+from dockledger.session import local_rows
 from dockledger.sources import schemas
-from dockledger.sources.targets import local_rows
 from dockledger.sources.workspace import materialize
 
 _ARROW_TYPES = {

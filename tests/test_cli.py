@@ -1,4 +1,5 @@
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -8,6 +9,11 @@ from dockledger.functions.times import local_now
 JOBS = find_jobs()
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_options_follow_the_jobs_keyword_arguments():
     parse = build_parser(JOBS).parse_args
     assert parse(["vendor_returns", "data", "--first-day", "2025-01-02"]).first_day == date(2025, 1, 2)

@@ -9,8 +9,8 @@ from dockledger.exports.csv_delivery import export_item_search, export_query
 from dockledger.exports.database import extract_from_database
 from dockledger.exports.paging import sales_orders_sorted_export
 from dockledger.reports.duckdb_sql import ITEM_MASTER, OPEN_SALES_ORDER_LINES
+from dockledger.session import local_rows
 from dockledger.sources.jdbc import Connection, MissingSetting, read_jdbc
-from dockledger.sources.targets import local_rows
 from tests.support import assert_same_rows, at, database, rows_in_file_order, table, tuples
 
 

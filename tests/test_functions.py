@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dockledger.functions import filters, numbers, rules, text, times
 from dockledger.functions.filters import TimeWindow
-from dockledger.sources.targets import local_rows
+from dockledger.session import local_rows
 from tests.support import assert_maps, at, evaluate, tuples
 
 JAKARTA = "Asia/Jakarta"

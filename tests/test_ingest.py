@@ -12,7 +12,7 @@ from dockledger.ingest.responses import decode_responses, report_response_failur
 from dockledger.ingest.spreadsheets import convert_spreadsheets, spreadsheet_payloads_to_parquet
 from dockledger.operators.cleansing import clean_name, unique_names
 from dockledger.sources.catalog import SourceTables
-from dockledger.sources.files import folder_name
+from dockledger.sources.folders import folder_name
 from tests.payloads import envelope, read_answer, responses
 from tests.support import assert_same_rows, tuples
 

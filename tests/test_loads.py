@@ -15,8 +15,8 @@ from dockledger.loads.slices import REPORTS, table_sources
 from dockledger.plans.registry import REGISTRY_SCHEMA, ControlTable, registry_of
 from dockledger.plans.windows import LoadPolicy, plan_windows
 from dockledger.reports.duckdb_sql import VENDOR_RETURNS
+from dockledger.session import local_rows
 from dockledger.sources.catalog import SourceTables
-from dockledger.sources.targets import local_rows
 from tests.support import assert_same_rows, at, database, table, tuples
 
 TODAY = date(2024, 3, 31)
@@ -139,6 +139,20 @@ def test_reports_can_be_registered_as_sources(spark, sample_data):
     assert summary[0].row_count == len(database(sample_data).sql(in_window))
 
 
+def test_sql_files_can_be_registered_as_sources(spark, daily_orders, tmp_path, out):
+    (tmp_path / "by_day.sql").write_text(
+        "SELECT DATE(creation_date) AS `Made On`, 1.50 AS Qty, 'nan' AS QTY, :end AS load_day FROM wie_work_orders_b"
+    )
+    (tmp_path / "total.sql").write_text("SELECT count(*) AS n FROM wie_work_orders_b WHERE creation_date >= :start;\n")
+    entries = [entry("by_day", source="by_day", date_column="Made On"), entry("total", source="total", date_column="")]
+    options = {"registry": registry_of(spark, entries), "statements": str(tmp_path), "today": TODAY}
+    registry_load_all(spark, daily_orders, **options, output=str(out))
+
+    by_day = spark.read.parquet(f"{out}/tables/by_day").where("made_on = string(load_day)")
+    assert tuples(by_day, "qty", "qty_1", "load_day_1") == [("1.5", None, "2024-04-01 00:00:00")] * 31
+    assert tuples(spark.read.parquet(f"{out}/tables/total"), "n") == [("61",)]
+
+
 def test_every_report_loads(spark, sample_data, out):
     summary = {row.target_table: row for row in reports_load_all(spark, sample_data, output=str(out)).collect()}
     assert {name: row.outcome for name, row in summary.items()} == dict.fromkeys(REPORTS, "loaded")

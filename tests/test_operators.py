@@ -16,8 +16,7 @@ from dockledger.operators.graphs import connected_components, shortest_paths
 from dockledger.operators.groups import drop_adjacent_copies, subtotals, top_per_group
 from dockledger.operators.joins import left_join_many
 from dockledger.operators.ordering import accumulate, number_rows, with_neighbours
-from dockledger.session import session_settings
-from dockledger.sources.targets import local_rows
+from dockledger.session import local_rows, session_settings
 from dockledger.sources.workspace import materialize
 from tests.support import assert_same_rows, at, evaluate, physical_plan, tuples
 

@@ -7,10 +7,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dockledger.operators.columns import SchemaMismatch
-from dockledger.session import run_isolated, session_settings
+from dockledger.session import local_rows, run_isolated, session_settings
 from dockledger.sources.catalog import SourceTables, conform
-from dockledger.sources.files import folder_name, read_csv, write_csv
-from dockledger.sources.targets import KeyedTable, local_rows, read_snapshot, replace_days, replace_snapshot
+from dockledger.sources.files import read_csv, write_csv
+from dockledger.sources.folders import folder_name
+from dockledger.sources.targets import KeyedTable, read_snapshot, replace_days, replace_snapshot
 from dockledger.sources.workspace import materialize, shared_folder
 from tests.support import assert_same_rows, at, tuples
 

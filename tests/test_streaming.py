@@ -10,10 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from dockledger.session import session_settings
+from dockledger.session import local_rows, session_settings
 from dockledger.sources import schemas
 from dockledger.sources.catalog import SourceTables
-from dockledger.sources.targets import local_rows
 from dockledger.streaming.extracts import LANDED_COLUMNS, SalesExtractRefresh
 from dockledger.streaming.job import StreamJob
 from dockledger.streaming.movements import DailyMovementTotals, MovementLog, stream_movement_dedup
