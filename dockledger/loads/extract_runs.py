@@ -36,7 +36,7 @@ def day_owners(runs: Iterable[datetime]) -> dict[date, datetime]:
 
 
 def refresh_days(rows: DataFrame, owners: Mapping[date, datetime], path: str) -> None:
-    """Give each of these days exactly its owner's rows, which may be none."""
+    """Give each of these days exactly its owner's rows, which may be none. The broadcast has one row per day."""
     if owners:
         calendar = local_rows(rows.sparkSession, owners.items(), f"{LOAD_DAY} date, extracted_at timestamp_ntz")
         owned = rows.join(F.broadcast(calendar), calendar.columns, "left_semi").select(rows.columns)

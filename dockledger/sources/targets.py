@@ -93,6 +93,7 @@ class KeyedTable:
         read = partial(read_stored, updates.sparkSession, self.path, bucketed.schema)
         candidates = updates
         if any(folder_entries(updates.sparkSession, self.path)):
+            # At most one row per bucket is collected.
             touched = [bucket for (bucket,) in bucketed.select(self.BUCKET).distinct().collect()]
             stored = read().where(F.col(self.BUCKET).isin(touched)).drop(self.BUCKET)
             candidates = stored.unionByName(updates)

@@ -65,7 +65,10 @@ class SalesExtractRefresh(StreamJob):
         return read_stored(self.spark, self.target, self.table("cleansed").read().drop(BATCH_ID).schema)
 
     def _rebuild_days(self, batch_id: int) -> None:
-        """Rewrite the days owned by a run with rows in this batch, reading only those runs' batches."""
+        """Rewrite the days owned by a run with rows in this batch, reading only those runs' batches.
+
+        One run per calendar day is collected to work out which days those are.
+        """
         run_of_each_day = (
             self.table("runs")
             .read()
