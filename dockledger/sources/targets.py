@@ -81,6 +81,9 @@ class KeyedTable:
 
     BUCKET = "key_bucket"
 
+    # Up to this many buckets are written straight from the merging tasks, which saves a second shuffle.
+    FILES_PER_TASK = 8
+
     def __init__(self, path: str, key: str, *, buckets: int = 256, ids_per_stretch: int = 10_000_000):
         self.path = path
         self.key = key
@@ -91,14 +94,13 @@ class KeyedTable:
         """Merge `updates` in and return the table. `resolve` reduces a key's old and new rows to one."""
         bucketed = updates.withColumn(self.BUCKET, self._bucket())
         read = partial(read_stored, updates.sparkSession, self.path, bucketed.schema)
-        candidates = updates
-        if any(folder_entries(updates.sparkSession, self.path)):
-            # At most one row per bucket is collected.
-            touched = [bucket for (bucket,) in bucketed.select(self.BUCKET).distinct().collect()]
-            stored = read().where(F.col(self.BUCKET).isin(touched)).drop(self.BUCKET)
-            candidates = stored.unionByName(updates)
-        merged = resolve(candidates).withColumn(self.BUCKET, self._bucket())
-        _overwrite_partitions(cluster_for_write(merged, self.BUCKET), self.path, self.BUCKET)
+        # At most one row per bucket is collected.
+        touched = [bucket for (bucket,) in bucketed.select(self.BUCKET).distinct().collect()]
+        stored = read().where(F.col(self.BUCKET).isin(touched)).drop(self.BUCKET)
+        merged = resolve(stored.unionByName(updates)).withColumn(self.BUCKET, self._bucket())
+        if len(touched) > self.FILES_PER_TASK:
+            merged = cluster_for_write(merged, self.BUCKET)
+        _overwrite_partitions(merged, self.path, self.BUCKET)
         return read().drop(self.BUCKET)
 
     def _bucket(self) -> Column:

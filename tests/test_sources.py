@@ -112,6 +112,12 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, out):
     assert list((out / "key_bucket=0").iterdir()) == old_bucket_files
 
 
+def test_a_merge_into_many_buckets_writes_one_file_in_each(spark, out):
+    rows = local_rows(spark, [(str(n),) for n in range(200)], "k string")
+    assert KeyedTable(str(out), "k", ids_per_stretch=10).merge(rows, lambda both: both.repartition(4)).count() == 200
+    assert len(list(out.glob("key_bucket=*/part-*"))) == 20
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file, *_) = materialize(spark.range(3)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file
