@@ -25,6 +25,8 @@ from dockledger.sources.files import write_parquet
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = ("analytics", "audits", "exports", "ingest", "loads", "marts", "models", "plans", "reports", "streaming")
+
 # How an option's text is read, by the type of its argument. Other arguments keep their defaults.
 _READERS = {
     str: str,
@@ -38,10 +40,11 @@ _READERS = {
 
 def find_jobs() -> dict[str, Job]:
     jobs = {}
-    for found in pkgutil.walk_packages(dockledger.__path__, "dockledger."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
-                jobs[name] = function
+    for package in (importlib.import_module(f"dockledger.{name}") for name in JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+                if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
+                    jobs[name] = function
     return jobs
 
 

@@ -24,7 +24,7 @@ def splittable(side: DataFrame) -> DataFrame:
     Spark would reuse its partitioning, and adaptive execution splits a hot partition only when both
     sides come straight from a shuffle. Rebalancing this side lets the other one be split.
     """
-    return side if has_small_input(side) else side.hint("rebalance")
+    return side.hint("rebalance")
 
 
 def left_join_many(
