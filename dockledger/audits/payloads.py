@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from dockledger.functions.text import sorted_list_text
 from dockledger.ingest.responses import decode_responses, is_loaded, unwrap_responses
 from dockledger.marts.from_responses import REPORT_PATH
-from dockledger.operators.sizing import spread
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.schemas import EXTRACT_COLUMNS, RESPONSES
 
@@ -60,4 +59,4 @@ def payload_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find payloads that lack a mart's columns, which then turn null, or add some, which it ignores."""
-    return unexpected_layouts(decode_responses(spread(SourceTables(spark, data_dir)[RESPONSES])))
+    return unexpected_layouts(decode_responses(SourceTables(spark, data_dir)[RESPONSES]))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dockledger import defaults
 from dockledger.functions.filters import TimeWindow
 from dockledger.operators.ordering import number_rows
-from dockledger.operators.sizing import input_bytes
 from dockledger.reports import sales
 from dockledger.reports.publish import sort_keys
+from dockledger.session import shuffle_partitions
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.files import write_parquet
 from dockledger.sources.workspace import output_folder
@@ -17,12 +17,11 @@ from dockledger.sources.workspace import output_folder
 FEWEST_FILES = 4
 # Spark numbers files with five digits, and name order has to be row order.
 MOST_FILES = 100_000
-INPUT_BYTES_PER_FILE = 256 * 1024 * 1024
 
 
 def write_pages(numbered: DataFrame, path: str) -> DataFrame:
     """Write several files that, read in name order, follow row_no."""
-    files = min(max(input_bytes(numbered) // INPUT_BYTES_PER_FILE, FEWEST_FILES), MOST_FILES)
+    files = min(max(shuffle_partitions(numbered.sparkSession), FEWEST_FILES), MOST_FILES)
     return write_parquet(numbered.repartitionByRange(files, "row_no").sortWithinPartitions("row_no"), path)
 
 

@@ -9,7 +9,6 @@ from dockledger.functions.numbers import is_number, parse_whole_number
 from dockledger.functions.text import empty_to_null
 from dockledger.ingest.responses import decode_responses, is_loaded
 from dockledger.operators.cleansing import clean_header
-from dockledger.operators.sizing import spread
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.schemas import RESPONSES
 
@@ -122,7 +121,7 @@ def normalized_headers(decoded: DataFrame) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_responses(spread(SourceTables(spark, data_dir)[RESPONSES]))
+    return decode_responses(SourceTables(spark, data_dir)[RESPONSES])
 
 
 def report_payload_cells(spark: SparkSession, data_dir: str) -> DataFrame:

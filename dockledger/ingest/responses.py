@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from dockledger.functions import csv_text
 from dockledger.functions.text import json_object
 from dockledger.operators.columns import evaluated_once
-from dockledger.operators.sizing import spread
 from dockledger.session import run_together
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.files import write_parquet
@@ -106,7 +105,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 def stage_responses(responses: DataFrame) -> DataFrame:
     """Decode once into a scratch table, sorted so that reading one report skips most of the others."""
-    return materialize(decode_responses(spread(responses)).sortWithinPartitions("report_path"))
+    return materialize(decode_responses(responses).sortWithinPartitions("report_path"))
 
 
 def bad_responses(decoded: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.functions.times import day_of
-from dockledger.operators.sizing import cluster_for_write
 from dockledger.sources.catalog import SourceTables, day_partition
-from dockledger.sources.targets import read_stored
+from dockledger.sources.targets import cluster_for_write, read_stored
 from dockledger.sources.workspace import output_folder
 
 

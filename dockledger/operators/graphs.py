@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.operators.columns import pick
-from dockledger.operators.joins import splittable
+from dockledger.operators.joins import join_many, splittable
 from dockledger.sources.workspace import materialize
 
 # A pass doubles the reach only while that joins at most this many times the rows of a single step.
@@ -32,7 +32,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         if not stride:
             return known
         found = (
-            frontier.join(onward.where(F.col("depth") <= stride), "via")
+            join_many(frontier, onward.where(F.col("depth") <= stride), ["via"], "inner")
             .where(F.col("source") != F.col("target"))
             .groupBy("source", "target")
             .agg((F.min("depth") + reach).alias("depth"))

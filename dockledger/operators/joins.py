@@ -5,17 +5,20 @@ it otherwise. Adaptive execution then splits the hot partitions of a shuffled jo
 cases that this module covers.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.operators.sizing import has_small_input
+from dockledger.session import run_together, shuffle_partitions
+from dockledger.sources.workspace import materialize
 
-MATCHES_PER_TASK = 1_000_000
+PAIRS_PER_TILE = 1_000_000
 
-# Bounds the broadcast list of salted keys. Any further key joins unsalted, with the same result.
-MOST_SALTED_KEYS = 10_000
+# With up to this many matches a row, a task's output stays in proportion to its input.
+FEW_MATCHES = 16
 
 
 def splittable(side: DataFrame) -> DataFrame:
@@ -27,35 +30,56 @@ def splittable(side: DataFrame) -> DataFrame:
     return side.hint("rebalance")
 
 
-def left_join_many(
-    rows: DataFrame, matches: DataFrame, keys: Sequence[str], matches_per_task: int = MATCHES_PER_TASK
+def join_many(
+    rows: DataFrame, matches: DataFrame, keys: Sequence[str], how: str, pairs_per_tile: int = PAIRS_PER_TILE
 ) -> DataFrame:
-    """Left join to a table that may hold a great many rows under one key.
+    """An inner or left join in which a key may have a great many rows on both sides.
 
-    Adaptive execution never splits the optional side of an outer join. So the matches of a heavy key
-    are salted into parts, and only the rows with that key are repeated, once for each part. The
-    salt is the input split, which is the same on a retry and separates even identical rows.
+    Adaptive execution judges a task by its input, so it misses 5,000 rows that each meet 5,000 matches,
+    and it never splits the optional side of an outer join. The matches are therefore counted at once.
+    Keys with few go through a plain join, and the others are joined in tiles of bounded output.
     """
     keys = list(keys)
-    if has_small_input(matches):
-        return rows.join(matches, keys, "left")
-
-    matches = matches.dropna(subset=keys)
-    heavy = F.broadcast(
-        matches.groupBy(keys)
-        .agg(F.ceil(F.count("*") / matches_per_task).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"), *keys)
-        .limit(MOST_SALTED_KEYS)
-    )
-    parts = F.coalesce("_parts", F.lit(1))
-    salted = (
-        matches.join(heavy, keys, "left")
-        .withColumns({"_part": F.pmod(F.spark_partition_id(), parts), "_matched": F.lit(True)})
-        .drop("_parts")
+    counts = matches.dropna(subset=keys).groupBy(keys).agg(F.count("*").alias("_matches"))
+    crowded = materialize(counts.where(F.col("_matches") > FEW_MATCHES))
+    if crowded.isEmpty():
+        return rows.join(matches, keys, how)
+
+    sparse_rows, sparse_matches = (side.join(crowded, keys, "left_anti") for side in (rows, matches))
+    crowds = (partial(materialize, side.join(crowded, keys, "left_semi")) for side in (rows, matches))
+    tiled = _join_in_tiles(*run_together(rows.sparkSession, *crowds), crowded, keys, pairs_per_tile)
+    return sparse_rows.join(sparse_matches, keys, how).union(tiled)
+
+
+def _join_in_tiles(
+    rows: DataFrame, matches: DataFrame, match_counts: DataFrame, keys: list[str], pairs_per_tile: int
+) -> DataFrame:
+    """Cut both sides of each key into parts, and let every part of one side meet every part of the other.
+
+    Both sides are stored tables, so a row's place is the same on a retry. It parts even identical rows.
+    """
+
+    def parts(own: str, other: str) -> Column:
+        return F.ceil(F.col(own) / F.greatest(F.lit(math.sqrt(pairs_per_tile)), pairs_per_tile / F.col(other)))
+
+    shapes = (
+        rows.groupBy(keys)
+        .agg(F.count("*").alias("_rows"))
+        .join(match_counts, keys)
+        .select(*keys, parts("_rows", "_matches").alias("_row_parts"), parts("_matches", "_rows").alias("_match_parts"))
     )
-    repeated = rows.join(heavy, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    tile = [*keys, "_row_part", "_match_part"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            side.withColumn(own, F.xxhash64(F.monotonically_increasing_id()))
+            .join(splittable(shapes), keys)
+            .withColumn(own, F.pmod(own, f"{own}s"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .drop("_row_parts", "_match_parts")
+            # With a given number of partitions, Spark does not merge tiles again for their small input.
+            .repartition(shuffle_partitions(rows.sparkSession), *tile)
+        )
 
-    # A heavy key has matches in some part, so a part without any must not add an unmatched row.
-    joined = repeated.join(salted, [*keys, "_part"], "left")
-    return joined.where(F.col("_parts").isNull() | F.col("_matched")).drop("_part", "_parts", "_matched")
+    paired = dealt(rows, "_row_part", "_match_part").join(dealt(matches, "_match_part", "_row_part"), tile)
+    return paired.drop("_row_part", "_match_part")

@@ -10,7 +10,7 @@ from dockledger.functions.filters import TimeWindow
 from dockledger.functions.rules import lot_control_label
 from dockledger.functions.times import as_datetime, day_of
 from dockledger.operators.columns import pick
-from dockledger.operators.joins import left_join_many
+from dockledger.operators.joins import join_many
 from dockledger.reports.publish import WINDOW_DAY, publish
 from dockledger.sources.catalog import SourceTables, Tables, rows_within
 
@@ -39,9 +39,9 @@ def item_rows(tables: Tables, window: TimeWindow) -> DataFrame:
         .join(classes, "item_catalog_group_id")
         .join(units, "primary_uom_code")
         .join(tables["inv_organization_definitions_v"], "organization_id")
-        .transform(left_join_many, unit_rates, ["inventory_item_id", "primary_uom_code"])
-        .transform(left_join_many, class_rates, ["inventory_item_id", "uom_class"])
-        .transform(left_join_many, tables["egp_item_cat_assignments"], ["inventory_item_id", "organization_id"])
+        .transform(join_many, unit_rates, ["inventory_item_id", "primary_uom_code"], "left")
+        .transform(join_many, class_rates, ["inventory_item_id", "uom_class"], "left")
+        .transform(join_many, tables["egp_item_cat_assignments"], ["inventory_item_id", "organization_id"], "left")
         .join(tables["egp_categories_vl"], "category_id", "left")
         .join(accounts, "sales_account", "left")
         .select(

@@ -11,7 +11,7 @@ from dockledger.functions.numbers import QUANTITY
 from dockledger.functions.rules import fulfillment_status, interface_label, release_label
 from dockledger.functions.times import day_of, local_minute_text
 from dockledger.operators.columns import pick
-from dockledger.operators.joins import left_join_many
+from dockledger.operators.joins import join_many
 from dockledger.reports.publish import WINDOW_DAY, local_time_column, publish
 from dockledger.sources.catalog import SourceTables, Tables, rows_within
 
@@ -42,9 +42,9 @@ def inbound_transfer_rows(tables: Tables, window: TimeWindow) -> DataFrame:
         .join(receivers, "destination_organization_id")
         .join(headers, "header_id")
         .join(items, ["inventory_item_id", "destination_organization_id"], "left")
-        .transform(left_join_many, shipment_lines, ["header_id", "inventory_item_id"])
+        .transform(join_many, shipment_lines, ["header_id", "inventory_item_id"], "left")
         .join(shipments, "shipment", "left")
-        .transform(left_join_many, deliveries, ["header_number", "inventory_item_id"])
+        .transform(join_many, deliveries, ["header_number", "inventory_item_id"], "left")
         .select(
             "receipt_source_code",
             F.col("ordered_date").alias("order_date"),

@@ -10,7 +10,7 @@ from dockledger.functions.filters import TimeWindow, different_month
 from dockledger.functions.text import upper_trim
 from dockledger.functions.times import day_of
 from dockledger.operators.columns import pick
-from dockledger.operators.joins import left_join_many, splittable
+from dockledger.operators.joins import join_many, splittable
 from dockledger.reports.publish import WINDOW_DAY, local_time_column, publish
 from dockledger.sources.catalog import SourceTables, Tables, rows_within
 from dockledger.sources.events import CLOSED, COMPLETED, close_times, status_names
@@ -85,7 +85,7 @@ def _changes(tables: Tables, window: TimeWindow, orders: DataFrame) -> DataFrame
     items = tables["egp_system_items"].select("inventory_item_id", "organization_id", "item_number")
     described_orders = (
         orders.join(items, ["inventory_item_id", "organization_id"])
-        .transform(left_join_many, tables["wis_work_definitions_int"], ["work_definition_id"])
+        .transform(join_many, tables["wis_work_definitions_int"], ["work_definition_id"], "left")
         .drop("organization_id", "creation_date")
     )
     return (

@@ -61,6 +61,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few control rows as a frame of known size. Going through Arrow starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

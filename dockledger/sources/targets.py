@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockledger.operators.columns import reorder_columns
-from dockledger.operators.sizing import cluster_for_write
 from dockledger.session import local_rows, run_together
 from dockledger.sources.files import write_parquet
 from dockledger.sources.folders import folder_entries, last_write
@@ -35,6 +34,11 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return reorder_columns(spark.read.schema(schema).parquet(path), schema.names)
 
 
+def cluster_for_write(rows: DataFrame, partition: str) -> DataFrame:
+    """Bring each output partition's rows together, for few files, but split one that is too large for a task."""
+    return rows.hint("rebalance", partition)
+
+
 def _overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=partition, compression="snappy")

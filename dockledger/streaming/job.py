@@ -13,8 +13,7 @@ from pyspark.sql.types import StructType
 from dockledger import defaults
 from dockledger.functions.times import time_literal
 from dockledger.operators.groups import drop_adjacent_copies
-from dockledger.operators.sizing import has_small_input, input_bytes
-from dockledger.session import session_settings
+from dockledger.session import session_settings, shuffle_partitions
 from dockledger.sources.folders import folder_entries
 from dockledger.sources.workspace import output_folder
 from dockledger.streaming.tables import BatchTable, UpdatedTable
@@ -37,9 +36,6 @@ LANDING_OPTIONS = {
     "maxFileAge": "36500d",
 }
 
-# Opening a state store has a fixed cost, so replaying a small table takes one partition per megabyte.
-BYTES_PER_SMALL_PARTITION = 1024 * 1024
-
 _CHECKPOINT = "checkpoint"
 
 # A stream copies the session's settings as it starts, so streams start one at a time.
@@ -58,8 +54,6 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
         self.folder = f"{output_folder(spark, output)}/{self.name}"
-        # Set for a light stream, to run it in this few partitions. Only a stream's first start counts.
-        self.few_partitions: int | None = None
 
     @abstractmethod
     def transform(self, landed: DataFrame) -> DataFrame:
@@ -84,14 +78,11 @@ class StreamJob(ABC):
 
         A stream sends all copies of a key to one task uncombined, so most are dropped beforehand.
         """
-        return (rows if self.few_partitions else drop_adjacent_copies(rows)).dropDuplicates(list(keys))
+        return drop_adjacent_copies(rows).dropDuplicates(list(keys))
 
     def start(self, landing: str, schema: StructType, every: str | None = None) -> StreamingQuery:
-        """Start from the saved progress."""
+        """Start from the saved progress. The state keeps the session's shuffle partitions of the first start."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = dict(STATE_SETTINGS)
-        if self.few_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.few_partitions)
         landed = self.spark.readStream.schema(schema).options(**LANDING_OPTIONS).parquet(landing)
         writer = (
             self.transform(landed)
@@ -100,7 +91,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .option("checkpointLocation", f"{self.folder}/{_CHECKPOINT}")
         )
-        with _STARTING, session_settings(self.spark, settings):
+        with _STARTING, session_settings(self.spark, STATE_SETTINGS):
             return writer.start()
 
     def replay(self, history: DataFrame, restart_at: date = defaults.REPLAY_RESTART) -> None:
@@ -111,12 +102,9 @@ class StreamJob(ABC):
         if self._has_run():
             raise FileExistsError(f"{self.folder} already holds a stream, whose rows a replay would deliver again")
         landing = f"{self.folder}/landing"
-        if has_small_input(history):
-            self.few_partitions = 2 + input_bytes(history) // BYTES_PER_SMALL_PARTITION
-            history = history.repartition(self.few_partitions)
         early = (F.col(self.arrival_column) < time_literal(restart_at)).eqNullSafe(True)
         for delivery in (history.where(early), history.where(~early)):
-            delivery.write.parquet(landing, mode="append")
+            delivery.repartition(shuffle_partitions(self.spark)).write.parquet(landing, mode="append")
             self.start(landing, history.schema).awaitTermination()
 
     def run(self, history: DataFrame, landing: str | None = None, every: str | None = None) -> DataFrame:

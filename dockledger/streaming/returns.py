@@ -11,6 +11,7 @@ from dockledger.streaming.job import StreamJob
 from dockledger.streaming.tables import BATCH_ID
 
 RETURN_WITHIN_DAYS = 30
+SALTS = 16
 
 
 class ReceiptReturnMatch(StreamJob):
@@ -25,7 +26,7 @@ class ReceiptReturnMatch(StreamJob):
     arrival_column = "transaction_date"
 
     def __init__(
-        self, spark: SparkSession, output: str | None = None, within_days: int = RETURN_WITHIN_DAYS, salts: int = 4
+        self, spark: SparkSession, output: str | None = None, within_days: int = RETURN_WITHIN_DAYS, salts: int = SALTS
     ):
         super().__init__(spark, output)
         self.within_days = within_days
@@ -84,10 +85,14 @@ def stream_receipt_return_match(
     data_dir: str,
     *,
     within_days: int = RETURN_WITHIN_DAYS,
+    salts: int = SALTS,
     landing: str | None = None,
     every: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Pair returns to suppliers with the receipts they follow within 30 days, as both arrive."""
+    """Pair returns to suppliers with the receipts they follow within 30 days, as both arrive.
+
+    One line's pairs are made in up to `salts` tasks a period. Keep it and `within_days` for the life of a stream.
+    """
     transactions = SourceTables(spark, data_dir)["rcv_transactions"]
-    return ReceiptReturnMatch(spark, output, within_days).run(transactions, landing, every)
+    return ReceiptReturnMatch(spark, output, within_days, salts).run(transactions, landing, every)

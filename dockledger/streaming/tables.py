@@ -62,7 +62,8 @@ class UpdatedTable(BatchTable):
         batches = [number for number in stored if before_batch is None or number < before_batch]
         snapshots = filter(self._holds_all_keys, reversed(batches))
         start = next((number for number in snapshots if is_complete(self.spark, self._partition(number))), 0)
-        return self.read().where(F.col(BATCH_ID).between(start, max(batches, default=-1)))
+        folders = [self._partition(number) for number in batches if number >= start]
+        return self.spark.read.option("basePath", self.path).parquet(*folders)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return first_per_group(versions, self.keys, [F.desc(BATCH_ID)]).drop(BATCH_ID)

@@ -30,7 +30,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for big tables: nothing is broadcast by size and all skew handling is on."""
+    """Plan as for big tables, of which none is small enough to be broadcast."""
     with session_settings(spark, LARGE_TABLE_SETTINGS):
         yield
 

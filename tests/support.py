@@ -13,7 +13,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from dockledger.operators.sizing import SMALL_INPUT_SETTING
 from dockledger.session import local_rows
 from dockledger.sources import schemas
 from dockledger.sources.workspace import materialize
@@ -28,7 +27,7 @@ _ARROW_TYPES = {
 
 DATASETS = [*schemas.PLAIN_TABLES, *schemas.BUNDLES, schemas.EXTRACTS, schemas.RESPONSES]
 
-LARGE_TABLE_SETTINGS = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+LARGE_TABLE_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 at = datetime.fromisoformat
 

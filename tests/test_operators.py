@@ -14,7 +14,7 @@ from dockledger.operators import columns
 from dockledger.operators.cleansing import clean_header, clean_name, cleanse, unique_names
 from dockledger.operators.graphs import connected_components, shortest_paths
 from dockledger.operators.groups import drop_adjacent_copies, subtotals, top_per_group
-from dockledger.operators.joins import left_join_many
+from dockledger.operators.joins import join_many
 from dockledger.operators.ordering import accumulate, number_rows, with_neighbours
 from dockledger.session import local_rows, session_settings
 from dockledger.sources.workspace import materialize
@@ -82,14 +82,17 @@ def test_column_operators(spark):
             operator(rows, {"z": "y"})
 
 
-def test_salted_left_join_equals_a_plain_one(spark, as_if_large):
-    # Key 1 is heavy, key 2 is heavy with identical rows and leaves some parts empty, key 4 has no match.
-    left = [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e"), (None, "f")]
-    right = [(1, n) for n in range(50)] + [(2, 7)] * 20 + [(3, None), (None, 9)]
-    joined = left_join_many(
-        local_rows(spark, left, "k int, x string"), local_rows(spark, right, "k int, y int"), ["k"], matches_per_task=4
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_join_in_tiles_equals_a_plain_one(spark, as_if_large, how):
+    # Key 1 is crowded on both sides, key 2 has identical matches, key 4 has none and key 5 has no row.
+    left = [*((1, x) for x in "abcdeff"), (2, "c"), (3, "d"), (4, "e"), (None, "f")]
+    right = [(1, n) for n in range(50)] + [(2, 7), (5, 0), (None, 9)] * 20 + [(3, None)]
+    sides = local_rows(spark, left, "k int, x string"), local_rows(spark, right, "k int, y int")
+    unmatched = [None] * (how == "left")
+    assert_same_rows(
+        join_many(*sides, ["k"], how, pairs_per_tile=4),
+        [(k, x, y) for k, x in left for y in [y for j, y in right if k and j == k] or unmatched],
     )
-    assert_same_rows(joined, [(k, x, y) for k, x in left for y in [y for j, y in right if k and j == k] or [None]])
 
 
 def test_top_per_group_limits_before_the_shuffle(spark):

@@ -10,7 +10,7 @@ from dockledger.functions.filters import TimeWindow
 from dockledger.ingest.records import report_payload_cells, report_schema_inference
 from dockledger.loads.layout import partition_source_by_day
 from dockledger.loads.slices import REPORTS, table_sources
-from dockledger.operators.joins import left_join_many, splittable
+from dockledger.operators.joins import join_many, splittable
 from dockledger.reports.publish import in_display_order
 from dockledger.reports.work_orders import close_history_rows
 from dockledger.session import session_settings
@@ -39,9 +39,7 @@ def full_plan(spark, rows) -> str:
 def test_reports_push_their_window_down_and_force_no_broadcast_of_a_table(spark, sample_data, as_if_large, name):
     plan = full_plan(spark, REPORTS[name](SourceTables(spark, sample_data), YEAR))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(\w+_date,2024-08-01", plan)
-    assert not re.search("Cartesian|NestedLoop|Python", plan)
-    # The only broadcasts are the capped lists of heavy keys.
-    assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject")
+    assert not re.search("Cartesian|NestedLoop|Python|BroadcastExchange", plan)
 
 
 def test_a_slice_of_a_partitioned_source_scans_no_other_day(spark, make_data, out):
@@ -101,12 +99,12 @@ def test_a_sort_cuts_through_equal_keys_and_identical_rows(spark, columns):
     assert max(map(tasks.count, set(tasks))) < 2_000
 
 
-def test_identical_matches_of_a_heavy_key_are_spread_and_unused_columns_are_not_read(spark, as_if_large, out):
-    spark.range(8_000, numPartitions=8).selectExpr("0L AS k", "'same' AS v", "id AS unused").write.parquet(str(out))
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.minPartitionNum": "8"}
-    with session_settings(spark, settings):
-        joined = left_join_many(spark.range(2).toDF("k"), spark.read.parquet(str(out)), ["k"], matches_per_task=1_000)
-        placed = joined.select("v", F.spark_partition_id())
-        tasks = [task for _, task in placed.collect()]
-    assert len(tasks) == 8_001 and max(map(tasks.count, set(tasks))) <= 4_001
-    assert "unused" not in physical_plan(placed)
+@pytest.mark.parametrize("rows, matches, pairs_per_tile", [(1, 8_000, 1_000), (5_000, 5_000, 1_000_000)])
+def test_identical_rows_of_one_key_in_one_file_are_joined_in_many_tasks(spark, out, rows, matches, pairs_per_tile):
+    spark.range(matches, numPartitions=1).selectExpr("0L AS k", "'same' AS v", "id AS unused").write.parquet(str(out))
+    left = spark.range(rows + 1, numPartitions=1).selectExpr(f"id DIV {rows} AS k")
+    joined = join_many(left, spark.read.parquet(str(out)), ["k"], "left", pairs_per_tile)
+    per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    made = [count for _, count in per_task.collect()]
+    assert sum(made) == rows * matches + 1 and max(made) <= rows * matches / 2 + 1
+    assert "unused" not in physical_plan(per_task)

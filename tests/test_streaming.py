@@ -229,3 +229,10 @@ def test_an_updated_table_is_read_from_its_last_complete_snapshot(spark, out):
     assert_same_rows(tuples(totals.read().where("batch_id = 2"), "k", "v"), [("a", 0), ("b", 1), ("c", 2)])
     assert_same_rows(totals.current(), [("a", 0), ("b", 1), ("c", 3)])
     assert_same_rows(totals.current(before_batch=2), [("a", 0), ("b", 1)])
+    assert not any("batch_id=0" in file for file in totals.current().inputFiles())
+
+
+def test_a_replayed_stream_has_the_partitions_that_its_session_chose(spark, make_data, out):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        stream_movement_dedup(spark, make_data(inv_material_txns=table("transaction_id", (1,))), output=str(out))
+    assert len(list(out.glob("movement_log/checkpoint/state/0/[0-9]*"))) == 5
