@@ -1,23 +1,30 @@
 """What is bought, what arrives and what goes back."""
 
+import decimal
 from datetime import date
+from functools import partial, reduce
+from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger import defaults
 from dockledger.functions.filters import TimeWindow
-from dockledger.functions.numbers import QUANTITY, TOTAL, parse_number, total
+from dockledger.functions.numbers import QUANTITY, TOTAL, is_number, parse_exact_number, parse_number, total
 from dockledger.functions.text import empty_to_null
 from dockledger.functions.times import month_of
 from dockledger.loads.purchase_lines import LINE_ID, current_lines
-from dockledger.operators.columns import transform_columns
+from dockledger.operators.columns import evaluated_once, transform_columns
 from dockledger.operators.groups import subtotals, top_per_group
 from dockledger.reports.returns import RECEIPT, RETURN, vendor_return_rows
 from dockledger.sources.catalog import SourceTables, Tables
 
 MATCHED_QUANTITIES = ("quantity_ordered", "quantity_delivered", "quantity_billed", "qty_rcv_tolerance")
 
+# Types for these in which Spark's product of a quantity and a percentage is still exact.
+_MULTIPLIABLE = ("decimal(24,10)", "decimal(24,10)", "decimal(24,10)", "decimal(12,6)")
+
 
 def return_rates(tables: Tables) -> DataFrame:
     """Received and returned quantities per supplier and month. Names are attached after counting."""
@@ -79,40 +86,51 @@ def spend_totals(extract: DataFrame) -> DataFrame:
 
 
 def match_exceptions(extract: DataFrame) -> DataFrame:
-    """One row per current line and finding: unreadable, over_received or over_billed."""
-
-    def quantity(text: Column) -> Column:
-        return parse_number(F.coalesce(empty_to_null(text), F.lit("0")), QUANTITY)
+    """One row per current line and finding: unreadable, over_received or over_billed.
 
-    ordered, delivered, billed, tolerance = map(F.col, MATCHED_QUANTITIES)
-    readable = ordered.isNotNull() & delivered.isNotNull() & billed.isNotNull() & tolerance.isNotNull()
+    Numbers are compared with all their digits, and only then narrowed to the type in which they are shown.
+    The rare line whose numbers are too long for Spark's decimals is judged in Python.
+    """
+    ordered, delivered, billed, tolerance = (F.col("exact")[name] for name in MATCHED_QUANTITIES)
+    exact = (parse_exact_number(name, kind).alias(name) for name, kind in zip(MATCHED_QUANTITIES, _MULTIPLIABLE))
+    lines = (
+        current_lines(extract, "po_number", "supplier_name", *MATCHED_QUANTITIES)
+        .withColumns({name: F.coalesce(empty_to_null(name), F.lit("0")) for name in MATCHED_QUANTITIES})
+        .select("*", evaluated_once(readable=reduce(and_, map(is_number, MATCHED_QUANTITIES)), exact=F.struct(*exact)))
+    )
+    readable = F.col("readable")
+    too_long = readable & F.isnull(ordered + delivered + billed + tolerance)
+    in_spark = F.array(delivered * 100 > ordered * (tolerance + 100), billed > delivered)
+    judged = lines.where(~too_long).withColumn("over", in_spark).union(
+        lines.where(too_long).withColumn("over", _excesses_of_long_numbers(F.array(*MATCHED_QUANTITIES)))
+    )
     findings = F.array(
         F.when(~readable, "unreadable"),
-        F.when(readable & _beyond_tolerance(delivered, ordered, tolerance), "over_received"),
-        F.when(readable & (billed > delivered), "over_billed"),
+        F.when(readable & F.col("over")[0], "over_received"),
+        F.when(readable & F.col("over")[1], "over_billed"),
     )
     return (
-        current_lines(extract, "po_number", "supplier_name", *MATCHED_QUANTITIES)
-        .transform(transform_columns, dict.fromkeys(MATCHED_QUANTITIES, quantity))
-        .select(LINE_ID, F.explode(findings).alias("finding"), "po_number", "supplier_name", *MATCHED_QUANTITIES)
+        judged.select(LINE_ID, F.explode(findings).alias("finding"), "po_number", "supplier_name", *MATCHED_QUANTITIES)
         .dropna(subset="finding")
+        .transform(transform_columns, dict.fromkeys(MATCHED_QUANTITIES, partial(parse_number, kind=QUANTITY)))
     )
 
 
-def _beyond_tolerance(delivered: Column, ordered: Column, percent: Column) -> Column:
-    """Whether the excess is over `percent` of the order.
+def _excesses_of_long_numbers(quantities: Column) -> Column:
+    """Whether a line is over-received and whether it is over-billed, from the texts of its MATCHED_QUANTITIES."""
 
-    Spark rounds the product of two quantities to six decimals, so it is taken between whole numbers of
-    their smallest unit. Only products too large for that are compared as doubles.
-    """
+    def excesses(texts: list[str]) -> list[bool]:
+        # Rounding the limit down, to no fewer digits than the delivery has, cannot change the comparison.
+        context = decimal.Context(max(map(len, texts)), decimal.ROUND_FLOOR, decimal.MIN_EMIN, decimal.MAX_EMAX)
+        context.clear_traps()
+        ordered, delivered, billed, percent = map(context.create_decimal, texts)
+        return [delivered > context.fma(ordered, context.scaleb(percent, -2), ordered), billed > delivered]
 
-    def in_smallest_units(value: Column) -> Column:
-        return F.replace(value.try_cast("string"), F.lit(".")).cast("decimal(38,0)")
+    @F.arrow_udf("array<boolean>")
+    def judge(lines: pa.Array) -> pa.Array:
+        return pa.array(map(excesses, lines.to_pylist()), pa.list_(pa.bool_()))
 
-    excess = delivered - ordered
-    allowed = F.try_multiply(in_smallest_units(ordered), in_smallest_units(percent))
-    exact = F.try_multiply(in_smallest_units(excess), in_smallest_units(F.lit(100).cast(QUANTITY))) > allowed
-    return F.coalesce(exact, excess.cast("double") * 100 > ordered.cast("double") * percent.cast("double"))
+    return judge(quantities)
 
 
 def supplier_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:

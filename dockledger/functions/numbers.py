@@ -8,11 +8,11 @@ from dockledger.functions import ColumnOrName, as_column
 QUANTITY = "decimal(28,10)"
 TOTAL = "decimal(38,10)"
 
+# Written out, a number with a longer exponent would be a value of megabytes, and soon of more than a row can hold.
+EXPONENT_DIGITS = 6
+
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-
-# An exponent of more than three digits is junk rather than a number worth writing out.
-_POINTED_NUMBER = r"\A[+-]?(?:\d++\.\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})?\z"
 _ORDINARY_POINTED_NUMBER = r"\A-?[1-9]\d*+\.\d*+\z"
 
 
@@ -32,9 +32,24 @@ def parse_whole_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
 
 
+def parse_exact_number(text: ColumnOrName, kind: str) -> Column:
+    """The number as a decimal of type `kind`; null if that would drop any digit."""
+
+    def significant_digits(number: ColumnOrName) -> Column:
+        return F.btrim(F.regexp_replace(number, r"[+.-]|[eE].*", ""), F.lit("0"))
+
+    value = parse_number(text, kind)
+    return F.when(significant_digits(text) == significant_digits(value.cast("string")), value)
+
+
 def parse_rounded_number(text: ColumnOrName) -> Column:
-    """Any decimal number, rounded half to even to 64 bits, else null."""
-    return F.bround(parse_number(text, "decimal(38,19)")).try_cast("bigint")
+    """Any decimal number, rounded half to even to 64 bits, else null.
+
+    Only a number with one decimal can be a tie. The cast rounds any other from all its digits at once.
+    """
+    tenths = parse_exact_number(text, "decimal(21,1)")
+    rounded = F.coalesce(F.bround(tenths), parse_number(text, "decimal(20,0)"))
+    return F.coalesce(parse_whole_number(text), rounded.try_cast("bigint"))
 
 
 def without_fraction_zeros(pointed: Column) -> Column:
@@ -42,16 +57,18 @@ def without_fraction_zeros(pointed: Column) -> Column:
     return F.rtrim(F.rtrim(pointed, F.lit("0")), F.lit("."))
 
 
-def plain_number(text: ColumnOrName) -> Column:
+def plain_number(text: ColumnOrName, exponent_digits: int = EXPONENT_DIGITS) -> Column:
     """Undo a trip through floating point: '12.0' and '1.2E1' become '12'.
 
-    Only numbers with a decimal point are rewritten, so codes such as '007' and '1E5' stay.
+    Only numbers with a decimal point are rewritten, so codes such as '007' and '1E5' stay. So does a number
+    whose exponent has more than `exponent_digits`.
     """
     text = as_column(text)
+    pointed_number = rf"\A[+-]?(?:\d++\.\d*+|\.\d++)(?:[eE][+-]?0*\d{{1,{exponent_digits}}})?\z"
     return (
         F.when(~text.contains("."), text)
         .when(text.rlike(_ORDINARY_POINTED_NUMBER), without_fraction_zeros(text))
-        .when(text.rlike(_POINTED_NUMBER), _written_out(text))
+        .when(text.rlike(pointed_number), _written_out(text))
         .otherwise(text)
     )
 

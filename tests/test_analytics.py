@@ -84,6 +84,10 @@ def test_tolerances_are_compared_exactly(spark, make_data):
         ("both", "1", None, "2", "2.5E0"),
         ("vast", "1E17", "50", "9E17", "0"),
         ("junk", "n/a", None, "2", "3"),
+        ("finely billed", "1", None, "1", "1.00000000001"),
+        ("vastly billed", "1", None, "1", "1E18"),
+        ("at a fine limit", "3", "1E-40", f"3.{'0' * 41}3", None),
+        ("over a fine limit", "3", "1E-40", f"3.{'0' * 41}31", None),
         report="purchase_orders",
         extracted_at="2025-01-01",
     )
@@ -95,6 +99,9 @@ def test_tolerances_are_compared_exactly(spark, make_data):
             ("both", "over_billed"),
             ("vast", "over_received"),
             ("junk", "unreadable"),
+            ("finely billed", "over_billed"),
+            ("vastly billed", "over_billed"),
+            ("over a fine limit", "over_received"),
         ],
     )
 

@@ -99,6 +99,7 @@ def test_plain_number(spark):
         "-1.5e-3": "-0.0015",
         "9.223372036854775807E18": "9223372036854775807",
         "1.0E40": "1" + "0" * 40,
+        "1.0E1000": "1" + "0" * 1000,
     }
     kept = ["007", "1E5", "n/a", " 12.0", "12.0\n", "1.250,5", "1.2.0", ".", "1.0E99999999999", "", None]
     assert_maps(spark, numbers.plain_number("x"), "string", {**rewritten, **{value: value for value in kept}})
@@ -124,6 +125,9 @@ def test_number_parsers(spark):
         "+12": (12.0, 12, 12),
         "2.5": (2.5, None, 2),
         "3.5": (3.5, None, 4),
+        "2.50000000000000000001": (2.5, None, 3),
+        f"3.4{'9' * 60}": (3.5, None, 3),
+        "0.05e1": (0.5, None, 0),
         "-.25e1": (-2.5, None, -2),
         "9223372036854775807": (2.0**63, 2**63 - 1, 2**63 - 1),
         "9223372036854775808": (2.0**63, None, None),
