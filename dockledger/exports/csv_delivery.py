@@ -36,9 +36,11 @@ WHERE status_change_date >= :start AND status_change_date < :end AND reason <> :
 
 
 def deliver_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write numbers in plain digits and times to the second, and return the CSV read back as text."""
-    names = unique_names(name.lower() for name in rows.columns)
-    return write_csv(stringify(rows.toDF(*names), second_text), path)
+    """Write numbers in plain digits and times to the second, and return the CSV read back as text.
+
+    The header has the columns' own labels, with a suffix on any that repeats.
+    """
+    return write_csv(stringify(rows.toDF(*unique_names(rows.columns)), second_text), path)
 
 
 def export_query(

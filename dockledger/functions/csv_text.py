@@ -25,11 +25,18 @@ def has_sound_quotes(document: Column) -> Column:
 
 
 def split_document(document: Column) -> Column:
-    """A sound document as an array of records, each an array of fields. Empty lines are skipped."""
-    return F.transform(F.regexp_extract_all(document, F.lit(_NEXT_RECORD), 1), _split_record)
+    """A sound document as an array of the texts of its records. Empty lines are skipped."""
+    return F.regexp_extract_all(document, F.lit(_NEXT_RECORD), 1)
 
 
-def _split_record(record: Column) -> Column:
+def has_at_most_fields(record: Column, count: Column) -> Column:
+    """Only a record with too many commas has to be read for its quotes."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return (commas < count) | (F.regexp_count(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD)) <= count)
+
+
+def split_record(record: Column) -> Column:
+    """The fields of one record, unquoted."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
     return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 

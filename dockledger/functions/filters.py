@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dockledger.functions import ColumnOrName, as_column
-from dockledger.functions.times import as_datetime, day_of, month_of, time_literal
+from dockledger.functions.times import as_datetime, day_of, instant_literal, month_of, time_literal
 
 ONE_DAY = timedelta(days=1)
 
@@ -48,10 +48,11 @@ class TimeWindow:
         """The whole days, and the midnight that follows them."""
         return cls.closed(first_day, last_day + ONE_DAY)
 
-    def covers(self, moment: ColumnOrName) -> Column:
-        """Comparisons on the bare column, which Spark can push to the scan."""
-        moment, end = as_column(moment), time_literal(self.end)
-        return (moment >= time_literal(self.start)) & (moment <= end if self.includes_end else moment < end)
+    def covers(self, moment: ColumnOrName, *, zoned: bool = False) -> Column:
+        """Comparisons on the bare column, which Spark can push to the scan. A `zoned` one holds instants."""
+        literal = instant_literal if zoned else time_literal
+        moment, start, end = as_column(moment), literal(self.start), literal(self.end)
+        return (moment >= start) & (moment <= end if self.includes_end else moment < end)
 
     def touches(self, day: ColumnOrName) -> Column:
         """Whether any part of a day lies in the window."""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from dockledger.functions import ColumnOrName, as_column
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UP_TO_NEXT_JSON_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_WRAPPED_JSON_NUMBER = r'\[0,"(-?\d[^"]*+)"\]'
 
 
 def is_filled(text: ColumnOrName) -> Column:
@@ -54,3 +56,14 @@ def json_object(text: ColumnOrName, schema: str) -> Column:
     """The declared fields of a JSON object; null fields unless the whole text is one valid object."""
     nothing_follows = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return F.when(nothing_follows, F.from_json(text, schema, _STRICT_JSON))
+
+
+def json_field(text: ColumnOrName, name: str) -> Column:
+    """One field of a JSON object: a string as its text, and any other value as compact JSON.
+
+    Spark's parser would round fractions to doubles. So each number travels through it as [0,"digits"], which
+    nothing else can look like once all real numbers are wrapped.
+    """
+    wrapped_text = F.regexp_replace(text, _UP_TO_NEXT_JSON_NUMBER, '$1[0,"$2"]')
+    parsed, wrapped = (json_object(source, f"{name} string")[name] for source in (text, wrapped_text))
+    return F.when(parsed != wrapped, F.regexp_replace(wrapped, _WRAPPED_JSON_NUMBER, "$1")).otherwise(parsed)

@@ -48,6 +48,10 @@ def time_literal(moment: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{as_datetime(moment).isoformat(' ')}'")
 
 
+def instant_literal(utc: date) -> Column:
+    return F.expr(f"TIMESTAMP_LTZ '{as_datetime(utc).isoformat(' ')}Z'")
+
+
 def instant_as_utc(instant: ColumnOrName) -> Column:
     """The UTC wall-clock time of a zoned timestamp."""
     return time_literal(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")

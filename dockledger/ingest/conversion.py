@@ -1,26 +1,27 @@
 """Converting report payloads and CSV files to typed Parquet."""
 
-from collections import defaultdict
+import logging
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.ingest.records import HeaderField, header_fields, infer_types, named_records
-from dockledger.ingest.responses import quarantine_responses, stage_responses
+from dockledger.ingest.records import HeaderField, header_fields, infer_types, named_records, payload_cells
+from dockledger.ingest.responses import is_loaded, quarantine_responses, stage_responses
 from dockledger.operators.cleansing import clean_name, unique_names
 from dockledger.operators.columns import named
-from dockledger.session import run_together
+from dockledger.session import run_isolated, run_together
 from dockledger.sources.catalog import SourceTables
-from dockledger.sources.files import read_csv, write_parquet
+from dockledger.sources.files import EDITION, read_csv, write_parquet
 from dockledger.sources.folders import folder_name
 from dockledger.sources.schemas import RESPONSES
 from dockledger.sources.workspace import output_folder
 
-# Table layouts are collected to plan the writes. More columns than this, over all reports, means that
-# data is being taken for headers, and the job stops rather than run out of memory.
-MOST_COLUMNS = 100_000
+log = logging.getLogger(__name__)
+
+# Spark plans a table column by column, so a much wider one is better stored as cells.
+WIDEST_TABLE = 2000
 
 OUTCOME_COLUMNS = ("response_id", "report_path", "outcome", "payload_bytes", "column_count", "record_count")
 
@@ -31,60 +32,71 @@ class TypedField:
     kind: str
 
 
-def report_layouts(decoded: DataFrame) -> dict[str, list[TypedField]]:
-    """Each report's columns over all its payloads, in header order, with their inferred types."""
+def report_layout(decoded: DataFrame, widest_table: int) -> list[TypedField] | None:
+    """One report's columns over all its payloads, in header order and typed; None if they are too many."""
     fields = (
         header_fields(decoded)
         .join(infer_types(decoded), ["report_path", "column_name"])
-        .select("report_path", "position", "column_name", "occurrence", "inferred_type")
-        .take(MOST_COLUMNS + 1)
+        .orderBy("position", "column_name", "occurrence")
+        .take(widest_table + 1)
     )
-    if len(fields) > MOST_COLUMNS:
-        raise ValueError(f"the payloads have over {MOST_COLUMNS} different columns; read them as cells instead")
-    layouts = defaultdict(list)
-    for report_path, _, name, occurrence, kind in sorted(fields):
-        layouts[report_path].append(TypedField((name, occurrence), kind))
-    return dict(layouts)
+    layout = [TypedField((field.column_name, field.occurrence), field.inferred_type) for field in fields]
+    return layout if len(layout) <= widest_table else None
 
 
 def typed_records(decoded: DataFrame, layout: list[TypedField]) -> DataFrame:
     """One report's records under clean, unique names. A repeated header name keeps all its columns."""
     cleaned = (clean_name(field.source[0]) or "unnamed" for field in layout)
-    fields = dict(zip(unique_names(cleaned, taken=("response_id", "record_no")), layout))
+    fields = dict(zip(unique_names(cleaned, taken=("response_id", "record_no", EDITION)), layout))
     text = named_records(decoded, {name: field.source for name, field in fields.items()})
     return text.withColumns({n: named(n).cast(f.kind) for n, f in fields.items() if f.kind != "string"})
 
 
-def write_reports(decoded: DataFrame, folder: str) -> None:
-    """Replace `<folder>/<report>` for every report with a loaded response. Any other keeps its last table."""
+def write_reports(decoded: DataFrame, folder: str, widest_table: int) -> None:
+    """Replace `<folder>/<report>` for every report with a loaded response. Any other keeps its last table.
+
+    Each report is planned and written on its own. One that fails is logged and keeps its last table too.
+    """
 
-    def write_report(report_path: str, layout: list[TypedField]) -> None:
+    def write_report(report_path: str, widest_payload: int) -> None:
         own = decoded.where(F.col("report_path") == report_path)
-        write_parquet(typed_records(own, layout), f"{folder}/{folder_name(report_path)}")
+        layout = report_layout(own, widest_table) if widest_payload <= widest_table else None
+        if not layout:
+            log.warning("%s has over %d columns and is stored as cells", report_path, widest_table)
+        rows = typed_records(own, layout) if layout else payload_cells(own)
+        write_parquet(rows, f"{folder}/{folder_name(report_path)}")
 
-    writes = (partial(write_report, *report) for report in report_layouts(decoded).items())
-    run_together(decoded.sparkSession, *writes)
+    reports = decoded.where(is_loaded()).groupBy("report_path").agg(F.max("column_count")).collect()
+    run_isolated(decoded.sparkSession, {report.report_path: partial(write_report, *report) for report in reports})
 
 
-def convert_responses(responses: DataFrame, folder: str) -> DataFrame:
+def convert_responses(responses: DataFrame, folder: str, widest_table: int = WIDEST_TABLE) -> DataFrame:
     """Write each report's records and quarantine the bad responses; return every response's outcome."""
     decoded = stage_responses(responses)
     run_together(
         responses.sparkSession,
-        partial(write_reports, decoded, f"{folder}/reports"),
+        partial(write_reports, decoded, f"{folder}/reports", widest_table),
         partial(quarantine_responses, decoded, folder),
     )
     return decoded.select(*OUTCOME_COLUMNS)
 
 
-def report_payloads_to_parquet(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Convert the landed answers to one typed Parquet table per report, setting bad payloads aside."""
-    return convert_responses(SourceTables(spark, data_dir)[RESPONSES], output_folder(spark, output))
+def report_payloads_to_parquet(
+    spark: SparkSession, data_dir: str, *, widest_table: int = WIDEST_TABLE, output: str | None = None
+) -> DataFrame:
+    """Convert the landed answers to one typed Parquet table per report, setting bad payloads aside.
+
+    A report with more than `widest_table` columns is stored whole as well, with one row per cell.
+    """
+    return convert_responses(SourceTables(spark, data_dir)[RESPONSES], output_folder(spark, output), widest_table)
 
 
 def csv_files_to_parquet(
     spark: SparkSession, data_dir: str, *, name: str = "converted", output: str | None = None
 ) -> DataFrame:
-    """Convert a folder of CSV files with one layout to Parquet, inferring types from every record."""
+    """Convert a folder of CSV files with one layout to Parquet, inferring types from every record.
+
+    Files with different headers raise an error, and the last output stays.
+    """
     rows = read_csv(spark, data_dir, infer_types=True)
     return write_parquet(rows, f"{output_folder(spark, output)}/{folder_name(name)}")

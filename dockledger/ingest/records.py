@@ -5,10 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockledger.functions.csv_text import split_record
 from dockledger.functions.numbers import is_number, parse_whole_number
 from dockledger.functions.text import empty_to_null
 from dockledger.ingest.responses import decode_responses, is_loaded
 from dockledger.operators.cleansing import clean_header
+from dockledger.operators.columns import evaluated_once
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.schemas import RESPONSES
 
@@ -22,8 +24,11 @@ _TYPES = ("bigint", "double", "string")
 def numbered_records(decoded: DataFrame, *kept: str | Column) -> DataFrame:
     """One row per record of the loaded responses: response_id, record_no from 1, `kept` and fields."""
     records = decoded.where(is_loaded()).select("response_id", *kept, "records")
-    return records.select(*records.columns[:-1], F.posexplode("records").alias("_at", "fields")).select(
-        "response_id", (F.col("_at") + 1).cast("bigint").alias("record_no"), *records.columns[1:-1], "fields"
+    return records.select(*records.columns[:-1], F.posexplode("records").alias("_at", "_record")).select(
+        "response_id",
+        (F.col("_at") + 1).cast("bigint").alias("record_no"),
+        *records.columns[1:-1],
+        evaluated_once(fields=split_record(F.col("_record"))),
     )
 
 
@@ -89,10 +94,11 @@ def infer_types(decoded: DataFrame) -> DataFrame:
         .when(is_number(cell), _TYPES.index("double"))
         .when(cell.isNotNull(), _TYPES.index("string"))
     )
-    with_header = F.concat(F.array("header"), F.col("records"))
+    fields = F.when(is_header, F.col("header")).otherwise(split_record(F.col("record"))).alias("fields")
     return (
         decoded.where(is_loaded())
-        .select("report_path", "header", F.posexplode(with_header).alias("record_no", "fields"))
+        .select("report_path", "header", F.posexplode(F.array_prepend("records", "")).alias("record_no", "record"))
+        .select("report_path", "header", "record_no", fields)
         .select("report_path", "record_no", "fields", F.posexplode("header").alias("_at", "column_name"))
         .withColumn("cell", F.when(~is_header, empty_to_null(F.get("fields", F.col("_at")))))
         .groupBy("report_path", "column_name")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions import csv_text
-from dockledger.functions.text import json_object
+from dockledger.functions.text import json_field
 from dockledger.operators.columns import evaluated_once
 from dockledger.session import run_together
 from dockledger.sources.catalog import SourceTables
@@ -19,7 +19,6 @@ from dockledger.sources.schemas import RESPONSES
 from dockledger.sources.workspace import materialize, output_folder
 
 LOADED = "loaded"
-SPREADSHEET = "spreadsheet"
 
 # The message for a failed call whose answer gives none.
 UNKNOWN_ERROR = "Unknown Extraction Error"
@@ -44,7 +43,7 @@ def is_loaded() -> Column:
 
 def error_detail() -> Column:
     """The server's message: the `detail` field of a JSON body, as text or compact JSON."""
-    return F.coalesce(json_object("body", "detail string")["detail"], F.lit(UNKNOWN_ERROR))
+    return F.coalesce(json_field("body", "detail"), F.lit(UNKNOWN_ERROR))
 
 
 def split_failures(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +62,7 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
         F.when(~is_answered(), "failed")
         .when(encoded.isNull() | (encoded == ""), "no_payload")
         .when(payload.isNull(), "bad_base64")
-        .when(signature == SPREADSHEET_SIGNATURE, SPREADSHEET)
+        .when(signature == SPREADSHEET_SIGNATURE, "spreadsheet")
         .when(signature == ZIP_SIGNATURE, "zip")
     )
     return (
@@ -76,18 +75,20 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Every response with its outcome and payload_bytes. Accepts a stream as well as a table.
 
-    A loaded response has `header`, an array of names, and `records`, an array of arrays of fields. Any
+    A loaded response has `header`, an array of names, and `records`, an array of their texts. Any
     other keeps its `body` instead, so that it can be looked into.
     """
     text, table = F.col("_text"), F.col("_table")
     as_utf8 = F.try_validate_utf8(F.col("payload").cast("string"))
-    header = F.get(table, 0)
-    is_sound = header.isNotNull() & (F.array_max(F.transform(table, lambda r: F.size(r))) <= F.size(header))
+    header = F.col("_header")
+    is_sound = header.isNotNull() & F.forall(table, lambda record: csv_text.has_at_most_fields(record, F.size(header)))
     return (
         unwrap_responses(responses)
         .withColumn("_text", F.when(F.isnull("outcome"), F.regexp_replace(as_utf8, _BYTE_ORDER_MARK, "")))
         .withColumn("_table", F.when(csv_text.has_sound_quotes(text), csv_text.split_document(text)))
+        .withColumn("_header", csv_text.split_record(F.get(table, 0)))
         .withColumn("_table", F.when(is_sound, table))
+        .withColumn("_header", F.when(table.isNotNull(), header))
         .select(
             *(name for name in responses.columns if name != "body"),
             evaluated_once(

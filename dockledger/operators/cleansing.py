@@ -29,12 +29,12 @@ def clean_name(name: str) -> str:
 
 
 def unique_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
-    """Left to right, give each name that is already in use the smallest free suffix _1, _2, ..."""
-    used, given = set(taken), []
+    """Left to right, give each name that is already in use, in any case, the smallest free suffix _1, _2, ..."""
+    used, given = set(map(str.lower, taken)), []
     for name in names:
         candidates = chain([name], (f"{name}_{suffix}" for suffix in count(1)))
-        given.append(next(candidate for candidate in candidates if candidate not in used))
-        used.add(given[-1])
+        given.append(next(candidate for candidate in candidates if candidate.lower() not in used))
+        used.add(given[-1].lower())
     return given
 
 

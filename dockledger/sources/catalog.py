@@ -38,37 +38,43 @@ def conform(rows: DataFrame, declared: schemas.Columns, name: str, where: Column
 class SourceTables(Mapping[str, DataFrame]):
     """Lazy mapping from table name (in any case) to its rows.
 
-    A table is read from `<folder>/<table>.parquet` or, if there is none, from its bundle. Jobs accept
-    any mapping in place of this one, so tables can equally come from a metastore or a database.
+    A declared table is read from `<folder>/<table>.parquet` or, if there is none, from its bundle. Any other
+    dataset in the folder, such as a whole bundle, is offered as it is stored. Jobs accept any mapping in place
+    of this one, so tables can equally come from a metastore or a database.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = str(folder)
-        self._entries = set(folder_entries(spark, self._folder))
+        files = (name for name in folder_entries(spark, self._folder) if name.endswith(".parquet"))
+        self._files = {name.removesuffix(".parquet").lower(): name for name in files}
+        self._names = dict.fromkeys([*schemas.TABLES, *schemas.SYNONYMS, *self._files])
         self._datasets: dict[str, DataFrame] = {}
         self._tables: dict[str, DataFrame] = {}
 
     def __iter__(self) -> Iterator[str]:
-        return iter([*schemas.TABLES, *schemas.SYNONYMS])
+        return iter(self._names)
 
     def __len__(self) -> int:
-        return len(schemas.TABLES) + len(schemas.SYNONYMS)
+        return len(self._names)
 
     def __contains__(self, name: object) -> bool:
-        return isinstance(name, str) and _table_named(name) in schemas.TABLES
+        return isinstance(name, str) and name.lower() in self._names
 
     def __getitem__(self, name: str) -> DataFrame:
         table = _table_named(name)
+        if table not in self._names:
+            raise KeyError(name)
         if table not in self._tables:
-            dataset = self._dataset_of(table)
-            where = None if dataset == table else F.col("source_table") == table
-            self._tables[table] = conform(self._dataset(dataset), schemas.TABLES[table], table, where)
+            self._tables[table] = self._declared(table) if table in schemas.TABLES else self._dataset(table)
         return self._tables[table]
 
-    def stored(self, name: str) -> DataFrame:
-        """The dataset that holds a table, with its undeclared columns."""
-        return self._dataset(self._dataset_of(_table_named(name)))
+    def within(self, name: str, time_column: str, window: TimeWindow) -> DataFrame:
+        """A declared table's rows in a window. The filter is on the stored columns, so that it reaches the scan."""
+        table = _table_named(name)
+        stored = self._dataset(self._dataset_of(table))
+        require_columns(stored, [time_column], table)
+        return self._declared(table, _in_window(stored, time_column, window))
 
     def extract(self, report: str) -> DataFrame:
         """All runs of one stored report: record_id, extracted_at and the report's text columns."""
@@ -79,13 +85,19 @@ class SourceTables(Mapping[str, DataFrame]):
         """Some columns of every row of a dataset, whichever table or report a row belongs to."""
         return conform(self._dataset(dataset), declared, dataset)
 
+    def _declared(self, table: str, where: Column | None = None) -> DataFrame:
+        dataset = self._dataset_of(table)
+        stored = self._dataset(dataset)
+        own = stored if dataset == table else stored.where(F.col("source_table") == table)
+        return conform(own, schemas.TABLES[table], table, where)
+
     def _dataset_of(self, table: str) -> str:
-        return table if f"{table}.parquet" in self._entries else schemas.BUNDLE_OF.get(table, table)
+        return table if table in self._files else schemas.BUNDLE_OF.get(table, table)
 
     def _dataset(self, name: str) -> DataFrame:
         if name not in self._datasets:
-            stored = self._spark.read.parquet(f"{self._folder}/{name}.parquet")
-            self._datasets[name] = lowercase_names(stored)
+            file = self._files.get(name, f"{name}.parquet")
+            self._datasets[name] = lowercase_names(self._spark.read.parquet(f"{self._folder}/{file}"))
         return self._datasets[name]
 
 
@@ -103,8 +115,12 @@ def rows_within(tables: Tables, name: str, time_column: str, window: TimeWindow)
 
     Spark skips no Parquet row groups for a filter on a zone-less time, so only partitions spare the scan.
     """
-    rows, day = tables[name], day_partition(time_column)
-    stored = tables.stored(name) if isinstance(tables, SourceTables) else rows
-    if (day, "date") in stored.dtypes:
-        rows = rows.where(window.touches(day))
-    return rows.where(window.covers(time_column))
+    if isinstance(tables, SourceTables):
+        return tables.within(name, time_column, window)
+    return tables[name].where(_in_window(tables[name], time_column, window))
+
+
+def _in_window(stored: DataFrame, time_column: str, window: TimeWindow) -> Column:
+    kinds, day = dict(stored.dtypes), day_partition(time_column)
+    covered = window.covers(time_column, zoned=kinds.get(time_column) == "timestamp")
+    return covered & window.touches(day) if kinds.get(day) == "date" else covered

@@ -1,9 +1,18 @@
-"""Parquet and CSV files on any file system that Spark can reach."""
+"""Parquet and CSV files on any file system that Spark can reach.
+
+An output is the only partition of its folder, and is replaced by dynamic partition overwrite. Spark stages
+the new files and swaps them in when every task has succeeded, so a failed write leaves the last output.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockledger.functions.times import instant_as_utc
 from dockledger.operators.columns import transform_columns
+from dockledger.sources.folders import last_write
+
+EDITION = "stored_edition"
+PARQUET = {"format": "parquet", "compression": "snappy"}
 
 # Quotes are doubled, never backslash-escaped, and no space is trimmed.
 _CSV_DIALECT = {
@@ -18,18 +27,38 @@ _CSV_DIALECT = {
 CSV_RECORDS_PER_FILE = 1_000_000
 
 
+def current_edition(path: str) -> str:
+    """The folder that holds the files of the output `path`."""
+    return f"{path}/{EDITION}=current"
+
+
+def overwrite_partitions(rows: DataFrame, path: str, partition: str, **options) -> None:
+    """Replace the partitions in which there are new rows, and leave the others."""
+    rows.write.save(path, mode="overwrite", partitionBy=partition, partitionOverwriteMode="dynamic", **options)
+
+
+def write_edition(rows: DataFrame, path: str, *, skip_if_empty: bool = False, **options) -> bool:
+    """Make `rows` the whole output, and say whether there were any."""
+    folder = current_edition(path)
+    before = last_write(rows.sparkSession, folder)
+    overwrite_partitions(rows.select("*", F.lit("current").alias(EDITION)), path, EDITION, **options)
+    has_rows = last_write(rows.sparkSession, folder) != before
+    if not (has_rows or skip_if_empty):
+        rows.limit(0).write.save(folder, mode="overwrite", **options)
+    return has_rows
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Store a Snappy snapshot in place of the last one and return the stored rows."""
-    rows.write.parquet(path, mode="overwrite", compression="snappy")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    write_edition(rows, path, **PARQUET)
+    return rows.sparkSession.read.schema(rows.schema).parquet(current_edition(path))
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Store UTF-8 CSV with a header in place of the last output and return it, read back as text."""
-    rows.write.options(
-        **_CSV_DIALECT, lineSep="\n", quoteAll=True, maxRecordsPerFile=CSV_RECORDS_PER_FILE
-    ).csv(path, mode="overwrite")
-    return read_csv(rows.sparkSession, path, line_end="\n")
+    options = {"lineSep": "\n", "quoteAll": True, "maxRecordsPerFile": CSV_RECORDS_PER_FILE}
+    write_edition(rows, path, format="csv", **_CSV_DIALECT, **options)
+    return read_csv(rows.sparkSession, current_edition(path), line_end="\n")
 
 
 def read_csv(
@@ -38,8 +67,9 @@ def read_csv(
     """Read CSV with a header, as text or with types inferred from every record.
 
     Quoted fields may hold line breaks, an empty field is null, and inferred times are zone-less UTC.
-    Without `line_end` the record separator is detected in each file.
+    Without `line_end` the record separator is detected in each file. A file whose header differs from the
+    others' raises an error when it is read.
     """
-    reader = spark.read.options(**_CSV_DIALECT, timeZone="UTC")
+    reader = spark.read.options(**_CSV_DIALECT, timeZone="UTC", enforceSchema=False)
     rows = reader.csv(path, multiLine=True, inferSchema=infer_types, lineSep=line_end)
     return transform_columns(rows, {name: instant_as_utc for name, kind in rows.dtypes if kind == "timestamp"})

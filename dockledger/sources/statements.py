@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dockledger.functions.times import time_literal
 from dockledger.sources.catalog import Tables
 
+_COMMENT = r"--[^\n]*+|/\*.*?\*/"
+_QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`"""
+# Matches comments and quoted text only to step over them, and else a semicolon that ends the statement.
+_CLOSING_SEMICOLON = re.compile(rf"({_COMMENT}|{_QUOTED})|;(?=(?>[\s;]|{_COMMENT})*+\Z)", re.DOTALL)
+
 
 def run_sql(
     spark: SparkSession, tables: Tables, statement: str, parameters: Mapping[str, Any] | None = None
@@ -25,7 +30,8 @@ def run_sql(
         name: time_literal(value) if isinstance(value, datetime) else value
         for name, value in (parameters or {}).items()
     }
-    return spark.sql(f"SELECT * FROM (\n{statement.strip().removesuffix(';')}\n)", args=values)
+    query = _CLOSING_SEMICOLON.sub(r"\1", statement)
+    return spark.sql(f"SELECT * FROM (\n{query}\n)", args=values)
 
 
 def read_statements(spark: SparkSession, folder: str) -> dict[str, str]:

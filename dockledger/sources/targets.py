@@ -14,17 +14,13 @@ from pyspark.sql.types import StructType
 
 from dockledger.operators.columns import reorder_columns
 from dockledger.session import local_rows, run_together
-from dockledger.sources.files import write_parquet
+from dockledger.sources.files import EDITION, PARQUET, current_edition, overwrite_partitions, write_edition
 from dockledger.sources.folders import folder_entries, last_write
 
-# Columns that a load adds: the row's day, and the first day of the run that wrote it. A snapshot is
-# instead stored as a single partition, which gives it the same safe swap as a day.
+# Columns that a load adds: the row's day, and the first day of the run that wrote it.
 LOAD_DAY = "load_day"
 WINDOW_START = "window_start"
-LOAD_MODE = "load_mode"
-BOOKKEEPING_COLUMNS = (LOAD_DAY, WINDOW_START, LOAD_MODE)
-
-_SNAPSHOT_PARTITION = f"{LOAD_MODE}=snapshot"
+BOOKKEEPING_COLUMNS = (LOAD_DAY, WINDOW_START, EDITION)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -39,21 +35,13 @@ def cluster_for_write(rows: DataFrame, partition: str) -> DataFrame:
     return rows.hint("rebalance", partition)
 
 
-def _overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=partition, compression="snappy")
-
-
-def replace_snapshot(rows: DataFrame, path: str) -> bool:
-    """Make `rows` the whole snapshot. If there are none, nothing changes and the result is False."""
-    written_by = partial(last_write, rows.sparkSession, f"{path}/{_SNAPSHOT_PARTITION}")
-    before = written_by()
-    _overwrite_partitions(rows.withColumn(LOAD_MODE, F.lit("snapshot")), path, LOAD_MODE)
-    return written_by() != before
+def replace_snapshot(rows: DataFrame, path: str, *, skip_if_empty: bool = True) -> bool:
+    """Make `rows` the whole snapshot. If there are none, the result is False and by default nothing changes."""
+    return write_edition(rows, path, skip_if_empty=skip_if_empty, **PARQUET)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return read_stored(spark, f"{path}/{_SNAPSHOT_PARTITION}", schema)
+    return read_stored(spark, current_edition(path), schema)
 
 
 def replace_days(rows: DataFrame, path: str, days: Iterable[date], *, skip_if_empty: bool = True) -> bool:
@@ -65,14 +53,14 @@ def replace_days(rows: DataFrame, path: str, days: Iterable[date], *, skip_if_em
     spark = rows.sparkSession
     window = {f"{LOAD_DAY}={day.isoformat()}" for day in days}
     before = {day: last_write(spark, f"{path}/{day}") for day in window.intersection(folder_entries(spark, path))}
-    _overwrite_partitions(cluster_for_write(rows, LOAD_DAY), path, LOAD_DAY)
+    overwrite_partitions(cluster_for_write(rows, LOAD_DAY), path, LOAD_DAY, **PARQUET)
 
     # The file names show which days the write reached, without a second scan of the rows.
     stale = {day for day, write in before.items() if last_write(spark, f"{path}/{day}") == write}
     if skip_if_empty and (window - stale).isdisjoint(folder_entries(spark, path)):
         return False
     nothing = rows.drop(LOAD_DAY).where(F.lit(False))
-    run_together(spark, *(partial(write_parquet, nothing, f"{path}/{day}") for day in stale))
+    run_together(spark, *(partial(nothing.write.parquet, f"{path}/{day}", mode="overwrite") for day in stale))
     return True
 
 
@@ -104,7 +92,7 @@ class KeyedTable:
         merged = resolve(stored.unionByName(updates)).withColumn(self.BUCKET, self._bucket())
         if len(touched) > self.FILES_PER_TASK:
             merged = cluster_for_write(merged, self.BUCKET)
-        _overwrite_partitions(merged, self.path, self.BUCKET)
+        overwrite_partitions(merged, self.path, self.BUCKET, **PARQUET)
         return read().drop(self.BUCKET)
 
     def _bucket(self) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from dockledger.session import local_rows
 from dockledger.sources import schemas
+from dockledger.sources.files import current_edition
 from dockledger.sources.workspace import materialize
 
 _ARROW_TYPES = {
@@ -125,8 +126,12 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> int:
     return len(actual)
 
 
-def rows_in_file_order(folder: Path) -> list[dict]:
-    return [row for file in sorted(folder.glob("part-*")) for row in pq.read_table(file).to_pylist()]
+def output_files(output: Path) -> list[Path]:
+    return sorted(Path(current_edition(str(output))).glob("part-*"))
+
+
+def rows_in_file_order(output: Path) -> list[dict]:
+    return [row for file in output_files(output) for row in pq.ParquetFile(file).read().to_pylist()]
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -11,7 +11,7 @@ from dockledger.exports.paging import sales_orders_sorted_export
 from dockledger.reports.duckdb_sql import ITEM_MASTER, OPEN_SALES_ORDER_LINES
 from dockledger.session import local_rows
 from dockledger.sources.jdbc import Connection, MissingSetting, read_jdbc
-from tests.support import assert_same_rows, at, database, rows_in_file_order, table, tuples
+from tests.support import assert_same_rows, at, database, output_files, rows_in_file_order, table, tuples
 
 
 def test_parameters_are_bound_as_values(spark, make_data, out):
@@ -31,15 +31,15 @@ def test_parameters_are_bound_as_values(spark, make_data, out):
     data = make_data(wie_wo_status_history=history)
     result = export_query(spark, data, statement=statement, parameters=parameters, output=str(out))
     assert tuples(result) == [("1", "1", "2025-03-09 02:30:00", None)]
-    (file,) = (out / "query_result").glob("*.csv")
+    (file,) = output_files(out / "query_result")
     assert next(csv.reader(file.read_text().splitlines())) == [
-        "work_order_id", "work_order_id_1", "status_change_date", "nothing"
+        "Work_Order_Id", "work_order_id_1", "status_change_date", "nothing"
     ]
 
 
 def test_a_statements_order_reaches_the_files(spark, sample_data, out):
     export_query(spark, sample_data, statement="SELECT party_id FROM hz_parties ORDER BY 1 DESC", output=str(out))
-    files = sorted((out / "query_result").glob("*.csv"))
+    files = output_files(out / "query_result")
     written = [int(row["party_id"]) for file in files for row in csv.DictReader(file.read_text().splitlines())]
     assert len(written) > 1 and written == sorted(written, reverse=True)
 
@@ -54,6 +54,16 @@ def test_a_failing_statement_raises_and_delivers_nothing(spark, sample_data, out
     assert not out.exists()
 
 
+def test_a_statement_may_name_any_dataset_keep_its_labels_and_end_in_comments(spark, sample_data):
+    statement = """
+        SELECT (SELECT count(*) FROM Report_Extracts) AS `Extract Rows`, count(*) AS `Orders (All)`, '; --' AS Note
+        FROM order_records; -- it's done
+        /* ; */"""
+    result = export_query(spark, sample_data, statement=statement)
+    counts = (str(len(database(sample_data).table(name))) for name in ("report_extracts", "order_records"))
+    assert result.columns == ["Extract Rows", "Orders (All)", "Note"] and tuples(result) == [(*counts, "; --")]
+
+
 def test_item_search_by_class_and_organization(spark, sample_data):
     commonest = f"SELECT item_class_name, organization_name, count(*) FROM ({ITEM_MASTER}) GROUP BY ALL ORDER BY 3 DESC"
     item_class, organization, count = database(sample_data).sql(commonest).fetchall()[0]
@@ -69,7 +79,7 @@ def test_pages_hold_the_whole_report_in_order(spark, rough_data, out):
 
     written = rows_in_file_order(out / "sales_order_pages")
     in_order = report.order("order_number DESC NULLS LAST, creation_date NULLS LAST, line_number NULLS LAST").fetchall()
-    assert len(list((out / "sales_order_pages").glob("part-*"))) > 1
+    assert len(output_files(out / "sales_order_pages")) > 1
     assert [tuple(row.values())[:4] for row in written] == [(n, *row[:3]) for n, row in enumerate(in_order, 1)]
 
 
@@ -90,13 +100,20 @@ def connection(spark):
     return settings
 
 
-@pytest.mark.parametrize("split_by", ["id", "qty"])
+@pytest.mark.parametrize("split_by", ["id", "qty", "made"])
 def test_a_split_read_loses_and_doubles_nothing(spark, connection, split_by):
     pulled = read_jdbc(spark, connection, "SELECT * FROM orders", split_by, connections=4)
     assert pulled.rdd.getNumPartitions() == 4
     assert set(tuples(pulled)) == set(ORDERS) and pulled.count() == len(ORDERS)
 
 
+@pytest.mark.parametrize("predicates", [[], ["note IS NULL", "note IS NOT NULL"]])
+def test_a_result_of_text_alone_can_be_read(spark, connection, predicates):
+    pulled = read_jdbc(spark, connection, "SELECT note FROM orders", predicates=predicates)
+    assert pulled.rdd.getNumPartitions() == max(len(predicates), 1)
+    assert_same_rows(pulled, [order[1:2] for order in ORDERS])
+
+
 def test_a_database_error_keeps_the_last_snapshot(spark, connection, out):
     def extract(query: str):
         return extract_from_database(
@@ -107,7 +124,7 @@ def test_a_database_error_keeps_the_last_snapshot(spark, connection, out):
     assert tuples(extract("SELECT id FROM orders WHERE id = 1")) == [(1,)]
     with pytest.raises(Exception, match="divide by zero"):
         extract("SELECT id, 1 / id AS share FROM orders")
-    assert tuples(spark.read.parquet(f"{out}/orders")) == [(1,)]
+    assert tuples(spark.read.parquet(f"{out}/orders"), "id") == [(1,)]
 
 
 def test_settings_are_checked_before_reading_and_the_password_is_hidden(spark, connection, monkeypatch):

@@ -5,16 +5,18 @@ from itertools import zip_longest
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from dockledger.functions.csv_text import split_record
 from dockledger.ingest.conversion import csv_files_to_parquet, report_payloads_to_parquet
 from dockledger.ingest.records import report_header_normalize, report_payload_cells, report_schema_inference
 from dockledger.ingest.responses import decode_responses, report_response_failures
-from dockledger.ingest.spreadsheets import convert_spreadsheets, spreadsheet_payloads_to_parquet
 from dockledger.operators.cleansing import clean_name, unique_names
 from dockledger.sources.catalog import SourceTables
+from dockledger.sources.files import current_edition
 from dockledger.sources.folders import folder_name
 from tests.payloads import envelope, read_answer, responses
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, rows_in_file_order, tuples
 
 ADHOC = folder_name("Custom/Supply/adhoc.xdo")
 WORKBOOK_START = bytes.fromhex("D0CF11E0")
@@ -32,7 +34,8 @@ def loaded(answers):
 
 
 def decoded(spark, data):
-    return sorted(decode_responses(SourceTables(spark, data)["report_responses"]).collect())
+    rows = decode_responses(SourceTables(spark, data)["report_responses"])
+    return sorted(rows.withColumn("records", F.transform("records", split_record)).collect())
 
 
 def test_outcomes(spark, make_data):
@@ -82,7 +85,7 @@ def test_conversion_accounts_for_every_response_and_record(spark, rough_data, an
         [(*facts, records and len(records[0]), records and len(records) - 1) for *facts, records in answers],
     )
     assert_same_rows(
-        spark.read.schema("response_id bigint, record_no bigint").parquet(f"{out}/reports/*"),
+        spark.read.schema("response_id bigint, record_no bigint").parquet(f"{out}/reports/*/*"),
         [(number, n + 1) for number, _, _, records in loaded for n in range(len(records))],
     )
     assert_same_rows(
@@ -94,7 +97,7 @@ def test_conversion_accounts_for_every_response_and_record(spark, rough_data, an
 def test_written_columns_are_matched_by_name_and_typed(spark, make_data, out):
     payloads = ["Qty,QTY,Qty,Response ID,a.b\n1,x,2,007,\n3", "QTY,,Qty\ny,z,2.5", "Unused"]
     report_payloads_to_parquet(spark, make_data(report_responses=responses(*map(envelope, payloads))), output=str(out))
-    written = spark.read.parquet(f"{out}/reports/{ADHOC}")
+    written = spark.read.parquet(current_edition(f"{out}/reports/{ADHOC}"))
     assert dict(written.drop("response_id", "record_no").dtypes) == {
         "qty": "string",
         "qty_1": "double",
@@ -110,6 +113,19 @@ def test_written_columns_are_matched_by_name_and_typed(spark, make_data, out):
     )
 
 
+def test_a_report_that_is_too_wide_or_cannot_be_written_does_not_stop_the_rest(spark, make_data, out):
+    payloads = {"healthy": ["A\n1"], "wide": ["A,B,C\n1,2,3"], "drifting": ["A,B\n1,2", "C\n3"], "blocked": ["A\n1"]}
+    answers = [row for name, texts in payloads.items() for row in responses(*map(envelope, texts), report=name)]
+    folders = {name: out / "reports" / folder_name(f"Custom/Supply/{name}.xdo") for name in payloads}
+    folders["blocked"].parent.mkdir(parents=True)
+    folders["blocked"].write_text("a file where the table should go")
+    report_payloads_to_parquet(spark, make_data(report_responses=answers), widest_table=2, output=str(out))
+    assert [row["a"] for row in rows_in_file_order(folders["healthy"])] == [1]
+    for name in ("wide", "drifting"):
+        cells = {row["column_name"]: row["cell_text"] for row in rows_in_file_order(folders[name])}
+        assert cells == {"A": "1", "B": "2", "C": "3"}
+
+
 def test_cells(spark, rough_data, loaded):
     expected = [
         (number, record_no, column_no, path, name, cell or None)
@@ -164,11 +180,15 @@ def test_failures_carry_the_servers_message(spark, make_data, out):
         '[{"detail": "x"}]',
         '{"detail": "x"} y',
         "{'detail': 1}",
+        '{"detail": 1.2.3}',
     ]
     cases = {
         '{"detail": " a \\"b\\" \\u00e4"}': ' a "b" ä',
         '{"detail": [{"z": 1, "a": null}]}': '[{"z":1,"a":null}]',
         '{"detail": ""}': "",
+        '{"n": 1, "detail": 300000012345678901.25}': "300000012345678901.25",
+        '{"detail": {"a 1": [1e400, -0.10], "b": [0, "2"]}}': '{"a 1":[1e400,-0.10],"b":[0,"2"]}',
+        '{"n": 1, "detail": "[0,\\"2\\"] 3"}': '[0,"2"] 3',
         '{"detail": false}': "false",
         **dict.fromkeys(unknown, "Unknown Extraction Error"),
     }
@@ -178,26 +198,11 @@ def test_failures_carry_the_servers_message(spark, make_data, out):
     assert tuples(spark.read.parquet(f"{out}/answered_responses"), "response_id") == [(len(cases) + 1,)]
 
 
-def test_readable_spreadsheets_are_typed_and_written(spark, make_data, out):
-    # A made-up workbook format stands in for the real one: the signature, then comma-separated lines.
-    workbooks = [WORKBOOK_START + b"ID,NOTE\n1,a\n2,", WORKBOOK_START + b"\xff", WORKBOOK_START, b"ID\n9"]
-    answers = SourceTables(spark, make_data(report_responses=responses(*map(envelope, workbooks))))["report_responses"]
-    outcomes = convert_spreadsheets(answers, str(out), lambda book: [r.split(",") for r in book[4:].decode().split()])
-    assert_same_rows(
-        tuples(outcomes, "response_id", "outcome", "record_count"),
-        [(1, "loaded", 2), (2, "bad_spreadsheet", None), (3, "bad_spreadsheet", None)],
-    )
-    assert_same_rows(spark.read.parquet(f"{out}/spreadsheet_reports/{ADHOC}"), [(1, 1, 1, "a"), (1, 2, 2, None)])
-
-
-def test_unreadable_spreadsheets_are_quarantined_with_the_reason(spark, rough_data, answers, out):
-    spreadsheet_payloads_to_parquet(spark, rough_data, output=str(out))
-    quarantined = spark.read.parquet(f"{out}/quarantine/spreadsheets").collect()
-    assert {row.response_id for row in quarantined} == {answer[0] for answer in answers if answer[2] == "spreadsheet"}
-    assert quarantined and all(row.problem and row.payload.startswith(WORKBOOK_START) for row in quarantined)
-
-
-def test_csv_files_to_parquet(spark, tmp_path, out):
-    (tmp_path / "a.csv").write_text("id,qty\n1,2.5\n")
-    csv_files_to_parquet(spark, str(tmp_path / "a.csv"), name="lines", output=str(out))
-    assert pq.read_table(out / "lines").to_pylist() == [{"id": 1, "qty": 2.5}]
+def test_csv_files_are_converted_unless_their_headers_differ(spark, tmp_path, out):
+    (folder := tmp_path / "csv").mkdir()
+    (folder / "a.csv").write_text("qty,price\n1,2.5\n")
+    csv_files_to_parquet(spark, str(folder), name="lines", output=str(out))
+    (folder / "b.csv").write_text("price,qty\n200,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_files_to_parquet(spark, str(folder), name="lines", output=str(out))
+    assert rows_in_file_order(out / "lines") == [{"qty": 1, "price": 2.5}]

@@ -14,8 +14,8 @@ from dockledger.operators.joins import join_many, splittable
 from dockledger.reports.publish import in_display_order
 from dockledger.reports.work_orders import close_history_rows
 from dockledger.session import session_settings
-from dockledger.sources.catalog import SourceTables
-from tests.support import assert_same_rows, movements, physical_plan, tuples
+from dockledger.sources.catalog import SourceTables, rows_within
+from tests.support import assert_same_rows, at, movements, physical_plan, tuples
 
 YEAR = TimeWindow.closed(date(2024, 8, 1), date(2025, 8, 1))
 
@@ -57,6 +57,16 @@ def test_a_slice_of_a_partitioned_source_scans_no_other_day(spark, make_data, ou
     assert_same_rows(tuples(rows, "transaction_id"), [(2,), (3,)])
 
 
+def test_a_window_on_times_stored_as_instants_reaches_the_scan(spark, make_data, out):
+    times = ["2024-07-31 23:59:59", "2024-08-01", "2025-08-01", "2025-08-01 00:00:01"]
+    rows = SourceTables(spark, make_data(inv_material_txns=movements("transaction_date", *zip(times))))
+    instant = F.concat(F.col("transaction_date").cast("string"), F.lit("Z")).cast("timestamp")
+    rows["inv_material_txns"].withColumn("transaction_date", instant).write.parquet(f"{out}/inv_material_txns.parquet")
+    within = rows_within(SourceTables(spark, str(out)), "inv_material_txns", "transaction_date", YEAR)
+    assert "GreaterThanOrEqual(transaction_date" in full_plan(spark, within)
+    assert_same_rows(tuples(within, "transaction_date"), [(at(time),) for time in times[1:3]])
+
+
 def test_the_early_completion_report_scans_four_movement_columns_once(spark, sample_data):
     plan = full_plan(spark, REPORTS["completion_before_issue"](SourceTables(spark, sample_data), YEAR))
     (columns,) = re.findall(r"inv_material_txns\.parquet.*ReadSchema: struct<(.*)>", plan)

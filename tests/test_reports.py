@@ -13,7 +13,7 @@ from dockledger.reports.sales import open_sales_order_lines
 from dockledger.reports.transfers import inbound_transfer_orders
 from dockledger.reports.work_orders import reopened_cross_month, work_order_close_history
 from dockledger.session import session_settings
-from tests.support import assert_same_rows, rows_in_file_order, table, tuples
+from tests.support import assert_same_rows, output_files, rows_in_file_order, table, tuples
 
 JANUARY = {"first_day": date(2025, 1, 1), "last_day": date(2025, 1, 31)}
 IN_JANUARY = "2025-01-15"
@@ -233,7 +233,7 @@ def test_dictionary_filters_can_be_switched_off(spark, make_data, out):
 def test_files_in_name_order_give_the_display_order(spark, rough_data, out, report, order):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         report(spark, rough_data, output=str(out))
-    assert len(list((out / report.__name__).glob("part-*"))) > 1
+    assert len(output_files(out / report.__name__)) > 1
     written = expected = rows_in_file_order(out / report.__name__)
     for key in reversed(order.split()):
         name = key.lstrip("-")

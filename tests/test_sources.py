@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dockledger.operators.columns import SchemaMismatch
 from dockledger.session import local_rows, run_isolated, session_settings
 from dockledger.sources.catalog import SourceTables, conform
-from dockledger.sources.files import read_csv, write_csv
+from dockledger.sources.files import read_csv, write_csv, write_parquet
 from dockledger.sources.folders import folder_name
 from dockledger.sources.targets import KeyedTable, read_snapshot, replace_days, replace_snapshot
 from dockledger.sources.workspace import materialize, shared_folder
@@ -55,6 +55,16 @@ def test_csv_keeps_null_rows_and_the_header_of_an_empty_result(spark, out):
     assert empty.columns == ["a", "b"] and empty.isEmpty()
 
 
+@pytest.mark.parametrize("write", [write_parquet, write_csv])
+def test_a_failed_write_leaves_the_last_output_and_an_empty_one_replaces_it(spark, out, write):
+    rows = materialize(local_rows(spark, [("good",)], "v string"))
+    stored = write(rows, str(out))
+    with pytest.raises(Exception, match="lost"):
+        write(rows.withColumn("v", F.raise_error("lost").cast("string")), str(out))
+    assert tuples(stored) == [("good",)]
+    assert write(rows.where("v = 'other'"), str(out)).isEmpty()
+
+
 def test_csv_types_are_inferred_from_every_record(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'id,qty,note\r\n1,2,"two\nlines"\r\n2,2.5,\r\n')
     rows = read_csv(spark, str(tmp_path), infer_types=True)
