@@ -15,39 +15,34 @@ from dockledger.operators.joins import splittable
 from dockledger.reports.publish import WINDOW_DAY, local_time_column, publish
 from dockledger.sources.catalog import SourceTables, Tables, rows_within
 
-_LISTS = ("to_order_numbers", "so_order_numbers")
-
 
 def pick_slip_rows(tables: Tables, window: TimeWindow) -> DataFrame:
-    """Slips updated in the window, once per organisation that delivers in their batch.
+    """Slips updated in the window, once per organisation that delivers in their batches.
 
-    The slips of a batch share its orders, so the lists are built once per batch and then attached.
-    Slips are never paired with single deliveries.
+    Slips with the same batches share their orders. So the slips are grouped first, while they are narrow, and
+    the lists are written once for each set of batches and attached last.
     """
-    updated = rows_within(tables, "inv_pick_slip_numbers", "last_update_date", window)
-    slips = updated.withColumnRenamed("pick_slip_batch_id", "batch_id")
-    merged_lists = (
-        sorted_list_text(F.array_distinct(F.flatten(F.collect_set(name))), ", ").alias(name) for name in _LISTS
+    slips = (
+        rows_within(tables, "inv_pick_slip_numbers", "last_update_date", window)
+        .groupBy("pick_slip_number", "status", "last_update_date")
+        .agg(F.sort_array(F.collect_set("pick_slip_batch_id")).alias("batches"))
+        .withColumn("batch_set", F.unhex(F.sha2(F.col("batches").cast("string"), 256)))
     )
-    return (
-        slips.join(_orders_by_batch(tables, slips), "batch_id")
-        .join(tables["inv_organization_definitions_v"], "organization_id")
-        .groupBy("pick_slip_number", "status", "last_update_date", "organization_name", "organization_code")
-        .agg(*merged_lists)
-        .select(
-            "pick_slip_number",
-            print_label("status").alias("is_printed"),
-            local_time_column("last_update_date", "last_update_date"),
-            F.col("organization_name").alias("inventory_organization_name"),
-            F.col("organization_code").alias("inventory_organization_code"),
-            *_LISTS,
-            day_of("last_update_date").alias(WINDOW_DAY),
-        )
+    members = slips.select("batch_set", F.explode("batches").alias("batch_id")).distinct()
+    return slips.join(splittable(_order_lists(tables, members)), "batch_set").select(
+        "pick_slip_number",
+        print_label("status").alias("is_printed"),
+        local_time_column("last_update_date", "last_update_date"),
+        F.col("organization_name").alias("inventory_organization_name"),
+        F.col("organization_code").alias("inventory_organization_code"),
+        "to_order_numbers",
+        "so_order_numbers",
+        day_of("last_update_date").alias(WINDOW_DAY),
     )
 
 
-def _orders_by_batch(tables: Tables, slips: DataFrame) -> DataFrame:
-    """The distinct transfer and sales numbers per organisation in each batch that has a slip.
+def _order_lists(tables: Tables, members: DataFrame) -> DataFrame:
+    """The distinct transfer and sales numbers per organisation in each set of (batch_set, batch_id) rows.
 
     A delivery counts only if it leads to a sales order, and under its transfer number if it has one.
     """
@@ -56,14 +51,15 @@ def _orders_by_batch(tables: Tables, slips: DataFrame) -> DataFrame:
     sales_number = F.when(F.col("header_number").isNull(), F.col("order_number"))
     return (
         tables["wsh_delivery_details"]
-        .join(splittable(slips.select("batch_id").distinct()), "batch_id", "left_semi")
+        .join(members, "batch_id")
+        .join(tables["inv_organization_definitions_v"], "organization_id")
         .join(lines, "source_shipment_id")
         .join(tables["doo_headers_all"].select("header_id", "order_number"), "header_id")
         .join(transfers, "source_header_id", "left")
-        .groupBy("batch_id", "organization_id")
+        .groupBy("batch_set", "organization_name", "organization_code")
         .agg(
-            F.collect_set("header_number").alias("to_order_numbers"),
-            F.collect_set(sales_number).alias("so_order_numbers"),
+            sorted_list_text(F.collect_set("header_number"), ", ").alias("to_order_numbers"),
+            sorted_list_text(F.collect_set(sales_number), ", ").alias("so_order_numbers"),
         )
     )
 
