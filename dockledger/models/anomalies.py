@@ -19,9 +19,8 @@ from dockledger.sources import events
 from dockledger.sources.catalog import SourceTables, Tables
 from dockledger.sources.workspace import materialize
 
-# Signals are counted in logarithmic bins, so their histograms have a fixed size.
+# Signals are counted in logarithmic bins, of which all doubles together fill about 4,000.
 BINS_PER_DOUBLING = 4
-BINS = 128
 
 
 def order_signals(tables: Tables) -> tuple[DataFrame, list[str]]:
@@ -99,10 +98,7 @@ def _movement_summary(tables: Tables) -> DataFrame:
 
 def score_signals(rows: DataFrame, signals: list[str]) -> DataFrame:
     """Add anomaly_score, and main_signal: the most surprising signal, null if none is."""
-    bins = {
-        name: F.least(F.ceil(F.log2(F.col(name) + 1) * BINS_PER_DOUBLING), F.lit(BINS - 1)).cast("int")
-        for name in signals
-    }
+    bins = {name: F.ceil(F.log2(F.col(name) + 1) * BINS_PER_DOUBLING).cast("int") for name in signals}
     histograms = defaultdict(dict)
     cells = rows.select(F.posexplode(F.array(*bins.values())))
     for signal, value_bin, count in cells.groupBy("pos", "col").count().collect():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockledger import defaults
 from dockledger.analytics.sales import shipped_late
 from dockledger.functions.times import days_between, time_literal
-from dockledger.models.training import features, fit_and_save
+from dockledger.models.training import HASHED_FEATURES, features, fit_and_save
 from dockledger.operators.joins import splittable
 from dockledger.sources.catalog import SourceTables, Tables
 from dockledger.sources.workspace import materialize, output_folder
@@ -58,7 +58,7 @@ def line_examples(tables: Tables) -> DataFrame:
     )
 
 
-def predict_late_lines(tables: Tables, cutoff: date, model_path: str) -> DataFrame:
+def predict_late_lines(tables: Tables, cutoff: date, model_path: str, hashed_features: int) -> DataFrame:
     """Learn from lines ordered and shipped before `cutoff`, and score those ordered since.
 
     With nothing to learn from, every line gets even odds and no model is saved.
@@ -71,14 +71,20 @@ def predict_late_lines(tables: Tables, cutoff: date, model_path: str) -> DataFra
         learner = LogisticRegression(
             family="binomial", regParam=PENALTY / size, standardization=False, maxIter=30, tol=1e-4
         )
-        model = fit_and_save(learner, training.withColumn("label", F.col("is_late").cast("double")), model_path)
+        labelled = training.withColumn("label", F.col("is_late").cast("double"))
+        model = fit_and_save(learner, labelled, model_path, hashed_features)
         scored, probability = model.transform(scored), vector_to_array("probability")[1]
     return scored.select("record_id", "fulfill_line_id", "is_late", probability.alias("late_probability"))
 
 
 def late_shipment_model(
-    spark: SparkSession, data_dir: str, *, cutoff: date = defaults.TRAINING_CUTOFF, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = defaults.TRAINING_CUTOFF,
+    hashed_features: int = HASHED_FEATURES,
+    output: str | None = None,
 ) -> DataFrame:
     """Learn from shipped sales lines which new lines will miss their requested ship day."""
     path = f"{output_folder(spark, output)}/models/late_shipments"
-    return predict_late_lines(SourceTables(spark, data_dir), cutoff, path)
+    return predict_late_lines(SourceTables(spark, data_dir), cutoff, path, hashed_features)

@@ -1,6 +1,5 @@
 """How long a work order will take from release to completion, from what is known at release."""
 
-import math
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockledger import defaults
 from dockledger.functions.times import hours_between, time_literal
-from dockledger.models.training import features, fit_and_save
+from dockledger.models.training import HASHED_FEATURES, features, fit_and_save
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.workspace import output_folder
 
@@ -19,10 +18,6 @@ PENALTY = 5.0
 USUAL_QUANTITY = 100
 HOURS_WITHOUT_HISTORY = 24.0
 
-# Predictions stay between a second and a century, whatever quantity was typed in.
-SHORTEST_HOURS = 1 / 3600
-LONGEST_HOURS = 100 * 365 * 24
-
 
 def order_examples(orders: DataFrame) -> DataFrame:
     """Released orders with their actual_hours, if they are finished, and their features."""
@@ -39,7 +34,7 @@ def order_examples(orders: DataFrame) -> DataFrame:
     )
 
 
-def predict_lead_times(orders: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def predict_lead_times(orders: DataFrame, cutoff: date, model_path: str, hashed_features: int) -> DataFrame:
     """Learn from orders completed before `cutoff`, and predict for those released since.
 
     The model fits the logarithm of the hours. Its effects multiply, and it predicts a typical order
@@ -52,15 +47,19 @@ def predict_lead_times(orders: DataFrame, cutoff: date, model_path: str) -> Data
         learner = LinearRegression(
             solver="l-bfgs", regParam=PENALTY / size, standardization=False, maxIter=30, tol=1e-4
         )
-        model = fit_and_save(learner, training.withColumn("label", F.log("actual_hours")), model_path)
-        capped = F.least(F.greatest("prediction", F.lit(math.log(SHORTEST_HOURS))), F.lit(math.log(LONGEST_HOURS)))
-        scored, hours = model.transform(scored), F.exp(capped)
+        model = fit_and_save(learner, training.withColumn("label", F.log("actual_hours")), model_path, hashed_features)
+        scored, hours = model.transform(scored), F.exp("prediction")
     return scored.select("work_order_id", "actual_hours", hours.alias("predicted_hours"))
 
 
 def work_order_lead_time_model(
-    spark: SparkSession, data_dir: str, *, cutoff: date = defaults.TRAINING_CUTOFF, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = defaults.TRAINING_CUTOFF,
+    hashed_features: int = HASHED_FEATURES,
+    output: str | None = None,
 ) -> DataFrame:
     """Learn how long work orders take from release to completion and predict it for newer orders."""
     path = f"{output_folder(spark, output)}/models/lead_times"
-    return predict_lead_times(SourceTables(spark, data_dir)["wie_work_orders_b"], cutoff, path)
+    return predict_lead_times(SourceTables(spark, data_dir)["wie_work_orders_b"], cutoff, path, hashed_features)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Hashing keeps a model this size however many items or customers there are, and needs no vocabulary,
-# so values that were not seen in training are scored like any other.
+# so values that were not seen in training are scored like any other. Raise it with their number.
 HASHED_FEATURES = 1 << 16
 
 _FEATURE_PREFIX = "feature_"
@@ -23,9 +23,9 @@ def features(numbers: Mapping[str, Column], categories: Mapping[str, Column]) ->
     return [column.alias(_FEATURE_PREFIX + name) for name, column in named.items()]
 
 
-def fit_and_save(estimator: Estimator, training: DataFrame, path: str) -> PipelineModel:
+def fit_and_save(estimator: Estimator, training: DataFrame, path: str, hashed_features: int) -> PipelineModel:
     """Fit on the `features` columns and `label`, save the model, and return it as loaded from `path`."""
     inputs = [name for name in training.columns if name.startswith(_FEATURE_PREFIX)]
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=hashed_features)
     Pipeline(stages=[hasher, estimator]).fit(training).write().overwrite().save(path)
     return PipelineModel.load(path)
