@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger import defaults
 from dockledger.functions.times import month_of
 from dockledger.marts.definitions import APPROVALS
 from dockledger.marts.mart import MartSettings
@@ -58,7 +57,7 @@ def _typed_approvals(spark: SparkSession, data_dir: str, as_of: datetime | None)
 
 
 def approval_backlog_by_assignee(
-    spark: SparkSession, data_dir: str, *, as_of: datetime | None = defaults.AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Show how many approvals wait for each person, by age band, in the newest extract."""
     return open_steps_by_assignee(_typed_approvals(spark, data_dir, as_of))

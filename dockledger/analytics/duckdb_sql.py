@@ -217,3 +217,46 @@ FROM steps LEFT JOIN (FROM names WHERE assignee != '') USING (record_id)
 WHERE action_date IS NULL
 GROUP BY ALL
 """
+
+STOCK_FIFO_AGING = f"""
+WITH laid AS (
+    SELECT inventory_item_id, organization_id, id: transaction_id, day: transaction_date::DATE,
+        is_receipt: transaction_quantity > 0, amount: abs(transaction_quantity),
+        upto: sum(amount) OVER (
+            PARTITION BY inventory_item_id, organization_id, is_receipt ORDER BY transaction_date, transaction_id)
+    FROM {MOVEMENTS_ONCE}
+    WHERE COLUMNS('inventory_item_id|organization_id|transaction_date') IS NOT NULL AND transaction_quantity != 0
+),
+issued AS (
+    SELECT inventory_item_id, organization_id, receipt_id: r.id, issue_id: i.id, state: 'issued',
+        quantity: least(r.upto, i.upto) - greatest(r.upto - r.amount, i.upto - i.amount),
+        days_held: (i.day - r.day)::INTEGER
+    FROM laid r JOIN laid i USING (inventory_item_id, organization_id)
+    WHERE r.is_receipt AND NOT i.is_receipt AND quantity > 0
+),
+matched AS (SELECT id, used: sum(quantity) FROM issued, unnest([receipt_id, issue_id]) sides(id) GROUP BY id)
+FROM issued
+UNION ALL
+SELECT inventory_item_id, organization_id, if(is_receipt, id, NULL), if(is_receipt, NULL, id),
+    if(is_receipt, 'on_hand', 'short'), remainder: amount - coalesce(used, 0),
+    if(is_receipt, DATE '2025-08-01' - day, NULL)::INTEGER
+FROM laid LEFT JOIN matched USING (id)
+WHERE remainder > 0
+"""
+
+WORK_ORDER_MATERIAL_VARIANCE = unbundled(f"""
+SELECT *, peer_count: count(*) OVER peers, usual_usage: median(unit_usage) OVER peers,
+    usage_ratio: unit_usage / usual_usage
+FROM (
+    SELECT work_order_id, component_id: m.inventory_item_id, product_id: o.inventory_item_id,
+        used_qty: {exact_sum("-transaction_quantity")},
+        unit_usage: used_qty::DOUBLE / any_value(completed_quantity)::DOUBLE
+    FROM {MOVEMENTS_ONCE} m JOIN wie_work_orders_b o ON work_order_id = transaction_source_id
+    WHERE transaction_source_type_id = 5 AND completed_quantity > 0
+        AND component_id IS NOT NULL AND product_id IS NOT NULL
+        AND transaction_type_id IN ({types_containing("Material Issue")} UNION {types_containing("Material Return")})
+    GROUP BY 1, 2, 3
+)
+WHERE used_qty > 0
+WINDOW peers AS (PARTITION BY product_id, component_id)
+""")

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger import defaults
 from dockledger.functions.numbers import total
 from dockledger.functions.rules import fulfillment_status
-from dockledger.functions.times import time_literal
+from dockledger.functions.times import local_today, time_literal
 from dockledger.operators.columns import pick
 from dockledger.operators.graphs import connected_components
 from dockledger.operators.joins import splittable
@@ -56,9 +55,9 @@ def order_clusters(deliveries: DataFrame) -> DataFrame:
     return orders.join(splittable(sizes), "cluster_id").select(order, *sizes.columns)
 
 
-def in_transit_by_lane(spark: SparkSession, data_dir: str, *, today: date = defaults.TODAY) -> DataFrame:
+def in_transit_by_lane(spark: SparkSession, data_dir: str, *, today: date | None = None) -> DataFrame:
     """Sum up open transfer quantities for each pair of organisations, free of repeated rows."""
-    return lane_totals(SourceTables(spark, data_dir)["inv_transfer_order_lines"], today)
+    return lane_totals(SourceTables(spark, data_dir)["inv_transfer_order_lines"], today or local_today())
 
 
 def pick_wave_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

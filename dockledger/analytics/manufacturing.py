@@ -10,7 +10,15 @@ from dockledger import defaults
 from dockledger.functions.numbers import total
 from dockledger.functions.rules import age_band
 from dockledger.functions.text import upper_trim
-from dockledger.functions.times import hours_between, local_to_utc, month_start, months_since, time_literal
+from dockledger.functions.times import (
+    hours_between,
+    local_now,
+    local_to_utc,
+    local_today,
+    month_start,
+    months_since,
+    time_literal,
+)
 from dockledger.operators.columns import pick
 from dockledger.operators.graphs import shortest_paths
 from dockledger.operators.ordering import with_neighbours
@@ -26,19 +34,19 @@ def status_periods(history: DataFrame) -> DataFrame:
 
     The chain breaks where an event starts from another status than the previous one ended in.
     """
-    breaks = F.isnotnull("previous") & ~F.col("old_status_id").eqNullSafe(F.col("previous.new_status_id"))
+    breaks = F.isnotnull("previous_event") & ~F.col("old_status_id").eqNullSafe(F.col("previous_event.new_status_id"))
     return (
         events.dated_status_events(history)
         .distinct()
         .withColumn("event", F.struct("status_change_date", "new_status_id"))
-        .transform(with_neighbours, ["work_order_id"], events.EVENT_ORDER, "event")
+        .transform(with_neighbours, ["work_order_id"], events.EVENT_ORDER, ["event"])
         .select(
             "work_order_id",
             F.col("position").cast("int").alias("period_no"),
             F.col("new_status_id").alias("status_id"),
             F.col("status_change_date").alias("valid_from"),
-            F.col("following.status_change_date").alias("valid_to"),
-            hours_between("status_change_date", "following.status_change_date").alias("hours"),
+            F.col("following_event.status_change_date").alias("valid_to"),
+            hours_between("status_change_date", "following_event.status_change_date").alias("hours"),
             breaks.alias("chain_break"),
         )
     )
@@ -122,10 +130,10 @@ def work_order_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def work_orders_at_month_end(
-    spark: SparkSession, data_dir: str, *, today: date = defaults.TODAY, months: int = 12
+    spark: SparkSession, data_dir: str, *, today: date | None = None, months: int = 12
 ) -> DataFrame:
     """Rebuild how many work orders stood in each status at the end of the last whole months."""
-    return month_end_statuses(SourceTables(spark, data_dir), month_start(today, -months), months)
+    return month_end_statuses(SourceTables(spark, data_dir), month_start(today or local_today(), -months), months)
 
 
 def open_work_order_aging(
@@ -133,11 +141,11 @@ def open_work_order_aging(
     data_dir: str,
     *,
     statuses: Sequence[str] = OPEN_STATUSES,
-    as_of: datetime = defaults.AS_OF,
+    as_of: datetime | None = None,
     zone: str = defaults.ZONE,
 ) -> DataFrame:
     """Show per organisation how long released and completed work orders have been left open."""
-    return open_orders_by_age(SourceTables(spark, data_dir), statuses, local_to_utc(as_of, zone))
+    return open_orders_by_age(SourceTables(spark, data_dir), statuses, local_to_utc(as_of or local_now(zone), zone))
 
 
 def component_where_used(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockledger import defaults
 from dockledger.functions.filters import TimeWindow
 from dockledger.functions.rules import AGE_BANDS, age_band
-from dockledger.functions.times import day_of, days_between, hours_between, local_to_utc, time_literal
+from dockledger.functions.times import day_of, days_between, hours_between, local_now, local_to_utc, time_literal
 from dockledger.reports.sales import open_sales_rows
 from dockledger.sources.catalog import SourceTables
 
@@ -60,12 +60,12 @@ def sales_backlog_aging(
     *,
     first_day: date = defaults.FIRST_DAY,
     last_day: date = defaults.LAST_DAY,
-    as_of: datetime = defaults.AS_OF,
+    as_of: datetime | None = None,
     zone: str = defaults.ZONE,
 ) -> DataFrame:
     """Spread the unshipped lines of the open sales report over age bands, by customer and warehouse."""
     lines = open_sales_rows(SourceTables(spark, data_dir), TimeWindow.whole_days(first_day, last_day))
-    return backlog_by_age(lines, local_to_utc(as_of, zone))
+    return backlog_by_age(lines, local_to_utc(as_of or local_now(zone), zone))
 
 
 def on_time_shipping(spark: SparkSession, data_dir: str) -> DataFrame:

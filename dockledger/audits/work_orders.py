@@ -37,15 +37,15 @@ def bookings_while_closed(tables: Tables) -> DataFrame:
     in_time = ["at", F.asc_nulls_first("transaction_id")]
     return (
         changes.unionByName(after_a_close, allowMissingColumns=True)
-        .transform(with_neighbours, ["work_order_id"], in_time, "change")
-        .where(F.isnull("change") & F.col("previous.closed"))
+        .transform(with_neighbours, ["work_order_id"], in_time, ["change"])
+        .where(F.isnull("change") & F.col("previous_change.closed"))
         .select(
             "transaction_id",
             "work_order_id",
             F.col("at").alias("transaction_date"),
             *details,
-            F.col("previous.at").alias("closed_at"),
-            F.col("following.at").alias("next_change_at"),
+            F.col("previous_change.at").alias("closed_at"),
+            F.col("following_change.at").alias("next_change_at"),
         )
     )
 

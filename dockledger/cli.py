@@ -18,8 +18,6 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 import dockledger
-from dockledger import defaults
-from dockledger.functions.times import local_now
 from dockledger.session import build_session
 from dockledger.sources.files import write_parquet
 
@@ -96,10 +94,7 @@ def _option(parameter: inspect.Parameter) -> dict | None:
 def run(spark: SparkSession, job: Job, options: Mapping[str, object]) -> DataFrame:
     """Run a job with parsed options. The result of a job that writes nothing itself goes to `output`."""
     parameters = inspect.signature(job).parameters
-    now = local_now(options.get("zone", defaults.ZONE))
-    clock = {"today": now.date(), "as_of": now}
-    arguments = {name: clock.get(name) if value is None else value for name, value in options.items()}
-    result = job(spark, **{name: value for name, value in arguments.items() if name in parameters})
+    result = job(spark, **{name: value for name, value in options.items() if name in parameters})
     if options["output"] and "output" not in parameters:
         return write_parquet(result, f"{options['output']}/{job.__name__}")
     return result

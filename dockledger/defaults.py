@@ -7,10 +7,10 @@ LANGUAGE = "US"
 
 FIRST_DAY = date(2024, 9, 1)
 LAST_DAY = date(2025, 7, 31)
-TODAY = date(2025, 8, 1)
 
-# Wall-clock time in ZONE up to which waiting times are measured.
-AS_OF = datetime(2025, 8, 1, 12, 0)
+# The day, and the wall-clock time in ZONE, as of which saved runs and drills see that period.
+CLOSING_DAY = date(2025, 8, 1)
+CLOSING_TIME = datetime(2025, 8, 1, 12, 0)
 
 # Models learn from what was finished before this day and predict what started since.
 TRAINING_CUTOFF = date(2025, 5, 1)

@@ -6,9 +6,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger import defaults
 from dockledger.functions.filters import TimeWindow, equals, like, not_like, one_of, optional_filters
-from dockledger.functions.times import as_datetime, second_text
+from dockledger.functions.times import second_text
 from dockledger.operators.cleansing import stringify, unique_names
 from dockledger.reports import items
 from dockledger.reports.publish import in_display_order
@@ -17,23 +16,6 @@ from dockledger.sources.files import write_csv
 from dockledger.sources.statements import run_sql
 from dockledger.sources.workspace import output_folder
 
-# The planners' saved search.
-SAVED_ITEM_SEARCH = {
-    "item_like": "_M-%",
-    "item_class": "",
-    "description_like": "% m%",
-    "description_not_like": "%OBSOLETE%",
-    "organizations": ("Fentovnol Plant", "Dovnolbra Plant", "Celgriruv Plant", "Silsilkav Warehouse"),
-    "organization": None,
-}
-
-STATUS_REASONS_STATEMENT = """
-SELECT change.work_order_id, work_order_number, status_change_date, reason
-FROM WIE_WO_STATUS_HISTORY AS change
-LEFT JOIN wie_work_orders_b AS work_order ON work_order.WORK_ORDER_ID = change.work_order_id
-WHERE status_change_date >= :start AND status_change_date < :end AND reason <> :skip
-"""
-
 
 def deliver_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write numbers in plain digits and times to the second, and return the CSV read back as text.
@@ -56,23 +38,6 @@ def export_query(
     return deliver_csv(rows, f"{output_folder(spark, output)}/query_result")
 
 
-def adhoc_sql_csv_export(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start: datetime = as_datetime(defaults.FIRST_DAY),
-    end: datetime = as_datetime(defaults.TODAY),
-    skip: str = "x' OR '1'='1",
-    output: str | None = None,
-) -> DataFrame:
-    """Export the reasons given for status changes, except `skip`, through a saved SQL statement.
-
-    The default `skip` would break a statement that spliced it in. Bound as a value, it skips nothing.
-    """
-    parameters = {"start": start, "end": end, "skip": skip}
-    return export_query(spark, data_dir, statement=STATUS_REASONS_STATEMENT, parameters=parameters, output=output)
-
-
 def export_item_search(
     spark: SparkSession,
     data_dir: str,
@@ -98,8 +63,3 @@ def export_item_search(
     )
     rows = items.item_rows(SourceTables(spark, data_dir), TimeWindow.half_open(start, end)).where(wanted)
     return deliver_csv(in_display_order(rows, items.DISPLAY_ORDER), f"{output_folder(spark, output)}/item_search")
-
-
-def item_search_csv_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Deliver the saved item search as CSV."""
-    return export_item_search(spark, data_dir, **SAVED_ITEM_SEARCH, output=output)

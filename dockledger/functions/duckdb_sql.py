@@ -1,7 +1,7 @@
 """DuckDB fragments for the `duckdb_sql` modules.
 
-Those state in plain SQL what each job returns with its default arguments, and the tests compare the
-two. No job uses them.
+Those state in plain SQL what each job returns with its default or saved arguments, and the tests
+compare the two. No job uses them.
 """
 
 import re

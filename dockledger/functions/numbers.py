@@ -7,6 +7,8 @@ from dockledger.functions import ColumnOrName, as_column
 
 QUANTITY = "decimal(28,10)"
 TOTAL = "decimal(38,10)"
+# Spark drops a decimal from the sum or difference of two totals, unless they have a digit to spare.
+ADDABLE_TOTAL = "decimal(37,10)"
 
 # Written out, a number with a longer exponent would be a value of megabytes, and soon of more than a row can hold.
 EXPONENT_DIGITS = 6

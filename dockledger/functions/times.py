@@ -11,6 +11,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dockledger import defaults
 from dockledger.functions import ColumnOrName, as_column
 
 _YEAR = r"(?!0000)\d{4}"
@@ -38,6 +39,10 @@ def local_now(zone: str) -> datetime:
     return datetime.now(ZoneInfo(zone)).replace(tzinfo=None)
 
 
+def local_today(zone: str = defaults.ZONE) -> date:
+    return local_now(zone).date()
+
+
 def month_start(day: date, months_later: int = 0) -> date:
     """The first day of the month that lies `months_later` after the month of `day`."""
     year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)

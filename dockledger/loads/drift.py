@@ -4,7 +4,7 @@ A rolling refresh never revisits a day once it has left the window, so rows ente
 after that are missed. Comparing a checksum per day finds those days without shuffling any row.
 """
 
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -17,13 +17,14 @@ from dockledger.loads.slices import registry_sources
 from dockledger.operators.columns import named
 from dockledger.session import local_rows
 from dockledger.sources.catalog import SourceTables
-from dockledger.sources.folders import folder_entries
 from dockledger.sources.targets import LOAD_DAY, WINDOW_START, replace_days
 
 
-class Fingerprint(NamedTuple):
+@dataclass(frozen=True)
+class Fingerprint:
     rows: int = 0
     checksum: int = 0
+    window_start: date | None = field(default=None, compare=False)
 
 
 class DriftedDay(NamedTuple):
@@ -39,26 +40,30 @@ def daily_fingerprints(rows: DataFrame) -> dict[date, Fingerprint]:
     values = [named(name) for name in rows.columns if name not in (LOAD_DAY, WINDOW_START)]
     # The hash skips nulls, so their positions are hashed as well.
     row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
-    days = rows.groupBy(LOAD_DAY).agg(F.count("*"), F.sum(row_hash)).collect()
-    return {day: Fingerprint(count, int(checksum)) for day, count, checksum in days}
+    days = rows.groupBy(LOAD_DAY).agg(F.count("*"), F.sum(row_hash), F.max(WINDOW_START)).collect()
+    return {day: Fingerprint(count, int(checksum), start) for day, count, checksum, start in days}
 
 
 def reconcile(loader: Loader, load: PlannedLoad, repair: bool) -> list[DriftedDay]:
-    """The days, from the first stored one to the last, that differ from the source; reloaded if `repair`.
+    """The days of all loaded windows that differ from the source; reloaded if `repair`.
 
-    A source without any row in that span is taken to be down, and nothing is reloaded from it.
+    That includes days that had no row when they were loaded. A reloaded day keeps its window_start. A source
+    without any row on those days is taken to be down, and nothing is reloaded from it.
     """
-    stored = daily_fingerprints(loader.stored(load))
-    if not stored:
+    starts = loader.window_starts(load)
+    if not starts:
         return []
-    rows = loader.cleansed(replace(load, window=TimeWindow.whole_days(min(stored), max(stored))))
+    stored = daily_fingerprints(loader.stored(load))
+    starts |= {day: fingerprint.window_start for day, fingerprint in stored.items()}
+    span = loader.cleansed(replace(load, window=TimeWindow.whole_days(min(starts), max(starts))))
+    calendar = local_rows(loader.spark, starts.items(), f"{LOAD_DAY} date, {WINDOW_START} date")
+    rows = span.drop(WINDOW_START).join(F.broadcast(calendar), LOAD_DAY)
     source = daily_fingerprints(rows)
-    drifted = sorted(day for day in stored.keys() | source.keys() if stored.get(day) != source.get(day))
+    drifted = sorted(day for day in starts if stored.get(day) != source.get(day))
 
     repair = repair and bool(source)
     if repair and drifted:
-        reloaded = rows.where(F.col(LOAD_DAY).isin(drifted)).withColumn(WINDOW_START, F.col(LOAD_DAY))
-        replace_days(reloaded, load.target_path, drifted, skip_if_empty=False)
+        replace_days(rows.where(F.col(LOAD_DAY).isin(drifted)), load.target_path, drifted, skip_if_empty=False)
     absent = Fingerprint()
     return [
         DriftedDay(load.target_table, day, stored.get(day, absent).rows, source.get(day, absent).rows, repair)
@@ -67,15 +72,21 @@ def reconcile(loader: Loader, load: PlannedLoad, repair: bool) -> list[DriftedDa
 
 
 def repair_drifted_days(
-    spark: SparkSession, data_dir: str, *, loaded: str, statements: str | None = None, repair: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    loaded: str,
+    statements: str | None = None,
+    database_statements: str | None = None,
+    repair: bool = True,
 ) -> DataFrame:
     """List the days on which the tables loaded into `loaded` differ from their sources, and reload them."""
-    sources = registry_sources(spark, SourceTables(spark, data_dir), with_reports=True, statements_folder=statements)
-    loader = Loader(spark, loaded, sources)
+    folders = {"statements": statements, "database_statements": database_statements}
+    loader = Loader(spark, loaded, registry_sources(spark, SourceTables(spark, data_dir), with_reports=True, **folders))
     days = []
     # Only the entries and their targets are needed, and those are the same for any day.
     for load in loader.plan(date.today()):
-        if load.window and load.target_path and any(folder_entries(spark, load.target_path)):
+        if load.window and load.target_path:
             days += reconcile(loader, load, repair)
     schema = "target_table string, load_day date, stored_rows bigint, source_rows bigint, repaired boolean"
     return local_rows(spark, days, schema)

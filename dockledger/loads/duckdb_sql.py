@@ -5,11 +5,12 @@ from functools import partial
 from dockledger.functions.duckdb_sql import cleansed, cleansed_text, day, digits, each, exact_sum, plain
 from dockledger.plans.duckdb_sql import ACTIVE_ENTRIES
 from dockledger.reports.duckdb_sql import inbound_transfers
-from dockledger.sources.schemas import PLAIN_TABLES
+from dockledger.sources.schemas import PLAIN_TABLES, Columns
 
 
-def _cleansed_columns(table: str) -> str:
-    return ", ".join(f"{cleansed('t.' + name, kind)} AS {name}" for name, kind in PLAIN_TABLES[table].items())
+def cleansed_columns(columns: Columns) -> str:
+    """The columns of the table `t` as the loader stores them."""
+    return ", ".join(f"{cleansed('t.' + name, kind)} AS {name}" for name, kind in columns.items())
 
 
 def surviving_rows(report: str, load_day: str) -> str:
@@ -67,10 +68,8 @@ SELECT * REPLACE (
 FROM ({inbound_transfers("creation_date >= '2025-07-02' AND creation_date < '2025-08-02'")})
 """
 
-SNAPSHOT_LOAD_CLEANSED = f"SELECT {_cleansed_columns('egp_system_items')} FROM egp_system_items t"
-
 CATCH_UP_LOAD = f"""
-SELECT {_cleansed_columns("wsh_delivery_details")}, load_day: t.last_update_date::DATE,
+SELECT {cleansed_columns(PLAIN_TABLES["wsh_delivery_details"])}, load_day: t.last_update_date::DATE,
     window_start: if(load_day < '2025-05-23', DATE '2025-05-09', DATE '2025-05-23')
 FROM wsh_delivery_details t
 WHERE t.last_update_date >= '2025-05-09' AND t.last_update_date < '2025-06-06'

@@ -58,15 +58,13 @@ def split_into_loads(extract: DataFrame, loads: int) -> list[DataFrame]:
     return [extract.where((run > after) & (run <= until)) for after, until in pairwise(bounds)]
 
 
-def rolling_refresh_changed_rows(
-    spark: SparkSession, data_dir: str, *, loads: int = 3, replay_last: bool = True, output: str | None = None
-) -> DataFrame:
-    """Apply the inbound transfer extracts in turn, so that changed lines are replaced and deleted ones go."""
-    path = f"{output_folder(spark, output)}/inbound_transfers"
-    extract = with_load_day(SourceTables(spark, data_dir).extract("inbound_transfers"), parse_day("order_date"))
-    parts = split_into_loads(extract, loads)
-    for part in parts + parts[-1:] if replay_last else parts:
-        apply_runs(part, path)
-    return read_stored(spark, path, extract.schema).select(
-        "record_id", LOAD_DAY, "extracted_at", "to_number", "item_number", "to_status", "shipped_qty", "received_qty"
-    )
+def refresh_transfers(extract: DataFrame, folder: str) -> DataFrame:
+    """Apply runs of the inbound transfer report to `<folder>/inbound_transfers`, and return that table."""
+    path, rows = f"{folder}/inbound_transfers", with_load_day(extract, parse_day("order_date"))
+    apply_runs(rows, path)
+    return read_stored(extract.sparkSession, path, rows.schema)
+
+
+def apply_transfer_extracts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Apply the inbound transfer extracts in one write, so that changed lines are replaced and deleted ones go."""
+    return refresh_transfers(SourceTables(spark, data_dir).extract("inbound_transfers"), output_folder(spark, output))

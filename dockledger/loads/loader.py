@@ -6,7 +6,7 @@ repaired by the next one, and all that a loader knows is in its folder.
 
 import json
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.filters import TimeWindow
 from dockledger.loads.slices import LoadSource
-from dockledger.operators.cleansing import cleanse
-from dockledger.operators.groups import first_per_group
-from dockledger.plans.registry import ControlTable
+from dockledger.operators.cleansing import clean_name, cleanse
+from dockledger.plans.registry import ControlTable, WindowLog
 from dockledger.plans.windows import CATCH_UP, INVALID, STANDARD_POLICY, LoadPolicy, plan_windows
 from dockledger.session import run_isolated
 from dockledger.sources.folders import folder_name
@@ -28,6 +27,7 @@ from dockledger.sources.targets import (
     read_snapshot,
     read_stored,
     replace_days,
+    replace_days_by_key,
     replace_snapshot,
 )
 
@@ -48,13 +48,17 @@ class PlannedLoad:
     target_path: str | None
     source_name: str | None
     date_column: str | None
+    key_columns: tuple[str, ...]
     cursor_date: str | None
     mode: str
     window: TimeWindow | None
 
     @property
     def next_cursor(self) -> str | None:
-        """The cursor after success. A rolling load leaves it, so a long outage ends in a catch-up."""
+        """The cursor after success. A rolling load leaves it, so a long outage ends in a catch-up.
+
+        That takes a cursor. An entry that has none and looks back no further than a rolling load never gets one.
+        """
         return self.window.end.date().isoformat() if self.mode == CATCH_UP else self.cursor_date
 
     def __str__(self) -> str:
@@ -73,7 +77,10 @@ class LoadResult:
 
 
 class Loader:
-    """Loads into `<folder>/tables`, following the registry saved in `<folder>/registry`."""
+    """Loads into `<folder>/tables`, following the registry saved in `<folder>/registry`.
+
+    A snapshot without rows is taken for an outage and not stored, unless `empty_snapshots` is set.
+    """
 
     def __init__(
         self,
@@ -81,12 +88,15 @@ class Loader:
         folder: str,
         sources: Mapping[str, LoadSource],
         policy: LoadPolicy = STANDARD_POLICY,
+        empty_snapshots: bool = False,
     ):
         self.spark = spark
         self.folder = folder
         self.sources = sources
         self.policy = policy
+        self.empty_snapshots = empty_snapshots
         self.control = ControlTable(spark, f"{folder}/registry")
+        self._windows = WindowLog(spark, f"{folder}/registry/windows")
 
     def run(self, today: date) -> list[LoadResult]:
         """Load every active entry once, side by side. One that fails does not stop the others."""
@@ -118,6 +128,7 @@ class Loader:
                         target_path=f"{self.folder}/tables/{folder_name(target)}{suffix}" if target else None,
                         source_name=entry.source_name,
                         date_column=entry.date_column,
+                        key_columns=tuple(entry.key_columns or ()),
                         cursor_date=entry.cursor_date,
                         mode=entry.load_mode,
                         window=entry.window_start and TimeWindow.half_open(entry.window_start, entry.window_end),
@@ -143,10 +154,13 @@ class Loader:
         """Store one load's rows; False if there are none. Repeating it changes nothing."""
         rows = self.cleansed(load)
         if load.window is None:
-            return replace_snapshot(rows, load.target_path)
+            return replace_snapshot(rows, load.target_path, skip_if_empty=not self.empty_snapshots)
+        if load.key_columns:
+            return replace_days_by_key(rows, load.target_path, load.window, list(map(clean_name, load.key_columns)))
         return replace_days(rows, load.target_path, load.window.days())
 
-    def save_cursors(self, written: Iterable[PlannedLoad]) -> None:
+    def save_progress(self, written: Sequence[PlannedLoad]) -> None:
+        self._windows.add({self._target_name(load): load.window for load in written if load.window})
         moved = {
             load.record_id: json.dumps({**json.loads(load.entry_json), "cursor_date": load.next_cursor})
             for load in written
@@ -160,12 +174,12 @@ class Loader:
         read = read_stored if load.window else read_snapshot
         return read(self.spark, load.target_path, self.cleansed(load).schema)
 
-    def latest(self, load: PlannedLoad, keys: Sequence[str]) -> DataFrame:
-        """The newest stored row of each key, for a table loaded by its last update time.
+    def window_starts(self, load: PlannedLoad) -> dict[date, date]:
+        """Every day that the entry's target has been loaded for, with the start of a window over it."""
+        return self._windows.window_starts(self._target_name(load))
 
-        When such a row is updated it is loaded under a new day, and its old version stays under the old.
-        """
-        return first_per_group(self.stored(load), keys, [F.desc(LOAD_DAY)])
+    def _target_name(self, load: PlannedLoad) -> str:
+        return load.target_path.removeprefix(f"{self.folder}/")
 
     def _execute(self, loads: list[PlannedLoad]) -> list[LoadResult]:
         written = run_isolated(self.spark, {load: partial(self.write, load) for load in loads})
@@ -175,7 +189,7 @@ class Loader:
             else LoadResult(load, LOADED if result else EMPTY)
             for load, result in written.items()
         ]
-        self.save_cursors(result.load for result in results if not result.error)
+        self.save_progress([result.load for result in results if not result.error])
         for result in results:
             log.info("%s: %s, cursor %s", result.load, result.outcome, result.saved_cursor)
         return results

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.numbers import plain_number
 from dockledger.functions.text import is_filled
-from dockledger.loads.extract_runs import split_into_loads
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.files import write_parquet
 from dockledger.sources.targets import KeyedTable
@@ -52,16 +51,19 @@ def current_lines(extract: DataFrame, *columns: str) -> DataFrame:
     return newest_versions(line_versions(extract.select(LINE_ID, "record_id", "extracted_at", *columns)))
 
 
-def purchase_order_upsert(
-    spark: SparkSession, data_dir: str, *, loads: int = 3, replay_first: bool = True, output: str | None = None
-) -> DataFrame:
-    """Merge the purchase order extracts, load by load, into a table of each line's newest version."""
-    folder = output_folder(spark, output)
-    extract = SourceTables(spark, data_dir).extract("purchase_orders")
+def accept_lines(extract: DataFrame, folder: str) -> DataFrame:
+    """Quarantine the rows without a line id, and return the `line_versions` of the others."""
     write_parquet(extract.where(~is_filled(LINE_ID)), f"{folder}/quarantine/purchase_order_lines")
+    return line_versions(extract)
+
 
-    table = KeyedTable(f"{folder}/purchase_order_lines", LINE_ID)
-    parts = split_into_loads(line_versions(extract), loads)
-    for part in parts + parts[:1] if replay_first else parts:
-        merged = table.merge(part, newest_versions)
+def merge_lines(versions: DataFrame, folder: str) -> DataFrame:
+    """Merge `line_versions` into `<folder>/purchase_order_lines`, and return that table's main columns."""
+    merged = KeyedTable(f"{folder}/purchase_order_lines", LINE_ID).merge(versions, newest_versions)
     return merged.select(LINE_ID, "record_id", "extracted_at", FIRST_SEEN, *_SHOWN)
+
+
+def merge_purchase_extracts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Merge the purchase order extracts into a stored table of each line's newest version."""
+    folder = output_folder(spark, output)
+    return merge_lines(accept_lines(SourceTables(spark, data_dir).extract("purchase_orders"), folder), folder)

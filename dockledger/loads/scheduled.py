@@ -1,19 +1,27 @@
 """The scheduled load of every table in the registry."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger import defaults
+from dockledger.functions.times import local_today
 from dockledger.loads.loader import LoadResult, Loader
-from dockledger.loads.slices import REPORTS, REPORT_DATE, UNDATED_REPORTS, registry_sources, report_sources
+from dockledger.loads.slices import REPORTS, REPORT_DATE, registry_sources, report_sources
 from dockledger.plans.registry import read_registry_file, registry_of
 from dockledger.session import local_rows
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.workspace import output_folder
 
+# The reports that are loaded by window, with their keys if a changed row moves to a new day. All others show a
+# state that can change at any age without a new date, such as a sales line that closes, and are snapshots.
+WINDOWED_REPORTS = {
+    "item_master": ("inventory_item_id", "organization_code"),
+    "work_order_transitions": (),
+    "vendor_returns": (),
+}
+
 
 def run_summary(loader: Loader, results: list[LoadResult]) -> DataFrame:
     """One row per entry: its outcome, its saved cursor and the rows that its target now holds."""
@@ -38,9 +46,10 @@ def registry_load_all(
     data_dir: str,
     *,
     registry: str | DataFrame | None = None,
-    today: date = defaults.TODAY,
+    today: date | None = None,
     with_reports: bool = False,
     statements: str | None = None,
+    database_statements: str | None = None,
     until_current: bool = False,
     output: str | None = None,
 ) -> DataFrame:
@@ -48,11 +57,11 @@ def registry_load_all(
 
     `registry`, a JSON file or a frame, replaces the one saved in `output`. Without it the run goes on
     from the saved one, and the first run starts from the etl_registry table. Besides the plain tables, entries
-    may name the reports if `with_reports`, and the .sql files in the folder `statements`. `until_current`
-    repeats the run until no table is behind.
+    may name the reports if `with_reports`, and the .sql files in the folders `statements` (Spark SQL) and
+    `database_statements`. `until_current` repeats the run until no table is behind.
     """
-    tables = SourceTables(spark, data_dir)
-    sources = registry_sources(spark, tables, with_reports, statements)
+    tables, today = SourceTables(spark, data_dir), today or local_today()
+    sources = registry_sources(spark, tables, with_reports, statements, database_statements)
     loader = Loader(spark, output_folder(spark, output), sources)
     if registry is not None:
         loader.control.save(read_registry_file(spark, registry) if isinstance(registry, str) else registry)
@@ -65,26 +74,21 @@ def reports_load_all(
     spark: SparkSession,
     data_dir: str,
     *,
-    today: date = defaults.TODAY,
+    today: date | None = None,
     lookback_days: int = 30,
     output: str | None = None,
 ) -> DataFrame:
     """Keep a cleansed copy of every report current, without a registry of your own.
 
-    The first run reaches back `lookback_days`. Later runs go on from the cursors saved in `output`.
+    The first run saves a cursor `lookback_days` back for each of the WINDOWED_REPORTS. Later runs go on from
+    the cursors in `output`, so they catch up after an outage of any length.
     """
-    sources = report_sources(SourceTables(spark, data_dir))
-    loader = Loader(spark, f"{output_folder(spark, output)}/loaded_reports", sources)
+    sources, today = report_sources(SourceTables(spark, data_dir)), today or local_today()
+    loader = Loader(spark, f"{output_folder(spark, output)}/loaded_reports", sources, empty_snapshots=True)
     if not loader.control.exists():
-        entries = [
-            {
-                "target_table": report,
-                "source": report,
-                "is_active": True,
-                "date_column": None if report in UNDATED_REPORTS else REPORT_DATE,
-                "lookback_days": lookback_days,
-            }
-            for report in REPORTS
-        ]
-        loader.control.save(registry_of(spark, entries))
+        entries = {report: {"target_table": report, "source": report, "is_active": True} for report in REPORTS}
+        cursor = today - timedelta(days=lookback_days)
+        for report, keys in WINDOWED_REPORTS.items():
+            entries[report] |= {"date_column": REPORT_DATE, "cursor_date": cursor, "key_columns": keys}
+        loader.control.save(registry_of(spark, list(entries.values())))
     return run_summary(loader, loader.run_until_current(today))

@@ -1,8 +1,4 @@
-"""The loader run for one table, in each of its modes.
-
-Besides loading, these jobs rehearse what goes wrong in production: a repeated run, an empty extract, a
-stop before the cursor is saved. Run one on a table before adding it to the scheduled registry.
-"""
+"""Loading one table or report without a registry."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -10,20 +6,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger import defaults
-from dockledger.functions.numbers import QUANTITY, total
-from dockledger.functions.times import day_of
-from dockledger.loads.loader import LoadResult, Loader, PlannedLoad
-from dockledger.loads.slices import REPORT_DATE, LoadSource, report_sources, table_sources
-from dockledger.operators.cleansing import cleanse
+from dockledger.functions.filters import TimeWindow
+from dockledger.functions.times import local_today
+from dockledger.loads.loader import Loader, LoadResult, PlannedLoad
+from dockledger.loads.slices import LoadSource, database_source, registry_sources, table_source
+from dockledger.operators.cleansing import clean_name, cleanse
+from dockledger.operators.columns import named
+from dockledger.operators.groups import first_per_group
 from dockledger.plans.registry import registry_of
 from dockledger.plans.windows import STANDARD_POLICY
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.folders import folder_name
-from dockledger.sources.targets import LOAD_DAY, WINDOW_START, read_snapshot, replace_snapshot
+from dockledger.sources.jdbc import Connection
+from dockledger.sources.targets import LOAD_DAY, read_stored, replace_days_by_key
 from dockledger.sources.workspace import output_folder
 
-FORTNIGHTLY_RUN_DAYS = (date(2025, 6, 20), date(2025, 7, 4), date(2025, 7, 18), date(2025, 8, 1))
+LOADED_ON = "loaded_on"
 
 
 def loader_for(
@@ -31,7 +29,7 @@ def loader_for(
     folder: str,
     sources: Mapping[str, LoadSource],
     source: str,
-    date_column: str,
+    date_column: str | None,
     cursor: date | None = None,
 ) -> Loader:
     """A loader of one source, in `<folder>/<source>`. `cursor` counts only if none is saved there."""
@@ -42,7 +40,7 @@ def loader_for(
     return loader
 
 
-def _completed(results: list[LoadResult]) -> PlannedLoad:
+def completed(results: list[LoadResult]) -> PlannedLoad:
     """The only load of a run. With no other table to go on with, its error is raised."""
     (result,) = results
     if result.error:
@@ -50,115 +48,62 @@ def _completed(results: list[LoadResult]) -> PlannedLoad:
     return result.load
 
 
-def report_load_cleansed(
+def load_table(
     spark: SparkSession,
     data_dir: str,
     *,
-    report: str = "inbound_transfer_orders",
+    source: str,
+    date_column: str | None = None,
     cursor: date | None = None,
-    today: date = defaults.TODAY,
-    runs: int = 2,
+    today: date | None = None,
+    until_current: bool = False,
     output: str | None = None,
 ) -> DataFrame:
-    """Run a report for its due window and store it as cleansed text. Repeated runs add no rows."""
-    sources = report_sources(SourceTables(spark, data_dir))
-    loader = loader_for(spark, output_folder(spark, output), sources, report, REPORT_DATE, cursor)
-    loads = [_completed(loader.run(today)) for _ in range(runs)]
-    return loader.stored(loads[-1]).drop(LOAD_DAY, WINDOW_START)
+    """Load a table or report for its due window, or whole without `date_column`, and return its target."""
+    sources = registry_sources(spark, SourceTables(spark, data_dir), with_reports=True)
+    loader = loader_for(spark, output_folder(spark, output), sources, source, date_column, cursor)
+    run = loader.run_until_current if until_current else loader.run
+    return loader.stored(completed(run(today or local_today())))
 
 
-def snapshot_load_cleansed(
-    spark: SparkSession, data_dir: str, *, source: str = "egp_system_items", output: str | None = None
+def refresh_by_key(
+    source: LoadSource, key_columns: Sequence[str], date_column: str, today: date, path: str, since: date | None = None
 ) -> DataFrame:
-    """Store a whole table as cleansed text, and show that a reload and an empty load both keep it."""
-    path = f"{output_folder(spark, output)}/snapshots/{folder_name(source)}"
-    cleansed = cleanse(SourceTables(spark, data_dir)[source])
-    for extract in (cleansed, cleansed, cleansed.where(F.lit(False))):
-        replace_snapshot(extract, path)
-    return read_snapshot(spark, path, cleansed.schema)
+    """Make one run of a keyed load and return the target, which shows each key at most once.
 
-
-def catch_up_load(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    source: str = "wsh_delivery_details",
-    date_column: str = "last_update_date",
-    cursor: date = date(2025, 5, 9),
-    today: date = defaults.TODAY,
-    runs: int = 2,
-    replay_last: bool = True,
-    output: str | None = None,
-) -> DataFrame:
-    """Bring a table that is behind forward by a fortnight a run, keeping the days loaded before."""
-    sources = table_sources(SourceTables(spark, data_dir))
-    loader = loader_for(spark, output_folder(spark, output), sources, source, date_column, cursor)
-    loads = [_completed(loader.run(today)) for _ in range(runs)]
-    if replay_last:
-        loader.write(loads[-1])
-    return loader.stored(loads[-1])
+    The run asks the source for today and the 30 days before, or for all days from `since`. What it gets
+    replaces those days and any older row of the same keys. So a deleted row disappears while its stored day is
+    in the window; an older deletion, or a change that leaves `date_column` as it was, goes unnoticed.
+    """
+    window = TimeWindow.whole_days(since, today) if since else STANDARD_POLICY.rolling_window(today)
+    rows = cleanse(source(date_column, window).withColumn(LOADED_ON, F.lit(today)), keep=(LOAD_DAY, LOADED_ON))
+    keys = list(map(clean_name, key_columns))
+    newest = first_per_group(rows, keys, [named(clean_name(date_column)).desc(), *map(named, rows.columns)])
+    replace_days_by_key(newest, path, window, keys)
+    return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def backfill_with_restart(
+def load_table_by_key(
     spark: SparkSession,
     data_dir: str,
     *,
-    cursor: date = date(2025, 4, 1),
-    today: date = defaults.TODAY,
-    stop_in_run: int | None = 3,
+    source: str,
+    key_columns: Sequence[str],
+    date_column: str = "last_update_date",
+    today: date | None = None,
+    since: date | None = None,
+    database_query: str | None = None,
+    connection: Connection | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Load the status history until it is current, and count each stored day's rows and orders.
+    """Load a changing table by its last update and keep one current row per key.
 
-    Run number `stop_in_run` writes its data but not its cursor, as if the job had been killed there.
-    A new loader then goes on from the stored state alone.
+    Give `since` on the first run to take in the history. With `database_query` the rows come from a database,
+    by default the one named in the environment, and `source` only names the target.
     """
-    sources = table_sources(SourceTables(spark, data_dir))
-    folder = output_folder(spark, output)
-    loader = loader_for(spark, folder, sources, "wie_wo_status_history", "status_change_date", cursor)
-    if stop_in_run:
-        for _ in range(stop_in_run - 1):
-            _completed(loader.run(today))
-        loader.write(*loader.plan(today))
-        loader = Loader(spark, loader.folder, sources)
-    return (
-        loader.stored(_completed(loader.run_until_current(today)))
-        .groupBy(LOAD_DAY, WINDOW_START)
-        .agg(F.count("*").alias("row_count"), F.count_distinct("work_order_id").alias("work_order_count"))
-    )
-
-
-def rolling_refresh_late_rows(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    run_days: Sequence[date] = FORTNIGHTLY_RUN_DAYS,
-    output: str | None = None,
-) -> DataFrame:
-    """Refresh the movements as they stood on each run day, and count those entered too late to load."""
-    source, dated, entered = "inv_material_txns", "transaction_date", day_of("creation_date")
-    movements = SourceTables(spark, data_dir)[source]
-    folder = output_folder(spark, output)
-    for today in sorted(run_days):
-        known = movements.where(entered.isNull() | (entered <= F.lit(today)))
-        loader = loader_for(spark, folder, table_sources({source: known}), source, dated)
-        load = _completed(loader.run(today))
-
-    covering_runs = (
-        F.when(STANDARD_POLICY.rolling_window(today).covers(LOAD_DAY), F.lit(today))
-        for today in sorted(run_days, reverse=True)
-    )
-    refreshed_on = F.coalesce(*covering_runs)
-    loaded = loader.stored(load).select(
-        LOAD_DAY, F.lit(True).alias("stored"), F.col("transaction_quantity").cast(QUANTITY)
-    )
-    missed = movements.withColumn(LOAD_DAY, day_of(dated)).where(entered > refreshed_on).select(LOAD_DAY)
-    return (
-        loaded.unionByName(missed, allowMissingColumns=True)
-        .groupBy(LOAD_DAY, refreshed_on.alias("refreshed_on"))
-        .agg(
-            F.count("stored").alias("row_count"),
-            total("transaction_quantity").alias("net_quantity"),
-            F.count_if(F.isnull("stored")).alias("missed_count"),
-        )
-    )
+    if database_query:
+        rows = database_source(spark, connection or Connection.from_environment(), database_query)
+    else:
+        rows = table_source(SourceTables(spark, data_dir), source)
+    path = f"{output_folder(spark, output)}/keyed/{folder_name(source)}"
+    return refresh_by_key(rows, key_columns, date_column, today or local_today(), path, since)

@@ -15,8 +15,9 @@ from dockledger.operators.columns import SchemaMismatch, named, rename_columns
 from dockledger.reports import early_completions, items, picking, returns, sales, transfers, work_orders
 from dockledger.reports.publish import WINDOW_DAY, shown
 from dockledger.sources.catalog import Tables, rows_within
+from dockledger.sources.jdbc import CONNECTIONS, Connection, read_jdbc, split_by_time
 from dockledger.sources.schemas import PLAIN_TABLES
-from dockledger.sources.statements import read_statements, run_sql
+from dockledger.sources.statements import as_subquery, read_statements, run_sql
 from dockledger.sources.targets import BOOKKEEPING_COLUMNS, LOAD_DAY
 
 # Takes a registry entry's date column and the window that is due.
@@ -35,16 +36,28 @@ REPORTS: dict[str, ReportRows] = {
     "vendor_returns": returns.vendor_return_rows,
 }
 
-# This report judges a whole window at once, so its rows have no day and it loads only as a snapshot.
-UNDATED_REPORTS = ("completion_before_issue",)
-
-# What an entry names as its date column to load a report by window.
+# What an entry names as its date column to load a report by window. The rows of completion_before_issue
+# have no day, since it judges a whole window at once, so it loads only as a snapshot.
 REPORT_DATE = "report_date"
 
 
+def table_source(tables: Tables, name: str) -> LoadSource:
+    """A table, sliced by the time column that its entry names."""
+    return partial(_slice_table, tables, name)
+
+
+def database_source(
+    spark: SparkSession, connection: Connection, query: str, connections: int = CONNECTIONS
+) -> LoadSource:
+    """A database query, sliced by the result column that its entry names.
+
+    The database is asked for the window only, in one range of time for each connection.
+    """
+    return partial(_slice_database, partial(read_jdbc, spark, connection, query), connections)
+
+
 def table_sources(tables: Tables) -> dict[str, LoadSource]:
-    """The plain source tables, each sliced by the time column that its entry names."""
-    return {name: partial(_slice_table, tables, name) for name in PLAIN_TABLES}
+    return {name: table_source(tables, name) for name in PLAIN_TABLES}
 
 
 def report_sources(tables: Tables) -> dict[str, LoadSource]:
@@ -61,14 +74,24 @@ def statement_sources(spark: SparkSession, tables: Tables, statements: Mapping[s
 
 
 def registry_sources(
-    spark: SparkSession, tables: Tables, with_reports: bool, statements_folder: str | None
+    spark: SparkSession,
+    tables: Tables,
+    with_reports: bool,
+    statements: str | None = None,
+    database_statements: str | None = None,
 ) -> dict[str, LoadSource]:
-    """All that a registry may name: the plain tables and, on request, reports and SQL files."""
+    """All that a registry may name: the plain tables and, on request, reports and two folders of SQL files.
+
+    Spark runs the `statements`, and the database named in the environment the `database_statements`.
+    """
     sources = table_sources(tables)
     if with_reports:
         sources |= report_sources(tables)
-    if statements_folder:
-        sources |= statement_sources(spark, tables, read_statements(spark, statements_folder))
+    if statements:
+        sources |= statement_sources(spark, tables, read_statements(spark, statements))
+    if database_statements:
+        connection, queries = Connection.from_environment(), read_statements(spark, database_statements)
+        sources |= {name: database_source(spark, connection, as_subquery(query)) for name, query in queries.items()}
     return sources
 
 
@@ -97,6 +120,17 @@ def _slice_statement(
 ) -> DataFrame:
     bounds = window or ALL_TIME
     result = run_sql(spark, tables, statement, {"start": bounds.start, "end": bounds.end})
+    return _slice_result(result, date_column, window)
+
+
+def _slice_database(
+    pull: Callable[[], DataFrame], connections: int, date_column: str | None, window: TimeWindow | None
+) -> DataFrame:
+    rows = _slice_result(pull(), date_column, window)
+    return split_by_time(rows, clean_name(date_column), window.start, window.end, connections) if window else rows
+
+
+def _slice_result(result: DataFrame, date_column: str | None, window: TimeWindow | None) -> DataFrame:
     rows = result.toDF(*unique_names(map(clean_name, result.columns), taken=BOOKKEEPING_COLUMNS))
     if window is None:
         return rows

@@ -1,16 +1,20 @@
 """What each mart holds, in DuckDB SQL, for the tests."""
 
 from dockledger.functions.duckdb_sql import (
+    MOVEMENTS_ONCE,
     age_band,
     day,
     day_first_time,
     each,
+    exact_sum,
     hours,
     iso_day,
     iso_time,
+    month,
     number,
     plain,
     short_time,
+    unbundled,
 )
 from dockledger.sources.schemas import EXTRACT_COLUMNS
 
@@ -125,3 +129,24 @@ SELECT report, column_name, row_count: count(*), missing_count: count(*) FILTER
 FROM ({_TIME_CELLS})
 GROUP BY ALL
 """
+
+MOVEMENT_STAR_SCHEMA = unbundled(f"""
+SELECT month_start, organization_name, item_class_name, transaction_type_name, movement_count: count(*),
+    unknown_item_count: count(*) - count(item), quantity_in: {exact_sum("greatest(quantity, 0)")},
+    quantity_out: {exact_sum("greatest(-quantity, 0)")}
+FROM (
+    SELECT month_start: {month("transaction_date")}, item: i.inventory_item_id, quantity: transaction_quantity,
+        organization_name: (
+            SELECT min(organization_name) FROM inv_organization_definitions_v WHERE organization_id = m.organization_id
+        ),
+        item_class_name: (
+            SELECT min(item_class_name) FROM egp_item_classes_vl WHERE item_class_id = item_catalog_group_id
+        ),
+        transaction_type_name: (
+            SELECT min(transaction_type_name) FROM inv_transaction_types_vl
+            WHERE transaction_type_id = m.transaction_type_id
+        )
+    FROM {MOVEMENTS_ONCE} m LEFT JOIN egp_system_items i USING (inventory_item_id, organization_id)
+)
+GROUP BY ALL
+""")

@@ -42,13 +42,13 @@ def mart_sales_orders(
     spark: SparkSession,
     data_dir: str,
     *,
-    today: date = defaults.TODAY,
+    today: date | None = None,
     zone: str = defaults.ZONE,
     exempt_order_type: str = EXPORT_ORDER_TYPE,
     output: str | None = None,
 ) -> DataFrame:
     """Type the sales order extract and show month-old manual reservations as cancelled."""
-    settings = {"as_of": as_datetime(today), "zone": zone, "exempt_order_type": exempt_order_type}
+    settings = {"as_of": today and as_datetime(today), "zone": zone, "exempt_order_type": exempt_order_type}
     return refresh_mart(spark, data_dir, definitions.SALES_ORDERS, output, **settings)
 
 
@@ -63,11 +63,11 @@ def mart_completion_before_issue(spark: SparkSession, data_dir: str, *, output:
 
 
 def mart_approval_aging(
-    spark: SparkSession, data_dir: str, *, as_of: datetime | None = defaults.AS_OF, output: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Type the approval extract and add each step's waiting hours and age band.
 
-    Open steps wait until `as_of`. None stands for the local time now.
+    Open steps wait until `as_of`, by default the local time now.
     """
     return refresh_mart(spark, data_dir, definitions.APPROVALS, output, as_of=as_of)
 

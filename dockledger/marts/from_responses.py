@@ -82,7 +82,7 @@ def refresh_all_marts(
     data_dir: str,
     *,
     reports: Sequence[str] = tuple(MARTS),
-    as_of: datetime | None = defaults.AS_OF,
+    as_of: datetime | None = None,
     zone: str = defaults.ZONE,
     all_or_nothing: bool = False,
     output: str | None = None,
@@ -97,7 +97,7 @@ def refresh_all_marts(
 
 
 def approval_mart_from_responses(
-    spark: SparkSession, data_dir: str, *, as_of: datetime | None = defaults.AS_OF, output: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Go from landed answers to the decoded approval extract and on to the approval aging mart."""
     folder = output_folder(spark, output)

@@ -5,34 +5,29 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger import defaults
 from dockledger.functions.filters import TimeWindow
-from dockledger.functions.times import month_start, months_since
-from dockledger.sources.catalog import SourceTables
+from dockledger.functions.times import local_today, month_start, months_since
+from dockledger.sources.catalog import SourceTables, Tables, rows_within
 from dockledger.sources.events import distinct_movements
 
-# The active months of a series are kept as the bits of one 64-bit number.
-MOST_MONTHS = 63
 
-
-def usage_trends(movements: DataFrame, first_month: date, months: int) -> DataFrame:
+def usage_trends(tables: Tables, first_month: date, months: int) -> DataFrame:
     """The least-squares line through each item's usage in each organisation, and its next value.
 
     For evenly spaced months the mean, slope and forecast are each a sum of the quantities under a
     whole-number weight per month. So every series is fitted by one exact aggregation, and months
     without movements need no rows.
     """
-    if not 2 <= months <= MOST_MONTHS:
-        raise ValueError(f"a trend takes 2 to {MOST_MONTHS} months")
+    if months < 2:
+        raise ValueError("a trend takes at least two months")
     pair = ["inventory_item_id", "organization_id"]
     window = TimeWindow.half_open(month_start(first_month), month_start(first_month, months))
-    issues = movements.dropna(subset=pair).where(
-        (F.col("transaction_quantity") < 0) & window.covers("transaction_date")
-    )
+    movements = rows_within(tables, "inv_material_txns", "transaction_date", window)
+    issues = movements.dropna(subset=pair).where(F.col("transaction_quantity") < 0)
     month, last = F.col("month"), months - 1
 
     def weighted_usage(weight: Column) -> Column:
-        return F.sum(-F.col("transaction_quantity") * weight.cast("decimal(3,0)")).cast("double")
+        return F.sum(-F.col("transaction_quantity") * weight.cast("decimal(9,0)")).cast("double")
 
     forecast = weighted_usage(month * 6 - 2 * last) / (months * last)
     return (
@@ -40,7 +35,7 @@ def usage_trends(movements: DataFrame, first_month: date, months: int) -> DataFr
         .withColumn("month", months_since("transaction_date", first_month))
         .groupBy(pair)
         .agg(
-            F.bit_count(F.bit_or(F.expr("shiftleft(1L, month)"))).alias("active_months"),
+            F.count_distinct(month).cast("int").alias("active_months"),
             (weighted_usage(F.lit(1)) / months).alias("mean_usage"),
             (weighted_usage(month * 2 - last) * 6 / (months * (months**2 - 1))).alias("monthly_trend"),
             F.greatest(forecast, F.lit(0.0)).alias("forecast_usage"),
@@ -49,7 +44,7 @@ def usage_trends(movements: DataFrame, first_month: date, months: int) -> DataFr
 
 
 def item_usage_forecast(
-    spark: SparkSession, data_dir: str, *, today: date = defaults.TODAY, months: int = 12
+    spark: SparkSession, data_dir: str, *, today: date | None = None, months: int = 12
 ) -> DataFrame:
     """Fit a trend to every item's usage in the last whole months and forecast the current month."""
-    return usage_trends(SourceTables(spark, data_dir)["inv_material_txns"], month_start(today, -months), months)
+    return usage_trends(SourceTables(spark, data_dir), month_start(today or local_today(), -months), months)

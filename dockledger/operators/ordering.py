@@ -5,7 +5,7 @@ into slices of even size, each slice is worked on by itself, and a summary of at
 carries the results across the cuts. The slices are stored, so a retried task sees the same cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockledger.functions import ColumnOrName
+from dockledger.functions.numbers import ADDABLE_TOTAL
 from dockledger.session import local_rows
 from dockledger.sources.workspace import materialize
 
@@ -20,6 +21,7 @@ TIE_BREAKER = "_tie_breaker"
 
 _SLICE = "_slice"
 _PLACE = "_place"
+_INHERITED = "_inherited"
 
 
 def with_tie_breaker(rows: DataFrame) -> DataFrame:
@@ -58,28 +60,41 @@ def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    value: str,
+    values: Sequence[str] = (),
     slices: int | None = None,
 ) -> DataFrame:
-    """Add each row's position in its group, and the previous and following non-null `value` there."""
+    """Add each row's position in its group, and the nearest non-null previous_<value> and following_<value> there."""
     sliced = _sort_into_slices(rows, [*keys, *order], slices)
-    inside = Window.partitionBy(_SLICE, *keys).orderBy(_PLACE)
-    local = sliced.withColumns(
-        {
-            "position": F.row_number().over(inside),
-            "previous": _nearest("lag", value, inside),
-            "following": _nearest("lead", value, inside),
-        }
-    )
-    carried = F.broadcast(_across_cuts(sliced, keys, value))
-    return local.join(carried, _is_edge_group(keys), "left").select(
+    inside, along = _inside_slices(keys), _along_slices()
+    local, summaries = {"position": F.row_number().over(inside)}, {"position": F.count("*")}
+    inherited = {"position": F.sum("position").over(along) - F.col("position")}
+    for value in values:
+        filled_place = F.when(F.col(value).isNotNull(), F.col(_PLACE))
+        for name, direction, edge in ((f"previous_{value}", "lag", F.max_by), (f"following_{value}", "lead", F.min_by)):
+            local[name], summaries[name] = _nearest(direction, value, inside), edge(value, filled_place)
+            inherited[name] = _nearest(direction, name, along)
+    position, *neighbours = local
+    carried = _across_cuts(sliced, keys, summaries, inherited)
+    return sliced.withColumns(local).join(carried, _is_edge_group(keys), "left").select(
         *rows.columns,
-        (F.col("position") + F.coalesce("_rows_before", F.lit(0))).alias("position"),
-        F.coalesce("previous", "_value_before").alias("previous"),
-        F.coalesce("following", "_value_after").alias("following"),
+        (F.col(position) + F.zeroifnull(F.col(_INHERITED)[position])).alias(position),
+        *(F.coalesce(name, F.col(_INHERITED)[name]).alias(name) for name in neighbours),
     )
 
 
+def with_running_quantity(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], quantity: str, slices: int | None = None
+) -> DataFrame:
+    """Add running_quantity: the exact sum of a quantity over each row and those before it in its group."""
+    sliced = _sort_into_slices(rows, [*keys, *order], slices)
+    earlier_slices = _along_slices().rowsBetween(Window.unboundedPreceding, -1)
+    carried = _across_cuts(sliced, keys, {"sum": F.sum(quantity)}, {"sum": F.sum("sum").over(earlier_slices)})
+    so_far = F.sum(quantity).over(_inside_slices(keys).rowsBetween(Window.unboundedPreceding, 0))
+    running = F.col("_so_far").cast(ADDABLE_TOTAL) + F.zeroifnull(F.col(_INHERITED)["sum"]).cast(ADDABLE_TOTAL)
+    joined = sliced.withColumn("_so_far", so_far).join(carried, _is_edge_group(keys), "left")
+    return joined.select(*rows.columns, running.alias("running_quantity"))
+
+
 def _sort_into_slices(rows: DataFrame, order: Sequence[ColumnOrName], slices: int | None) -> DataFrame:
     """Store the rows with their slice and a place that counts up by one within the slice."""
     ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
@@ -98,32 +113,31 @@ def _slice_offsets(sliced: DataFrame, value: str | None = None) -> DataFrame:
     return F.broadcast(frame.withColumn("grand_total", F.lit(total_before).cast("bigint")))
 
 
-def _across_cuts(sliced: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """What the first and last group of each slice inherit from their parts in other slices."""
+def _inside_slices(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(_SLICE, *keys).orderBy(_PLACE)
+
+
+def _along_slices() -> WindowSpec:
+    return Window.partitionBy("_edge_group").orderBy("_edge_slice")
+
+
+def _across_cuts(
+    sliced: DataFrame, keys: Sequence[str], summaries: Mapping[str, Column], inherited: Mapping[str, Column]
+) -> DataFrame:
+    """What the first and last group of each slice inherit from the `summaries` of their parts in all slices."""
     group = F.struct(*keys)
     edges = (
         sliced.groupBy(F.col(_SLICE).alias("_edge_slice"))
         .agg(F.array(F.min(group), F.max(group)).alias("ends"))
         .select("_edge_slice", F.explode(F.array_distinct("ends")).alias("_edge_group"))
     )
-    filled_place = F.when(F.col(value).isNotNull(), F.col(_PLACE))
     parts = (
         sliced.join(F.broadcast(edges), _is_edge_group(keys))
-        .groupBy("_edge_slice", "_edge_group")
-        .agg(
-            F.count("*").alias("_rows"),
-            F.min_by(value, filled_place).alias("_first"),
-            F.max_by(value, filled_place).alias("_last"),
-        )
-    )
-    along = Window.partitionBy("_edge_group").orderBy("_edge_slice")
-    return parts.select(
-        "_edge_slice",
-        "_edge_group",
-        (F.sum("_rows").over(along) - F.col("_rows")).alias("_rows_before"),
-        _nearest("lag", "_last", along).alias("_value_before"),
-        _nearest("lead", "_first", along).alias("_value_after"),
+        .groupBy(edges.columns)
+        .agg(*(summary.alias(name) for name, summary in summaries.items()))
     )
+    heritage = F.struct(*(value.alias(name) for name, value in inherited.items()))
+    return F.broadcast(parts.select(*edges.columns, heritage.alias(_INHERITED)))
 
 
 def _is_edge_group(keys: Sequence[str]) -> Column:

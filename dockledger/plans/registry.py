@@ -2,19 +2,22 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockledger.functions.filters import TimeWindow
 from dockledger.functions.text import json_object
-from dockledger.sources.folders import MARK_SUCCESS, is_complete, partition_numbers
+from dockledger.session import local_rows
+from dockledger.sources.folders import MARK_SUCCESS, folder_entries, is_complete, partition_numbers
 
 REGISTRY_SCHEMA = "record_id bigint, entry_json string"
 
 # The variant fields keep their JSON type, so that true differs from "true" and 30 from "30".
 ENTRY_SCHEMA = """
     target_table string, source string, is_active variant,
-    date_column string, lookback_days variant, cursor_date string
+    date_column string, lookback_days variant, cursor_date string, key_columns array<string>
 """
 
 
@@ -86,3 +89,26 @@ class ControlTable:
     def _current(self) -> str | None:
         newest_first = map(self._folder, reversed(self._versions()))
         return next((path for path in newest_first if is_complete(self.spark, path)), None)
+
+
+class WindowLog:
+    """The windows for which each target has been loaded. The target itself shows no trace of a day without rows."""
+
+    SCHEMA = "target string, window_start date, window_end date"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def add(self, windows: Mapping[str, TimeWindow]) -> None:
+        if rows := [(target, window.start.date(), window.end.date()) for target, window in windows.items()]:
+            local_rows(self.spark, rows, self.SCHEMA).coalesce(1).write.parquet(self.path, mode="append")
+
+    def window_starts(self, target: str) -> dict[date, date]:
+        """Every day that the target has been loaded for, with the latest start of a window over it."""
+        if not any(folder_entries(self.spark, self.path)):
+            return {}
+        windows = self.spark.read.schema(self.SCHEMA).parquet(self.path).where(F.col("target") == target).distinct()
+        return {
+            day: start for _, start, end in sorted(windows.collect()) for day in TimeWindow.half_open(start, end).days()
+        }

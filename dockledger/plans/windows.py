@@ -10,11 +10,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger import defaults
 from dockledger.functions.filters import TimeWindow
 from dockledger.functions.numbers import parse_number
 from dockledger.functions.text import is_filled
-from dockledger.functions.times import parse_day
+from dockledger.functions.times import local_today, parse_day
 from dockledger.plans.registry import parse_entries
 from dockledger.sources.catalog import SourceTables
 
@@ -47,11 +46,11 @@ STANDARD_POLICY = LoadPolicy()
 def plan_windows(registry: DataFrame, today: date, policy: LoadPolicy = STANDARD_POLICY) -> DataFrame:
     """Every entry's fields, its load_mode, and its days from window_start up to window_end."""
     lookback = parse_number(F.coalesce("lookback_days", F.lit("0")))
-    # Any start in the future means a rolling load, and none can lie before the calendar begins.
-    days_back = F.when(lookback == 0, policy.default_lookback_days).otherwise(F.greatest(lookback, F.lit(0)))
-    usable = (lookback == F.rint(lookback)) & (lookback < today.toordinal())
+    # Any start in the future means a rolling load, and no row lies before the calendar's first day.
+    in_calendar = F.least(F.greatest(lookback, F.lit(0)), F.lit((today - date.min).days))
+    days_back = F.when(lookback == 0, policy.default_lookback_days).otherwise(in_calendar)
     start = F.when(is_filled("cursor_date"), F.date_sub(parse_day("cursor_date"), policy.overlap_days)).when(
-        usable, F.date_sub(F.lit(today), days_back.try_cast("int"))
+        lookback == F.rint(lookback), F.date_sub(F.lit(today), days_back.cast("int"))
     )
 
     rolling = policy.rolling_window(today)
@@ -72,10 +71,10 @@ def plan_windows(registry: DataFrame, today: date, policy: LoadPolicy = STANDARD
     return planned.withColumns(window).drop("_start")
 
 
-def load_window_plan(spark: SparkSession, data_dir: str, *, today: date = defaults.TODAY) -> DataFrame:
+def load_window_plan(spark: SparkSession, data_dir: str, *, today: date | None = None) -> DataFrame:
     """Show which days each active table of the load registry is due for next."""
     return (
-        plan_windows(SourceTables(spark, data_dir)["etl_registry"], today)
+        plan_windows(SourceTables(spark, data_dir)["etl_registry"], today or local_today())
         .where("is_active")
         .select("record_id", "target_table", "source_name", "load_mode", "window_start", "window_end")
     )

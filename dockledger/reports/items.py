@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger import defaults
-from dockledger.functions.filters import TimeWindow
+from dockledger.functions.filters import ONE_DAY, TimeWindow
 from dockledger.functions.rules import lot_control_label
 from dockledger.functions.times import as_datetime, day_of
 from dockledger.operators.columns import pick
@@ -15,7 +15,7 @@ from dockledger.reports.publish import WINDOW_DAY, publish
 from dockledger.sources.catalog import SourceTables, Tables, rows_within
 
 UPDATED_FROM = as_datetime(defaults.FIRST_DAY)
-UPDATED_BEFORE = as_datetime(defaults.TODAY)
+UPDATED_BEFORE = as_datetime(defaults.LAST_DAY + ONE_DAY)
 
 DISPLAY_ORDER = ("item_code", "organization_code", "category_name")
 

@@ -115,7 +115,7 @@ def rows_within(tables: Tables, name: str, time_column: str, window: TimeWindow)
 
     Spark skips no Parquet row groups for a filter on a zone-less time, so only partitions spare the scan.
     """
-    if isinstance(tables, SourceTables):
+    if isinstance(tables, SourceTables) and _table_named(name) in schemas.TABLES:
         return tables.within(name, time_column, window)
     return tables[name].where(_in_window(tables[name], time_column, window))
 

@@ -16,6 +16,7 @@ WORK_ORDER_SOURCE = 5
 
 # Parts of movement type names, matched case-sensitively.
 MATERIAL_ISSUE = "Material Issue"
+MATERIAL_RETURN = "Material Return"
 PRODUCT_COMPLETION = "Product Completion"
 PRODUCT_RETURN = "Product Return"
 
@@ -40,13 +41,14 @@ def work_order_movements(movements: DataFrame) -> DataFrame:
 
 
 def movement_kinds(tables: Tables) -> DataFrame:
-    """One row per movement type, flagged is_issue, is_completion and is_output."""
+    """One row per movement type, flagged is_issue, is_usage, is_completion and is_output."""
     name = F.col("transaction_type_name")
     return (
         tables["inv_transaction_types_vl"]
         .groupBy("transaction_type_id")
         .agg(
             F.bool_or(name.contains(MATERIAL_ISSUE)).alias("is_issue"),
+            F.bool_or(name.contains(MATERIAL_ISSUE) | name.contains(MATERIAL_RETURN)).alias("is_usage"),
             F.bool_or(name.contains(PRODUCT_COMPLETION)).alias("is_completion"),
             F.bool_or(name.contains(PRODUCT_COMPLETION) | name.contains(PRODUCT_RETURN)).alias("is_output"),
         )

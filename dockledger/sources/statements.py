@@ -16,6 +16,11 @@ _QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`"""
 _CLOSING_SEMICOLON = re.compile(rf"({_COMMENT}|{_QUOTED})|;(?=(?>[\s;]|{_COMMENT})*+\Z)", re.DOTALL)
 
 
+def as_subquery(statement: str) -> str:
+    """The statement without a closing semicolon, even if comments follow that."""
+    return _CLOSING_SEMICOLON.sub(r"\1", statement)
+
+
 def run_sql(
     spark: SparkSession, tables: Tables, statement: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
@@ -30,8 +35,7 @@ def run_sql(
         name: time_literal(value) if isinstance(value, datetime) else value
         for name, value in (parameters or {}).items()
     }
-    query = _CLOSING_SEMICOLON.sub(r"\1", statement)
-    return spark.sql(f"SELECT * FROM (\n{query}\n)", args=values)
+    return spark.sql(f"SELECT * FROM (\n{as_subquery(statement)}\n)", args=values)
 
 
 def read_statements(spark: SparkSession, folder: str) -> dict[str, str]:

@@ -4,7 +4,7 @@ Writes use dynamic partition overwrite: Spark stages the new files and swaps the
 task has succeeded, so a failed load leaves the target as it was and can simply be repeated.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockledger.operators.columns import reorder_columns
+from dockledger.functions.filters import TimeWindow
+from dockledger.operators.columns import named, reorder_columns
+from dockledger.operators.joins import splittable
 from dockledger.session import local_rows, run_together
 from dockledger.sources.files import EDITION, PARQUET, current_edition, overwrite_partitions, write_edition
 from dockledger.sources.folders import folder_entries, last_write
+from dockledger.sources.workspace import materialize
 
 # Columns that a load adds: the row's day, and the first day of the run that wrote it.
 LOAD_DAY = "load_day"
@@ -64,6 +67,25 @@ def replace_days(rows: DataFrame, path: str, days: Iterable[date], *, skip_if_em
     return True
 
 
+def replace_days_by_key(rows: DataFrame, path: str, window: TimeWindow, keys: Sequence[str]) -> bool:
+    """Like `replace_days`, but the rows also replace those stored for their keys under any other day.
+
+    That is for tables loaded by their last update, whose rows move to a new day when they change. Of the
+    older days only the keys are read, and only the days that lose a row are rewritten.
+    """
+    new = materialize(rows)
+    if new.isEmpty():
+        return False
+    stored = read_stored(rows.sparkSession, path, new.schema)
+    key, in_window = F.struct(*map(named, keys)), window.touches(LOAD_DAY)
+    new_keys = splittable(new.select(key.alias("_key")).distinct())
+    older, is_superseded = stored.where(~in_window), key == F.col("_key")
+    replaced = stored.where(in_window).union(older.join(new_keys, is_superseded, "left_semi"))
+    days = [day for (day,) in replaced.select(LOAD_DAY).distinct().collect()]
+    kept = older.where(F.col(LOAD_DAY).isin(days)).join(new_keys, is_superseded, "left_anti")
+    return replace_days(new.union(kept), path, days, skip_if_empty=False)
+
+
 class KeyedTable:
     """One row per key, stored in buckets so that a merge rewrites only the buckets it touches.
 

@@ -6,12 +6,32 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockledger.analytics.approvals import approval_backlog_by_assignee, approx_approval_wait_percentiles
+from dockledger.analytics.fifo import fifo_matches
 from dockledger.analytics.inventory import approx_active_items, frequent_items, item_abc_classes, stock_daily_balance
-from dockledger.analytics.logistics import pick_wave_clusters
-from dockledger.analytics.manufacturing import work_order_status_periods, work_orders_at_month_end
-from dockledger.analytics.procurement import purchase_match_exceptions
+from dockledger.analytics.logistics import in_transit_by_lane, pick_wave_clusters
+from dockledger.analytics.manufacturing import (
+    component_where_used,
+    open_work_order_aging,
+    work_order_status_periods,
+    work_orders_at_month_end,
+)
+from dockledger.analytics.material_usage import work_order_material_variance
+from dockledger.analytics.procurement import purchase_match_exceptions, purchase_spend_rollup, supplier_return_rates
+from dockledger.analytics.sales import on_time_shipping, sales_backlog_aging
 from dockledger.marts.duckdb_sql import MART_APPROVAL_AGING
-from tests.support import assert_same_rows, data_folder, database, movements, table, tuples
+from dockledger.sources.catalog import SourceTables
+from tests.support import assert_same_rows, at, data_folder, database, movements, table, tuples
+
+# Noon in the local zone, which is 05:00 UTC.
+NOON = at("2025-08-01 12:00")
+
+ISSUE, RETURN, TRIAL = 1, 2, 3
+MOVEMENT_TYPES = table(
+    "transaction_type_id transaction_type_name",
+    (ISSUE, "Backflush Material Issue"),
+    (RETURN, "Material Return"),
+    (TRIAL, "Trial material issue"),
+)
 
 
 def test_a_balance_turns_negative_once_until_it_recovers(spark, make_data):
@@ -60,8 +80,9 @@ def test_tied_events_make_periods_of_no_length(spark, tied_history):
 
 
 def test_a_status_is_carried_until_the_month_of_the_next_event(spark, tied_history):
+    standing = work_orders_at_month_end(spark, tied_history, today=NOON.date(), months=3)
     assert_same_rows(
-        tuples(work_orders_at_month_end(spark, tied_history, months=3), "month_start", "status_id", "carried_count"),
+        tuples(standing, "month_start", "status_id", "carried_count"),
         [(date(2025, 5, 1), 1, 1), (date(2025, 6, 1), 1, 1), (date(2025, 7, 1), 3, 0)],
     )
 
@@ -158,3 +179,180 @@ def test_wait_percentiles_are_within_one_percent_of_their_rank(spark, rough_data
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             ranks = [rank for rank, hours in enumerate(waits[kind, month], 1) if hours == estimate]
             assert any(abs(rank - share * count) <= 0.01 * count + 1 for rank in ranks)
+
+
+def test_issues_use_up_the_oldest_receipts_first(spark, make_data):
+    rows = movements(
+        "inventory_item_id transaction_date transaction_quantity",
+        (1, "2025-01-01", -2),
+        (1, "2025-01-03", 5),
+        (1, "2025-01-03", 4),
+        (1, "2025-01-10", -3),
+        (1, "2025-01-11", "-0.0000000001"),
+        (1, "2025-01-12", 0),
+        (1, None, -9),
+        (2, "2025-01-01", 1),
+        (2, "2025-01-02", -3),
+        organization_id=1,
+    )
+    stored = SourceTables(spark, make_data(inv_material_txns=rows * 2))["inv_material_txns"]
+    assert_same_rows(
+        fifo_matches(stored, date(2025, 2, 1), slices=5).drop("inventory_item_id", "organization_id"),
+        [
+            (2, 1, "issued", 2, -2),
+            (2, 4, "issued", 3, 7),
+            (3, 5, "issued", Decimal("0.0000000001"), 8),
+            (3, None, "on_hand", Decimal("3.9999999999"), 29),
+            (8, 9, "issued", 1, 1),
+            (None, 9, "short", 2, None),
+        ],
+    )
+
+
+def test_usage_is_net_of_returns_and_compared_with_the_median_of_its_peers(spark, make_data):
+    rows = movements(
+        "transaction_source_id transaction_type_id transaction_quantity",
+        (1, ISSUE, -12),
+        (1, RETURN, 2),
+        (1, TRIAL, -50),
+        (2, ISSUE, -20),
+        (3, ISSUE, -30),
+        (4, ISSUE, -100),
+        (5, ISSUE, -5),
+        (5, RETURN, 5),
+        (6, ISSUE, -7),
+        (7, ISSUE, -7),
+        inventory_item_id=50,
+        transaction_source_type_id=5,
+    )
+    orders = table(
+        "work_order_id inventory_item_id completed_quantity", *((n, 9, 10) for n in range(1, 6)), (6, 8, 2), (7, 8, 0)
+    )
+    data = make_data(inv_material_txns=rows * 2, wie_work_orders_b=orders, inv_transaction_types_vl=MOVEMENT_TYPES)
+    assert_same_rows(
+        work_order_material_variance(spark, data).drop("component_id", "product_id"),
+        [
+            (1, 10, 1.0, 4, 2.5, 0.4),
+            (2, 20, 2.0, 4, 2.5, 0.8),
+            (3, 30, 3.0, 4, 2.5, 1.2),
+            (4, 100, 10.0, 4, 2.5, 4.0),
+            (6, 7, 3.5, 1, 3.5, 1.0),
+        ],
+    )
+
+
+def test_components_reach_products_through_rework_loops(spark, make_data):
+    issues = movements(
+        "inventory_item_id transaction_source_id transaction_type_id",
+        (1, 20, ISSUE),
+        (2, 30, ISSUE),
+        (3, 20, ISSUE),
+        (3, 30, ISSUE),
+        (4, 20, TRIAL),
+        (5, 99, ISSUE),
+        transaction_source_type_id=5,
+    )
+    orders = table("work_order_id inventory_item_id", (20, 2), (30, 3))
+    data = make_data(inv_material_txns=issues, wie_work_orders_b=orders, inv_transaction_types_vl=MOVEMENT_TYPES)
+    assert_same_rows(component_where_used(spark, data), [(1, 2, 1), (1, 3, 2), (2, 3, 1), (3, 2, 1)])
+
+
+def test_only_lines_in_transit_can_be_overdue(spark, make_data):
+    lines = table(
+        "shipped_qty received_qty need_by_date",
+        (5, None, "2025-07-31 23:59"),
+        (2, None, "2025-08-01"),
+        (1, None, None),
+        (None, 3, "2020-01-01"),
+        status_lookup="CLOSED",
+    )
+    assert_same_rows(
+        in_transit_by_lane(spark, make_data(inv_transfer_order_lines=lines), today=NOON.date()),
+        [(None, None, "In Transit Shipped", 3, 3, 8, 1, at("2025-07-31 23:59")), (None, None, "CLOSED", 1, 0, 0, 0, None)],
+    )
+
+
+def test_a_backlog_band_begins_exactly_at_its_hour(spark, make_data):
+    due = [None, "2025-09-01", "2025-07-31 05:00:01", "2025-07-31 05:00", "2025-07-29 05:00", "2025-07-02 05:00"]
+    lines = table("request_ship_date actual_ship_date", *((day, None) for day in due), ("2025-01-01", "2025-01-02"))
+    data = make_data(
+        doo_headers_all=table("header_id order_number status_code creation_date", (1, "S1", "OPEN", "2025-01-01")),
+        doo_headers_eff_b=table("header_id context_code", (1, "Global")),
+        doo_lines_all=table("line_id header_id", (1, 1)),
+        doo_fulfill_lines_all=[{"line_id": 1, "status_code": "OPEN", **line} for line in lines],
+        doo_statuses_b=table("status_id status_code", (1, "OPEN")),
+        doo_statuses_tl=table("status_id language display_name", (1, "US", "Open")),
+    )
+    assert tuples(sales_backlog_aging(spark, data, as_of=NOON)) == [(None, None, 6, 1, 1, 2, 1, 0, 1, 0, 1)]
+
+
+def test_the_trailing_share_covers_thirty_calendar_days(spark, make_data):
+    lines = table(
+        "request_ship_date actual_ship_date",
+        ("2025-01-01 08:00", "2025-01-01 23:00"),
+        ("2025-01-29 23:59", "2025-01-30"),
+        ("2025-01-01", "2025-01-31"),
+        ("2025-02-15", "2025-01-31"),
+        (None, "2025-01-31"),
+    )
+    assert_same_rows(
+        on_time_shipping(spark, make_data(doo_fulfill_lines_all=lines)).drop("fulfill_org_id"),
+        [(date(2025, 1, 1), 1, 1, 1, 1.0), (date(2025, 1, 30), 1, 0, 2, 0.5), (date(2025, 1, 31), 2, 1, 3, 1 / 3)],
+    )
+
+
+def test_a_month_without_receipts_has_no_return_rate(spark, make_data):
+    transactions = table(
+        "transaction_type transaction_date quantity",
+        ("RECEIVE", "2025-01-01", 4),
+        ("RECEIVE", "2025-01-02", None),
+        ("CORRECT", "2025-01-03", 9),
+        ("RETURN TO VENDOR", "2025-01-31 23:00", 6),
+        ("RETURN TO VENDOR", "2025-02-01", 1),
+        vendor_id=1,
+    )
+    parties = table("party_id party_name", (8, "b"), (8, "B"))
+    data = make_data(rcv_transactions=transactions, poz_suppliers=table("vendor_id party_id", (1, 8)), hz_parties=parties)
+    assert_same_rows(
+        supplier_return_rates(spark, data),
+        [(1, date(2025, 1, 1), "B", 2, 1, 4, 6, 1.5), (1, date(2025, 2, 1), "B", 0, 1, 0, 1, None)],
+    )
+
+
+def test_spend_counts_each_line_once_and_never_mixes_currencies(spark, make_data):
+    lines = table(
+        "extracted_at po_line_id currency_code supplier_name total_line_amount",
+        ("2025-01-01", "1", "EUR", "a", "999"),
+        ("2025-02-01", "1.0", "EUR", "a", "1.5E1"),
+        ("2025-01-01", "2", "EUR", None, "n/a"),
+        ("2025-01-01", "3", "USD", "a", "2"),
+        report="purchase_orders",
+        bu="North",
+        po_number="P1",
+    )
+    assert_same_rows(
+        purchase_spend_rollup(spark, make_data(report_extracts=lines)),
+        [
+            ("supplier", "EUR", "North", "a", 1, 0, 1, 15),
+            ("supplier", "EUR", "North", None, 1, 1, 1, 0),
+            ("bu", "EUR", "North", None, 2, 1, 1, 15),
+            ("currency", "EUR", None, None, 2, 1, 1, 15),
+            ("supplier", "USD", "North", "a", 1, 0, 1, 2),
+            ("bu", "USD", "North", None, 1, 0, 1, 2),
+            ("currency", "USD", None, None, 1, 0, 1, 2),
+        ],
+    )
+
+
+def test_an_open_order_ages_from_its_last_status_change_or_else_its_creation(spark, make_data):
+    data = make_data(
+        wie_work_orders_b=table(
+            "work_order_id work_order_status_id", (1, 1), (2, 1), (3, 2), creation_date="2025-01-01", organization_id=1
+        ),
+        wie_wo_status_history=table("work_order_id status_change_date", (1, "2025-02-01"), (1, "2025-07-31 05:00")),
+        wie_wo_statuses_tl=table("wo_status_id wo_status_name", (1, "released "), (2, "Closed"), language="US"),
+    )
+    assert_same_rows(
+        tuples(open_work_order_aging(spark, data, as_of=NOON), "status", "age_band", "order_count", "oldest_since"),
+        [("RELEASED", "1 Day", 1, at("2025-07-31 05:00")), ("RELEASED", "more than 30 Days", 1, at("2025-01-01"))],
+    )

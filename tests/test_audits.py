@@ -3,10 +3,14 @@ from decimal import Decimal
 from hashlib import sha256
 
 from dockledger.audits.keys import orphan_reference_audit, source_key_audit
-from dockledger.audits.master_data import transfer_fan_out_audit
+from dockledger.audits.master_data import item_setup_gaps, transfer_fan_out_audit
 from dockledger.audits.payloads import payload_repeat_audit, report_layout_drift
 from dockledger.audits.timing import date_window_reconciliation, late_posting_profile
-from dockledger.audits.work_orders import movements_while_closed, work_order_output_reconciliation
+from dockledger.audits.work_orders import (
+    movements_while_closed,
+    work_order_audit_rollup,
+    work_order_output_reconciliation,
+)
 from dockledger.sources.schemas import EXTRACT_COLUMNS
 from tests.payloads import envelope, responses
 from tests.support import assert_same_rows, at, movements, table, tuples
@@ -130,3 +134,55 @@ def test_layouts_drift_by_their_columns_not_their_order(spark, make_data):
         tuples(drift, "missing_columns", "extra_columns", "response_count", "record_count"),
         [("ACTION_DATE, ASSIGNED_DATE", None, 2, 4), ("DOCUMENT_TYPE", "document_type", 1, 2)],
     )
+
+
+def test_setup_gaps_are_judged_for_each_item_in_each_organisation(spark, make_data):
+    pairs = "inventory_item_id organization_id"
+    data = make_data(
+        inv_material_txns=movements(pairs, (1, 1), (1, 2), (1, 2), (2, 1), (None, 1)) * 2,
+        egp_system_items=table(pairs, (1, 1), (2, 1), primary_uom_code="EA"),
+        egp_item_cat_assignments=table(f"{pairs} category_id", (1, 1, 5), (1, 2, 5), (2, 1, None)),
+        egp_system_items_tl=table(f"{pairs} language", (1, 1, "US"), (2, 1, "D"), description=""),
+        inv_uom_conversions=table("inventory_item_id uom_code", (1, "EA"), (2, "EA"), (2, "EA")),
+    )
+    assert_same_rows(
+        item_setup_gaps(spark, data).drop("last_movement"),
+        [(1, 2, 2, True, False, True, True), (2, 1, 1, False, True, True, False)],
+    )
+
+
+def test_the_audit_rollup_counts_each_order_once_at_every_level(spark, make_data):
+    issue, completion, completed, closed = 1, 2, 3, 4
+    data = make_data(
+        wie_work_orders_b=table(
+            "work_order_id planned_start_date", (1, "2025-01-31 23:00"), (2, "2025-01-01"), (3, None), organization_id=1
+        ),
+        wie_wo_status_history=table(
+            "work_order_id old_status_id new_status_id status_change_date",
+            *((order, closed, completed, None) for order in (1, 1, 3)),
+            *((order, completed, closed, "2025-02-01") for order in (1, 2, 3)),
+        ),
+        wie_wo_statuses_tl=table(
+            "wo_status_id wo_status_name", (completed, "Completed"), (closed, " closed"), language="US"
+        ),
+        inv_material_txns=movements(
+            "transaction_source_id transaction_type_id transaction_date",
+            (1, completion, "2025-01-01 08:00"),
+            (1, issue, "2025-01-01 09:00"),
+            (2, completion, "2025-01-01 23:00"),
+            (2, issue, "2025-01-02"),
+            transaction_source_type_id=5,
+        ),
+        inv_transaction_types_vl=table(
+            "transaction_type_id transaction_type_name", (issue, "Material Issue"), (completion, "Product Completion")
+        ),
+    )
+    assert_same_rows(
+        work_order_audit_rollup(spark, data),
+        [
+            ("month", 1, date(2025, 1, 1), 2, 1, 1, 1),
+            ("month", 1, None, 1, 1, 0, 0),
+            ("organization", 1, None, 3, 2, 1, 1),
+            ("total", None, None, 3, 2, 1, 1),
+        ],
+    )

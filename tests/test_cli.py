@@ -19,7 +19,7 @@ def test_options_follow_the_jobs_keyword_arguments():
     assert parse(["vendor_returns", "data", "--first-day", "2025-01-02"]).first_day == date(2025, 1, 2)
     assert parse(["item_master", "data", "--end", "2025-01-02 03:04"]).end == datetime(2025, 1, 2, 3, 4)
     assert parse(["refresh_all_marts", "data", "--reports", "approvals"]).reports == ["approvals"]
-    assert parse(["catch_up_load", "data", "--no-replay-last"]).replay_last is False
+    assert parse(["repair_drifted_days", "data", "--loaded", "x", "--no-repair"]).repair is False
     assert parse(["export_query", "data", "--statement", "x", "--parameters", '{"n": 1}']).parameters == {"n": 1}
 
 

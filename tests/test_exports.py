@@ -1,5 +1,6 @@
 import csv
 import uuid
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -8,10 +9,14 @@ from pyspark.errors import AnalysisException, ParseException
 from dockledger.exports.csv_delivery import export_item_search, export_query
 from dockledger.exports.database import extract_from_database
 from dockledger.exports.paging import sales_orders_sorted_export
+from dockledger.functions.filters import TimeWindow
+from dockledger.loads.scheduled import registry_load_all
+from dockledger.loads.slices import database_source
+from dockledger.plans.registry import registry_of
 from dockledger.reports.duckdb_sql import ITEM_MASTER, OPEN_SALES_ORDER_LINES
-from dockledger.session import local_rows
+from dockledger.session import local_rows, session_settings
 from dockledger.sources.jdbc import Connection, MissingSetting, read_jdbc
-from tests.support import assert_same_rows, at, database, output_files, rows_in_file_order, table, tuples
+from tests.support import assert_same_rows, at, database, output_files, physical_plan, rows_in_file_order, table, tuples
 
 
 def test_parameters_are_bound_as_values(spark, make_data, out):
@@ -114,6 +119,20 @@ def test_a_result_of_text_alone_can_be_read(spark, connection, predicates):
     assert_same_rows(pulled, [order[1:2] for order in ORDERS])
 
 
+def test_a_scheduled_load_asks_the_database_for_its_window_only(spark, connection, sample_data, tmp_path, monkeypatch):
+    for name, value in connection.options().items():
+        monkeypatch.setenv(f"DOCKLEDGER_JDBC_{name.upper()}", value)
+    (tmp_path / "orders.sql").write_text("SELECT * FROM orders;\n")
+    entry = {"target_table": "orders", "source": "orders", "is_active": True, "date_column": "Made"}
+    options = {"registry": registry_of(spark, [entry]), "database_statements": str(tmp_path)}
+    assert tuples(registry_load_all(spark, sample_data, today=date(2025, 3, 9), **options), "row_count") == [(1,)]
+
+    march = TimeWindow.whole_days(date(2025, 3, 1), date(2025, 3, 31))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        plan = physical_plan(database_source(spark, connection, "SELECT * FROM orders", 3)("made", march))
+    assert plan.count("*GreaterThanOrEqual(MADE,2025-03-01T00:00)") == 3
+
+
 def test_a_database_error_keeps_the_last_snapshot(spark, connection, out):
     def extract(query: str):
         return extract_from_database(

@@ -5,19 +5,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockledger.loads.drift import repair_drifted_days
-from dockledger.loads.duckdb_sql import REPORT_LOAD_CLEANSED
+from dockledger.loads.drills import (
+    backfill_with_restart,
+    purchase_order_upsert,
+    rolling_refresh_changed_rows,
+    rolling_refresh_late_rows,
+)
 from dockledger.loads.extract_changes import sales_extract_changes
-from dockledger.loads.extract_runs import rolling_refresh_changed_rows
-from dockledger.loads.purchase_lines import purchase_order_upsert
+from dockledger.loads.extract_runs import apply_transfer_extracts
+from dockledger.loads.purchase_lines import merge_purchase_extracts
 from dockledger.loads.scheduled import registry_load_all, reports_load_all
-from dockledger.loads.single_table import loader_for
+from dockledger.loads.single_table import load_table, load_table_by_key, loader_for
 from dockledger.loads.slices import REPORTS, table_sources
 from dockledger.plans.registry import REGISTRY_SCHEMA, ControlTable, registry_of
 from dockledger.plans.windows import LoadPolicy, plan_windows
 from dockledger.reports.duckdb_sql import VENDOR_RETURNS
 from dockledger.session import local_rows
 from dockledger.sources.catalog import SourceTables
-from tests.support import assert_same_rows, at, database, table, tuples
+from tests.support import assert_same_rows, at, database, movements, table, tuples
 
 TODAY = date(2024, 3, 31)
 ROLLING = ("rolling", date(2024, 3, 1), date(2024, 4, 1))
@@ -41,7 +46,8 @@ def test_window_plan(spark):
         (entry(cursor_date="2024-02-29", lookback_days="junk"), ("catch_up", date(2024, 2, 29), date(2024, 3, 14))),
         (entry(cursor_date="", lookback_days=31.0), ("catch_up", date(2024, 2, 29), date(2024, 3, 14))),
         *((entry(lookback_days=days), ROLLING) for days in (None, 0, 30, -5, -(10**15))),
-        *((entry(lookback_days=days), INVALID) for days in (1.5, "30", True, 10**15)),
+        *((entry(lookback_days=days), INVALID) for days in (1.5, "30", True)),
+        (entry(lookback_days=10**15), ("catch_up", date.min, date(1, 1, 15))),
         *((entry(cursor_date=cursor), INVALID) for cursor in ("2024-02-30", "2024-2-1", 20240201)),
         (entry(date_column="", cursor_date="junk"), ("snapshot", None, None)),
     ]
@@ -153,45 +159,138 @@ def test_sql_files_can_be_registered_as_sources(spark, daily_orders, tmp_path, o
     assert tuples(spark.read.parquet(f"{out}/tables/total"), "n") == [("61",)]
 
 
-def test_every_report_loads(spark, sample_data, out):
-    summary = {row.target_table: row for row in reports_load_all(spark, sample_data, output=str(out)).collect()}
-    assert {name: row.outcome for name, row in summary.items()} == dict.fromkeys(REPORTS, "loaded")
-    assert summary["inbound_transfer_orders"].row_count == len(database(sample_data).sql(REPORT_LOAD_CLEANSED))
-    returns = spark.read.parquet(f"{out}/loaded_reports/tables/vendor_returns").collect()
-    assert all("2025-07-02" <= str(row.load_day) == row.transaction_date[:10] for row in returns)
+def test_every_report_loads_and_an_outage_leaves_no_hole(spark, sample_data, out):
+    for today in (date(2025, 5, 1), date(2025, 8, 1)):
+        summary = reports_load_all(spark, sample_data, today=today, output=str(out))
+    assert dict(tuples(summary, "target_table", "outcome")) == dict.fromkeys(REPORTS, "loaded")
+    returns = spark.read.parquet(f"{out}/loaded_reports/tables/vendor_returns")
+    expected = f"SELECT transaction_date, transaction_date::DATE AS day FROM ({VENDOR_RETURNS}) WHERE day >= '2025-04-01'"
+    assert_same_rows(
+        tuples(returns.where("transaction_date <= '2025-07-31 00:00:00'"), "transaction_date", "load_day"),
+        database(sample_data).sql(expected).fetchall(),
+    )
+
 
+def test_a_line_that_closes_late_leaves_the_open_report_and_an_updated_item_shows_once(spark, make_data, out):
+    def stored_after(today: date, line_status: str) -> list[list[tuple]]:
+        data = make_data(
+            doo_headers_all=table("header_id status_code creation_date", (1, "OPEN", "2024-03-01")),
+            doo_headers_eff_b=table("header_id context_code", (1, "Global")),
+            doo_lines_all=table("line_id header_id", (1, 1)),
+            doo_fulfill_lines_all=table("line_id status_code", (1, "ANY")),
+            doo_statuses_b=table("status_id status_code", (1, "ANY")),
+            doo_statuses_tl=table("status_id language display_name", (1, "US", line_status)),
+            egp_system_items=table(
+                "inventory_item_id organization_id item_catalog_group_id primary_uom_code last_update_date",
+                (7, 1, 9, "EA", str(today)),
+            ),
+            egp_item_classes_vl=table("item_class_id", (9,)),
+            inv_units_of_measure_vl=table("uom_code", ("EA",)),
+            inv_organization_definitions_v=table("organization_id", (1,)),
+        )
+        reports_load_all(spark, data, today=today, lookback_days=0, output=str(out))
+        shown = {"open_sales_order_lines": "line_status", "item_master": "load_day"}
+        return [tuples(spark.read.parquet(f"{out}/loaded_reports/tables/{name}"), shown[name]) for name in shown]
+
+    assert stored_after(date(2024, 3, 1), "Open") == [[("Open",)], [(date(2024, 3, 1),)]]
+    assert stored_after(date(2024, 4, 10), "Closed") == [[], [(date(2024, 4, 10),)]]
 
-def test_drifted_days_are_found_and_reloaded(spark, make_data, out):
+
+@pytest.fixture
+def march_orders(make_data):
     def orders(*rows: tuple) -> str:
-        dated = [(f"2024-03-{day}", *values) for day, *values in rows]
-        return make_data(wie_work_orders_b=table("creation_date work_order_number uom_code", *dated))
+        dated = [(f"2024-03-{day:02}", *values) for day, *values in rows]
+        before_the_window = ("2024-02-29", "never due", None)
+        return make_data(wie_work_orders_b=table("creation_date work_order_number uom_code", *dated, before_the_window))
 
-    def drift(data: str, **options) -> list[tuple]:
+    return orders
+
+
+@pytest.fixture
+def drift(spark, out):
+    def drifted_days(data: str, **options) -> list[tuple]:
         days = repair_drifted_days(spark, data, loaded=str(out), **options)
         return tuples(days.select(F.day("load_day"), "stored_rows", "source_rows", "repaired"))
 
+    return drifted_days
+
+
+def test_drifted_days_are_found_and_reloaded_up_to_both_ends_of_the_window(spark, march_orders, drift, out):
     same = (10, "same", None)
-    loaded = orders(same, (11, "deleted", None), (13, "moves to the next column", None))
+    loaded = march_orders(same, (11, "deleted", None), (13, "moves to the next column", None))
     registry_load_all(spark, loaded, registry=registry_of(spark, [entry()]), today=TODAY, output=str(out))
-    assert drift(orders()) == [(10, 1, 0, False), (11, 1, 0, False), (13, 1, 0, False)]
+    assert drift(march_orders()) == [(10, 1, 0, False), (11, 1, 0, False), (13, 1, 0, False)]
 
-    changed = orders(same, (12, "entered late", None), (13, None, "moves to the next column"), (14, "not due", None))
-    assert drift(changed, repair=False) == [(11, 1, 0, False), (12, 0, 1, False), (13, 1, 1, False)]
-    assert drift(changed) == [(11, 1, 0, True), (12, 0, 1, True), (13, 1, 1, True)]
+    late = [(day, "entered late", None) for day in (1, 12, 31)]
+    changed = march_orders(same, *late, (13, None, "moves to the next column"))
+    days = [(1, 0, 1), (11, 1, 0), (12, 0, 1), (13, 1, 1), (31, 0, 1)]
+    assert drift(changed, repair=False) == [(*day, False) for day in days]
+    assert drift(changed) == [(*day, True) for day in days]
     assert drift(changed) == []
+    assert tuples(spark.read.parquet(f"{out}/tables/orders"), "window_start") == [(date(2024, 3, 1),)] * 5
 
 
-def test_a_row_updated_after_its_day_was_frozen_reads_as_its_latest_version(spark, make_data, out):
+def test_a_wholly_empty_load_can_be_repaired(spark, march_orders, drift, out):
+    registry_load_all(spark, march_orders(), registry=registry_of(spark, [entry()]), today=TODAY, output=str(out))
+    assert drift(march_orders((5, "entered late", None))) == [(5, 0, 1, True)]
+
+
+def test_a_registry_entry_with_keys_replaces_a_row_stored_under_an_older_day(spark, make_data, out):
+    registry = registry_of(spark, [entry(key_columns=["WORK_ORDER_ID"])])
     for today in (date(2024, 1, 1), TODAY):
-        data = make_data(egp_system_items=table("inventory_item_id last_update_date", (1, str(today))))
-        sources = table_sources(SourceTables(spark, data))
-        loader = loader_for(spark, str(out), sources, "egp_system_items", "last_update_date")
-        (result,) = loader.run(today)
-    assert loader.stored(result.load).count() == 2
-    assert tuples(loader.latest(result.load, ["inventory_item_id"]), "load_day") == [(TODAY,)]
+        data = make_data(wie_work_orders_b=table("work_order_id creation_date", (1, str(today)), (2, "2024-01-01")))
+        registry_load_all(spark, data, registry=registry, today=today, output=str(out))
+    stored = tuples(spark.read.parquet(f"{out}/tables/orders"), "work_order_id", "load_day")
+    assert_same_rows(stored, [("1", TODAY), ("2", date(2024, 1, 1))])
+
+
+def test_a_keyed_load_sees_only_its_window_and_shows_each_key_once(spark, make_data, out):
+    def load(today: date, *items: tuple, **options) -> list[tuple]:
+        data = make_data(egp_system_items=table("inventory_item_id last_update_date description", *items))
+        options |= {"source": "egp_system_items", "key_columns": ["inventory_item_id"], "output": str(out)}
+        target = load_table_by_key(spark, data, today=today, **options)
+        return tuples(target, "inventory_item_id", "description", "loaded_on")
+
+    first = date(2024, 3, 10)
+    old = [(1, "2020-01-01", "updated"), (2, "2020-01-01", "deleted unnoticed"), (3, "2021-01-01", "updated too")]
+    load(first, *old, (4, "2024-03-01", "deleted in the window"), (5, None, "never loaded"), since=date.min)
+    now = [(1, "2024-03-31 23:59", None), (3, "2024-03-20", "listed twice"), (3, "2024-03-21", "newest")]
+    expected = [("1", None, TODAY), ("2", "deleted unnoticed", first), ("3", "newest", TODAY)]
+    for source in (now, now, []):
+        assert_same_rows(load(TODAY, *source), expected)
+
+
+def test_a_table_without_a_date_column_loads_as_a_cleansed_snapshot(spark, make_data, out):
+    shown = "inventory_item_id description item_number qty_rcv_tolerance creation_date"
+    items = table(shown, (2**62, "\u00a0", " nan", "2.50", "2025-01-02 03:04:05.6"))
+    for source in (items, items, []):
+        stored = load_table(spark, make_data(egp_system_items=source), source="egp_system_items", output=str(out))
+        assert tuples(stored, *shown.split()) == [(str(2**62), None, " nan", "2.5", "2025-01-02 03:04:05.600000")]
+
+
+def test_a_restarted_backfill_leaves_no_gap_and_doubles_nothing(spark, make_data):
+    times = ["2025-03-31 23:59", "2025-04-29", "2025-04-29", "2025-07-01", "2025-07-02", "2025-08-02", None]
+    data = make_data(wie_wo_status_history=table("status_change_date", *zip(times), work_order_id=1))
+    assert_same_rows(
+        backfill_with_restart(spark, data),
+        [
+            (date(2025, 4, 29), date(2025, 4, 29), 2, 1),
+            (date(2025, 7, 1), date(2025, 6, 24), 1, 1),
+            (date(2025, 7, 2), date(2025, 7, 2), 1, 1),
+        ],
+    )
+
+
+def test_a_movement_entered_after_the_last_run_over_its_day_is_missed(spark, make_data):
+    entered = [(None, 1), ("2025-07-04 23:59", 2), ("2025-07-05", 4)]
+    rows = movements("creation_date transaction_quantity", *entered, transaction_date="2025-06-04")
+    assert tuples(rolling_refresh_late_rows(spark, make_data(inv_material_txns=rows))) == [
+        (date(2025, 6, 4), date(2025, 7, 4), 2, 3, 1)
+    ]
 
 
-def test_a_later_run_replaces_changed_lines_and_removes_deleted_ones(spark, make_data):
+@pytest.mark.parametrize("job", [apply_transfer_extracts, rolling_refresh_changed_rows])
+def test_a_later_run_replaces_changed_lines_and_removes_deleted_ones(spark, make_data, job):
     extracts = table(
         "extracted_at order_date to_number",
         ("2025-01-31", "2025-01-01", "outside later windows"),
@@ -204,11 +303,12 @@ def test_a_later_run_replaces_changed_lines_and_removes_deleted_ones(spark, make
         ("2025-02-15", "TBD", "an empty slice"),
         report="inbound_transfers",
     )
-    target = rolling_refresh_changed_rows(spark, make_data(report_extracts=extracts))
+    target = job(spark, make_data(report_extracts=extracts))
     assert_same_rows(tuples(target, "to_number"), [("outside later windows",), ("current",), ("current",)])
 
 
-def test_upsert_keeps_the_newest_version_whatever_is_replayed(spark, make_data, out):
+@pytest.mark.parametrize("job", [merge_purchase_extracts, purchase_order_upsert])
+def test_upsert_keeps_the_newest_version_whatever_is_replayed(spark, make_data, out, job):
     extracts = table(
         "extracted_at po_line_id line_status",
         ("2025-01-01", "12", "old"),
@@ -221,7 +321,7 @@ def test_upsert_keeps_the_newest_version_whatever_is_replayed(spark, make_data,
         ("2025-03-01", None, "no id"),
         report="purchase_orders",
     )
-    merged = purchase_order_upsert(spark, make_data(report_extracts=extracts), output=str(out))
+    merged = job(spark, make_data(report_extracts=extracts), output=str(out))
     assert_same_rows(
         tuples(merged, "po_line_id", "first_extracted_at", "line_status"),
         [

@@ -4,12 +4,14 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from dockledger.defaults import CLOSING_TIME
 from dockledger.functions.times import local_now
-from dockledger.marts import duckdb_sql
+from dockledger.marts import duckdb_sql, from_extracts
 from dockledger.marts.definitions import APPROVALS, MARTS, VENDOR_RETURNS
 from dockledger.marts.from_extracts import mart_sales_orders, mart_vendor_returns, refresh_mart
 from dockledger.marts.from_responses import approval_mart_from_responses, refresh_all_marts, refresh_marts
 from dockledger.marts.mart import MartSettings
+from dockledger.marts.movement_star import BrokenRelationship, movement_star_schema, validate_star
 from dockledger.operators.columns import SchemaMismatch
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.schemas import EXTRACT_COLUMNS
@@ -52,6 +54,125 @@ def test_a_bad_strict_time_quarantines_its_row(spark, make_data, out):
     )
 
 
+@pytest.mark.parametrize(
+    "job, report, cells, rejected",
+    [
+        (
+            from_extracts.mart_inbound_transfers,
+            "inbound_transfers",
+            {
+                "to_number": ("1.2E1", "12"),
+                "shipment_header_id": ("3.00000012345678901E17", "300000012345678901"),
+                "shipment_number": ("007", "007"),
+                "item_number": ("1.0", "1.0"),
+                "shipped_qty": ("-2.5e1", -25.0),
+                "received_qty": (" 1", None),
+                "order_date": ("2025-03-01", date(2025, 3, 1)),
+                "gl_date": ("2025-03-01 08:00:00", None),
+                "to_last_update": ("99/12/31 23:59", at("2099-12-31 23:59")),
+                "to_creation_date": ("25/02/30 00:00", None),
+            },
+            [],
+        ),
+        (
+            from_extracts.mart_work_orders,
+            "work_orders",
+            {
+                "planned_quantity": ("10.50", "10.5"),
+                "item": ("10.50", "10.50"),
+                "start_date": ("25/03/09 02:30", at("2025-03-09 02:30")),
+                "canceled_date": ("", None),
+                "inventory_organization_name inventory_organization": ("Plant", "Plant"),
+            },
+            [{"last_close_date": "25/03/09 02:30 "}],
+        ),
+        (
+            from_extracts.mart_completion_before_issue,
+            "early_completions",
+            {
+                "process_name": ("3.0E14", "300000000000000"),
+                "actual_quantity": ("n/a", "n/a"),
+                "start_date start_date_completion_before_issue": ("00/01/01 00:00", at("2000-01-01")),
+            },
+            [{"closed_date": "2025-01-01"}],
+        ),
+        (
+            from_extracts.mart_purchase_orders,
+            "purchase_orders",
+            {
+                "po_version": ("2.0", "2"),
+                "unit_price": ("2.0", "2.0"),
+                "need_by_date": ("2025-03-01T23:00:00-08:00", date(2025, 3, 1)),
+                "promised_date": ("TBD", None),
+                "po_creation_date": ("2025-03-01T20:00:00Z", at("2025-03-02 03:00")),
+                "last_updated_date": ("2025-03-01 20:00:00", at("2025-03-01 20:00")),
+            },
+            [{"last_updated_date": "TBD"}],
+        ),
+        (
+            from_extracts.mart_draft_purchase_orders,
+            "draft_purchase_orders",
+            {
+                "po_line_id": ("1.20E2", "120"),
+                "line_quantity": ("1.20E2", "1.20E2"),
+                "need_by_date": ("2025-02-30", None),
+                "po_created_date": ("2025-03-01", at("2025-03-01")),
+            },
+            [{"po_created_date": "2025-02-30"}],
+        ),
+    ],
+)
+def test_typed_cells(spark, make_data, job, report, cells, rejected):
+    # A key of two names is a column that the mart renames.
+    accepted = {names.split()[0]: text for names, (text, _) in cells.items()}
+    mart = job(spark, make_data(report_extracts=[{"report": report, **row} for row in (accepted, *rejected)]))
+    assert tuples(mart, *(names.split()[-1] for names in cells)) == [tuple(typed for _, typed in cells.values())]
+
+
+def test_the_parse_audit_judges_each_column_alone(spark, make_data):
+    created = ["2025-03-01T20:00:00Z", "2025-01-05", "", None, " "]
+    extract = table("po_created_date", *zip(created), report="draft_purchase_orders", need_by_date="2025-02-30")
+    audit = from_extracts.mart_parse_audit(spark, make_data(report_extracts=extract)).drop("report")
+    assert_same_rows(
+        audit,
+        [
+            ("po_created_date", 5, 2, 2, 1, date(2025, 1, 5), date(2025, 3, 2)),
+            ("need_by_date", 5, 0, 0, 5, None, None),
+            ("promised_date", 5, 5, 0, 0, None, None),
+        ],
+    )
+
+
+def test_a_star_schema_neither_loses_nor_multiplies_a_movement(spark, make_data, out):
+    rows = movements(
+        "transaction_date organization_id transaction_type_id inventory_item_id transaction_quantity",
+        ("2025-01-31 23:00", 1, 1, 7, 5),
+        ("2025-01-02", 1, 1, 7, -2),
+        ("2025-01-02", 1, 1, 8, None),
+        ("2025-01-02", 1, 1, 9, 1),
+        (None, 2, None, 7, 3),
+    )
+    data = make_data(
+        inv_material_txns=rows * 2,
+        inv_organization_definitions_v=table("organization_id organization_name", (1, "b"), (1, "B"), (1, None)),
+        inv_transaction_types_vl=table("transaction_type_id transaction_type_name", (1, "Issue"), (None, "Lost")),
+        egp_system_items=table("inventory_item_id item_catalog_group_id", (7, 4), (8, None), organization_id=1),
+        egp_item_classes_vl=table("item_class_id item_class_name", (4, "Bolts"), (4, "Nuts")),
+    )
+    assert_same_rows(
+        movement_star_schema(spark, data, output=str(out)),
+        [
+            (date(2025, 1, 1), "B", "Bolts", "Issue", 2, 0, 5, 2),
+            (date(2025, 1, 1), "B", None, "Issue", 2, 1, 1, 0),
+            (None, None, None, None, 1, 1, 3, 0),
+        ],
+    )
+    facts, items = (spark.read.parquet(f"{out}/movement_star/{name}") for name in ("fact_movement", "dim_item"))
+    for broken, members in ((items.union(items), 2), (items.where("item_key != '7@1'"), 0)):
+        with pytest.raises(BrokenRelationship, match=f"has {members} members"):
+            validate_star(facts, {"item": broken})
+
+
 def test_all_or_nothing_raises_and_keeps_the_last_mart(spark, make_data, out):
     def refresh(return_date: str):
         data = make_data(report_extracts=[{"report": "vendor_returns", "return_date": return_date}])
@@ -118,7 +239,8 @@ def test_approval_mart_from_responses(spark, rough_data, read_by_hand, out):
             * EXCLUDE (record_id, extracted_at)
         FROM ({duckdb_sql.MART_APPROVAL_AGING})"""
     outcomes, extracts = read_by_hand
-    rows = assert_matches_sql(approval_mart_from_responses(spark, rough_data, output=str(out)), expected, extracts)
+    mart = approval_mart_from_responses(spark, rough_data, as_of=CLOSING_TIME, output=str(out))
+    rows = assert_matches_sql(mart, expected, extracts)
     assert len(pq.read_table(out / "extracts/approvals")) == rows > 0
     quarantined = pq.read_table(out / "quarantine/responses")["outcome"].to_pylist()
     assert sorted(quarantined) == sorted(outcome for outcome in outcomes["approvals"] if outcome != "loaded")

@@ -1,4 +1,5 @@
 import math
+from datetime import date
 
 import numpy as np
 import pytest
@@ -79,10 +80,17 @@ def test_a_falling_trend_is_never_forecast_below_zero(spark, make_data):
         (2, "2025-07-01", 99),
         organization_id=1,
     )
-    forecast = item_usage_forecast(spark, make_data(inv_material_txns=rows * 2), months=3)
+    forecast = item_usage_forecast(spark, make_data(inv_material_txns=rows * 2), today=date(2025, 8, 1), months=3)
     assert_same_rows(forecast, [(1, 1, 2, 10.0, 10.0, 30.0), (2, 1, 1, 10.0, -15.0, 0.0)])
 
 
+def test_a_trend_may_span_many_years(spark, make_data):
+    months = [(f"{2005 + n // 12}-{n % 12 + 1:02}-15", -(n + 1)) for n in range(240)]
+    rows = movements("transaction_date transaction_quantity", *months, inventory_item_id=1, organization_id=1)
+    forecast = item_usage_forecast(spark, make_data(inv_material_txns=rows), today=date(2025, 1, 1), months=240)
+    assert_same_rows(forecast, [(1, 1, 240, 120.5, 1.0, 241.0)])
+
+
 def test_planted_anomalies_rank_first_and_are_explained(spark, make_data):
     issue, completion, closed = 1, 2, 3
     orders = range(100)

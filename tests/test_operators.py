@@ -15,7 +15,7 @@ from dockledger.operators.cleansing import clean_header, clean_name, cleanse, un
 from dockledger.operators.graphs import connected_components, shortest_paths
 from dockledger.operators.groups import drop_adjacent_copies, subtotals, top_per_group
 from dockledger.operators.joins import join_many
-from dockledger.operators.ordering import accumulate, number_rows, with_neighbours
+from dockledger.operators.ordering import accumulate, number_rows, with_neighbours, with_running_quantity
 from dockledger.session import local_rows, session_settings
 from dockledger.sources.workspace import materialize
 from tests.support import assert_same_rows, at, evaluate, physical_plan, tuples
@@ -146,7 +146,15 @@ def test_neighbours_of_a_group_that_spans_many_slices(spark):
             expected.append((key, n, value, n + 1, before[-1] if before else None, after[0] if after else None))
     chance.shuffle(rows)
     frame = local_rows(spark, rows, "k string, n int, v int")
-    assert_same_rows(with_neighbours(frame, ["k"], ["n"], "v", slices=16), expected)
+    assert_same_rows(with_neighbours(frame, ["k"], ["n"], ["v"], slices=16), expected)
+
+
+def test_running_quantities_restart_in_each_group_and_keep_every_decimal(spark):
+    tiny = Decimal("0.0000000001")
+    rows = [(key, n, tiny) for key, size in {"hot": 300, None: 40, "a": 1, "z": 7}.items() for n in range(size)]
+    frame = local_rows(spark, rows, "k string, n int, q decimal(28,10)")
+    summed = with_running_quantity(frame, ["k"], ["n"], "q", slices=9)
+    assert_same_rows(summed, [(key, n, tiny, (n + 1) * tiny) for key, n, _ in rows])
 
 
 def breadth_first(edges: list[tuple]) -> dict[tuple, int]:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.filters import TimeWindow
 from dockledger.ingest.records import report_payload_cells, report_schema_inference
+from dockledger.loads.drills import rolling_refresh_late_rows
 from dockledger.loads.layout import partition_source_by_day
 from dockledger.loads.slices import REPORTS, table_sources
 from dockledger.operators.joins import join_many, splittable
 from dockledger.reports.publish import in_display_order
 from dockledger.reports.work_orders import close_history_rows
+from dockledger.saved_runs import item_usage_forecast
 from dockledger.session import session_settings
 from dockledger.sources.catalog import SourceTables, rows_within
 from tests.support import assert_same_rows, at, movements, physical_plan, tuples
@@ -57,6 +59,23 @@ def test_a_slice_of_a_partitioned_source_scans_no_other_day(spark, make_data, ou
     assert_same_rows(tuples(rows, "transaction_id"), [(2,), (3,)])
 
 
+@pytest.mark.parametrize("job", [rolling_refresh_late_rows, item_usage_forecast])
+def test_jobs_over_recent_movements_scan_no_older_day(spark, make_data, out, job):
+    issue = {"inventory_item_id": 1, "organization_id": 1, "transaction_quantity": -1}
+    rows = movements("transaction_date", ("2020-01-01",), ("2020-01-02",), ("2025-07-01",), **issue)
+    partition_source_by_day(spark, make_data(inv_material_txns=rows), output=str(out))
+    # Spark takes the schema from the first day. The second is corrupted on purpose, so that scanning it would fail.
+    (file,) = out.glob("inv_material_txns.parquet/*=2020-01-02/part-*")
+    file.write_text("no Parquet")
+    assert len(job(spark, str(out)).collect()) == 1
+
+
+def test_no_order_list_passes_through_the_grouping_of_pick_slips(spark, sample_data):
+    plan = full_plan(spark, REPORTS["pick_slip_orders"](SourceTables(spark, sample_data), YEAR))
+    per_slip = re.findall(r"Aggregate\(keys=\[pick_slip_number.*functions=\[(.*?)\]", plan)
+    assert per_slip and not any("number" in functions for functions in per_slip)
+
+
 def test_a_window_on_times_stored_as_instants_reaches_the_scan(spark, make_data, out):
     times = ["2024-07-31 23:59:59", "2024-08-01", "2025-08-01", "2025-08-01 00:00:01"]
     rows = SourceTables(spark, make_data(inv_material_txns=movements("transaction_date", *zip(times))))

@@ -4,6 +4,8 @@ from datetime import date
 
 import pytest
 
+from dockledger.analytics.procurement import top_returned_items
+from dockledger.loads.drills import report_load_cleansed
 from dockledger.reports.dictionary import dictionary_search
 from dockledger.reports.early_completions import completion_before_issue
 from dockledger.reports.items import item_master
@@ -30,6 +32,89 @@ def work_orders(*ids: int, **common) -> list[dict]:
     return [{"work_order_id": n, "work_order_number": f"WO{n}", **defaults, **common} for n in ids]
 
 
+def test_conversions_and_categories_multiply_an_item(spark, make_data):
+    items = table(
+        "inventory_item_id primary_uom_code lot_control_code sales_account last_update_date",
+        (1, "EA", 2, 50, "2024-09-01"),
+        (2, "EA", None, 51, "2025-07-31 23:59:59"),
+        (3, "EA", 2, 50, "2025-08-01"),
+        (4, "ea", 2, 50, IN_JANUARY),
+        organization_id=1,
+        item_catalog_group_id=9,
+    )
+    data = make_data(
+        egp_system_items=items,
+        egp_item_classes_vl=table("item_class_id", (9,)),
+        inv_units_of_measure_vl=table("uom_code unit_of_measure", ("EA", "Each")),
+        inv_organization_definitions_v=ORGANIZATIONS,
+        gl_code_combinations=table("code_combination_id concatenated_segments", (50, "01-4000")),
+        inv_uom_conversions=table(
+            "inventory_item_id uom_code conversion_rate", (1, "EA", 12), (2, "KG", 5), uom_class="Count"
+        ),
+        # Item 2 has a class conversion, but no conversion of its own unit that leads there.
+        inv_uom_class_conversions=table(
+            "inventory_item_id conversion_rate", (1, 3), (1, 4), (2, 7), from_uom_class="Count"
+        ),
+        egp_item_cat_assignments=table("inventory_item_id organization_id category_id", (1, 1, 5), (1, 1, 6), (2, 2, 5)),
+        egp_categories_vl=table("category_id category_name", (5, "Bolts")),
+    )
+    shown = "inventory_item_id lot_control_status sales_account conversion_rate intraclass_conv category_name"
+    assert_same_rows(
+        tuples(item_master(spark, data), *shown.split()),
+        [(1, "Full Lot Control", "01-4000", 12, rate, category) for rate in (3, 4) for category in ("Bolts", None)]
+        + [(2, "No Control", None, None, None, None)],
+    )
+
+
+@pytest.fixture
+def return_data(make_data):
+    returned = "RETURN TO VENDOR"
+    return make_data(
+        rcv_transactions=table(
+            "transaction_id transaction_type transaction_date organization_id po_header_id",
+            (1, returned, "2025-07-31", 1, 1),
+            (1, returned, "2025-07-31", 1, 1),
+            (2, returned, "2025-01-02 03:04:05.6", 2, 1),
+            (3, returned, "2025-01-01", 3, 1),
+            (4, returned, "2025-07-31 00:00:01", 1, 1),
+            (5, returned.lower(), IN_JANUARY, 1, 1),
+            (6, returned, IN_JANUARY, 1, None),
+            shipment_header_id=1,
+            shipment_line_id=1,
+            vendor_id=1,
+        ),
+        rcv_shipment_headers=table("shipment_header_id", (1,)),
+        rcv_shipment_lines=table("shipment_line_id item_id", (1, 7)),
+        po_headers_all=table("po_header_id", (1,)),
+        poz_suppliers=table("vendor_id party_id", (1, 8)),
+        hz_parties=table("party_id party_name", (8, "Supplier")),
+        egp_system_items=ITEMS,
+        inv_org_parameters_v=table("organization_id business_unit_id", (1, 4)),
+        fun_all_business_units_v=table("bu_id bu_name", (4, "North")),
+        hr_all_organization_units_f_vl=table("organization_id name", (1, "Plant"), (1, "Plant"), (2, "Old"), (2, "New")),
+    )
+
+
+def test_a_return_shows_once_for_each_name_of_its_organisation(spark, return_data):
+    shown = "transaction_id transaction_date item_number inv_org_name business_unit_name"
+    assert_same_rows(
+        tuples(vendor_returns(spark, return_data), *shown.split()),
+        [
+            (1, "2025-07-31 00:00:00", "BOLT", "Plant", "North"),
+            (2, "2025-01-02 03:04:05", "BOLT-W", "Old", None),
+            (2, "2025-01-02 03:04:05", "BOLT-W", "New", None),
+            (3, "2025-01-01 00:00:00", None, None, None),
+        ],
+    )
+
+
+def test_a_return_under_two_names_counts_once_and_the_later_return_wins_a_tie(spark, return_data):
+    assert_same_rows(
+        tuples(top_returned_items(spark, return_data), "item_rank", "item_number", "return_count"),
+        [(1, "BOLT", 1), (2, "BOLT-W", 1)],
+    )
+
+
 def test_completion_before_issue(spark, make_data, out):
     movements = table(
         "transaction_source_id transaction_type_id transaction_date",
@@ -151,6 +236,21 @@ def test_shipments_and_deliveries_multiply_a_transfer_line(spark, make_data, out
     assert [row["lot_number"] for row in rows_in_file_order(out / "inbound_transfer_orders")] == list("ccbbaa")
 
 
+def test_a_loaded_report_is_cleansed_only_after_its_rows_are_matched(spark, make_data):
+    lane = {"source_organization_id": 1, "destination_organization_id": 2, "inventory_item_id": 7, "header_id": 1}
+    created = ["2025-07-01 23:59:59", "2025-07-02", "2025-08-02"]
+    data = make_data(
+        inv_transfer_order_lines=table("creation_date", *zip(created), requested_qty="2.50", **lane),
+        inv_transfer_order_headers=table("header_id header_number ordered_date", (1, "nan", "2025-01-02 03:04:05.6")),
+        wsh_delivery_details=table("sales_order_number inventory_item_id lot_number", ("nan", 7, "NaN")),
+        inv_organization_definitions_v=ORGANIZATIONS,
+    )
+    shown = "to_number lot_number itol_rq_qty order_date to_creation_date"
+    assert tuples(report_load_cleansed(spark, data), *shown.split()) == [
+        (None, "NaN", "2.5", "2025-01-02 03:04:05.600000", "25/07/02 07:00")
+    ]
+
+
 def test_sales_lines_need_a_clerk_row_and_an_unfinished_status_name(spark, make_data):
     names = ["Open", "Closed", "CLOSED", None]
     data = make_data(

@@ -1,25 +1,24 @@
 """Every job that has a DuckDB statement returns exactly what that statement does."""
 
 import importlib
+import inspect
+from collections import ChainMap
 
 import pytest
 
-from dockledger.cli import find_jobs
+from dockledger import saved_runs
+from dockledger.cli import JOB_PACKAGES, find_jobs
 from tests.support import assert_matches_sql
 
-JOBS = find_jobs()
+JOBS = find_jobs() | dict(inspect.getmembers(saved_runs, inspect.isfunction))
+STATEMENTS = ChainMap(*(vars(importlib.import_module(f"dockledger.{name}.duckdb_sql")) for name in JOB_PACKAGES))
 
 
-def statement_of(name: str) -> str | None:
-    package = JOBS[name].__module__.rpartition(".")[0]
-    return getattr(importlib.import_module(f"{package}.duckdb_sql"), name.upper(), None)
-
-
-@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
+@pytest.mark.parametrize("name", [name for name in JOBS if name.upper() in STATEMENTS])
 def test_job_agrees_with_its_sql(spark, rough_data, name):
-    assert assert_matches_sql(JOBS[name](spark, rough_data), statement_of(name), rough_data) > 0
+    assert assert_matches_sql(JOBS[name](spark, rough_data), STATEMENTS[name.upper()], rough_data) > 0
 
 
 @pytest.mark.parametrize("name", ["item_master", "inbound_transfer_orders", "work_order_close_history"])
 def test_large_table_plan_gives_the_same_rows(spark, sample_data, as_if_large, name):
-    assert assert_matches_sql(JOBS[name](spark, sample_data), statement_of(name), sample_data) > 0
+    assert assert_matches_sql(JOBS[name](spark, sample_data), STATEMENTS[name.upper()], sample_data) > 0
