@@ -5,16 +5,24 @@ return the columns they were given. Null ids, sources and other values pass thro
 columns are carried whatever their names, texts of any length are handled whole, and no rows give no rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.llm.frames import store
+from dockledger.llm.frames import WORD
 from dockledger.llm.mixing import mix_documents
 from dockledger.llm.packing import pack_pieces
 from dockledger.llm.quality import drop_low_quality
 from dockledger.llm.queries import SEQUENCE_TOKENS, TRAINING_MIX, document_pieces, read_table
 from dockledger.llm.simhash import drop_near_duplicates
-from dockledger.llm.substring_dedup import remove_repeats
+from dockledger.llm.substring_dedup import RepeatSearch, remove_repeats
+from dockledger.sources.workspace import output_folder
+
+# A repeat is a passage if it has this many words or, for text without spaces, this many bytes.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 400
+
+# Short enough to find such a passage even if its words average only three letters.
+PASSAGE_SEARCH = RepeatSearch(window=200)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeat of 400 bytes or more, and drop the documents that this empties. Null texts stay."""
-    return _recounted(remove_repeats(docs))
+    """Cut out every occurrence of a repeated passage, and drop the documents that this empties. Null texts stay."""
+    return _recounted(remove_repeats(docs, PASSAGE_SEARCH, only=_is_passage))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,14 +59,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each writes the new folder `<output>/<name>` for the next to read."""
+    docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, output)
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
+def _is_passage(text: Column) -> Column:
+    return (F.octet_length(text) >= PASSAGE_BYTES) | (F.regexp_count(text, F.lit(WORD)) >= PASSAGE_WORDS)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring n_chars, where there is such a column, in line with the changed texts."""
     kind = dict(docs.dtypes).get("n_chars")

@@ -11,7 +11,7 @@ One index of a whole corpus fits nowhere, so the corpus is divided in a way that
    longest is the window itself, under which nothing is crowded.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -84,17 +84,26 @@ def find_repeats(
 
 
 def remove_repeats(
-    documents: DataFrame, search: RepeatSearch = RepeatSearch(), *, text_column: str = "text"
+    documents: DataFrame,
+    search: RepeatSearch = RepeatSearch(),
+    *,
+    text_column: str = "text",
+    only: Callable[[Column], Column] = lambda span_text: F.lit(True),
 ) -> DataFrame:
     """The documents with the spans of `find_repeats` cut out, and any character that a span cuts through.
 
-    A document left with only white space is dropped. Those without spans, null texts among them, and all
-    other columns stay as they are.
+    A span whose text fails the test `only` stays. A document left with only white space is dropped. Those
+    without spans, null texts among them, and all other columns stay as they are.
     """
+
+    def to_cut(data: Column) -> Column:
+        return F.filter("spans", lambda span: only(_bytes_between(data, span["start"], span["end"]).cast("string")))
+
     untouched = F.size("spans") == 0
     shortened = _joined(F.transform(_kept_parts(), _whole_characters))
     text = F.when(untouched, F.col("row")[text_column]).otherwise(shortened)
-    rows = _with_spans(documents, text_column, search).select("row", "spans", evaluated_once(text=text))
+    marked = _with_spans(documents, text_column, search).withColumn("spans", bind(F.col("data"), to_cut))
+    rows = marked.select("row", "spans", evaluated_once(text=text))
     return unpack_rows(rows.where(untouched | F.col("text").rlike(r"\S")), {text_column: F.col("text")})
 
 
@@ -240,7 +249,11 @@ def _union_of(runs: Column) -> Column:
 def _kept_parts() -> Column:
     starts = F.array_prepend(F.col("spans")["end"], F.lit(0).cast("bigint"))
     ends = F.array_append(F.col("spans")["start"], F.octet_length("data").cast("bigint"))
-    return bind(F.col("data"), lambda data: F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a)))
+    return bind(F.col("data"), lambda data: F.zip_with(starts, ends, lambda a, b: _bytes_between(data, a, b)))
+
+
+def _bytes_between(data: Column, start: Column, end: Column) -> Column:
+    return F.substring(data, start + 1, end - start)
 
 
 def _whole_characters(part: Column) -> Column:

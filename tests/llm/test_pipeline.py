@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from dockledger.llm.frames import store
 from tests.llm.corpora import documents, odd_rows, prose, words_of
+from tests.support import assert_same_rows, tuples
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -40,3 +41,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_passage_of_over_fifty_short_words_goes_and_a_shorter_repeat_stays(spark, tmp_path):
+    passage, phrase = (" ".join(f"{letter}{n:03}" for n in range(words)) for letter, words in (("a", 51), ("b", 50)))
+    rows = [(n, f"{n} {repeat} {n}", None) for n, repeat in enumerate([passage, passage, phrase, phrase])]
+    kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), str(tmp_path))
+    assert_same_rows(tuples(kept, "text"), [("00",), ("11",), (rows[2][1],), (rows[3][1],)])
