@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockledger.functions.filters import TimeWindow
 from dockledger.loads.slices import LoadSource
@@ -97,6 +98,7 @@ class Loader:
         self.empty_snapshots = empty_snapshots
         self.control = ControlTable(spark, f"{folder}/registry")
         self._windows = WindowLog(spark, f"{folder}/registry/windows")
+        self._written_schemas: dict[PlannedLoad, StructType] = {}
 
     def run(self, today: date) -> list[LoadResult]:
         """Load every active entry once, side by side. One that fails does not stop the others."""
@@ -153,6 +155,7 @@ class Loader:
     def write(self, load: PlannedLoad) -> bool:
         """Store one load's rows; False if there are none. Repeating it changes nothing."""
         rows = self.cleansed(load)
+        self._written_schemas[load] = rows.schema
         if load.window is None:
             return replace_snapshot(rows, load.target_path, skip_if_empty=not self.empty_snapshots)
         if load.key_columns:
@@ -172,7 +175,7 @@ class Loader:
     def stored(self, load: PlannedLoad) -> DataFrame:
         """Everything that the entry's target holds."""
         read = read_stored if load.window else read_snapshot
-        return read(self.spark, load.target_path, self.cleansed(load).schema)
+        return read(self.spark, load.target_path, self._written_schemas.get(load) or self.cleansed(load).schema)
 
     def window_starts(self, load: PlannedLoad) -> dict[date, date]:
         """Every day that the entry's target has been loaded for, with the start of a window over it."""

@@ -46,7 +46,7 @@ class ReceiptReturnMatch(StreamJob):
         returns = (
             dated.where(F.col("transaction_type") == RETURN)
             .withColumn("period", F.explode(F.array(period - 1, period)))
-            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
             .transform(
                 pick,
                 *key,

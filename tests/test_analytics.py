@@ -268,7 +268,10 @@ def test_only_lines_in_transit_can_be_overdue(spark, make_data):
     )
     assert_same_rows(
         in_transit_by_lane(spark, make_data(inv_transfer_order_lines=lines), today=NOON.date()),
-        [(None, None, "In Transit Shipped", 3, 3, 8, 1, at("2025-07-31 23:59")), (None, None, "CLOSED", 1, 0, 0, 0, None)],
+        [
+            (None, None, "In Transit Shipped", 3, 3, 8, 1, at("2025-07-31 23:59")),
+            (None, None, "CLOSED", 1, 0, 0, 0, None),
+        ],
     )
 
 
@@ -311,8 +314,8 @@ def test_a_month_without_receipts_has_no_return_rate(spark, make_data):
         ("RETURN TO VENDOR", "2025-02-01", 1),
         vendor_id=1,
     )
-    parties = table("party_id party_name", (8, "b"), (8, "B"))
-    data = make_data(rcv_transactions=transactions, poz_suppliers=table("vendor_id party_id", (1, 8)), hz_parties=parties)
+    suppliers, parties = table("vendor_id party_id", (1, 8)), table("party_id party_name", (8, "b"), (8, "B"))
+    data = make_data(rcv_transactions=transactions, poz_suppliers=suppliers, hz_parties=parties)
     assert_same_rows(
         supplier_return_rates(spark, data),
         [(1, date(2025, 1, 1), "B", 2, 1, 4, 6, 1.5), (1, date(2025, 2, 1), "B", 0, 1, 0, 1, None)],

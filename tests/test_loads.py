@@ -164,10 +164,10 @@ def test_every_report_loads_and_an_outage_leaves_no_hole(spark, sample_data, out
         summary = reports_load_all(spark, sample_data, today=today, output=str(out))
     assert dict(tuples(summary, "target_table", "outcome")) == dict.fromkeys(REPORTS, "loaded")
     returns = spark.read.parquet(f"{out}/loaded_reports/tables/vendor_returns")
-    expected = f"SELECT transaction_date, transaction_date::DATE AS day FROM ({VENDOR_RETURNS}) WHERE day >= '2025-04-01'"
+    expected = f"SELECT transaction_date, transaction_date::DATE AS day FROM ({VENDOR_RETURNS})"
     assert_same_rows(
         tuples(returns.where("transaction_date <= '2025-07-31 00:00:00'"), "transaction_date", "load_day"),
-        database(sample_data).sql(expected).fetchall(),
+        database(sample_data).sql(expected).filter("day >= '2025-04-01'").fetchall(),
     )
 
 

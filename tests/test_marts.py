@@ -16,7 +16,7 @@ from dockledger.operators.columns import SchemaMismatch
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.schemas import EXTRACT_COLUMNS
 from tests.payloads import envelope, read_answer, responses
-from tests.support import assert_matches_sql, assert_same_rows, at, database, table, tuples, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, database, movements, table, tuples, write_tables
 
 RECORDS_PER_RESPONSE = 1_000_000
 

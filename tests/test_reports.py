@@ -55,7 +55,9 @@ def test_conversions_and_categories_multiply_an_item(spark, make_data):
         inv_uom_class_conversions=table(
             "inventory_item_id conversion_rate", (1, 3), (1, 4), (2, 7), from_uom_class="Count"
         ),
-        egp_item_cat_assignments=table("inventory_item_id organization_id category_id", (1, 1, 5), (1, 1, 6), (2, 2, 5)),
+        egp_item_cat_assignments=table(
+            "inventory_item_id organization_id category_id", (1, 1, 5), (1, 1, 6), (2, 2, 5)
+        ),
         egp_categories_vl=table("category_id category_name", (5, "Bolts")),
     )
     shown = "inventory_item_id lot_control_status sales_account conversion_rate intraclass_conv category_name"
@@ -91,7 +93,9 @@ def return_data(make_data):
         egp_system_items=ITEMS,
         inv_org_parameters_v=table("organization_id business_unit_id", (1, 4)),
         fun_all_business_units_v=table("bu_id bu_name", (4, "North")),
-        hr_all_organization_units_f_vl=table("organization_id name", (1, "Plant"), (1, "Plant"), (2, "Old"), (2, "New")),
+        hr_all_organization_units_f_vl=table(
+            "organization_id name", (1, "Plant"), (1, "Plant"), (2, "Old"), (2, "New")
+        ),
     )
 
 
