@@ -5,6 +5,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -79,6 +80,11 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten().view(pa.large_binary()), pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string, the same in every task."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False)), np.uint64, len(strings))
+
+
 def dictionary_codes(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct values, and for each value its place among them."""
     encoded = values.dictionary_encode()

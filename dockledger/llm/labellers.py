@@ -9,9 +9,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from dockledger.llm.arrays import dictionary_codes, differs_from_previous, flat_bytes, owners, scramble, split_words
+from dockledger.llm.arrays import (
+    dictionary_codes,
+    differs_from_previous,
+    flat_bytes,
+    owners,
+    scramble,
+    split_words,
+    string_hashes,
+)
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
@@ -37,10 +44,9 @@ class Words:
         distinct, codes = dictionary_codes(words)
         data, offsets = flat_bytes(distinct)
         kinds = _KIND_OF_BYTE[data]
-        spellings = map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False))
 
         self.text = owners(self.count)
-        self.hash = np.fromiter(spellings, np.uint64, len(distinct))[codes]
+        self.hash = string_hashes(distinct)[codes]
         self.length = np.add.reduceat(data >> 6 != 0b10, offsets[:-1], dtype=np.int64)[codes]
         self.kinds = np.bitwise_or.reduceat(kinds, offsets[:-1])[codes]
         self.last_kind = kinds[offsets[1:] - 1][codes]

@@ -124,7 +124,8 @@ def classify_quality(
     replaced. No rows give no rows.
     """
     model = model or train_quality_model(documents, text_column=text_column)
-    return documents.withColumn("score", model.score(named(text_column))).withColumn("keep", F.col("score") >= keep_from)
+    scored = documents.withColumn("score", model.score(named(text_column)))
+    return scored.withColumn("keep", F.col("score") >= keep_from)
 
 
 def drop_low_quality(

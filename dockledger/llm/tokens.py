@@ -7,7 +7,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +18,7 @@ from dockledger.llm.arrays import (
     list_array,
     offsets_of,
     ranges,
+    string_hashes,
     struct_array,
 )
 from dockledger.llm.frames import map_texts
@@ -93,7 +93,7 @@ class Encoder:
         """The number under which each word's ids are remembered."""
         if len(self._hashes) > _REMEMBERED_WORDS or len(self._ids) > 8 * _REMEMBERED_WORDS:
             self._forget()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+        hashes = string_hashes(words)
         order = np.argsort(hashes)
         hashes = hashes[order]
         places = np.searchsorted(self._hashes, hashes)

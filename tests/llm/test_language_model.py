@@ -73,7 +73,8 @@ def test_each_gate_learns_whom_to_trust_and_pooling_keeps_it():
 
 
 def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(spark):
-    found = tuples(score_documents(documents(spark, odd_rows()), F.lit(True), SMALL), "score", "bits_per_byte", "n_known")
+    scored = score_documents(documents(spark, odd_rows()), F.lit(True), SMALL)
+    found = tuples(scored, "score", "bits_per_byte", "n_known")
     spelled = [sum(len(word.encode()) + 1 for word in words_of(text)) + 1 for _, text, _ in odd_rows()]
     expected = sorted((-8 * size * math.log10(2), 8, 0) for size in spelled)
     assert np.array(sorted(found)) == pytest.approx(np.array(expected))

@@ -37,7 +37,9 @@ def assert_same_ids(texts: list[str], name: str = tokens.DEFAULT_VOCABULARY) ->
 def fewest_bins(lengths: list[int], capacity: int) -> int:
     states = {()}
     for length in lengths:
-        grown = ((*loads[:at], load + length, *loads[at + 1 :]) for loads in states for at, load in enumerate((*loads, 0)))
+        grown = (
+            (*loads[:at], load + length, *loads[at + 1 :]) for loads in states for at, load in enumerate((*loads, 0))
+        )
         states = {tuple(sorted(loads)) for loads in grown if max(loads) <= capacity}
     return min(map(len, states))
 
@@ -91,7 +93,8 @@ def test_a_search_cut_short_still_packs_everything_no_worse_than_best_fit():
 def test_documents_come_back_whole_from_their_sequences(spark):
     rows = [*((n, prose(n, 3 * n), "a") for n in range(60)), *odd_rows()]
     packed = pack_pieces(tokens.tokenize_into_pieces(documents(spark, rows), 256, end_id=0), 256)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     assert sorted(sequences) == list(range(len(sequences))) and max(map(len, sequences.values())) == 256
 
     pieces, layout = [], defaultdict(list)

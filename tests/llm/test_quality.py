@@ -32,7 +32,8 @@ def test_several_labellers_object_to_each_kind_of_junk_and_none_to_prose():
 def test_accuracy_on_hand_labels_that_training_never_saw(spark, sample_data):
     corpus = read_table(spark, sample_data, "documents")
     model = train_quality_model(corpus, training_rows=500)
-    judged = tuples(classify_quality(corpus, model).join(read_table(spark, sample_data, "labels"), "doc_id"), "quality", "keep")
+    labels = read_table(spark, sample_data, "labels")
+    judged = tuples(classify_quality(corpus, model).join(labels, "doc_id"), "quality", "keep")
     assert np.mean([keep for quality, keep in judged if quality]) >= 0.98
     assert np.mean([keep for quality, keep in judged if not quality]) <= 0.1
 

@@ -12,7 +12,8 @@ from dockledger.llm.suffixes import burrows_wheeler, merge_transforms
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows, tuples
 
-SHARDS = st.lists(st.lists(st.text("ab\0", max_size=30).map(str.encode), min_size=1, max_size=4), min_size=1, max_size=4)
+STRINGS = st.text("ab\0", max_size=30).map(str.encode)
+SHARDS = st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4)
 
 
 def transform(strings: list[bytes]) -> np.ndarray:
@@ -42,7 +43,9 @@ def found(spark, rows: list[tuple], search: RepeatSearch) -> list[tuple]:
 @given(SHARDS, st.integers(1, 12))
 def test_merged_transforms_are_the_transform_of_all_strings(shards, depth):
     strings, transforms = [string for shard in shards for string in shard], [transform(shard) for shard in shards]
-    suffixes = sorted((s[at:], n, s[at - 1] + 1 if at else 0) for n, s in enumerate(strings) for at in range(len(s) + 1))
+    suffixes = sorted(
+        (s[at:], n, s[at - 1] + 1 if at else 0) for n, s in enumerate(strings) for at in range(len(s) + 1)
+    )
     interleave, _ = merge_transforms(transforms, 32)
     assert np.concatenate(transforms)[interleave].tolist() == [before for _, _, before in suffixes]
 
