@@ -73,6 +73,13 @@ def struct_array(**fields: pa.Array | np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def ascii_lower(texts: pa.Array) -> pa.Array:
+    """The texts' bytes with A to Z in lower case. Arrow's own kernel garbles a slice that has been cast."""
+    data, offsets = flat_bytes(texts)
+    is_capital = data - np.uint8(ord("A")) < 26
+    return binary_array(data + is_capital * np.uint8(ord("a") - ord("A")), offsets)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words between ASCII white space of all texts, as bytes, and how many each text has."""
     trimmed = pc.ascii_trim_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))

@@ -18,6 +18,7 @@ import xxhash
 
 from dockledger.llm.arrays import (
     ODD_MULTIPLIER,
+    ascii_lower,
     binary_array,
     dictionary_codes,
     differs_from_previous,
@@ -49,7 +50,7 @@ _GIVEN_BYTES[[ord(STEP), ord(WORD), ord(STRETCH), ord(DIGEST)]] = 3, 2, 2, _UNIT
 
 def split_into_units(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The units of some texts, and for each occurrence of one its place among them and its text."""
-    words, counts = split_words(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())))
+    words, counts = split_words(ascii_lower(texts))
     words, codes = dictionary_codes(words)
     data, offsets = flat_bytes(words)
     ends, sizes, bounds = offsets[1:], np.diff(offsets), offsets_of(counts)
