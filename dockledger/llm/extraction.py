@@ -5,14 +5,14 @@ several distinct pages share are neighbours. Blocks that such runs cover are boi
 runs stay. Repetition cannot expose reader comments, or the menu of a host with one page, so what is left
 is then checked against the markup.
 
-Articles repeat too, as copies and quotations, so how many pages make boilerplate depends on the place:
+No task holds a large host. It is hashed into slices, and its counts are still exact (Savasere et al., 1995):
 
-- Outside a page's body, and at either end of a body that is not marked as such, two pages suffice.
-- Inside an unmarked body it takes half of the host's pages, and inside a marked article nearly all.
-- A body that would lose most of its text by the two-page or the marked rule is a near copy, and stays.
+1. Each slice's suffix array reports the runs that repeat there. That misses at most one page a slice.
+2. The runs that could thus be frequent on the host are counted again in all its slices.
+3. The frequent ones, the host's template, are looked up in every page.
 
-A large host is hashed into slices of about `slice_bytes`. Each is a uniform share of the host's pages, so
-the host's template shows in every slice in the same proportion.
+Articles repeat too, as copies and quotations, so how many pages make boilerplate depends on the place, and
+a block of a page's body goes only if more pages have it than have that body.
 """
 
 from dataclasses import dataclass
@@ -20,34 +20,51 @@ from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockledger.llm.arrays import covered_spans, dictionary_codes, offsets_of, owners, ranges, split_words
-from dockledger.llm.frames import store, text_of
+from dockledger.llm.arrays import (
+    dictionary_codes,
+    differs_from_previous,
+    offsets_of,
+    owners,
+    scramble,
+    split_words,
+    string_hashes,
+)
+from dockledger.llm.frames import map_texts, store, text_of
 from dockledger.llm.html_blocks import UNMARKED, visible_blocks
 from dockledger.llm.suffixes import repeated_intervals, suffix_array, with_end_marks
 from dockledger.operators.columns import named
+from dockledger.session import shuffle_partitions
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
+_BLOCKS = "array<struct<text: string, zone: tinyint>>"
+_RUN_COUNTS = "host string, run bigint, pages bigint"
 _RESULT = "text string, n_chars bigint, repeated_chars bigint, marked_chars bigint"
-_BLOCK_MARK = "\x00 "
-_LEAST_PAGES_PER_SLICE = 16
 _LEAST_PAGES_IN_ARTICLE = 4
 
-Page = list[tuple[str, int]]
-
 
 @dataclass(frozen=True)
 class BoilerplateRule:
-    """A repeat is `run_tokens` long at least, and a block goes if repeats cover `covered_share` of it."""
+    """A repeat is `run_tokens` long at least, and a block goes if repeats cover `covered_share` of it.
+
+    They must be on two pages, and on a share of the host's pages: `share_at_edges` outside the body and at the
+    ends of a body that is not marked as such, `share_in_body` inside that, and `share_in_article` inside a marked
+    one. A task holds about `slice_pages` at a time, which changes no result.
+    """
 
     run_tokens: int = 6
     covered_share: float = 0.8
-    share_of_pages: float = 0.5
-    share_of_pages_in_article: float = 0.8
-    slice_bytes: int = 2 << 20
+    share_at_edges: float = 0.02
+    share_in_body: float = 0.5
+    share_in_article: float = 0.8
+    slice_pages: int = 100
+
+    def __post_init__(self) -> None:
+        if self.share_at_edges * self.slice_pages < 2:
+            raise ValueError("a slice must be large enough to show the rarest boilerplate twice")
 
 
 def extract_main_text(
@@ -62,94 +79,157 @@ def extract_main_text(
 
     `repeated_chars` were removed as repeats, and `marked_chars` afterwards for their markup. Null or empty
     html gives empty text, and long pages are read whole. A page whose url is null or names no host is judged
-    alone. Repeated rows, and any pages with the same body, count as one page and each keep their text. Ids may
-    be null, other columns are ignored, and no rows give no rows.
+    alone. Repeated rows, and any pages with the same body, each keep their text. Ids may be null, other columns
+    are ignored, and no rows give no rows.
     """
-    rows = pages.select(named(id_column), named(url_column), text_of(html_column)).toDF("id", "url", "html")
+    rows = pages.select(named(id_column), named(url_column), named(html_column)).toDF("id", "url", "html")
     rows = rows.withColumn("host", F.regexp_extract(F.lower(text_of("url")), _HOST, 1))
-    by_bytes = F.ceil(F.sum(F.octet_length("html") + F.octet_length("url")) / rule.slice_bytes)
-    slices = F.least(by_bytes, F.floor(F.count("*") / _LEAST_PAGES_PER_SLICE)).alias("slices")
-    large_hosts = store(rows.groupBy("host").agg(slices).where(F.col("slices") > 1))
-
-    draw = F.xxhash64("id", "url", "html")
-    part = F.when(F.col("host") == "", draw).otherwise(F.pmod(draw, F.coalesce("slices", F.lit(1))))
-    schema = StructType([rows.schema["id"], rows.schema["url"], *StructType.fromDDL(_RESULT)])
-    return (
-        rows.join(large_hosts, "host", "left")
-        .withColumn("slice", part)
+    sizes = rows.groupBy("host").agg(F.count("*").alias("host_pages"))
+    hosts = store(sizes.withColumn("slices", F.greatest(F.floor(F.col("host_pages") / rule.slice_pages), F.lit(1))))
+
+    # The three passes read one shuffle, so every page is parsed and moved once.
+    part = F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("slices", F.lit(1)))
+    sliced = (
+        rows.join(hosts.where(F.col("slices") > 1), "host", "left")
+        .select("id", "url", "host", part.alias("slice"), map_texts(_parse, _BLOCKS, F.col("html")).alias("blocks"))
         .groupBy("host", "slice")
-        .applyInArrow(lambda host: _extract_host(host, rule), schema)
-        .withColumnRenamed("id", id_column)
     )
+    reported = sliced.applyInArrow(lambda own: _Slice(own, rule).repeated_runs(), _RUN_COUNTS)
+    candidates = _frequent_runs(reported, hosts, rule, unreported=F.col("slices") - 1)
+    counted = sliced.cogroup(candidates).applyInArrow(lambda own, runs: _Slice(own, rule).count(runs), _RUN_COUNTS)
+    templates = _frequent_runs(counted, hosts, rule, unreported=F.lit(0))
+    schema = StructType([rows.schema["id"], rows.schema["url"], *StructType.fromDDL(_RESULT)])
+    texts = sliced.cogroup(templates).applyInArrow(lambda own, runs: _Slice(own, rule).extract(runs), schema)
+    return texts.withColumnRenamed("id", id_column)
 
 
 def pages_sharing(stream: np.ndarray, page_of: np.ndarray, run_tokens: int) -> np.ndarray:
-    """For each place in a host's stream, on how many distinct pages the run that starts there occurs."""
+    """For each place in a stream, on how many distinct pages the run that starts there occurs."""
     order, common = suffix_array(stream, run_tokens)
     ranks, run = repeated_intervals(common, run_tokens)
-    places, pages = order[ranks], page_of.max() + 1
-    occurrences = np.sort(run * pages + page_of[places])
-    pages_of_run = np.bincount(occurrences[np.diff(occurrences, prepend=-1) > 0] // pages)
     sharing = np.ones(len(stream), np.int64)
-    sharing[places] = pages_of_run[run]
+    sharing[order[ranks]] = _distinct_pages(run, page_of[order[ranks]])[run]
     return sharing
 
 
-def _extract_host(host: pa.Table, rule: BoilerplateRule) -> pa.Table:
-    pages = [visible_blocks(html.decode(errors="replace")) for html in host["html"].cast(pa.large_binary()).to_pylist()]
-    covered = _covered_blocks(pages, rule)
-    bounds = pairwise(offsets_of([len(page) for page in pages]))
-    texts, repeated, marked = zip(*(_main_text(page, *covered[:, a:b]) for page, (a, b) in zip(pages, bounds)))
-    results = {"text": texts, "n_chars": list(map(len, texts)), "repeated_chars": repeated, "marked_chars": marked}
-    return pa.table({"id": host["id"], "url": host["url"], **results})
-
-
-def _body_zone(page: Page) -> int:
-    return max([UNMARKED, *(zone for _, zone in page)])
-
-
-def _covered_blocks(pages: list[Page], rule: BoilerplateRule) -> np.ndarray:
-    """Three flags for every block: covered by runs of two pages, of many pages, and of nearly all."""
-    words, block_tokens = split_words(pa.array([_BLOCK_MARK + text for page in pages for text, _ in page], pa.string()))
-    page_blocks = np.array([len(page) for page in pages])
-    block_bounds = offsets_of(block_tokens)
-    page_tokens = np.diff(block_bounds[offsets_of(page_blocks)])
-
-    bodies: dict[tuple[str, ...], int] = {}
-    body_of_page = [
-        bodies.setdefault(tuple(text for text, zone in page if zone == body), len(bodies))
-        for page, body in zip(pages, map(_body_zone, pages))
-    ]
-    stream = with_end_marks(dictionary_codes(words)[1], page_tokens)
-    sharing = pages_sharing(stream, np.repeat(body_of_page, page_tokens + 1), rule.run_tokens)
-
-    # Each earlier page's end mark moves a block one place on in the stream.
-    block_starts = block_bounds[:-1] + owners(page_blocks)
-    many = max(2, rule.share_of_pages * len(bodies))
-    nearly_all = max(_LEAST_PAGES_IN_ARTICLE, rule.share_of_pages_in_article * len(bodies))
-    flags = []
-    for least_pages in (2, many, nearly_all):
-        starts, ends = covered_spans(sharing >= least_pages, rule.run_tokens)
-        covered = ranges(starts, ends - starts)
-        tokens = np.searchsorted(covered, block_starts + block_tokens) - np.searchsorted(covered, block_starts)
-        flags.append(tokens >= rule.covered_share * block_tokens)
-    return np.array(flags)
-
-
-def _main_text(page: Page, on_two: np.ndarray, on_many: np.ndarray, on_nearly_all: np.ndarray) -> tuple[str, int, int]:
-    """The text of a page, and how many characters it lost to repeats and to the markup check."""
-    sizes, body_zone = np.array([len(text) for text, _ in page], np.int64), _body_zone(page)
-    in_body = np.array([zone == body_zone for _, zone in page], bool)
-    boilerplate = on_two & ~in_body
-    if body_zone == UNMARKED:
-        boilerplate |= on_many
-        unique = in_body & ~on_two
-        doubtful = ~(np.logical_or.accumulate(unique) & np.logical_or.accumulate(unique[::-1])[::-1])
-    else:
-        doubtful = on_nearly_all
-    left = in_body & ~boilerplate
-    if 2 * sizes[left & doubtful].sum() <= sizes[left].sum():
-        boilerplate |= left & doubtful
-
-    text = "\n\n".join(text for text, _ in compress(page, in_body & ~boilerplate))
-    return text, int(sizes[boilerplate].sum()), int(sizes[~in_body & ~boilerplate].sum())
+def _distinct_pages(run: np.ndarray, page: np.ndarray) -> np.ndarray:
+    """From the run and the page of each occurrence, the number of pages of each run."""
+    pages = page.max(initial=0) + 1
+    occurrences = np.sort(run * pages + page)
+    return np.bincount(occurrences[differs_from_previous(occurrences)] // pages)
+
+
+def _parse(pages: pa.Array) -> pa.Array:
+    blocks = (visible_blocks(html.decode(errors="replace")) for html in pages.to_pylist())
+    return pa.array(blocks, pa.list_(pa.struct({"text": pa.string(), "zone": pa.int8()})))
+
+
+def _frequent_runs(counts: DataFrame, hosts: DataFrame, rule: BoilerplateRule, unreported: Column) -> GroupedData:
+    """For every slice, one row with the sorted runs that may be frequent on its host, and their pages.
+
+    Each is on at least half of `share_at_edges` of the pages, so they are at most 2 / share_at_edges times
+    as many as the tokens of the host's average page, however large the host is.
+    """
+    least_pages = F.greatest(F.col("host_pages") * rule.share_at_edges, F.lit(2))
+    per_host = (
+        counts.where(F.col("host") != "")
+        .groupBy("host", "run")
+        .agg(F.sum("pages").alias("pages"))
+        .join(hosts, "host")
+        .where(F.col("pages") + unreported >= least_pages)
+        .groupBy(hosts.columns)
+        .agg(F.sort_array(F.collect_list(F.struct("run", "pages"))).alias("runs"))
+    )
+    # The row is copied in two steps, so that no task writes it for all slices of a huge host.
+    tasks, last = shuffle_partitions(counts.sparkSession), F.col("slices") - 1
+    firsts = per_host.withColumn("slice", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(tasks - 1)))))
+    spread = firsts.repartition(tasks, "host", "slice")
+    return spread.withColumn("slice", F.explode(F.sequence("slice", last, F.lit(tasks)))).groupBy("host", "slice")
+
+
+class _Slice:
+    """Some pages of one host as a stream of tokens: a mark before each block, and an end mark after each page."""
+
+    def __init__(self, pages: pa.Table, rule: BoilerplateRule):
+        self.pages, self.rule = pages, rule
+        blocks = pages["blocks"].combine_chunks()
+        self.texts, self.zones = blocks.flatten().flatten()
+        self.page_bounds = offsets_of(blocks.value_lengths().to_numpy())
+        words, block_words = split_words(self.texts)
+        spellings, codes = dictionary_codes(words)
+        self.block_tokens = block_words + 1
+        page_tokens = np.diff(offsets_of(self.block_tokens)[self.page_bounds])
+        self.stream = with_end_marks(np.insert(codes + 1, offsets_of(block_words)[:-1], 0), page_tokens)
+        self.page_of = owners(page_tokens + 1)
+
+        # Token numbers differ from slice to slice, so runs are known outside by a hash of their words.
+        marks = np.array([0] * len(pages) + [1], np.uint64)
+        tokens = np.concatenate([marks, string_hashes(spellings)])[self.stream]
+        hashes = np.zeros(len(tokens), np.uint64)
+        for ahead in range(rule.run_tokens):
+            hashes = scramble(hashes) + np.roll(tokens, -ahead)
+        self.run_at = hashes.view(np.int64)
+
+    def repeated_runs(self) -> pa.Table:
+        sharing = pages_sharing(self.stream, self.page_of, self.rule.run_tokens)
+        runs, first = np.unique(self.run_at[sharing > 1], return_index=True)
+        return self._run_counts(runs, sharing[sharing > 1][first])
+
+    def count(self, candidates: pa.Table) -> pa.Table:
+        runs, _, places, run = self._occurrences(candidates)
+        pages = _distinct_pages(run, self.page_of[places])
+        return self._run_counts(runs[np.flatnonzero(pages)], pages[pages > 0])
+
+    def extract(self, template: pa.Table) -> pa.Table:
+        spread, host_pages = self._pages_of_blocks(template), max(template["host_pages"].to_pylist(), default=0)
+        blocks, zones, results = self.texts.to_pylist(), self.zones.to_numpy(), []
+        sizes = np.fromiter(map(len, blocks), np.int64)
+        for own in (slice(*bounds) for bounds in pairwise(self.page_bounds)):
+            body_zone = zones[own].max(initial=UNMARKED)
+            in_body, repeated = zones[own] == body_zone, spread[own] > 0
+            if repeated[in_body].any():
+                body = sizes[own][in_body], spread[own][in_body]
+                repeated[in_body] = _boilerplate_in_body(*body, host_pages, body_zone != UNMARKED, self.rule)
+            text = "\n\n".join(compress(blocks[own], in_body & ~repeated))
+            results.append((text, len(text), sizes[own][repeated].sum(), sizes[own][~in_body & ~repeated].sum()))
+        names = ["id", "url", "text", "n_chars", "repeated_chars", "marked_chars"]
+        return pa.table([self.pages["id"], self.pages["url"], *zip(*results)], names)
+
+    def _run_counts(self, runs: np.ndarray, pages: np.ndarray) -> pa.Table:
+        return pa.table({"host": pa.repeat(self.pages["host"][0], len(runs)), "run": runs, "pages": pages})
+
+    def _occurrences(self, frequent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The host's runs and their pages, and for each occurrence of one here its place and which one it is."""
+        runs, pages = (field.to_numpy() for field in frequent["runs"].combine_chunks().flatten().flatten())
+        run = np.searchsorted(runs, self.run_at)
+        places = np.flatnonzero(run < len(runs))
+        places = places[runs[run[places]] == self.run_at[places]]
+        return runs, pages, places, run[places]
+
+    def _pages_of_blocks(self, template: pa.Table) -> np.ndarray:
+        """For each block, the most pages for which the runs that are on that many still cover it; else zero."""
+        _, pages, places, run = self._occurrences(template)
+        of_token = np.zeros(len(self.stream), np.int64)
+        for ahead in range(self.rule.run_tokens):
+            of_token[places + ahead] = np.maximum(of_token[places + ahead], pages[run])
+        of_token = of_token[self.stream >= len(self.pages)]
+        block_floor = owners(self.block_tokens) * (pages.max(initial=0) + 1)
+        ascending = np.sort(block_floor + of_token) - block_floor
+        needed = np.ceil(self.rule.covered_share * self.block_tokens).astype(np.int64)
+        return ascending[offsets_of(self.block_tokens)[1:] - needed]
+
+
+def _boilerplate_in_body(
+    sizes: np.ndarray, pages: np.ndarray, host_pages: int, is_marked: bool, rule: BoilerplateRule
+) -> np.ndarray:
+    """Which blocks of a body go, from their sizes and the number of pages that have each."""
+
+    def commoner_than_most_of(text: np.ndarray) -> np.ndarray:
+        return pages > np.quantile(pages[text], 0.5, weights=sizes[text], method="inverted_cdf")
+
+    if is_marked:
+        nearly_all = max(_LEAST_PAGES_IN_ARTICLE, rule.share_in_article * host_pages)
+        return (pages >= nearly_all) & commoner_than_most_of(np.ones(len(pages), bool))
+    everywhere = (pages >= rule.share_in_body * host_pages) & (pages > pages.min())
+    own = ~commoner_than_most_of(~everywhere)
+    return everywhere | ~(np.logical_or.accumulate(own) & np.logical_or.accumulate(own[::-1])[::-1])

@@ -8,13 +8,14 @@ from dockledger.llm.html_blocks import visible_blocks
 from dockledger.llm.suffixes import with_end_marks
 from dockledger.session import local_rows
 from tests.llm.corpora import prose, with_clashing_columns
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 MENU, NOTICE, QUOTE, ADVERT = (prose(seed, 12) for seed in (-1, -2, -3, -4))
 
 
 def extract(spark, rows: list[tuple], rule: BoilerplateRule = BoilerplateRule()):
-    return extract_main_text(with_clashing_columns(local_rows(spark, rows, "page_id long, url string, html string")), rule)
+    pages = local_rows(spark, rows, "page_id long, url string, html string")
+    return extract_main_text(with_clashing_columns(pages), rule)
 
 
 def divs(*blocks: str) -> str:
@@ -49,8 +50,8 @@ def test_shared_runs_equal_brute_force(pages, run):
     assert pages_sharing(stream, np.repeat(np.arange(len(pages)), sizes + 1), run).tolist() == expected
 
 
-@pytest.mark.parametrize("slice_bytes", [1 << 20, 30_000])
-def test_repeats_alone_find_a_template_that_no_markup_reveals(spark, slice_bytes):
+@pytest.mark.parametrize("slice_pages", [1000, 20])
+def test_repeats_alone_find_a_template_that_no_markup_reveals(spark, slice_pages):
     bodies = [[story(n)[0], *[QUOTE] * (n % 10 == 0), story(n)[1]] for n in range(200)]
     rows = [
         (n, f"https://news.example/{n}", divs(MENU, *[ADVERT] * (n % 4 == 0), body[0], NOTICE, *body[1:], MENU))
@@ -58,10 +59,22 @@ def test_repeats_alone_find_a_template_that_no_markup_reveals(spark, slice_bytes
     ]
     rows.append((200, "https://other.example/", divs(MENU)))
     expected = [(n, "\n\n".join(body), 0) for n, body in enumerate([*bodies, [MENU]])]
-    found = extract(spark, rows, BoilerplateRule(slice_bytes=slice_bytes))
+    found = extract(spark, rows, BoilerplateRule(share_at_edges=0.1, slice_pages=slice_pages))
     assert_same_rows(tuples(found, "page_id", "text", "marked_chars"), expected)
 
 
+def test_pages_are_counted_exactly_over_all_slices_of_a_host_and_parsed_once(spark):
+    # Of 1000 pages 20 make boilerplate. Spread over ten slices, some of those are alone in theirs.
+    adverts = [ADVERT] * 20 + [QUOTE] * 19 + [""] * 961
+    rows = [(n, "https://big.example/", divs(advert, *story(n))) for n, advert in enumerate(adverts)]
+    found = extract(spark, rows)
+    assert_same_rows(
+        [(row.page_id, row.text) for row in found.collect()],
+        [(n, "\n\n".join([QUOTE] * (advert == QUOTE) + story(n))) for n, advert in enumerate(adverts)],
+    )
+    assert physical_plan(found).partition("Initial Plan")[0].count("ArrowEvalPython") == 1
+
+
 def test_copies_and_quotations_keep_their_articles_but_a_notice_in_all_of_them_goes(spark):
     bodies = [story(0)] * 20 + [[*story(0), "Updated."], *([*story(n), QUOTE] for n in (1, 2)), story(3), story(4)]
     rows = [(n, "http://a.example", f"<article>{divs(*body, NOTICE)}</article>") for n, body in enumerate(bodies)]
@@ -80,8 +93,8 @@ def test_markup_removes_what_does_not_repeat(spark):
 
 def test_odd_pages(spark):
     long = prose(5, 50_000)
-    pages = [(1, None, None), (2, "", ""), (None, "no address", MENU), (3, None, MENU), (4, "//h", "<div>" * 5000 + long)]
-    pages += [(5, "http://b.example", divs(*story(1)))] * 2
+    pages = [(1, None, None), (2, "", ""), (None, "no address", MENU), (3, None, MENU)]
+    pages += [(4, "//h", "<div>" * 5000 + long), *[(5, "http://b.example", divs(*story(1)))] * 2]
     texts = ["", "", MENU, MENU, long, *["\n\n".join(story(1))] * 2]
     expected = [(page_id, url, text, len(text)) for (page_id, url, _), text in zip(pages, texts)]
     assert_same_rows(tuples(extract(spark, pages), "page_id", "url", "text", "n_chars"), expected)
