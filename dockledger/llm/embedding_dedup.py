@@ -10,7 +10,8 @@ The number of dealings and the collision count are both derived from the recall
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +27,22 @@ from dockledger.operators.joins import splittable
 # Half the window, in standard deviations of the projected gap between two vectors at the threshold.
 _WINDOW_DEVIATIONS = 1.5
 _ROUNDING_ROOM = 1e-9
+_LINKS = "node binary, n_links bigint, root binary"
 
 
 @dataclass(frozen=True)
 class CollisionSearch:
-    """What to look for. `recall` is the chance of finding a pair at the threshold; closer pairs do better."""
+    """What to look for. `recall` is the chance of finding a pair at the threshold; closer pairs do better.
+
+    `dealings_at_once` is how many copies of the vectors are in the shuffle at a time. It changes no result.
+    """
 
     threshold: float = 0.95
     recall: float = 0.999
     projections: int = 32
     cell_rows: int = 512
     block_rows: int = 1024
+    dealings_at_once: int = 3
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -82,7 +88,7 @@ def embedding_groups(
     rows = rows.withColumn("node", F.when(_has_direction(F.col("vector")), row_key(rows.select("vector"))))
     copies = F.count("*").alias("copies")
     distinct = store(rows.dropna(subset="node").groupBy("node").agg(F.first("vector").alias("vector"), copies))
-    found = store(_search(distinct, search))
+    found = _search(distinct, search)
 
     degrees = (
         found.select("node", "n_links")
@@ -135,14 +141,18 @@ def _search(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
             cells[lengths == length] = sides @ (1 << np.arange(cuts))
         return list_array(cells.ravel(), np.full(len(vectors), dealings))
 
-    members = (
-        store(distinct.withColumn("cells", cells_of("vector")).withColumn("length", F.size("vector")))
-        .select("*", F.posexplode("cells").alias("dealing", "cell"))
-        .withColumn("bucket", F.concat_ws(":", "length", "dealing", "cell"))
-        .drop("length", "cell")
-    )
-    tiles = into_tiles(members, search.block_rows).groupBy(*TILE)
-    return tiles.applyInArrow(lambda tile: _link_tile(tile, search), "node binary, n_links bigint, root binary")
+    def links_in(numbers: tuple[int, ...]) -> DataFrame:
+        members = dealt.withColumn("dealing", F.explode(F.lit(list(numbers)))).select(
+            *distinct.columns,
+            "dealing",
+            F.slice("cells", 1, "dealing").alias("earlier_cells"),
+            F.concat_ws(":", F.size("vector"), "dealing", F.get("cells", "dealing")).alias("bucket"),
+        )
+        tiles = into_tiles(members, search.block_rows).groupBy(*TILE)
+        return store(tiles.applyInArrow(lambda tile: _link_tile(tile, search), _LINKS))
+
+    dealt = store(distinct.withColumn("cells", cells_of("vector")))
+    return reduce(DataFrame.union, map(links_in, batched(range(dealings), search.dealings_at_once)))
 
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -164,8 +174,8 @@ def _link_tile(tile: pa.Table, search: CollisionSearch) -> pa.Table:
     queries, others, candidates = queries[asking], others[asked], candidates[np.ix_(asking, asked)]
 
     # A pair counts only in the first dealing that brings it together.
-    cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    for earlier in cells.T[:dealing]:
+    cells = tile["earlier_cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), dealing)
+    for earlier in cells.T:
         candidates &= earlier[queries, None] != earlier[others]
     rows, columns = np.nonzero(candidates & (units[queries] @ units[others].T >= search.threshold))
     one, other = queries[rows], others[columns]

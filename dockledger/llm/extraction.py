@@ -15,6 +15,7 @@ Articles repeat too, as copies and quotations, so how many pages make boilerplat
 a block of a page's body goes only if more pages have it than have that body.
 """
 
+import zlib
 from dataclasses import dataclass
 from itertools import compress, pairwise
 
@@ -40,7 +41,7 @@ from dockledger.operators.columns import named
 from dockledger.session import shuffle_partitions
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-_BLOCKS = "array<struct<text: string, zone: tinyint>>"
+_BLOCKS = "struct<lines: binary, zones: array<tinyint>>"
 _RUN_COUNTS = "host string, run bigint, pages bigint"
 _RESULT = "text string, n_chars bigint, repeated_chars bigint, marked_chars bigint"
 _LEAST_PAGES_IN_ARTICLE = 4
@@ -120,8 +121,13 @@ def _distinct_pages(run: np.ndarray, page: np.ndarray) -> np.ndarray:
 
 
 def _parse(pages: pa.Array) -> pa.Array:
-    blocks = (visible_blocks(html.decode(errors="replace")) for html in pages.to_pylist())
-    return pa.array(blocks, pa.list_(pa.struct({"text": pa.string(), "zone": pa.int8()})))
+    """Each page's blocks as lines, compressed because their shuffle is read three times, and their zones."""
+    packed = []
+    for html in pages.to_pylist():
+        blocks = visible_blocks(html.decode(errors="replace"))
+        lines = "\n".join(text for text, _ in blocks).encode()
+        packed.append((zlib.compress(lines, zlib.Z_BEST_SPEED), [zone for _, zone in blocks]))
+    return pa.array(packed, pa.struct({"lines": pa.binary(), "zones": pa.list_(pa.int8())}))
 
 
 def _frequent_runs(counts: DataFrame, hosts: DataFrame, rule: BoilerplateRule, unreported: Column) -> GroupedData:
@@ -152,10 +158,10 @@ class _Slice:
 
     def __init__(self, pages: pa.Table, rule: BoilerplateRule):
         self.pages, self.rule = pages, rule
-        blocks = pages["blocks"].combine_chunks()
-        self.texts, self.zones = blocks.flatten().flatten()
-        self.page_bounds = offsets_of(blocks.value_lengths().to_numpy())
-        words, block_words = split_words(self.texts)
+        lines, zones = pages["blocks"].combine_chunks().flatten()
+        self.blocks = [block for page in lines.to_pylist() for block in zlib.decompress(page).splitlines()]
+        self.zones, self.page_bounds = zones.flatten().to_numpy(), offsets_of(zones.value_lengths().to_numpy())
+        words, block_words = split_words(pa.array(self.blocks, pa.large_binary()))
         spellings, codes = dictionary_codes(words)
         self.block_tokens = block_words + 1
         page_tokens = np.diff(offsets_of(self.block_tokens)[self.page_bounds])
@@ -182,7 +188,7 @@ class _Slice:
 
     def extract(self, template: pa.Table) -> pa.Table:
         spread, host_pages = self._pages_of_blocks(template), max(template["host_pages"].to_pylist(), default=0)
-        blocks, zones, results = self.texts.to_pylist(), self.zones.to_numpy(), []
+        blocks, zones, results = list(map(bytes.decode, self.blocks)), self.zones, []
         sizes = np.fromiter(map(len, blocks), np.int64)
         for own in (slice(*bounds) for bounds in pairwise(self.page_bounds)):
             body_zone = zones[own].max(initial=UNMARKED)

@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from dockledger.llm.frames import keyed_rows, one_per_key, row_key, store
 from dockledger.operators.columns import named
 from dockledger.operators.ordering import accumulate
+from dockledger.session import shuffle_partitions
 
 BUCKET_BYTES = 8 << 20
 
@@ -52,7 +53,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int, *, seed: int = 0, bucket_b
     else:
         counted = one_per_key(keyed).join(tally.drop("size"), "key")
     schema = StructType([keyed.schema["row"], StructField("place", LongType())])
-    placed = scattered(counted).join(firsts, "bucket").groupBy("bucket").applyInArrow(shuffled, schema)
+    # Buckets are dealt to the tasks in turn. Hashing them would give some tasks several times their share.
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = scattered(counted).join(firsts, "bucket").withColumn("task", (F.col("bucket") % tasks).cast("int"))
+    placed = dealt.repartitionById(tasks, "task").groupBy("task", "bucket").applyInArrow(shuffled, schema)
 
     shard = F.call_function("div", F.col("place") * shards, F.lit(total))
     slot = F.col("place") - F.call_function("div", shard * total + shards - 1, F.lit(shards))
