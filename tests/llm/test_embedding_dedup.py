@@ -60,6 +60,16 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert sum(links[n] for n in range(1000, 1500)) == 0
 
 
+@pytest.mark.parametrize("dealings_at_once", [2, 100])
+def test_a_pair_that_many_dealings_bring_together_is_one_link(spark, dealings_at_once):
+    draw = np.random.default_rng(3)
+    base = units(draw.standard_normal((100, 64)))
+    rows = embeddings(spark, enumerate(np.vstack([base, at_cosine(base, 0.999, draw)]).tolist()))
+    search = CollisionSearch(cell_rows=50, dealings_at_once=dealings_at_once)
+    assert search.dealing_shape(200)[0] > 2
+    assert_same_rows(embedding_groups(rows, search), [(n, 1, n % 100, n < 100) for n in range(200)])
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     usable = [(10, [1e300, 1e300]), (11, [1e-300, 1e-300]), (None, [1.0, 1.0]), (12, [1.0] * 3), (12, [1.0] * 3)]

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dockledger.llm.sharding import shuffle_into_shards, write_shards
+from dockledger.session import shuffle_partitions
 from tests.llm.corpora import documents, odd_rows
 from tests.support import assert_same_rows, tuples
 
@@ -34,6 +35,14 @@ def test_the_order_is_random_and_depends_only_on_rows_and_seed(spark):
     assert abs(np.corrcoef(first, range(3000))[0, 1]) < 0.06 and abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.06
 
 
+def test_every_task_gets_an_even_share_of_the_buckets(spark):
+    tasks, bucket_rows = shuffle_partitions(spark), 1000
+    rows = spark.range(2 * tasks * bucket_rows - 1)
+    placed = shuffle_into_shards(rows, 4, bucket_bytes=8 * bucket_rows)
+    loads = Counter(tuples(placed.select(F.spark_partition_id().alias("task")), "task"))
+    assert list(loads.values()) == pytest.approx([2 * bucket_rows] * tasks, rel=0.1)
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_fewer_rows_than_shards(spark, out, count):
     stored = write_shards(documents(spark, odd_rows()[:count]), str(out), 24)
