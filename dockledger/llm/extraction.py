@@ -5,11 +5,11 @@ several distinct pages share are neighbours. Blocks that such runs cover are boi
 runs stay. Repetition cannot expose reader comments, or the menu of a host with one page, so what is left
 is then checked against the markup.
 
-No task holds a large host. It is hashed into slices, and its counts are still exact (Savasere et al., 1995):
+No task holds a large host. It is hashed into slices, and its counts are still exact:
 
-1. Each slice's suffix array reports the runs that repeat there. That misses at most one page a slice.
-2. The runs that could thus be frequent on the host are counted again in all its slices.
-3. The frequent ones, the host's template, are looked up in every page.
+1. The slices compare short hashes of all their runs, in buckets. A run whose short hash is alone is in no other slice.
+2. Each slice's suffix array counts the pages of the other runs and of its own repeats. Buckets add them up by run.
+3. The runs on two pages or more go back to the slices that have them, and are looked up in every page.
 
 Articles repeat too, as copies and quotations, so how many pages make boilerplate depends on the place, and
 a block of a page's body goes only if more pages have it than have that body.
@@ -21,7 +21,7 @@ from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,42 +30,45 @@ from dockledger.llm.arrays import (
     differs_from_previous,
     offsets_of,
     owners,
+    ranges,
     scramble,
     split_words,
     string_hashes,
 )
+from dockledger.llm.elias_fano import PACKED, pack, pack_counts, unpack, unpack_counts
 from dockledger.llm.frames import map_texts, store, text_of
 from dockledger.llm.html_blocks import UNMARKED, visible_blocks
 from dockledger.llm.suffixes import repeated_intervals, suffix_array, with_end_marks
 from dockledger.operators.columns import named
-from dockledger.session import shuffle_partitions
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _BLOCKS = "struct<lines: binary, zones: array<tinyint>>"
-_RUN_COUNTS = "host string, run bigint, pages bigint"
 _RESULT = "text string, n_chars bigint, repeated_chars bigint, marked_chars bigint"
 _LEAST_PAGES_IN_ARTICLE = 4
+_SLICES_PER_BUCKET = 8
+
+# Runs that share a short hash by chance are told apart by their whole hashes, so this changes no result.
+_SHORT_HASHES_PER_PAGE = 1 << 14
 
 
 @dataclass(frozen=True)
 class BoilerplateRule:
     """A repeat is `run_tokens` long at least, and a block goes if repeats cover `covered_share` of it.
 
-    They must be on two pages, and on a share of the host's pages: `share_at_edges` outside the body and at the
-    ends of a body that is not marked as such, `share_in_body` inside that, and `share_in_article` inside a marked
-    one. A task holds about `slice_pages` at a time, which changes no result.
+    Outside the body, and at the ends of a body that is not marked as such, two pages of a host of any size suffice.
+    Inside that body they must be on `share_in_body` of the host's pages, and in a marked one on `share_in_article`.
+    A task holds about `slice_pages` at a time, which changes no result.
     """
 
     run_tokens: int = 6
     covered_share: float = 0.8
-    share_at_edges: float = 0.02
     share_in_body: float = 0.5
     share_in_article: float = 0.8
     slice_pages: int = 100
 
     def __post_init__(self) -> None:
-        if self.share_at_edges * self.slice_pages < 2:
-            raise ValueError("a slice must be large enough to show the rarest boilerplate twice")
+        if self.slice_pages < 1:
+            raise ValueError("a slice must hold at least one page")
 
 
 def extract_main_text(
@@ -90,17 +93,21 @@ def extract_main_text(
 
     # The three passes read one shuffle, so every page is parsed and moved once.
     part = F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("slices", F.lit(1)))
+    blocks = map_texts(_parse, _BLOCKS, F.col("html"))
     sliced = (
         rows.join(hosts.where(F.col("slices") > 1), "host", "left")
-        .select("id", "url", "host", part.alias("slice"), map_texts(_parse, _BLOCKS, F.col("html")).alias("blocks"))
+        .select("id", "url", *hosts.columns, part.alias("slice"), blocks.alias("blocks"))
         .groupBy("host", "slice")
     )
-    reported = sliced.applyInArrow(lambda own: _Slice(own, rule).repeated_runs(), _RUN_COUNTS)
-    candidates = _frequent_runs(reported, hosts, rule, unreported=F.col("slices") - 1)
-    counted = sliced.cogroup(candidates).applyInArrow(lambda own, runs: _Slice(own, rule).count(runs), _RUN_COUNTS)
-    templates = _frequent_runs(counted, hosts, rule, unreported=F.lit(0))
+    hashes = sliced.applyInArrow(lambda own: _Slice(own, rule).short_hashes(), _lists("runs") + ", first_rank bigint")
+    shared = hashes.groupBy("host", "bucket").applyInArrow(_shared_hashes, _lists("ranks")).groupBy("host", "slice")
+    counts = sliced.cogroup(shared).applyInArrow(
+        lambda own, runs: _Slice(own, rule).count(runs), _lists("runs", "ranks", "pages")
+    )
+    totals = counts.groupBy("host", "bucket").applyInArrow(_repeated_runs, _lists("ranks", "pages"))
+    repeats = totals.groupBy("host", "slice")
     schema = StructType([rows.schema["id"], rows.schema["url"], *StructType.fromDDL(_RESULT)])
-    texts = sliced.cogroup(templates).applyInArrow(lambda own, runs: _Slice(own, rule).extract(runs), schema)
+    texts = sliced.cogroup(repeats).applyInArrow(lambda own, runs: _Slice(own, rule).extract(runs), schema)
     return texts.withColumnRenamed("id", id_column)
 
 
@@ -130,27 +137,33 @@ def _parse(pages: pa.Array) -> pa.Array:
     return pa.array(packed, pa.struct({"lines": pa.binary(), "zones": pa.list_(pa.int8())}))
 
 
-def _frequent_runs(counts: DataFrame, hosts: DataFrame, rule: BoilerplateRule, unreported: Column) -> GroupedData:
-    """For every slice, one row with the sorted runs that may be frequent on its host, and their pages.
+def _lists(*names: str) -> str:
+    """The schema of what passes between a slice and a bucket. A rank is a run's place among those of its slice."""
+    return ", ".join(["host string, slice bigint, bucket bigint", *(f"{name} {PACKED}" for name in names)])
 
-    Each is on at least half of `share_at_edges` of the pages, so they are at most 2 / share_at_edges times
-    as many as the tokens of the host's average page, however large the host is.
-    """
-    least_pages = F.greatest(F.col("host_pages") * rule.share_at_edges, F.lit(2))
-    per_host = (
-        counts.where(F.col("host") != "")
-        .groupBy("host", "run")
-        .agg(F.sum("pages").alias("pages"))
-        .join(hosts, "host")
-        .where(F.col("pages") + unreported >= least_pages)
-        .groupBy(hosts.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("run", "pages"))).alias("runs"))
-    )
-    # The row is copied in two steps, so that no task writes it for all slices of a huge host.
-    tasks, last = shuffle_partitions(counts.sparkSession), F.col("slices") - 1
-    firsts = per_host.withColumn("slice", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(tasks - 1)))))
-    spread = firsts.repartition(tasks, "host", "slice")
-    return spread.withColumn("slice", F.explode(F.sequence("slice", last, F.lit(tasks)))).groupBy("host", "slice")
+
+def _shared_hashes(bucket: pa.Table) -> pa.Table:
+    """Of each slice's runs in a bucket, those whose short hash comes more than once."""
+    hashes, sizes = unpack(bucket["runs"])
+    _, code, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    ranks, shared = ranges(bucket["first_rank"].to_numpy(), sizes), times[code] > 1
+    senders, sizes = _senders(bucket, owners(sizes)[shared])
+    return pa.table({**senders, "ranks": pack(ranks[shared], sizes)})
+
+
+def _repeated_runs(bucket: pa.Table) -> pa.Table:
+    """Of each slice's runs in a bucket, those that several pages of the host have, and how many have them."""
+    (runs, sizes), (ranks, _) = unpack(bucket["runs"]), unpack(bucket["ranks"])
+    _, run = np.unique(runs, return_inverse=True)
+    pages = np.bincount(run, unpack_counts(bucket["pages"])).astype(np.int64)[run]
+    senders, sizes = _senders(bucket, owners(sizes)[pages > 1])
+    return pa.table({**senders, "ranks": pack(ranks[pages > 1], sizes), "pages": pack_counts(pages[pages > 1], sizes)})
+
+
+def _senders(bucket: pa.Table, row_of: np.ndarray) -> tuple[dict[str, pa.ChunkedArray], np.ndarray]:
+    """From the row in which each of some runs came, the slices to answer and how many of the runs each gets."""
+    rows, sizes = np.unique(row_of, return_counts=True)
+    return {name: bucket[name].take(rows) for name in ("host", "slice", "bucket")}, sizes
 
 
 class _Slice:
@@ -158,6 +171,7 @@ class _Slice:
 
     def __init__(self, pages: pa.Table, rule: BoilerplateRule):
         self.pages, self.rule = pages, rule
+        self.host_pages, self.slices = pages["host_pages"][0].as_py() or len(pages), pages["slices"][0].as_py() or 1
         lines, zones = pages["blocks"].combine_chunks().flatten()
         self.blocks = [block for page in lines.to_pylist() for block in zlib.decompress(page).splitlines()]
         self.zones, self.page_bounds = zones.flatten().to_numpy(), offsets_of(zones.value_lengths().to_numpy())
@@ -174,20 +188,31 @@ class _Slice:
         hashes = np.zeros(len(tokens), np.uint64)
         for ahead in range(rule.run_tokens):
             hashes = scramble(hashes) + np.roll(tokens, -ahead)
-        self.run_at = hashes.view(np.int64)
-
-    def repeated_runs(self) -> pa.Table:
-        sharing = pages_sharing(self.stream, self.page_of, self.rule.run_tokens)
-        runs, first = np.unique(self.run_at[sharing > 1], return_index=True)
-        return self._run_counts(runs, sharing[sharing > 1][first])
-
-    def count(self, candidates: pa.Table) -> pa.Table:
-        runs, _, places, run = self._occurrences(candidates)
-        pages = _distinct_pages(run, self.page_of[places])
-        return self._run_counts(runs[np.flatnonzero(pages)], pages[pages > 0])
-
-    def extract(self, template: pa.Table) -> pa.Table:
-        spread, host_pages = self._pages_of_blocks(template), max(template["host_pages"].to_pylist(), default=0)
+        self.run_at = hashes
+
+        # One place of each distinct run, in the order of their hashes. Pages without a host share no runs.
+        within_page = np.arange(len(hashes)) + rule.run_tokens < np.cumsum(page_tokens + 1)[self.page_of]
+        places = np.flatnonzero(within_page & (pages["host"][0].as_py() != ""))
+        places = places[np.argsort(hashes[places])]
+        self.place_of = places[differs_from_previous(hashes[places])]
+        self.runs = hashes[self.place_of]
+
+    def short_hashes(self) -> pa.Table:
+        runs = self.runs if self.slices > 1 else self.runs[:0]
+        buckets, sizes = self._buckets(runs)
+        return pa.table({**buckets, "runs": pack(self._shortened(runs), sizes), "first_rank": offsets_of(sizes)[:-1]})
+
+    def count(self, shared: pa.Table) -> pa.Table:
+        pages = pages_sharing(self.stream, self.page_of, self.rule.run_tokens)[self.place_of]
+        may_repeat = pages > 1
+        may_repeat[unpack(shared["ranks"])[0]] = True
+        ranks = np.flatnonzero(may_repeat)
+        buckets, sizes = self._buckets(self.runs[ranks])
+        runs = {"runs": pack(self.runs[ranks], sizes), "ranks": pack(ranks, sizes)}
+        return pa.table({**buckets, **runs, "pages": pack_counts(pages[ranks], sizes)})
+
+    def extract(self, repeats: pa.Table) -> pa.Table:
+        spread = self._pages_of_blocks(repeats)
         blocks, zones, results = list(map(bytes.decode, self.blocks)), self.zones, []
         sizes = np.fromiter(map(len, blocks), np.int64)
         for own in (slice(*bounds) for bounds in pairwise(self.page_bounds)):
@@ -195,29 +220,38 @@ class _Slice:
             in_body, repeated = zones[own] == body_zone, spread[own] > 0
             if repeated[in_body].any():
                 body = sizes[own][in_body], spread[own][in_body]
-                repeated[in_body] = _boilerplate_in_body(*body, host_pages, body_zone != UNMARKED, self.rule)
+                repeated[in_body] = _boilerplate_in_body(*body, self.host_pages, body_zone != UNMARKED, self.rule)
             text = "\n\n".join(compress(blocks[own], in_body & ~repeated))
             results.append((text, len(text), sizes[own][repeated].sum(), sizes[own][~in_body & ~repeated].sum()))
         names = ["id", "url", "text", "n_chars", "repeated_chars", "marked_chars"]
         return pa.table([self.pages["id"], self.pages["url"], *zip(*results)], names)
 
-    def _run_counts(self, runs: np.ndarray, pages: np.ndarray) -> pa.Table:
-        return pa.table({"host": pa.repeat(self.pages["host"][0], len(runs)), "run": runs, "pages": pages})
-
-    def _occurrences(self, frequent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The host's runs and their pages, and for each occurrence of one here its place and which one it is."""
-        runs, pages = (field.to_numpy() for field in frequent["runs"].combine_chunks().flatten().flatten())
+    def _shortened(self, runs: np.ndarray) -> np.ndarray:
+        return runs // np.uint64(2**64 // (self.host_pages * _SHORT_HASHES_PER_PAGE) + 1)
+
+    def _buckets(self, runs: np.ndarray) -> tuple[dict[str, pa.Array], np.ndarray]:
+        """The buckets that some sorted runs go to, and how many each gets. A bucket is a range of hashes."""
+        width = _SLICES_PER_BUCKET * self.rule.slice_pages * _SHORT_HASHES_PER_PAGE
+        buckets, sizes = np.unique(self._shortened(runs).astype(np.int64) // width, return_counts=True)
+        sender = {name: pa.repeat(self.pages[name][0], len(buckets)) for name in ("host", "slice")}
+        return {**sender, "bucket": pa.array(buckets)}, sizes
+
+    def _occurrences(self, repeats: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The places here at which a repeated run starts, and for each the pages of the host that have it."""
+        runs, pages = self.runs[unpack(repeats["ranks"])[0]], unpack_counts(repeats["pages"])
+        order = np.argsort(runs)
+        runs, pages = runs[order], pages[order]
         run = np.searchsorted(runs, self.run_at)
         places = np.flatnonzero(run < len(runs))
         places = places[runs[run[places]] == self.run_at[places]]
-        return runs, pages, places, run[places]
+        return places, pages[run[places]]
 
-    def _pages_of_blocks(self, template: pa.Table) -> np.ndarray:
+    def _pages_of_blocks(self, repeats: pa.Table) -> np.ndarray:
         """For each block, the most pages for which the runs that are on that many still cover it; else zero."""
-        _, pages, places, run = self._occurrences(template)
+        places, pages = self._occurrences(repeats)
         of_token = np.zeros(len(self.stream), np.int64)
         for ahead in range(self.rule.run_tokens):
-            of_token[places + ahead] = np.maximum(of_token[places + ahead], pages[run])
+            of_token[places + ahead] = np.maximum(of_token[places + ahead], pages)
         of_token = of_token[self.stream >= len(self.pages)]
         block_floor = owners(self.block_tokens) * (pages.max(initial=0) + 1)
         ascending = np.sort(block_floor + of_token) - block_floor

@@ -59,22 +59,39 @@ def test_repeats_alone_find_a_template_that_no_markup_reveals(spark, slice_pages
     ]
     rows.append((200, "https://other.example/", divs(MENU)))
     expected = [(n, "\n\n".join(body), 0) for n, body in enumerate([*bodies, [MENU]])]
-    found = extract(spark, rows, BoilerplateRule(share_at_edges=0.1, slice_pages=slice_pages))
+    found = extract(spark, rows, BoilerplateRule(slice_pages=slice_pages))
     assert_same_rows(tuples(found, "page_id", "text", "marked_chars"), expected)
 
 
 def test_pages_are_counted_exactly_over_all_slices_of_a_host_and_parsed_once(spark):
-    # Of 1000 pages 20 make boilerplate. Spread over ten slices, some of those are alone in theirs.
+    # Spread over ten slices, some of the pages with an advert are alone in theirs.
     adverts = [ADVERT] * 20 + [QUOTE] * 19 + [""] * 961
     rows = [(n, "https://big.example/", divs(advert, *story(n))) for n, advert in enumerate(adverts)]
     found = extract(spark, rows)
     assert_same_rows(
         [(row.page_id, row.text) for row in found.collect()],
-        [(n, "\n\n".join([QUOTE] * (advert == QUOTE) + story(n))) for n, advert in enumerate(adverts)],
+        [(n, "\n\n".join(story(n))) for n in range(len(adverts))],
     )
     assert physical_plan(found).partition("Initial Plan")[0].count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("slice_pages", [1000, 100, 7])
+def test_two_pages_of_a_large_host_make_boilerplate_and_copies_keep_their_text(spark, slice_pages):
+    # Pages 2n and 2n + 1 share an advert. The last hundred are pairs of whole copies.
+    bodies = [story(n if n < 300 else n // 2 + 300) for n in range(400)]
+    adverts = [prose(5000 + n // 2, 12) if n < 300 else "" for n in range(400)]
+    rows = [(n, "https://big.example/", divs(adverts[n], *body)) for n, body in enumerate(bodies)]
+    found = extract(spark, rows, BoilerplateRule(slice_pages=slice_pages))
+    expected = [(n, "\n\n".join(body), len(adverts[n])) for n, body in enumerate(bodies)]
+    assert_same_rows(tuples(found, "page_id", "text", "repeated_chars"), expected)
+
+
+def test_runs_never_cross_the_end_of_a_page_or_link_pages_without_a_host(spark):
+    rows = [(n, "https://short.example/", divs("Not found") * (n % 3 > 0)) for n in range(30)]
+    rows += [(n, None, divs(MENU, *story(n))) for n in range(30, 40)]
+    assert tuples(extract(spark, rows, BoilerplateRule(slice_pages=2)), "repeated_chars") == [(0,)] * 40
+
+
 def test_copies_and_quotations_keep_their_articles_but_a_notice_in_all_of_them_goes(spark):
     bodies = [story(0)] * 20 + [[*story(0), "Updated."], *([*story(n), QUOTE] for n in (1, 2)), story(3), story(4)]
     rows = [(n, "http://a.example", f"<article>{divs(*body, NOTICE)}</article>") for n, body in enumerate(bodies)]
