@@ -37,7 +37,7 @@ from dockledger.llm.arrays import (
 )
 from dockledger.llm.elias_fano import PACKED, pack, pack_counts, unpack, unpack_counts
 from dockledger.llm.frames import map_texts, store, text_of
-from dockledger.llm.html_blocks import UNMARKED, visible_blocks
+from dockledger.llm.html_blocks import ARTICLE, UNMARKED, visible_blocks
 from dockledger.llm.suffixes import repeated_intervals, suffix_array, with_end_marks
 from dockledger.operators.columns import named
 
@@ -55,9 +55,9 @@ _SHORT_HASHES_PER_PAGE = 1 << 14
 class BoilerplateRule:
     """A repeat is `run_tokens` long at least, and a block goes if repeats cover `covered_share` of it.
 
-    Outside the body, and at the ends of a body that is not marked as such, two pages of a host of any size suffice.
-    Inside that body they must be on `share_in_body` of the host's pages, and in a marked one on `share_in_article`.
-    A task holds about `slice_pages` at a time, which changes no result.
+    Outside the body, and at the ends of an unmarked or <main> body, two pages of a host of any size suffice.
+    Further inside an unmarked body they must be on `share_in_body` of the host's pages; further inside <main>, and
+    anywhere in <article>, on `share_in_article`. A task holds about `slice_pages` at a time, which changes no result.
     """
 
     run_tokens: int = 6
@@ -220,7 +220,7 @@ class _Slice:
             in_body, repeated = zones[own] == body_zone, spread[own] > 0
             if repeated[in_body].any():
                 body = sizes[own][in_body], spread[own][in_body]
-                repeated[in_body] = _boilerplate_in_body(*body, self.host_pages, body_zone != UNMARKED, self.rule)
+                repeated[in_body] = _boilerplate_in_body(*body, self.host_pages, body_zone, self.rule)
             text = "\n\n".join(compress(blocks[own], in_body & ~repeated))
             results.append((text, len(text), sizes[own][repeated].sum(), sizes[own][~in_body & ~repeated].sum()))
         names = ["id", "url", "text", "n_chars", "repeated_chars", "marked_chars"]
@@ -260,16 +260,18 @@ class _Slice:
 
 
 def _boilerplate_in_body(
-    sizes: np.ndarray, pages: np.ndarray, host_pages: int, is_marked: bool, rule: BoilerplateRule
+    sizes: np.ndarray, pages: np.ndarray, host_pages: int, zone: int, rule: BoilerplateRule
 ) -> np.ndarray:
     """Which blocks of a body go, from their sizes and the number of pages that have each."""
 
     def commoner_than_most_of(text: np.ndarray) -> np.ndarray:
         return pages > np.quantile(pages[text], 0.5, weights=sizes[text], method="inverted_cdf")
 
-    if is_marked:
-        nearly_all = max(_LEAST_PAGES_IN_ARTICLE, rule.share_in_article * host_pages)
-        return (pages >= nearly_all) & commoner_than_most_of(np.ones(len(pages), bool))
+    nearly_all = max(_LEAST_PAGES_IN_ARTICLE, rule.share_in_article * host_pages)
+    on_nearly_all = (pages >= nearly_all) & commoner_than_most_of(np.ones(len(pages), bool))
+    if zone == ARTICLE:
+        return on_nearly_all
     everywhere = (pages >= rule.share_in_body * host_pages) & (pages > pages.min())
     own = ~commoner_than_most_of(~everywhere)
-    return everywhere | ~(np.logical_or.accumulate(own) & np.logical_or.accumulate(own[::-1])[::-1])
+    at_edges = ~(np.logical_or.accumulate(own) & np.logical_or.accumulate(own[::-1])[::-1])
+    return at_edges | (everywhere if zone == UNMARKED else on_nearly_all)

@@ -98,6 +98,13 @@ def test_copies_and_quotations_keep_their_articles_but_a_notice_in_all_of_them_g
     assert_same_rows(tuples(extract(spark, rows), "page_id", "text"), enumerate(map("\n\n".join, bodies)))
 
 
+def test_repeats_go_from_the_ends_of_a_main_element_but_quotations_and_copies_stay(spark):
+    bodies = [[story(n)[0], *[QUOTE] * (n < 3), story(n)[1]] for n in [0, 0, *range(18)]]
+    blocks = [[*[ADVERT] * (n < 5), *body, *[NOTICE] * (n in (7, 8))] for n, body in enumerate(bodies)]
+    rows = [(n, "http://a.example", f"<main>{divs(*page)}</main>") for n, page in enumerate(blocks)]
+    assert_same_rows(tuples(extract(spark, rows), "page_id", "text"), enumerate(map("\n\n".join, bodies)))
+
+
 def test_markup_removes_what_does_not_repeat(spark):
     html = (
         '<body class="has-sidebar"><header>Site</header><nav>Home</nav><div id="cookieBanner">Accept</div>'
