@@ -4,8 +4,10 @@
    is never collected, and gives the longest context its exact counts.
 2. The shorter contexts are counted into one hash table of fixed size.
 3. Many learners each adapt a mixer to their share of the chunks, and their weights are pooled.
-4. Every unit is given its code length, and each document adds up those of its units. The commonest units are
-   looked up in a broadcast of fixed size and all others by a join, which thus has no hot keys.
+4. Every unit is given its code length. The commonest are broadcast, and the others dealt into buckets.
+5. The texts are hashed into slices. Each sends its distinct pairs of words and its rare units to the buckets,
+   which thus have no hot keys, and gets back their counts over the corpus and their code lengths.
+6. Each word's spelling is mixed with what the word before predicts, by the weight that suits the training texts best.
 """
 
 import math
@@ -14,22 +16,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dockledger.llm.arrays import list_array, struct_array
-from dockledger.llm.context_mixing import DIGEST, STEP, WORD, BitTrie, Network, split_into_units
-from dockledger.llm.frames import map_texts, store, text_of, text_slices
+from dockledger.llm.arrays import dictionary_codes
+from dockledger.llm.context_mixing import DIGEST, WORD, BitTrie, Network, split_into_units
+from dockledger.llm.frames import row_key, store, text_of, text_slices
 from dockledger.llm.vectors import STRIPED_VECTOR, striped, sum_vectors
+from dockledger.llm.word_pairs import ANSWERS, QUESTIONS, TOTALS, TRUSTS, TextSlice, answer, bucket_of, unit_keys
 from dockledger.operators.columns import named
 from dockledger.operators.joins import splittable
 from dockledger.operators.ordering import number_rows
 
-# What a document adds up over its units.
-_TOTALS = ("bits", "n_bytes", "words", "known", "log_count")
-
 
 @dataclass(frozen=True)
 class ModelSize:
@@ -39,6 +39,7 @@ class ModelSize:
     common_units: int = 1 << 17
     chunk_units: int = 4096
     chunks_per_learner: int = 16
+    slice_bytes: int = 4 << 20
 
 
 def score_documents(
@@ -66,25 +67,22 @@ def score_documents(
     n_units, words, distinct_words = units.agg(
         F.count("*"), F.zeroifnull(F.sum(F.when(is_word, count))), F.count_if(is_word & (count > 0))
     ).first()
-    ends = rows.where(~F.col("held_out")).count()
-
-    spelled_bytes = F.when(_kind_is(STEP), 1).when(_kind_is(DIGEST), 0).otherwise(F.octet_length("unit") - 2)
-    per_unit = (F.col("bits"), spelled_bytes, is_word, is_word & (count > 0), is_word.cast("int") * F.log10(count + 1))
-    costs = _code_lengths(units, n_units, size).select(
-        "unit", "count", *(value.cast("double").alias(name) for name, value in zip(_TOTALS, per_unit))
-    )
+    ends, n_bytes = rows.agg(F.count_if(~F.col("held_out")), F.zeroifnull(F.sum(F.octet_length("text") + 1))).first()
+    costs = _code_lengths(units, n_units, size)
+    totals = store(_add_up_documents(rows, costs, ends, n_bytes // size.slice_bytes + 1, size.common_units))
+    bits = F.col("bits")[_best_trust(totals)]
 
-    n_tokens, train_tokens = F.col("words").cast("bigint") + 1, words + ends
+    train_tokens = words + ends
     log_mass = math.log10(train_tokens + distinct_words + (ends > 0) + 1)
-    return _add_up_documents(rows, costs, size.common_units).select(
+    return totals.select(
         F.col("id").alias(id_column),
         "held_out",
-        n_tokens.alias("n_tokens"),
-        (F.col("known").cast("bigint") + int(ends > 0)).alias("n_known"),
+        "n_tokens",
+        "n_known",
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("log_count") + math.log10(ends + 1) - n_tokens * log_mass).alias("base_score"),
-        (-F.col("bits") * math.log10(2)).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (F.col("log_count") - F.col("n_tokens") * log_mass).alias("base_score"),
+        (-bits * math.log10(2)).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
@@ -193,31 +191,44 @@ def _train(chunks: DataFrame, table: Broadcast, learners: int) -> Network:
     return network
 
 
-def _add_up_documents(rows: DataFrame, costs: DataFrame, common_units: int) -> DataFrame:
-    """Per document: id, held_out and the totals of its units' costs."""
+def _add_up_documents(rows: DataFrame, costs: DataFrame, ends: int, slices: int, common_units: int) -> DataFrame:
+    """Per document: id, held_out and `TOTALS`. There are as many buckets as slices."""
     commonest = costs.where(F.col("count") > 1).orderBy(F.desc("count"), "unit").limit(common_units)
-    common = rows.sparkSession.sparkContext.broadcast(commonest.drop("count").toArrow().combine_chunks())
-
-    def look_up(texts: pa.Array) -> pa.Array:
-        units, codes, text = split_into_units(texts)
-        entry = pc.index_in(units, common.value["unit"].cast(units.type)).fill_null(-1).to_numpy()[codes]
-        rare = entry < 0
-        rare_units = units.take(codes[rare][np.argsort(text[rare], kind="stable")]).cast(pa.binary())
-        rest = list_array(rare_units, np.bincount(text[rare], minlength=len(texts)))
-        entry, text = entry[~rare], text[~rare]
-        totals = {name: np.bincount(text, common.value[name].to_numpy()[entry], len(texts)) for name in _TOTALS}
-        return struct_array(**{name: total.astype(np.float64) for name, total in totals.items()}, rest=rest)
-
-    returns = f"struct<{''.join(f'{name}: double, ' for name in _TOTALS)}rest: array<binary>>"
-    looked_up = rows.select("id", "held_out", map_texts(look_up, returns, F.col("text")).alias("found"))
-    begun = store(looked_up.select("id", "held_out", "found.*", F.monotonically_increasing_id().alias("number")))
-    common.unpersist()
-
-    rest = (
-        begun.select("number", F.explode("rest").alias("unit"))
-        .join(costs, "unit")
-        .groupBy("number")
-        .agg(*(F.sum(name).alias(f"rest_{name}") for name in _TOTALS))
+    common = rows.sparkSession.sparkContext.broadcast(commonest.toArrow().combine_chunks())
+
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = unit_keys(batch["unit"])
+            columns = [bucket_of(keys, slices), keys.view(np.int64), batch["bits"]]
+            yield pa.record_batch(columns, ["bucket", "key", "bits"])
+
+    # Both passes read one shuffle, so every text is moved once.
+    distinct = _with_copies(rows)
+    sliced = distinct.withColumn("slice", F.pmod(F.xxhash64("key"), F.lit(slices))).drop("key").groupBy("slice")
+    questions = sliced.applyInArrow(lambda own: TextSlice(own, common.value).ask(slices), QUESTIONS)
+    buckets = costs.mapInArrow(address, "bucket bigint, key bigint, bits double").groupBy("bucket")
+    answers = questions.groupBy("bucket").cogroup(buckets).applyInArrow(answer, ANSWERS).groupBy("slice")
+    schema = StructType([*distinct.select("id", "held_out", "copies").schema, *StructType.fromDDL(TOTALS)])
+    totals = sliced.cogroup(answers).applyInArrow(
+        lambda own, answered: TextSlice(own, common.value).add_up(answered, ends), schema
     )
-    totals = ((F.col(name) + F.zeroifnull(f"rest_{name}")).alias(name) for name in _TOTALS)
-    return begun.drop("rest").join(rest, "number", "left").select("id", "held_out", *totals)
+    return totals.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
+
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """Each batch's identical rows as one, with a key and their number, so that a flood of them fills no slice."""
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first, copies = np.unique(dictionary_codes(batch["key"])[1], return_index=True, return_counts=True)
+            distinct = batch if len(first) == len(batch) else batch.take(first)
+            yield distinct.append_column("copies", pa.array(copies))
+
+    keyed = rows.withColumn("key", row_key(rows))
+    return keyed.mapInArrow(collapse, StructType([*keyed.schema, *StructType.fromDDL("copies bigint")]))
+
+
+def _best_trust(totals: DataFrame) -> int:
+    """Which of the `TRUSTS` gives the training texts their shortest code."""
+    lengths = (F.zeroifnull(F.sum(F.col("bits")[number])) for number in range(len(TRUSTS)))
+    return int(np.argmin(totals.where(~F.col("held_out")).agg(*lengths).first()))

@@ -1,5 +1,7 @@
 import math
+import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +56,20 @@ def test_scores_do_not_depend_on_partitions_or_on_how_much_is_broadcast(spark, s
     assert sorted(row.score for row in again) == pytest.approx(sorted(row.score for row in scores))
 
 
+def test_scores_do_not_depend_on_the_slices(spark, scores):
+    again = score_documents(documents(spark, corpus()), F.expr(HELD_OUT), replace(SMALL, slice_bytes=5000)).collect()
+    assert sorted(row.score for row in again) == pytest.approx(sorted(row.score for row in scores))
+
+
+def test_shuffled_or_repeated_words_cost_far_more_than_words_in_their_usual_order(spark):
+    # Made-up words that begin and end alike, so that only the whole word before tells which comes next.
+    words = [f"w{n:02}ing" for n in range(40)]
+    texts = [words, random.Random(0).sample(words, 40), words[:1] * 40]
+    rows = [(n, " ".join(text), "a") for n, text in [*enumerate(texts), *((n, words) for n in range(10, 40))]]
+    score = dict(tuples(score_documents(documents(spark, rows), F.expr(HELD_OUT), SMALL), "doc_id", "score"))
+    assert max(score[1], score[2]) < 3 * score[0] < 0
+
+
 def test_the_chances_of_all_next_bytes_add_up_to_one():
     draw = np.random.default_rng(0)
     trie = BitTrie(pa.array([WORD + b"a" + bytes([byte]) for byte in range(256)]), draw.integers(0, 9, 256))
