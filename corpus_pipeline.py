@@ -21,8 +21,8 @@ from dockledger.sources.workspace import output_folder
 PASSAGE_WORDS = 51
 PASSAGE_BYTES = 400
 
-# Short enough to find such a passage even if its words average only three letters.
-PASSAGE_SEARCH = RepeatSearch(window=200)
+# The shortest passage there can be: words of one byte, with one byte between them.
+PASSAGE_SEARCH = RepeatSearch(window=2 * PASSAGE_WORDS - 1)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

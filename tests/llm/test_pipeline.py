@@ -1,4 +1,5 @@
 from collections import Counter
+from string import ascii_letters
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,3 +49,10 @@ def test_a_passage_of_over_fifty_short_words_goes_and_a_shorter_repeat_stays(spa
     rows = [(n, f"{n} {repeat} {n}", None) for n, repeat in enumerate([passage, passage, phrase, phrase])]
     kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), str(tmp_path))
     assert_same_rows(tuples(kept, "text"), [("00",), ("11",), (rows[2][1],), (rows[3][1],)])
+
+
+def test_the_shortest_possible_passage_goes_and_one_word_less_stays(spark, tmp_path):
+    passage, phrase = " ".join(ascii_letters[:51]), " ".join(f"{n:02}" for n in range(50))
+    rows = [(n, f"{n}{repeat}{n}", None) for n, repeat in enumerate([passage, passage, phrase, phrase])]
+    kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), str(tmp_path))
+    assert_same_rows(tuples(kept, "text"), [("00",), ("11",), (rows[2][1],), (rows[3][1],)])
