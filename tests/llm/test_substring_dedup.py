@@ -1,15 +1,18 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
+from string import ascii_letters
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dockledger.llm.queries import repeated_passages
 from dockledger.llm.substring_dedup import RepeatSearch, find_repeats, remove_repeats
 from dockledger.llm.suffixes import burrows_wheeler, merge_transforms
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, odd_rows, prose, words_of
 from tests.support import assert_same_rows, tuples
 
 STRINGS = st.text("ab\0", max_size=30).map(str.encode)
@@ -92,5 +95,45 @@ def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
     assert_same_rows(tuples(kept, "doc_id", "text"), [(0, "xx"), (1, "yy"), (3, "untouched"), (4, None)])
 
 
+def test_passages_of_over_fifty_words_are_reported_even_if_shorter_than_the_window(spark, tmp_path):
+    shortest, fifty_words, unspaced = " ".join(ascii_letters[:51]), " ".join(f"é{n}" for n in range(50)), "z" * 400
+    twice_in_lines = f"{shortest} | {shortest}".replace(" ", "\n")
+    repeats = [shortest, shortest, fifty_words, fifty_words, unspaced, unspaced, twice_in_lines]
+    texts = [*(f"{n} {repeat} {n}" for n, repeat in enumerate(repeats)), None]
+    rows = documents(spark, [(n, text, None) for n, text in enumerate(texts)])
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    summary = repeated_passages(spark, str(tmp_path))
+
+    kept = [*texts[:4], "44", "55", texts[6], ""]
+    counts = [*[(0, 0, 51, 1)] * 2, *[(0, 0, 0, 0)] * 2, *[(402, 1, 0, 0)] * 2, (0, 0, 102, 2), (0, 0, 0, 0)]
+    assert summary.columns[:5] == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert_same_rows(
+        tuples(summary, "doc_id", "kept_sha256", "n_removed", "n_spans", "n_passage_words", "n_passages"),
+        [(n, sha256(text.encode()).hexdigest(), *counts[n]) for n, text in enumerate(kept)],
+    )
+
+
+def test_passages_equal_brute_force(spark):
+    rows, length = odd_rows(), 3
+    texts = [tuple(words_of(text)) for _, text, _ in rows]
+    seen = Counter(words[at : at + length] for words in texts for at in range(len(words) - length + 1))
+    expected = []
+    for (doc_id, _, _), words in zip(rows, texts):
+        covered = bytearray(len(words))
+        for at in range(len(words) - length + 1):
+            if seen[words[at : at + length]] > 1:
+                covered[at : at + length] = b"\1" * length
+        expected.append((doc_id, [match.span() for match in re.finditer(b"\x01+", covered)]))
+    results = tuples(find_repeats(documents(spark, rows), passage_words=length), "doc_id", "passages")
+    assert_same_rows([(doc_id, list(map(tuple, spans))) for doc_id, spans in results], expected)
+
+
+@pytest.mark.parametrize("excerpts", [0, 5])
+def test_copies_are_found_alone_and_with_excerpts_of_them(spark, excerpts):
+    text = prose(6, 400)
+    rows = [(1, text, "a"), (2, text, "a"), *((3 + n, text[n * 300 : n * 300 + 60], "a") for n in range(excerpts))]
+    assert_same_rows(found(spark, rows, RepeatSearch(window=60, shard_bytes=200)), plain_repeats(rows, 60))
+
+
 def test_no_rows(spark):
     assert found(spark, [], RepeatSearch()) == []
