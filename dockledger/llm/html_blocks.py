@@ -1,7 +1,8 @@
 """The visible blocks of text of one HTML page, with what the markup says about each."""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from html import unescape
 from html.parser import HTMLParser
 
 # Where a block stands, from never shown to marked as the article.
@@ -31,6 +32,16 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+[0-9]*|[A-Z]+(?![a-z])|[0-9]\w*")
 # An element that ends where the next of its kind begins.
 _SIBLINGS = frozenset("dd dt li td th tr".split())
 
+# Some text and then a well-formed tag: the text, an end tag's name, or a start tag's name, attributes and final slash.
+_SPACE, _TAG_NAME, _ATTRIBUTE_NAME = r"[ \t\n\r\f]", r"[a-zA-Z][-:a-zA-Z0-9]*+", r"[-:.@\w]++"
+_VALUE = r""""[^"]*+"|'[^']*+'|[^\s"'=<>]++"""
+_ATTRIBUTE = re.compile(rf"({_ATTRIBUTE_NAME})(?:=({_VALUE}))?")
+_ATTRIBUTES = rf"(?:{_SPACE}++{_ATTRIBUTE_NAME}(?:=(?:{_VALUE}))?)*"
+_TEXT_AND_TAG = re.compile(rf"([^<]*+)<(?:/({_TAG_NAME})|({_TAG_NAME})({_ATTRIBUTES}){_SPACE}*+(/?))>")
+
+# Elements in which "<" may be text. HTMLParser finds their ends.
+_RAW_TEXT = frozenset("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
+
 
 def visible_blocks(html: str) -> list[tuple[str, int]]:
     """(text, zone) in page order. References are decoded and white space is collapsed; any markup is accepted."""
@@ -41,12 +52,41 @@ def visible_blocks(html: str) -> list[tuple[str, int]]:
     return reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _QuickParser(HTMLParser):
+    """Reads a well-formed tag with one match where HTMLParser takes several, and leaves all other markup to it."""
+
+    def parse_starttag(self, start: int) -> int:
+        """Handle the well-formed tags from `start` on, with the text between them, and say where they end."""
+        end = start
+        while match := _TEXT_AND_TAG.match(self.rawdata, end):
+            text, closed, opened, attributes, slash = match.groups()
+            tag = (closed or opened).lower()
+            if opened and tag in _RAW_TEXT:
+                break
+            if text:
+                self.handle_data(unescape(text))
+            if opened:
+                self.handle_starttag(tag, _attribute_pairs(attributes) if attributes else [])
+            if closed or slash:
+                self.handle_endtag(tag)
+            end = match.end()
+        return end if end > start else super().parse_starttag(start)
+
+
+def _attribute_pairs(attributes: str) -> list[tuple[str, str | None]]:
+    pairs = []
+    for name, value in _ATTRIBUTE.findall(attributes):
+        unquoted = value[1:-1] if value.startswith(('"', "'")) else value
+        pairs.append((name.lower(), unescape(unquoted) if value else None))
+    return pairs
+
+
+class _BlockReader(_QuickParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[tuple[str, int]] = []
         # The open elements that are not inline, each with the zone of its content.
-        self._open, self._open_count = [("", UNMARKED)], Counter()
+        self._open, self._open_count = [("", UNMARKED)], defaultdict(int)
         self._parts, self._in_link, self._has_plain_text = [], False, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

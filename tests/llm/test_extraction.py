@@ -1,8 +1,12 @@
+from html.parser import HTMLParser
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dockledger.llm import html_blocks
 from dockledger.llm.extraction import BoilerplateRule, extract_main_text, pages_sharing
 from dockledger.llm.html_blocks import visible_blocks
 from dockledger.llm.suffixes import with_end_marks
@@ -40,6 +44,33 @@ def test_visible_blocks(html, blocks):
     assert [text for text, _ in visible_blocks(html)] == blocks
 
 
+def test_well_formed_tags_need_no_general_parsing():
+    html = """<MAIN><p id=a data-x='1 > 0'>a &amp; <a href=/b/>b</a><br />c<p hidden>d<p CLASS="&#97;d">e</p></MAIN>"""
+    with patch.object(HTMLParser, "parse_starttag", None), patch.object(HTMLParser, "parse_endtag", None):
+        assert visible_blocks(html) == [("a & b c", html_blocks.MAIN), ("e", html_blocks.FURNITURE)]
+
+
+# Markup made up for the test, much of it broken on purpose.
+TAGS = st.tuples(
+    st.sampled_from(["<", "<", "</", "</ "]),
+    st.sampled_from("p P a br li div nav main article script STYLE title x-y x_y".split()),
+    st.lists(
+        st.sampled_from([" class", " ID", " hidden", "=ad", "='ad'", '="&#97;d"', '=">"', '=""', *" \n\xa0=/'\""]),
+        max_size=4,
+    ).map("".join),
+    st.sampled_from([">", ">", "/>", ""]),
+).map("".join)
+TEXTS = st.sampled_from(["a", " b ", "\xa0", "&lt;", "&am", "<", ">", "'", "<!--", "-->", "<!doctype html>", "\x00"])
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(TAGS | TEXTS).map("".join))
+def test_any_markup_gives_the_blocks_that_the_general_parser_finds(html):
+    found = visible_blocks(html)
+    with patch.object(html_blocks._BlockReader, "parse_starttag", HTMLParser.parse_starttag):
+        assert found == visible_blocks(html)
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab", max_size=20), min_size=1, max_size=6), st.integers(1, 5))
 def test_shared_runs_equal_brute_force(pages, run):
