stock_daily_balance: drop copies and sum up days after one shuffle

Symptom: The daily balances shuffled 117 MB for 0.04 GB of movements.
Evidence: Three shuffles each moved most of the rows: 41 MB to drop copies, 45 MB to sum up days and 31 MB for the running sum, the last two with a net quantity that follows from inflow and outflow.
Fix: One shuffle by item, organisation and day serves the first two steps, and the net is derived after the last. A count beforehand keeps the steps apart where busy days would overload a task.
Effect: at 1 GB of input CPU 249 -> 315 s, shuffle 1.22 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 134 MB; at 6 GB of input CPU 1073 -> 872 s, shuffle 7.44 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 2.29 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 214 -> 252 s, shuffle 1.10 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.38 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockledger.functions.numbers import total
+from dockledger.functions.numbers import ADDABLE_TOTAL, total
 from dockledger.functions.times import day_of, month_of
 from dockledger.operators.groups import subtotals
 from dockledger.operators.ordering import accumulate
+from dockledger.session import shuffle_partitions
 from dockledger.sources.catalog import SourceTables
 from dockledger.sources.events import WORK_ORDER_SOURCE, distinct_movements
 
@@ -25,23 +26,42 @@ def daily_balances(movements: DataFrame) -> DataFrame:
     The running sum is taken over days, not movements, so its window is bounded by the calendar.
     """
     pair = [ITEM, "organization_id"]
-    needed = [*pair, "transaction_date", "transaction_quantity"]
     quantity, balance = F.col("transaction_quantity"), F.col("balance")
+    net = F.col("quantity_in").cast(ADDABLE_TOTAL) - F.col("quantity_out").cast(ADDABLE_TOTAL)
     by_day = Window.partitionBy(pair).orderBy("movement_day")
     return (
-        distinct_movements(movements.dropna(subset=needed), *needed)
-        .groupBy(*pair, day_of("transaction_date").alias("movement_day"))
+        _movements_by_day(movements, pair)
+        .groupBy(*pair, "movement_day")
         .agg(
             total(F.when(quantity > 0, quantity)).alias("quantity_in"),
             total(F.when(quantity < 0, -quantity)).alias("quantity_out"),
-            total(quantity).alias("net"),
         )
-        .withColumn("balance", F.sum("net").over(by_day))
+        # This is the window's shuffle, made here so that it need not carry the net quantity.
+        .repartition(*pair)
+        .withColumn("balance", F.sum(net).over(by_day))
         .withColumn("turned_negative", (balance < 0) & (F.lag(balance, default=0).over(by_day) >= 0))
-        .drop("net")
     )
 
 
+def _movements_by_day(movements: DataFrame, pair: list[str]) -> DataFrame:
+    """Each complete movement once, with its movement_day.
+
+    Copies share their pair and day, so one shuffle on those serves both to drop them and to sum up the days.
+    The rows that each task would get are counted at once. If busy days would overload one, the copies are
+    dropped in an even shuffle of their own.
+    """
+    needed, day = [*pair, "transaction_date", "transaction_quantity"], day_of("transaction_date")
+    complete = movements.dropna(subset=needed)
+    # A task that does both steps gets half the usual rows on average, and never more than the usual.
+    tasks = 2 * shuffle_partitions(movements.sparkSession)
+    loads = complete.groupBy(F.pmod(F.hash(*pair, day), F.lit(tasks))).count()
+    (overloaded,) = loads.agg(F.max("count") > 2 * F.sum("count") / tasks).first()
+    if overloaded:
+        return distinct_movements(complete, *needed).withColumn("movement_day", day)
+    together = complete.repartition(tasks, *pair, day).withColumn("movement_day", day)
+    return distinct_movements(together, *needed, "movement_day", by_sorting=True)
+
+
 def abc_classes(movements: DataFrame) -> DataFrame:
     """Items ranked by their number of outgoing movements, with cumulative share and class."""
     issues = movements.where(F.isnotnull(ITEM) & (F.col("transaction_quantity") < 0))

@@ -3,7 +3,7 @@
 The functions that take a log accept a stream as well as a table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.functions.text import upper_trim
@@ -29,9 +29,16 @@ STATUS_LANGUAGE = "US"
 EVENT_ORDER = ("status_change_date", "old_status_id", "new_status_id")
 
 
-def distinct_movements(movements: DataFrame, *columns: str) -> DataFrame:
-    """Each movement once. Rows that share an id are copies, so only the needed columns are shuffled."""
-    return movements.select("transaction_id", *columns).distinct()
+def distinct_movements(movements: DataFrame, *columns: str, by_sorting: bool = False) -> DataFrame:
+    """Each movement once. Rows that share an id are copies, so only the needed columns are shuffled.
+
+    If copies are already in the same task, `by_sorting` takes one sort there instead of two hash tables.
+    """
+    rows = movements.select("transaction_id", *columns)
+    if not by_sorting:
+        return rows.distinct()
+    copy = F.row_number().over(Window.partitionBy(rows.columns).orderBy("transaction_id"))
+    return rows.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
 
 
 def work_order_movements(movements: DataFrame) -> DataFrame:

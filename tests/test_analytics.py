@@ -51,6 +51,28 @@ def test_a_balance_turns_negative_once_until_it_recovers(spark, make_data):
     ]
 
 
+@pytest.mark.parametrize("other_items", [0, 10_000])
+def test_a_day_counts_each_complete_movement_once(spark, make_data, other_items):
+    columns = "transaction_id inventory_item_id organization_id transaction_date transaction_quantity"
+    busy_day = [(n, 1, 1, "2025-01-01 23:59", 2 if n % 2 else -3) for n in range(200)]
+    same_id = [(200, 1, 1, "2025-01-02 08:00", 50), (200, 1, 1, "2025-01-02 09:00", 50)]
+    odd = [(None, 1, 1, "2025-01-03", -1), (201, 1, 2, "2025-01-03", 0)]
+    incomplete = [(202, None, 1, "2025-01-04", 1), (203, 1, None, "2025-01-04", 1), (204, 1, 1, None, 1)]
+    rows = [*busy_day, *same_id, *odd, *incomplete, (205, 1, 1, "2025-01-04", None)]
+    rows += [(1000 + item, item, 3, "2025-01-01", 1) for item in range(other_items)]
+    assert_same_rows(
+        stock_daily_balance(spark, make_data(inv_material_txns=table(columns, *rows, *rows))),
+        [
+            (1, 1, date(2025, 1, 1), 200, 300, -100, True),
+            (1, 1, date(2025, 1, 2), 100, 0, 0, False),
+            (1, 1, date(2025, 1, 3), 0, 1, -1, True),
+            (1, 2, date(2025, 1, 3), 0, 0, 0, False),
+            *((item, 3, date(2025, 1, 1), 1, 0, 1, False) for item in range(other_items)),
+        ],
+    )
+    assert stock_daily_balance(spark, make_data()).count() == 0
+
+
 def test_a_class_ends_exactly_at_its_percentage(spark, make_data):
     issues = [(1,)] * 16 + [(2,)] * 3 + [(3,)]
     data = make_data(inv_material_txns=movements("inventory_item_id", *issues, transaction_quantity=-1))

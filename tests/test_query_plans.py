@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from dockledger.analytics.inventory import daily_balances
 from dockledger.functions.filters import TimeWindow
 from dockledger.ingest.records import report_payload_cells, report_schema_inference
 from dockledger.loads.drills import rolling_refresh_late_rows
@@ -99,6 +100,14 @@ def test_payloads_are_decoded_once_and_never_shuffled(spark, sample_data, as_if_
     assert "Exchange" not in plan.partition("Generate")[2]
 
 
+@pytest.mark.parametrize("on_one_day, shuffles", [(0, 2), (400, 3)])
+def test_stock_balances_save_a_shuffle_unless_a_day_would_overload_a_task(spark, make_data, on_one_day, shuffles):
+    items = [(max(n, on_one_day),) for n in range(2_000)]
+    common = {"organization_id": 1, "transaction_date": "2025-01-01", "transaction_quantity": 1}
+    tables = SourceTables(spark, make_data(inv_material_txns=movements("inventory_item_id", *items, **common)))
+    assert full_plan(spark, daily_balances(tables["inv_material_txns"])).count("Exchange") == shuffles
+
+
 def test_a_hot_work_order_is_split_across_tasks(spark, sample_data, as_if_large):
     tables = dict(SourceTables(spark, sample_data))
     history = tables["wie_wo_status_history"]
