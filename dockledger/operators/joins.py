open_sales_order_lines: shuffle orders and items fewer times

Symptom: The open sales report wrote 66 MB of shuffle and read 80 MB for 0.02 GB of tables.
Evidence: Orders and items were each rebalanced just before their join shuffled them again (4.8 and 3.9 MB), and the wide order columns then passed through the item join's shuffle (9.6 MB).
Fix: Both sides go straight into their join's shuffle, where hot keys are still split, and orders join after items. No table gets a broadcast hint.
Effect: at 1 GB of input CPU 267 -> 290 s, shuffle 0.61 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 651 -> 486 s, shuffle 4.21 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -20,14 +20,20 @@ PAIRS_PER_TILE = 1_000_000
 # With up to this many matches a row, a task's output stays in proportion to its input.
 FEW_MATCHES = 16
 
+# Coalescing to this many partitions merges none.
+_ALL_PARTITIONS = 2**31 - 1
 
-def splittable(side: DataFrame) -> DataFrame:
+
+def splittable(side: DataFrame, *, rebalance: bool = True) -> DataFrame:
     """Prepare a join side that was itself grouped or joined on the join key.
 
     Spark would reuse its partitioning, and adaptive execution splits a hot partition only when both
     sides come straight from a shuffle. Rebalancing this side lets the other one be split.
+
+    A side that is evenly spread needs no `rebalance`. Its rows then stay in their tasks and Spark only stops
+    relying on their partitioning, so they are shuffled once instead of twice.
     """
-    return side.hint("rebalance")
+    return side.hint("rebalance") if rebalance else side.coalesce(_ALL_PARTITIONS)
 
 
 def join_many(

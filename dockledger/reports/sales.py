@@ -53,8 +53,9 @@ def open_sales_rows(
         .transform(_with_status_name, tables, language, "line_status")
         .where(~F.col("line_status").isin(*FINISHED_LINE_STATUSES))
         .join(tables["doo_lines_all"], "line_id")
-        .join(splittable(orders), "header_id")
         .join(_described_items(tables, language), ["inventory_item_id", "inventory_organization_id"], "left")
+        # Orders have the widest rows, so they join last and pass through no other join's shuffle.
+        .join(splittable(orders, rebalance=False), "header_id")
         .transform(_with_status_name, tables, language, "order_status")
         .join(warehouses, "fulfill_org_id", "left")
         .join(pick(tables["fun_all_business_units_v"], "bu_name", org_id="bu_id"), "org_id", "left")
@@ -98,7 +99,7 @@ def _described_items(tables: Tables, language: str) -> DataFrame:
     key = ["inventory_item_id", "organization_id"]
     descriptions = tables["egp_system_items_tl"].where(F.col("language") == language).drop("language")
     items = tables["egp_system_items"].select(*key, "item_number").join(descriptions, key, "left")
-    return splittable(items.withColumnRenamed("organization_id", "inventory_organization_id"))
+    return splittable(items.withColumnRenamed("organization_id", "inventory_organization_id"), rebalance=False)
 
 
 def open_sales_order_lines(

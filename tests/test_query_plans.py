@@ -14,6 +14,7 @@ from dockledger.loads.layout import partition_source_by_day
 from dockledger.loads.slices import REPORTS, table_sources
 from dockledger.operators.joins import join_many, splittable
 from dockledger.reports.publish import in_display_order
+from dockledger.reports.sales import open_sales_rows
 from dockledger.reports.work_orders import close_history_rows
 from dockledger.saved_runs import item_usage_forecast
 from dockledger.session import session_settings
@@ -120,6 +121,21 @@ def test_a_hot_work_order_is_split_across_tasks(spark, sample_data, as_if_large)
     assert re.search(r"Join\(skew=true\) \[work_order_id", physical_plan(report))
 
 
+def test_sales_orders_join_last_and_hot_keys_are_split_without_an_extra_shuffle(spark, sample_data, as_if_large):
+    tables = dict(SourceTables(spark, sample_data))
+    item = ["inventory_item_id", "inventory_organization_id"]
+    for name, keys in {"doo_lines_all": ["header_id"], "doo_fulfill_lines_all": item}.items():
+        hot = {key: F.when(F.xxhash64("line_id", F.lit(name)) % 2 == 0, 1).otherwise(F.col(key)) for key in keys}
+        tables[name] = tables[name].withColumns(hot)
+    with session_settings(spark, {**SKEW_AT_TEST_SIZE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        report = open_sales_rows(tables, YEAR)
+        report.collect()
+    plan = physical_plan(report).partition("Initial Plan")[0]
+    assert re.findall(r"Join\(skew=true\) \[(header_id|inventory_item_id)", plan)[0] == "header_id"
+    assert re.search(r"Join\(skew=true\) \[inventory_item_id\S+ inventory_organization_id", plan)
+    assert "RoundRobinPartitioning" not in plan
+
+
 def test_a_join_to_an_aggregate_is_split_only_when_made_splittable(spark, as_if_large):
     facts = spark.range(30_000, numPartitions=8).withColumn("k", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     totals = facts.groupBy("k").count()

@@ -281,6 +281,31 @@ def test_sales_lines_need_a_clerk_row_and_an_unfinished_status_name(spark, make_
     assert tuples(open_sales_order_lines(spark, data, language="D"), "line_status") == [("Geschlossen",)]
 
 
+def test_sales_lines_multiply_by_repeated_matches_and_match_nothing_on_null(spark, make_data):
+    orders = [(1, 7), (2, None), (None, 7)]
+    fulfilments = [(1, 5), (2, None), (2, 6), (3, 5), (None, 5)]
+    data = make_data(
+        doo_headers_all=table("header_id sold_to_party_id", *orders, status_code="O", creation_date=IN_JANUARY),
+        doo_headers_eff_b=table("header_id", (1,), (1,), (2,), (None,), context_code="Global"),
+        hz_parties=table("party_id party_name", (7, "Buyer"), (None, "Nobody")),
+        doo_lines_all=table("line_id header_id line_number", (1, 1, 1), (2, 2, 2), (3, None, 3), (None, 1, 4)),
+        doo_fulfill_lines_all=table(
+            "line_id inventory_item_id", *fulfilments, inventory_organization_id=1, status_code="O"
+        ),
+        egp_system_items=table("inventory_item_id item_number", (5, "Bolt"), (None, "Nothing"), organization_id=1),
+        egp_system_items_tl=table(
+            "inventory_item_id description", (5, "M6"), (5, "M8"), (6, "Purged"), organization_id=1, language="US"
+        ),
+        doo_statuses_b=table("status_id status_code", (1, "O")),
+        doo_statuses_tl=table("status_id display_name", (1, "Open"), language="US"),
+    )
+    assert_same_rows(
+        tuples(open_sales_order_lines(spark, data), "line_number", "customer_name", "item_code", "item_description"),
+        [(1, "Buyer", "Bolt", "M6"), (1, "Buyer", "Bolt", "M8"), (2, None, None, None)] * 2,
+    )
+    assert open_sales_order_lines(spark, make_data()).count() == 0
+
+
 def test_pick_slips_list_each_order_once(spark, make_data):
     data = make_data(
         inv_pick_slip_numbers=table(
